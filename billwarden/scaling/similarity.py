@@ -1,0 +1,120 @@
+"""Exact similarity joins that compare only the few pairs that can qualify."""
+
+from itertools import combinations, product
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from billwarden.scaling.joins import lookup
+from billwarden.sources.storage import materialize
+
+# Spark estimates exploded rows at their size before the explosion, and might broadcast them.
+_NO_BROADCAST = "merge"
+
+# Keeps bounds such as ceil(0.8 * 15) from being pushed up by floating-point error.
+_SLACK = 1e-9
+
+
+def within_two_edits(
+    probes: DataFrame, probe: str, targets: DataFrame, target: str, pieces: int = 8
+) -> DataFrame:
+    """All ``(probe, target, distance)`` of two columns of distinct strings with distance <= 2.
+
+    A target is cut into ``pieces``. Two edits touch at most two of them, so the rest of it occurs
+    in the probe unchanged. The join key is a hash of that rest, which is most of the string, so
+    strings that merely share a common word or ending do not meet. The number of keys per string
+    does not depend on its length.
+    """
+    cuts = list(combinations(range(pieces), 2))
+    # How much longer the probe is in each of the two touched pieces. Between neighbouring pieces
+    # only the sum matters, which also covers two edits within one piece.
+    apart = list(product((-1, 0, 1), repeat=2))
+    adjacent = [(0, growth) for growth in range(-2, 3)]
+    guesses = [(*cut, *g) for cut in cuts for g in (adjacent if cut[1] - cut[0] == 1 else apart)]
+    left = _untouched_rest(probes, probe, guesses, pieces)
+    right = _untouched_rest(targets, target, [(*cut, 0, 0) for cut in cuts], pieces)
+    return (
+        left.join(right.hint(_NO_BROADCAST), "rest")
+        .select(probe, target, F.levenshtein(probe, target, 2).alias("distance"))
+        .where(F.col("distance") >= 0)
+        .distinct()
+    )
+
+
+def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """All ``(id_a, id_b, similarity)`` of ``(id, items)`` rows with Jaccard similarity >= threshold.
+
+    Items are ranked from rare to common. Two similar sets must share one of their few rarest items,
+    and early enough to leave room for the needed overlap (Xiao et al., "Efficient Similarity Joins
+    for Near Duplicate Detection"). Common items, such as boilerplate, thus never pair anything up.
+    ``sets`` is read several times and should be materialized.
+    """
+    size, rank = F.col("size"), F.col("rank")
+    rarest = materialize(_rarest_shared_items(sets, threshold))
+    # The smaller set of a pair needs a larger share of its items in the overlap.
+    indexed = rarest.where(size - rank >= size * 2 * threshold / (1 + threshold) - _SLACK)
+    smaller = indexed.toDF("id_a", "size_a", "rank_a", "item")
+    larger = rarest.toDF("id_b", "size_b", "rank_b", "item")
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b")))
+    room = F.least(size_a - F.col("rank_a"), size_b - F.col("rank_b"))
+    candidates = (
+        smaller.join(larger.hint(_NO_BROADCAST), "item")
+        .where(in_order & (room >= (size_a + size_b) * threshold / (1 + threshold) - _SLACK))
+        .select("id_a", "id_b")
+        .distinct()
+    )
+    for side in "ab":
+        items = sets.select(F.col("id").alias(f"id_{side}"), F.col("items").alias(side))
+        candidates = lookup(candidates, items, [f"id_{side}"], "inner")
+    shared = F.size(F.array_intersect("a", "b"))
+    similarity = shared / (F.size("a") + F.size("b") - shared)
+    scored = candidates.select("id_a", "id_b", similarity.alias("similarity"))
+    return scored.where(F.col("similarity") >= threshold)
+
+
+def _untouched_rest(
+    strings: DataFrame, column: str, guesses: list[tuple[int, int, int, int]], pieces: int
+) -> DataFrame:
+    """One row per string and guess of ``(piece, other piece, growth, other growth)``."""
+    table = ", ".join(f"struct{guess}" for guess in guesses)
+    guess = F.inline(F.expr(f"array({table})")).alias("first", "second", "growth_1", "growth_2")
+    first, second, growth_1 = F.col("first"), F.col("second"), F.col("growth_1")
+    growth = growth_1 + F.col("growth_2")
+    target_length = F.col("length") - growth
+
+    def stretch(from_piece: Column, to_piece: Column, shift: Column | int) -> Column:
+        start, end = ((target_length * piece / pieces).cast("int") for piece in (from_piece, to_piece))
+        return F.substr(column, start + shift + 1, end - start)
+
+    rest = F.xxhash64(
+        target_length,
+        first,
+        second,
+        stretch(F.lit(0), first, 0),
+        stretch(first + 1, second, growth_1),
+        stretch(second + 1, F.lit(pieces), growth),
+    )
+    tasks = int(strings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    measured = strings.select(column, F.length(column).alias("length")).repartition(tasks)
+    return measured.select("*", guess).select(column, rest.alias("rest"))
+
+
+def _rarest_shared_items(sets: DataFrame, threshold: float) -> DataFrame:
+    """``(id, size, rank, item)`` for the items that are rare enough to be a pair's first shared."""
+    size = F.col("size")
+    occurrences = sets.select("id", F.size("items").alias("size"), "items").select(
+        "id", "size", F.explode("items").alias("item")
+    )
+    frequencies = occurrences.groupBy("item").count().where(F.col("count") > 1)
+    ranked = (
+        lookup(occurrences, frequencies.hint(_NO_BROADCAST), ["item"], "inner")
+        .groupBy("id", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("shared"))
+        .withColumn("unique", size - F.size("shared"))
+    )
+    # Items that no other set has rank first, and use up some of the places.
+    places = size - F.ceil(size * threshold - _SLACK).cast("int") + 1 - F.col("unique")
+    return ranked.select(
+        "*", F.posexplode(F.slice("shared", 1, F.greatest(places, F.lit(0)))).alias("index", "item")
+    ).select("id", "size", (F.col("unique") + F.col("index")).alias("rank"), "item")
