@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A hint for joins of exploded rows. Spark estimates them at their size before the explosion, and
+# might otherwise broadcast far more than its threshold allows.
+NO_BROADCAST = "merge"
+
 _KEY = "_lookup_key"
 _SALT = "_lookup_salt"
 

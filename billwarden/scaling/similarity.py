@@ -5,12 +5,9 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billwarden.scaling.joins import lookup
+from billwarden.scaling.joins import NO_BROADCAST, lookup
 from billwarden.sources.storage import materialize
 
-# Spark estimates exploded rows at their size before the explosion, and might broadcast them.
-_NO_BROADCAST = "merge"
-
 # Keeps bounds such as ceil(0.8 * 15) from being pushed up by floating-point error.
 _SLACK = 1e-9
 
@@ -34,7 +31,7 @@ def within_two_edits(
     left = _untouched_rest(probes, probe, guesses, pieces)
     right = _untouched_rest(targets, target, [(*cut, 0, 0) for cut in cuts], pieces)
     return (
-        left.join(right.hint(_NO_BROADCAST), "rest")
+        left.join(right.hint(NO_BROADCAST), "rest")
         .select(probe, target, F.levenshtein(probe, target, 2).alias("distance"))
         .where(F.col("distance") >= 0)
         .distinct()
@@ -59,7 +56,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b")))
     room = F.least(size_a - F.col("rank_a"), size_b - F.col("rank_b"))
     candidates = (
-        smaller.join(larger.hint(_NO_BROADCAST), "item")
+        smaller.join(larger.hint(NO_BROADCAST), "item")
         .where(in_order & (room >= (size_a + size_b) * threshold / (1 + threshold) - _SLACK))
         .select("id_a", "id_b")
         .distinct()
@@ -108,7 +105,7 @@ def _rarest_shared_items(sets: DataFrame, threshold: float) -> DataFrame:
     )
     frequencies = occurrences.groupBy("item").count().where(F.col("count") > 1)
     ranked = (
-        lookup(occurrences, frequencies.hint(_NO_BROADCAST), ["item"], "inner")
+        lookup(occurrences, frequencies.hint(NO_BROADCAST), ["item"], "inner")
         .groupBy("id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("shared"))
         .withColumn("unique", size - F.size("shared"))
