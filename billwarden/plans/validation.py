@@ -67,10 +67,17 @@ def run_text_validation(
     addresses: Addresses,
     checked_at: datetime | None = None,
     audit: AppendTable | None = None,
+    transport: Transport | None = None,
 ) -> Validation:
-    """Validate texts and store the audit rows, outbox alerts and rejects below ``output``."""
+    """Validate texts and store the audit rows, alerts and rejects below ``output``.
+
+    Without a ``transport``, the alerts wait in the outbox.
+    """
     validation = validate_texts(texts, read_vendors(vendors), addresses, checked_at)
-    Records(texts.sparkSession, output, schemas.invoice_id_type(texts), audit).add(validation)
+    records = Records(texts.sparkSession, output, schemas.invoice_id_type(texts), audit)
+    records.add(validation)
+    if transport:
+        records.outbox.deliver(transport)
     return validation
 
 

@@ -90,7 +90,8 @@ class OrderedGroups:
         """Slice ``rows``. ``order`` must be unique within a group; no ``keys`` means one group."""
         # Range bounds are sampled, so the slices are stored to look the same to every reader.
         ranges = rows.repartitionByRange(*keys, *order)
-        return cls(materialize(ranges.withColumn(_SLICE, F.spark_partition_id())), keys, order)
+        stored = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        return cls(stored.repartitionById(max(stored.rdd.getNumPartitions(), 1), _SLICE), keys, order)
 
     def scan(self, **scans: Scan) -> Self:
         """Add one column per scan."""

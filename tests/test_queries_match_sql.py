@@ -24,7 +24,7 @@ from billwarden.queries import (
     vendors,
     vendors_sql,
 )
-from tests.support import assert_matches_sql, records
+from tests.support import assert_matches_sql, records, run_sql
 
 STATEMENTS = {
     scans.scan_invoice_folder: scans_sql.IMAGE_LISTING_SQL,
@@ -89,6 +89,7 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_sql(spark, data_dir, query):
+    assert run_sql(data_dir, STATEMENTS[query]).num_rows > 0
     assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
 
 
