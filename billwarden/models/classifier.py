@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +32,12 @@ def fit(examples: DataFrame, signal_count: int) -> LogisticRegressionModel:
 
 
 def predict(model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:
-    """Replace ``signals`` with the chance of a true label, strictly between 0 and 1."""
-    scored = model.transform(rows.withColumn("features", array_to_vector("signals")))
-    chance, margin = F.round(vector_to_array("probability")[1], DECIMALS), 10.0**-DECIMALS
+    """Replace ``signals`` with the chance of a true label, strictly between 0 and 1.
+
+    The weights become a plain expression, so no model object is sent to the executors.
+    """
+    weights = enumerate(model.coefficients.toArray().tolist())
+    log_odds = sum((F.col("signals")[at] * weight for at, weight in weights), model.intercept)
+    chance, margin = F.round(1 / (1 + F.exp(-log_odds)), DECIMALS), 10.0**-DECIMALS
     bounded = F.least(F.greatest(chance, F.lit(margin)), F.lit(1 - margin))
-    return scored.select(*rows.drop("signals").columns, bounded.alias(name))
+    return rows.withColumn(name, bounded).drop("signals")
