@@ -6,37 +6,37 @@ import inspect
 import json
 import os
 import pkgutil
+import shlex
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billwarden import queries
-from billwarden.plans.alerting import deliver_alerts, receipts_table
+from billwarden import queries, schemas
+from billwarden.operators.history import generate_history
+from billwarden.plans.alerting import Courier
+from billwarden.plans.archive import recognize_archive
+from billwarden.plans.history import load_history, publish_sample_history
 from billwarden.plans.stages import STAGES, StagedRun
 from billwarden.plans.validation import run_folder_validation, run_text_validation
-from billwarden.services.mail import Addresses, RecordingTransport, SmtpTransport, Transport
-from billwarden.services.ocr import PLAIN_TEXT_OCR, HttpBackend, OcrService
+from billwarden.services.mail import Addresses, SmtpTransport, Transport, recording_transport
+from billwarden.services.ocr import PLAIN_TEXT_OCR, CommandBackend, HttpBackend, OcrService
 from billwarden.session import build_session
+from billwarden.sources import sql_tables
 from billwarden.sources.folders import read_text_folder
 from billwarden.sources.handoffs import read_vendor_snapshot
-from billwarden.sources.sql_tables import (
-    Database,
-    SqlTable,
-    audit_table,
-    read_vendors,
-    vendor_table,
-)
 from billwarden.sources.storage import require_outside
 from billwarden.streaming.scans import FolderValidation
 
 SECRETS = """environment variables:
-  BILLWARDEN_JDBC_URL         the database of --vendor-table and --audit-table
+  BILLWARDEN_JDBC_URL         the database of --vendor-table, --audit-table and --history-table
   BILLWARDEN_JDBC_PROPERTIES  its connection properties, as a JSON object
   BILLWARDEN_OCR_HEADERS      request headers for the OCR service, as a JSON object
   BILLWARDEN_SMTP_USER, BILLWARDEN_SMTP_PASSWORD"""
 
+Command = Callable[[argparse.Namespace], None]
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -59,7 +59,7 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _list_queries(_: argparse.Namespace) -> None:
     """List the queries."""
     for name, function in find_queries().items():
-        print(f"{name:32}{inspect.getdoc(function)}")
+        print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
 
 
 def _run_query(options: argparse.Namespace) -> None:
@@ -85,7 +85,7 @@ def _validate_scans(options: argparse.Namespace) -> None:
         options.checked_at,
         _audit(spark, options),
     )
-    _summarize(validation.verdicts)
+    _count_by("result_code", validation.verdicts)
 
 
 def _validate_texts(options: argparse.Namespace) -> None:
@@ -101,7 +101,7 @@ def _validate_texts(options: argparse.Namespace) -> None:
         _audit(spark, options),
         _transport(options),
     )
-    _summarize(validation.verdicts)
+    _count_by("result_code", validation.verdicts)
 
 
 def _run_stages(options: argparse.Namespace) -> None:
@@ -113,43 +113,76 @@ def _run_stages(options: argparse.Namespace) -> None:
         _ocr(options),
         _addresses(options),
         _transport(options),
-        options.last_stage,
+        options.only,
     )
 
 
 def _catch_up(options: argparse.Namespace) -> None:
     """Validate the scans that arrived in a folder since the last call."""
     spark = build_session()
-    vendors = _vendors(spark, options)
+    vendors, transport = _vendors(spark, options), _transport(options)
     job = FolderValidation(spark, options.output, vendors, _ocr(options), _addresses(options))
     job.catch_up(job.watch(options.folder))
-    deliver_alerts(job.outbox.read(), receipts_table(spark, options.output), _transport(options))
-    _summarize(job.read())
+    Courier(spark, options.output).deliver(job.outbox.read(), transport)
+    _count_by("result_code", job.read())
+
+
+def _recognize(options: argparse.Namespace) -> None:
+    """Recognize what is still unread in an archive of scans, sub-folders included."""
+    spark, ocr = build_session(), _ocr(options)
+    readings = recognize_archive(spark, options.folder, options.output, ocr, options.waves)
+    _count_by("status", readings)
 
 
-def _summarize(verdicts: DataFrame) -> None:
-    verdicts.groupBy("result_code").count().orderBy("result_code").show()
+def _sample_history(options: argparse.Namespace) -> None:
+    """Fill a history table with sample checks, for reports to run on."""
+    spark = build_session()
+    reader = spark.read.schema(schemas.TABLES["company_rates"])
+    companies = reader.csv(options.companies, header=True, enforceSchema=False, mode="FAILFAST")
+    if options.output:
+        history = publish_sample_history(companies, options.rows, options.seed, options.output)
+    else:
+        table = sql_tables.history_table(spark, _database(), options.history_table)
+        history = load_history(generate_history(companies, options.rows, options.seed), table)
+    _count_by("validation_success", history)
 
 
-def _database() -> Database:
-    properties = json.loads(os.environ.get("BILLWARDEN_JDBC_PROPERTIES", "{}"))
-    return Database(os.environ["BILLWARDEN_JDBC_URL"], properties)
+def _count_by(column: str, rows: DataFrame) -> None:
+    rows.groupBy(column).count().orderBy(column).show()
+
+
+def _secret(name: str, default: str | None = None) -> str:
+    value = os.environ.get(name, default)
+    if value is None:
+        raise SystemExit(f"billwarden: the environment variable {name} is not set")
+    return value
+
+
+def _database() -> sql_tables.Database:
+    properties = json.loads(_secret("BILLWARDEN_JDBC_PROPERTIES", "{}"))
+    return sql_tables.Database(_secret("BILLWARDEN_JDBC_URL"), properties)
 
 
 def _vendors(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.vendors:
         return read_vendor_snapshot(spark, options.vendors)
-    return read_vendors(vendor_table(spark, _database(), options.vendor_table))
+    table = sql_tables.vendor_table(spark, _database(), options.vendor_table)
+    return sql_tables.read_vendors(table)
 
 
-def _audit(spark: SparkSession, options: argparse.Namespace) -> SqlTable | None:
-    return audit_table(spark, _database(), options.audit_table) if options.audit_table else None
+def _audit(spark: SparkSession, options: argparse.Namespace) -> sql_tables.SqlTable | None:
+    if not options.audit_table:
+        return None
+    return sql_tables.audit_table(spark, _database(), options.audit_table)
 
 
 def _ocr(options: argparse.Namespace) -> OcrService:
     if options.plain_text:
         return PLAIN_TEXT_OCR
-    headers = json.loads(os.environ.get("BILLWARDEN_OCR_HEADERS", "{}"))
+    if options.ocr_command:
+        connect = partial(CommandBackend, shlex.split(options.ocr_command))
+        return OcrService(connect, per_task=1, max_in_flight=options.max_in_flight)
+    headers = json.loads(_secret("BILLWARDEN_OCR_HEADERS", "{}"))
     connect = partial(HttpBackend, *options.ocr_urls, headers)
     return OcrService(connect, max_in_flight=options.max_in_flight)
 
@@ -160,8 +193,8 @@ def _addresses(options: argparse.Namespace) -> Addresses:
 
 def _transport(options: argparse.Namespace) -> Transport:
     if options.record_mail:
-        return RecordingTransport(f"{options.output}/mail")
-    login = os.environ["BILLWARDEN_SMTP_USER"], os.environ["BILLWARDEN_SMTP_PASSWORD"]
+        return recording_transport
+    login = _secret("BILLWARDEN_SMTP_USER"), _secret("BILLWARDEN_SMTP_PASSWORD")
     return SmtpTransport(options.smtp_host, *login, options.smtp_port)
 
 
@@ -170,51 +203,76 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("billwarden", **layout)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+    def add(name: str, command: Command, *groups: Callable[..., None]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
+        for add_arguments in groups:
+            add_arguments(subparser)
         return subparser
 
+    validation = (_folder_arguments, _validation_arguments)
     add("list", _list_queries)
-    query = add("query", _run_query)
-    query.add_argument("name", choices=find_queries(), metavar="NAME", help="see the list command")
-    query.add_argument("data", help="the folder of <table>.parquet files")
-    query.add_argument("--output", help="a new folder for the result; else the first rows are shown")
-
-    scans, texts = add("validate", _validate_scans), add("validate-texts", _validate_texts)
-    stages, catch_up = add("stages", _run_stages), add("catch-up", _catch_up)
-    for job in (scans, texts, stages, catch_up):
-        _add_job_arguments(job)
-    for job in (scans, stages, catch_up):
-        _add_ocr_arguments(job)
-    for job in (scans, texts, stages):
-        job.add_argument("--audit-table", help="append audit rows to this SQL table")
-        job.add_argument(
-            "--checked-at",
-            type=datetime.fromisoformat,
-            required=job is stages,
-            help="the run's time; a rerun with the same time adds no audit rows or alerts",
-        )
-    stages.add_argument("--last-stage", choices=STAGES, default=STAGES[-1], help="stop after it")
+    add("query", _run_query, _query_arguments)
+    add("validate", _validate_scans, *validation, _ocr_arguments, _audit_arguments)
+    add("validate-texts", _validate_texts, *validation, _audit_arguments)
+    add("stages", _run_stages, *validation, _ocr_arguments, _stage_arguments)
+    add("catch-up", _catch_up, *validation, _ocr_arguments)
+    archive = add("recognize", _recognize, _folder_arguments, _ocr_arguments)
+    archive.add_argument("--waves", type=int, default=1, help="store progress this many times")
+    add("sample-history", _sample_history, _history_arguments)
     return parser
 
 
-def _add_job_arguments(job: argparse.ArgumentParser) -> None:
+def _query_arguments(job: argparse.ArgumentParser) -> None:
+    job.add_argument("name", choices=find_queries(), metavar="NAME", help="see the list command")
+    job.add_argument("data", help="the folder of <table>.parquet files")
+    job.add_argument("--output", help="a new folder for the result; else the first rows are shown")
+
+
+def _folder_arguments(job: argparse.ArgumentParser) -> None:
     job.add_argument("folder", help="the input folder")
     job.add_argument("output", help="the output folder, outside the input folder")
+
+
+def _validation_arguments(job: argparse.ArgumentParser) -> None:
     vendors = job.add_mutually_exclusive_group(required=True)
     vendors.add_argument("--vendors", help="a Parquet snapshot of the vendor master")
     vendors.add_argument("--vendor-table", help="the vendor master's SQL table")
     mail = job.add_mutually_exclusive_group(required=True)
     mail.add_argument("--smtp-host", help="send alerts through this server")
-    mail.add_argument("--record-mail", action="store_true", help="record alerts in OUTPUT/mail")
+    mail.add_argument("--record-mail", action="store_true", help="only record them in the receipts")
     job.add_argument("--smtp-port", type=int, default=587)
     job.add_argument("--sender", required=True, help="the address that alerts come from")
     job.add_argument("--recipient", required=True, help="the address that alerts go to")
 
 
-def _add_ocr_arguments(job: argparse.ArgumentParser) -> None:
+def _ocr_arguments(job: argparse.ArgumentParser) -> None:
     ocr = job.add_mutually_exclusive_group(required=True)
-    ocr.add_argument("--ocr-urls", nargs=2, metavar=("SUBMIT", "RESULTS"), help="the OCR service")
+    ocr.add_argument("--ocr-urls", nargs=2, metavar=("SUBMIT", "RESULTS"), help="an OCR service")
+    ocr.add_argument("--ocr-command", help="an OCR program that reads an image and prints its text")
     ocr.add_argument("--plain-text", action="store_true", help="the files already hold UTF-8 text")
     job.add_argument("--max-in-flight", type=int, help="the most OCR requests open at once")
+
+
+def _audit_arguments(job: argparse.ArgumentParser, needs_time: bool = False) -> None:
+    job.add_argument("--audit-table", help="append audit rows to this SQL table")
+    job.add_argument(
+        "--checked-at",
+        type=datetime.fromisoformat,
+        required=needs_time,
+        help="the run's time; a rerun with the same time adds no audit rows or alerts",
+    )
+
+
+def _stage_arguments(job: argparse.ArgumentParser) -> None:
+    _audit_arguments(job, needs_time=True)
+    job.add_argument("--only", nargs="+", choices=STAGES, default=STAGES, help="the stages to run")
+
+
+def _history_arguments(job: argparse.ArgumentParser) -> None:
+    job.add_argument("companies", help="a CSV with the header company,failure_rate")
+    job.add_argument("--rows", type=int, default=100)
+    job.add_argument("--seed", type=int, default=0, help="the same seed gives the same rows")
+    target = job.add_mutually_exclusive_group(required=True)
+    target.add_argument("--output", help="store the rows as Parquet in this folder")
+    target.add_argument("--history-table", help="append the rows to this SQL table")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from billwarden.functions.text import NON_SPACE, SPACE, as_column, non_empty
+from billwarden.functions.text import NON_SPACE, as_column, non_empty
 
 # What each detail looks like on an invoice. Digits are Unicode decimal digits of any script.
 DETAIL_SHAPES = {
@@ -12,17 +12,20 @@ DETAIL_SHAPES = {
     "bank_account": r"\p{Nd}+",
 }
 
-# The four validated fields; each is group 1 of its pattern's leftmost match. The email pattern
-# only starts at the beginning of a token, which keeps it linear on very long tokens.
+# Skips the lines before the first ``@``, then stops only at the start of a token. That keeps the
+# search for an email linear on very long tokens.
+_TOKEN_NEAR_AT_SIGN = rf"(?s)\A(?:[^@]*\n)?+.*?(?<!{NON_SPACE})"
+
+# The four validated fields; each is group 1 of its pattern's leftmost match.
 FIELD_PATTERNS = {
     "name": r"(?:\A|\n)([^\n\r]+)",
     "phone": rf"({DETAIL_SHAPES['phone']})",
-    "email": rf"(?:\A|{SPACE})({DETAIL_SHAPES['email']})",
+    "email": rf"{_TOKEN_NEAR_AT_SIGN}({DETAIL_SHAPES['email']})",
     "bank_account": rf"IBAN ({DETAIL_SHAPES['bank_account']})",
 }
 
 INVOICE_NUMBER = r"(?i)(?:\A|[\r\n])Invoice (?:no\.|#) *([A-Z0-9-]+)"
-TOTAL_LINE = r"(?i)(?:\A|[\r\n])Total[^\r\n]*[ $](-?[0-9][0-9,]*\.[0-9]{2})(?![^\r\n])"
+LAST_TOTAL = r"(?is)\A(?:.*[\r\n])?Total[^\r\n]*[ $](-?[0-9][0-9,]*\.[0-9]{2})(?![^\r\n])"
 STANDARD_IBAN = r"IBAN:? +([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})"
 
 
@@ -63,8 +66,12 @@ def invoice_number(text: Column | str) -> Column:
 
 def total_cost(text: Column | str) -> Column:
     """The amount that ends the last ``Total`` line; null if it does not fit the column."""
-    amount = F.try_element_at(F.regexp_extract_all(text, F.lit(TOTAL_LINE)), F.lit(-1))
-    return F.replace(amount, F.lit(",")).try_cast("decimal(12,2)")
+    return as_amount(first_match(text, LAST_TOTAL))
+
+
+def as_amount(printed: Column) -> Column:
+    """The value of an amount like ``-1,200.50``; null if it is too large for the column."""
+    return F.replace(printed, F.lit(",")).try_cast("decimal(12,2)")
 
 
 def standard_iban(text: Column | str) -> Column:

@@ -48,17 +48,6 @@ def mismatch_code(differs: Callable[[str], Column]) -> Column:
     )
 
 
-def verdict_code(
-    name: Column | str, counterpart: Column | str, differs: Callable[[str], Column]
-) -> Column:
-    """The full verdict. ``counterpart`` is null if there is nothing to compare the invoice with."""
-    return (
-        F.when(F.isnull(name), REJECTED)
-        .when(F.isnull(counterpart), UNKNOWN_VENDOR)
-        .otherwise(mismatch_code(differs))
-    )
-
-
 def is_success(code: Column | str) -> Column:
     """Whether the invoice may be paid. An unknown vendor passes."""
     return as_column(code).isin(*PASSING_CODES)

@@ -49,13 +49,14 @@ def learn_marks(examples: DataFrame, min_vote: float = 0.1) -> DataFrame:
 
 def attribute(texts: DataFrame, marks: DataFrame) -> DataFrame:
     """Each invoice's ``predicted_vendor_id`` and a ``score`` from 0 to 1; both null if no guess."""
+    favourite = F.min_by("vendor_id", F.struct(-F.col("votes"), "vendor_id"))
     guesses = (
         lookup(texts.select("invoice_id", _marks()), marks.hint(NO_BROADCAST), ["mark"], "inner")
         .groupBy("invoice_id", "vendor_id")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("invoice_id")
         .agg(
-            F.min_by("vendor_id", F.struct(-F.col("votes"), "vendor_id")).alias("predicted_vendor_id"),
+            favourite.alias("predicted_vendor_id"),
             (F.max("votes") / (F.sum("votes") + FULL_VOTE)).alias("score"),
         )
     )
@@ -65,7 +66,7 @@ def attribute(texts: DataFrame, marks: DataFrame) -> DataFrame:
 def train_and_attribute(texts: DataFrame, vendors: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the invoices that passed before ``cutoff``, and attribute the later named ones."""
     earlier = F.col("received_at") < instant(cutoff)
-    past = once_per_invoice(texts.where(earlier).withColumns(pattern_columns(FIELD_PATTERNS)))
+    past = once_per_invoice(texts.where(earlier)).withColumns(pattern_columns(FIELD_PATTERNS))
     passed = validate(past, vendors).where(F.col("result_code") == PASSED)
     marks = learn_marks(materialize(passed.select("vendor_id", "text")))
     named = texts.where(~earlier & F.col("text").rlike(FIELD_PATTERNS["name"]))

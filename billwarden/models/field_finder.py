@@ -6,11 +6,8 @@ each *context* can be trusted: the label before a value, or the shapes of a line
 The master is not needed to apply the model, so it also works for vendors that it has never seen.
 """
 
-import sys
 import unicodedata
-from collections.abc import Callable
 from datetime import datetime
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,44 +17,58 @@ from billwarden.functions.text import DETAILS, name_key, relaxed, strip, text_li
 from billwarden.functions.times import instant
 from billwarden.operators.extraction import once_per_invoice
 from billwarden.operators.validation import match_vendors
-from billwarden.scaling.joins import lookup
+from billwarden.scaling.joins import NO_BROADCAST, lookup
 from billwarden.sources.storage import materialize
 
 # Candidate values, in more spellings than validation accepts.
 LOOSE_PATTERNS = {
-    "phone": r"(?<!\p{Nd})\(?\p{Nd}{3}\)?[ .-]?\p{Nd}{3}[ .-]\p{Nd}{4}(?!\p{Nd})",
+    "phone": r"(?<!\d)\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4}(?!\d)",
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+\.[\w.-]*\w",
-    "bank_account": r"(?:\b[A-Z]{2})?\p{Nd}(?: ?\p{Nd}){9,33}",
+    "bank_account": r"(?:(?<!\w)[A-Z]{2})?\d(?: ?\d){9,33}",
 }
 
+# The decimal digits of other scripts, and their ASCII equivalents.
+_OTHER_DIGITS = "".join(filter(str.isdecimal, map(chr, range(0x80, 0x10000))))
+_ASCII_DIGITS = "".join(str(unicodedata.decimal(digit)) for digit in _OTHER_DIGITS)
+
 
 def find_candidates(texts: DataFrame) -> DataFrame:
-    """Replace each invoice's ``text`` with rows of ``field``, ``value``, ``context``, ``position``."""
+    """Replace each ``text`` with rows of ``field``, ``value``, ``context`` and ``position``."""
     kept = texts.drop("text").columns
-    lines = texts.select(*kept, text_lines(F.replace("text", F.lit("\N{BYTE ORDER MARK}"))).alias("lines"))
-    with_next = F.arrays_zip("lines", F.slice("lines", 2, F.size("lines")).alias("next"))
-    rows = lines.select(*kept, F.posexplode(with_next).alias("position", "pair"))
-    line, next_line = F.col("pair.lines"), F.col("pair.next")
-    name = _candidate("name", strip(line), F.concat_ws("|", _shape(line), _shape(next_line)))
-    details = (F.transform(_matches(line, detail), _describe(line, detail)) for detail in DETAILS)
-    return rows.select(*kept, "position", F.inline(F.concat(F.array(name), *details)))
+    line, match, field = F.col("line"), F.col("match"), F.col("field")
+    matches = (
+        texts.withColumn("text", _plain(F.col("text")))
+        .withColumn("shapes", text_lines(_shape(F.col("text"))))
+        .select(*kept, "shapes", F.posexplode(text_lines("text")).alias("position", "line"))
+        .withColumn("shapes", F.array_join(F.slice("shapes", F.col("position") + 1, 2), "|"))
+        .select("*", F.inline(_proposals(line)))
+        .withColumn("match", F.explode("matches"))
+    )
+    label = F.regexp_replace(F.lower(F.split_part(line, match, F.lit(1))), r"\P{L}+", "")
+    labelled = F.concat_ws("|", label, _shape(match))
+    context = F.when(field == "name", F.translate("shapes", " \t", "")).otherwise(labelled)
+    return matches.select(
+        *kept, "position", "field", _tidy(match, field).alias("value"), context.alias("context")
+    )
 
 
 def learn_contexts(candidates: DataFrame, vendors: DataFrame) -> DataFrame:
     """``(field, context, trust)``: how often a candidate in that context was its vendor's value."""
     field, value = F.col("field"), F.col("value")
     lines = candidates.where(field == "name").select("invoice_id", "position", value.alias("name"))
+    on_file = F.struct("name_key", *(relaxed(d, F.col("vendor")[d]).alias(d) for d in DETAILS))
     senders = (
         match_vendors(lines, vendors, "inner")
         .groupBy("invoice_id")
-        .agg(F.min_by(F.struct("name_key", "vendor.*"), "position").alias("sender"))
+        .agg(F.min_by(on_file, "position").alias("sender"))
     )
-    right = F.when(field == "name", name_key(value) == F.col("sender.name_key"))
+    sender = F.col("sender")
+    right = F.when(field == "name", name_key(value) == sender["name_key"])
     for detail in DETAILS:
-        on_file = relaxed(detail, F.col("sender")[detail])
-        right = right.when((field == detail) & (on_file != ""), relaxed(detail, value) == on_file)
+        is_known = (field == detail) & (sender[detail] != "")
+        right = right.when(is_known, relaxed(detail, value) == sender[detail])
     return (
-        candidates.join(senders, "invoice_id")
+        candidates.join(senders.hint(NO_BROADCAST), "invoice_id")
         .select("field", "context", right.alias("right"))
         .groupBy("field", "context")
         .agg(((F.count_if("right") + _prior_trust()) / (F.count("right") + 1)).alias("trust"))
@@ -67,13 +78,14 @@ def learn_contexts(candidates: DataFrame, vendors: DataFrame) -> DataFrame:
 def choose_fields(candidates: DataFrame, contexts: DataFrame, min_trust: float = 0.2) -> DataFrame:
     """For each invoice and field, the most trusted candidate and its ``<field>_confidence``."""
     trusted = (
-        lookup(candidates, contexts, ["field", "context"])
+        lookup(candidates, contexts, ["context", "field"])
         .withColumn("trust", F.coalesce("trust", _prior_trust()))
         .where((F.col("trust") >= min_trust) & (F.col("value") != ""))
     )
+    ranked = F.struct("trust", -F.col("position"), "value")
     columns = []
     for field in FIELD_PATTERNS:
-        best = F.max(F.when(F.col("field") == field, F.struct("trust", -F.col("position"), "value")))
+        best = F.max(F.when(F.col("field") == field, ranked))
         columns += [best["value"].alias(field), best["trust"].alias(f"{field}_confidence")]
     return trusted.groupBy("invoice_id").agg(*columns)
 
@@ -91,38 +103,33 @@ def _prior_trust() -> Column:
     return F.when(F.col("field") == "name", 0.25).otherwise(0.5)
 
 
-def _candidate(field: str, value: Column, context: Column) -> Column:
-    return F.struct(F.lit(field).alias("field"), value.alias("value"), context.alias("context"))
-
-
-def _matches(line: Column, detail: str) -> Column:
-    return F.regexp_extract_all(line, F.lit(LOOSE_PATTERNS[detail]), 0)
-
+def _plain(text: Column) -> Column:
+    """The text with ASCII digits only and without byte order marks."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    translated = F.translate(text, _OTHER_DIGITS + "\N{BYTE ORDER MARK}", _ASCII_DIGITS)
+    return F.when(is_ascii, text).otherwise(translated)
 
-def _describe(line: Column, detail: str) -> Callable[[Column], Column]:
-    def candidate(match: Column) -> Column:
-        label = F.regexp_replace(F.lower(F.split_part(line, match, F.lit(1))), r"\P{L}+", "")
-        return _candidate(detail, _tidy(match, detail), F.concat_ws("|", label, _shape(match)))
 
-    return candidate
+def _proposals(line: Column) -> Column:
+    """For each ``field``, the ``matches`` in a line. The whole line is proposed as the name."""
+    found = {field: F.regexp_extract_all(line, F.lit(p), 0) for field, p in LOOSE_PATTERNS.items()}
+    found["email"] = F.when(line.contains("@"), found["email"])
+    found["name"] = F.array(line)
+    return F.array(
+        *(F.struct(F.lit(field).alias("field"), m.alias("matches")) for field, m in found.items())
+    )
 
 
-def _tidy(match: Column, detail: str) -> Column:
+def _tidy(match: Column, field: Column) -> Column:
     """A match in the spelling that the vendor master uses."""
-    if detail == "email":
-        return match
-    compact = F.regexp_replace(F.translate(match, *_digit_table()), "[^A-Z0-9]", "")
-    return F.regexp_replace(compact, "(...)(...)(....)", "$1-$2-$3") if detail == "phone" else compact
+    return (
+        F.when(field == "bank_account", F.replace(match, F.lit(" ")))
+        .when(field == "phone", F.regexp_replace(match, r"\D*(...)\D*(...)\D*(....)", "$1-$2-$3"))
+        .otherwise(strip(match))
+    )
 
 
 def _shape(text: Column) -> Column:
     """``a`` for each run of words and ``9`` for each number: ``12 Mill Lane`` is ``9 a``."""
-    worded = F.regexp_replace(strip(text), r"\p{L}[\p{L} ,.&'-]*", "a")
-    return F.regexp_replace(worded, r"\p{Nd}[\p{Nd},.]*", "9")
-
-
-@cache
-def _digit_table() -> tuple[str, str]:
-    """The decimal digits of all scripts, and their ASCII equivalents."""
-    digits = "".join(filter(str.isdecimal, map(chr, range(sys.maxunicode))))
-    return digits, "".join(str(unicodedata.decimal(digit)) for digit in digits)
+    worded = F.regexp_replace(text, r"\p{L}[\p{L} ,.&'-]*", "a")
+    return F.regexp_replace(worded, r"\d[\d,.]*", "9")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from billwarden.functions.text import DETAILS, identifying
 from billwarden.functions.times import instant
 from billwarden.models import classifier
-from billwarden.models.unusual import with_detail_fit
+from billwarden.models.unusual import detail_fit
 from billwarden.operators.validation import differs, match_vendors
 from billwarden.scaling.joins import lookup
 from billwarden.sources.storage import materialize
@@ -17,9 +17,15 @@ from billwarden.sources.storage import materialize
 
 def fraud_signals(fields: DataFrame, vendors: DataFrame) -> DataFrame:
     """``(invoice_id, received_at, signals)``. No label goes into the signals."""
-    account = identifying("bank_account").alias("account")
-    on_file = vendors.select(account, F.lit(True).alias("on_file")).dropna().distinct()
-    invoices = match_vendors(with_detail_fit(fields), vendors).select("*", account)
+    account = F.xxhash64(identifying("bank_account")).alias("account")
+    invoices = detail_fit(
+        match_vendors(fields, vendors),
+        "received_at",
+        account,
+        F.isnull("vendor_id").alias("unknown_sender"),
+        *((F.isnotnull(d) & differs(d)).alias(f"{d}_differs") for d in DETAILS),
+    )
+    on_file = vendors.select(account, F.lit(True).alias("on_file")).distinct()
     return lookup(invoices, on_file, ["account"]).select(
         "invoice_id", "received_at", classifier.signal_array(_signals())
     )
@@ -49,13 +55,13 @@ def train_and_score(
 
 
 def _signals() -> list[Column]:
-    foreign_account = F.isnotnull("account") & F.isnull("on_file")
+    foreign_account = F.isnotnull("bank_account_scatter") & F.isnull("on_file")
     signals = [
-        F.isnull("vendor_id"),
+        F.col("unknown_sender"),
         foreign_account,
         F.when(foreign_account, F.col("bank_account_scatter")),
     ]
     for detail in DETAILS:
         novelty, scatter = F.col(f"{detail}_novelty"), F.col(f"{detail}_scatter")
-        signals += [F.isnotnull(detail) & differs(detail), novelty, scatter, novelty * scatter]
+        signals += [F.col(f"{detail}_differs"), novelty, scatter, novelty * scatter]
     return signals

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwarden.functions.text import DETAILS, identifying, name_key
+from billwarden.operators.extraction import once_per_invoice
 from billwarden.scaling.joins import lookup
 from billwarden.sources.storage import materialize
 
@@ -19,20 +20,24 @@ WEIGHTS = {"bank_account": 0.6, "email": 0.2, "phone": 0.2}
 NOVELTY_ALONE = 0.1
 
 
-def with_detail_fit(fields: DataFrame) -> DataFrame:
-    """Add ``<detail>_novelty`` and ``<detail>_scatter``, from 0 to 1, or null without the detail."""
-    invoices = fields.withColumn("name_key", name_key("name"))
-    fit = materialize(_detail_fit(invoices))
+def detail_fit(fields: DataFrame, *kept: Column | str) -> DataFrame:
+    """Each invoice once, with the ``kept`` columns, ``<detail>_novelty`` and ``<detail>_scatter``.
+
+    Both measures run from 0 to 1, and are null where the invoice lacks the detail.
+    """
+    # Names and details are only counted, so their hashes are all that has to be shuffled.
+    hashes = [F.xxhash64(name_key("name")).alias("sender"), *map(_hashed, DETAILS)]
+    invoices = materialize(once_per_invoice(fields.select("invoice_id", *kept, *hashes)))
+    fit = materialize(_fit_of_values(invoices))
     for detail in DETAILS:
-        of_detail = fit.where(F.col("detail") == detail).select(
-            "name_key",
-            "value",
+        of_detail = fit.where(F.col("detail") == DETAILS.index(detail)).select(
+            "sender",
+            F.col("value").alias(detail),
             F.col("novelty").alias(f"{detail}_novelty"),
             F.col("scatter").alias(f"{detail}_scatter"),
         )
-        keyed = invoices.withColumn("value", identifying(detail))
-        invoices = lookup(keyed, of_detail, ["name_key", "value"]).drop("value")
-    return invoices
+        invoices = lookup(invoices, of_detail, [detail, "sender"])
+    return invoices.drop("sender", *DETAILS)
 
 
 def unusual_scores(fields: DataFrame) -> DataFrame:
@@ -43,21 +48,26 @@ def unusual_scores(fields: DataFrame) -> DataFrame:
         return F.coalesce(F.col(f"{detail}_novelty") * scatter, F.lit(0.0))
 
     score = sum(oddness(detail) * weight for detail, weight in WEIGHTS.items())
-    return with_detail_fit(fields).select("invoice_id", score.alias("unusual_score"))
+    return detail_fit(fields).select("invoice_id", score.alias("unusual_score"))
+
 
+def _hashed(detail: str) -> Column:
+    hash_of_null = F.xxhash64(F.lit(None))
+    return F.nullif(F.xxhash64(identifying(detail)), hash_of_null).alias(detail)
 
-def _detail_fit(invoices: DataFrame) -> DataFrame:
-    shown = invoices.select("name_key", *(identifying(detail).alias(detail) for detail in DETAILS))
-    uses = (
-        shown.unpivot("name_key", list(DETAILS), "detail", "value")
+
+def _fit_of_values(invoices: DataFrame) -> DataFrame:
+    """The ``novelty`` and ``scatter`` of each value that a sender has shown."""
+    uses = materialize(
+        invoices.select("sender", F.posexplode(F.array(*DETAILS)).alias("detail", "value"))
         .where(F.isnotnull("value"))
-        .groupBy("name_key", "detail", "value")
+        .groupBy("sender", "detail", "value")
         .agg(F.count("*").alias("uses"))
     )
-    senders = uses.groupBy("name_key", "detail").agg(F.sum("uses").alias("sender_uses"))
-    values = uses.groupBy("detail", "value").agg((1 - F.max("uses") / F.sum("uses")).alias("scatter"))
+    senders = uses.groupBy("sender", "detail").agg(F.sum("uses").alias("sender_uses"))
+    scatter = 1 - F.max("uses") / F.sum("uses")
+    values = uses.groupBy("value", "detail").agg(scatter.alias("scatter"))
+    counted = lookup(lookup(uses, senders, ["sender", "detail"]), values, ["value", "detail"])
     # An invoice is no evidence for itself, so a detail that was shown once is entirely novel.
     novelty = 1 - (F.col("uses") - 1) / F.col("sender_uses")
-    return lookup(lookup(uses, senders, ["name_key", "detail"]), values, ["detail", "value"]).select(
-        "name_key", "detail", "value", novelty.alias("novelty"), "scatter"
-    )
+    return counted.select("sender", "detail", "value", novelty.alias("novelty"), "scatter")

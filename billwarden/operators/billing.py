@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwarden.functions.fields import (
-    FIELD_PATTERNS,
+    bank_account,
     iban_checksum_ok,
     invoice_number,
     standard_iban,
@@ -17,6 +17,7 @@ from billwarden.functions.text import name_key, strip
 from billwarden.operators.extraction import once_per_invoice, pattern_columns
 from billwarden.operators.validation import match_vendors
 from billwarden.scaling.joins import lookup
+from billwarden.sources.storage import materialize
 
 
 def billing_details(texts: DataFrame, more_patterns: Mapping[str, str] | None = None) -> DataFrame:
@@ -32,11 +33,16 @@ def billing_details(texts: DataFrame, more_patterns: Mapping[str, str] | None =
 def repeated_bills(texts: DataFrame) -> DataFrame:
     """The invoices that reuse the number of an earlier one by the same sender."""
     bill = ["name_key", "invoice_number"]
-    bills = (
-        billing_details(texts, FIELD_PATTERNS)
-        .withColumn("name_key", name_key("name"))
-        .where((F.col("name_key") != "") & F.isnotnull("invoice_number"))
+    printed = texts.select(
+        "invoice_id",
+        "received_at",
+        name_key(vendor_name("text")).alias("name_key"),
+        invoice_number("text").alias("invoice_number"),
+        total_cost("text").alias("total_cost"),
+        bank_account("text").alias("bank_account"),
     )
+    numbered = (F.col("name_key") != "") & F.isnotnull("invoice_number")
+    bills = materialize(once_per_invoice(printed)).where(numbered)
     earliest = F.min(F.struct("received_at", "invoice_id", "total_cost", "bank_account"))
     originals = (
         bills.groupBy(*bill)
@@ -58,7 +64,7 @@ def repeated_bills(texts: DataFrame) -> DataFrame:
 
 
 def standard_ibans(texts: DataFrame, vendors: DataFrame) -> DataFrame:
-    """Accounts with country letters: their check digits, and whether the vendor has them on file."""
+    """Accounts with country letters: their check digits, and whether they are the vendor's."""
     accounts = texts.select(
         "invoice_id", vendor_name("text").alias("name"), standard_iban("text").alias("iban")
     )

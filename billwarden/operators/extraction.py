@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwarden.functions.fields import FIELD_PATTERNS, first_match
-from billwarden.functions.text import name_key
+from billwarden.functions.text import DETAILS, name_key
 
 
 def pattern_columns(patterns: Mapping[str, str]) -> dict[str, Column]:
@@ -20,20 +20,29 @@ def extract_fields(texts: DataFrame, patterns: Mapping[str, str] = FIELD_PATTERN
 
 
 def once_per_invoice(rows: DataFrame) -> DataFrame:
-    """Drop redelivered rows. Call it after extraction, so that no text is shuffled."""
-    return rows.dropDuplicates(["invoice_id"])
+    """Drop the rows that stem from redeliveries of an invoice, which are exact copies.
+
+    Operators call this as late as they can, when the rows are narrow or few.
+    """
+    return rows.distinct()
 
 
 def field_coverage(texts: DataFrame) -> DataFrame:
     """Per sender, how many invoices yield each detail, and how many mention an unread account."""
-    mentions = texts.withColumn("mentions_iban", F.col("text").rlike("(?i)iban"))
-    fields = once_per_invoice(extract_fields(mentions))
-    phone, email, account = map(F.isnotnull, ("phone", "email", "bank_account"))
-    return fields.groupBy(F.coalesce(name_key("name"), F.lit("")).alias("name_key")).agg(
+    fields = extract_fields(texts.withColumn("mentions_iban", F.col("text").rlike("(?i)iban")))
+    found = fields.select(
+        "invoice_id",
+        F.coalesce(name_key("name"), F.lit("")).alias("name_key"),
+        *(F.isnotnull(detail).alias(detail) for detail in DETAILS),
+        (F.isnull("bank_account") & F.col("mentions_iban")).alias("missed_account"),
+    )
+    phone, email, account = F.col("phone"), F.col("email"), F.col("bank_account")
+    by_sender = once_per_invoice(found).groupBy("name_key")
+    return by_sender.agg(
         F.count("*").alias("invoices"),
         F.count_if(phone).alias("with_phone"),
         F.count_if(email).alias("with_email"),
         F.count_if(account).alias("with_account"),
         F.count_if(phone & email & account).alias("complete"),
-        F.count_if(~account & F.col("mentions_iban")).alias("missed_accounts"),
+        F.count_if("missed_account").alias("missed_accounts"),
     )

@@ -4,38 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwarden.functions.text import DETAILS, email_domain, identifying
+from billwarden.operators.extraction import once_per_invoice
 from billwarden.operators.validation import differs, match_vendors
-from billwarden.scaling.graphs import connected_components, links, nearest_sources
 from billwarden.scaling.joins import lookup
+from billwarden.scaling.links import linked_groups, links, nearest_sources
+from billwarden.sources.storage import materialize
 
 
 def lookalike_domains(fields: DataFrame, vendors: DataFrame, max_distance: int = 2) -> DataFrame:
     """The invoices whose email domain differs from their vendor's, but only by a letter or two."""
-    domains = match_vendors(fields, vendors, "inner").select(
+    emails = match_vendors(fields, vendors, "inner").where(differs("email"))
+    domains = emails.select(
         "invoice_id",
         "vendor_id",
-        differs("email").alias("other_email"),
         email_domain("email").alias("invoice_domain"),
         email_domain("vendor.email").alias("vendor_domain"),
     )
     distance = F.levenshtein("invoice_domain", "vendor_domain", max_distance)
-    return (
-        domains.withColumn("distance", F.when(F.col("other_email"), distance))
-        .where(F.col("distance") > 0)
-        .drop("other_email")
-    )
+    return once_per_invoice(domains.withColumn("distance", distance).where(F.col("distance") > 0))
 
 
 def shared_accounts(fields: DataFrame, vendors: DataFrame) -> DataFrame:
     """The bank accounts that appear on the invoices of more than one vendor."""
     uses = match_vendors(fields, vendors, "inner").select(
-        identifying("bank_account").alias("bank_account"),
-        differs("bank_account").alias("mismatched"),
+        "invoice_id",
         "vendor_id",
         "received_at",
+        identifying("bank_account").alias("bank_account"),
+        differs("bank_account").alias("mismatched"),
     )
     return (
-        uses.where(F.isnotnull("bank_account"))
+        once_per_invoice(uses.where(F.isnotnull("bank_account")))
         .groupBy("bank_account")
         .agg(
             F.count_distinct("vendor_id").alias("vendor_count"),
@@ -49,25 +48,30 @@ def shared_accounts(fields: DataFrame, vendors: DataFrame) -> DataFrame:
 
 
 def foreign_links(fields: DataFrame, vendors: DataFrame) -> DataFrame:
-    """``(node, link)`` for each invoice and each of its details that no vendor has on file."""
-    link = links({detail: identifying(detail) for detail in DETAILS})
-    shown = fields.select(F.col("invoice_id").alias("node"), link)
-    return lookup(shown, vendors.select(link).distinct(), ["link"], "left_anti")
+    """``(node, vendor_id, link)`` for each invoice and detail of it that no vendor has on file."""
+    # Most details are those of the invoice's own vendor, and need no further lookup.
+    unexplained = {detail: F.when(differs(detail), identifying(detail)) for detail in DETAILS}
+    shown = links(match_vendors(fields, vendors), unexplained, "invoice_id", "vendor_id")
+    on_file = links(vendors, {detail: identifying(detail) for detail in DETAILS}).distinct()
+    foreign = once_per_invoice(lookup(shown, on_file, ["link"], "left_anti"))
+    return materialize(foreign.withColumnRenamed("invoice_id", "node"))
 
 
 def payment_rings(fields: DataFrame, vendors: DataFrame) -> DataFrame:
     """The groups of invoices that foreign details tie together and that pose as several vendors."""
-    groups = connected_components(foreign_links(fields, vendors)).toDF("invoice_id", "ring_id")
-    posing = match_vendors(fields, vendors).join(groups, "invoice_id")
-    rings = posing.groupBy("ring_id").agg(
+    foreign = foreign_links(fields, vendors)
+    posing = linked_groups(foreign).join(foreign.select("node", "vendor_id").distinct(), "node")
+    members = materialize(posing.toDF("invoice_id", "ring_id", "vendor_id"))
+    groups = members.groupBy("ring_id").agg(
         F.count("*").alias("ring_invoices"), F.count_distinct("vendor_id").alias("ring_vendors")
     )
-    return lookup(groups, rings.where(F.col("ring_vendors") > 1), ["ring_id"], "inner")
+    rings = groups.where(F.col("ring_vendors") > 1)
+    return lookup(members.drop("vendor_id"), rings, ["ring_id"], "inner")
 
 
 def distance_from_fraud(fields: DataFrame, vendors: DataFrame, reviews: DataFrame) -> DataFrame:
     """For confirmed fraud and all that foreign details tie to it: the nearest case, and how far."""
-    confirmed = reviews.where("is_fraud").join(fields, "invoice_id", "left_semi")
+    confirmed = lookup(fields, reviews.where("is_fraud"), ["invoice_id"], "left_semi")
     sources = confirmed.select(F.col("invoice_id").alias("node"))
     nearest = nearest_sources(foreign_links(fields, vendors), sources)
     return nearest.toDF("invoice_id", "hops", "source_id")

@@ -1,16 +1,15 @@
 """Invoices with nearly the same text: rescans, reminders and copies with a swapped account.
 
-Two texts are compared by their sets of three-word phrases, each held as a 64-bit hash. Invoices
-with equal sets are searched as one, so a flood of copies costs no more than a single invoice.
+Two whole texts are compared by their sets of three-word phrases, each held as a 64-bit hash. Case,
+line breaks and the kind of white space do not matter. Texts of under three words take no part.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwarden.functions.text import words
-from billwarden.scaling.graphs import connected_components
 from billwarden.scaling.joins import lookup
-from billwarden.scaling.similarity import similar_sets
+from billwarden.scaling.similar_sets import similar_sets
 from billwarden.sources.storage import materialize
 
 
@@ -19,47 +18,19 @@ def near_duplicate_pairs(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     The answer itself is quadratic in the copies of one text; ``near_duplicate_groups`` is not.
     """
-    members, distinct = _phrase_sets(texts)
-    copied = distinct.where(F.col("copies") > 1).select("id", "id", F.lit(1.0))
-    pairs = similar_sets(distinct, threshold).union(copied)
-    for side in "ab":
-        pairs = pairs.join(members.toDF(side, f"id_{side}"), f"id_{side}")
-    return pairs.where((F.col("id_a") != F.col("id_b")) | (F.col("a") < F.col("b"))).select(
-        F.least("a", "b").alias("first_id"), F.greatest("a", "b").alias("second_id"), "similarity"
-    )
+    return similar_sets(_phrase_sets(texts), threshold).pairs()
 
 
 def near_duplicate_groups(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row per invoice that has a near duplicate, with the group that such pairs connect."""
-    members, distinct = _phrase_sets(texts)
-    memberships = similar_sets(distinct, threshold).select(
-        F.explode(F.array("id_a", "id_b")).alias("node"), F.col("id_a").cast("string").alias("link")
-    )
-    components = connected_components(materialize(memberships)).toDF("id", "component")
-    grouped = lookup(members, components, ["id"]).select(
-        "invoice_id", F.coalesce("component", "id").alias("group_id")
-    )
+    grouped = similar_sets(_phrase_sets(texts), threshold).groups().toDF("invoice_id", "group_id")
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return lookup(grouped, sizes.where(F.col("group_size") > 1), ["group_id"], "inner")
+    return lookup(grouped, sizes, ["group_id"])
 
 
-def _phrase_sets(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(invoice_id, id)`` and ``(id, items, copies)``; a set's id is its lowest invoice id."""
+def _phrase_sets(texts: DataFrame) -> DataFrame:
     tokens = F.col("words")
     starts = F.when(F.size(tokens) >= 3, F.sequence(F.lit(0), F.size(tokens) - 3))
     phrases = F.transform(starts, lambda at: F.xxhash64(tokens[at], tokens[at + 1], tokens[at + 2]))
-    sets = materialize(
-        texts.select("invoice_id", words("text").alias("words"))
-        .select("invoice_id", F.sort_array(F.array_distinct(phrases)).alias("items"))
-        .withColumn("fingerprint", F.struct(F.xxhash64("items"), F.hash("items")))
-    ).where(F.isnotnull("items"))
-    invoices = sets.select("invoice_id", "fingerprint").distinct()
-    distinct = materialize(
-        sets.groupBy("fingerprint").agg(
-            F.min("invoice_id").alias("id"),
-            F.any_value("items").alias("items"),
-            F.count("*").alias("copies"),
-        )
-    )
-    members = lookup(invoices, distinct.select("fingerprint", "id"), ["fingerprint"], "inner")
-    return members.select("invoice_id", "id"), distinct.drop("fingerprint")
+    worded = texts.select(F.col("invoice_id").alias("id"), words("text").alias("words"))
+    return materialize(worded.select("id", F.array_distinct(phrases).alias("items")))

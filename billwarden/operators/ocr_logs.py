@@ -179,7 +179,7 @@ def doubtful_fields(polls: DataFrame, min_confidence: float = 0.8) -> DataFrame:
     def matches(pattern: str, line: Column) -> Column:
         return line["text"].rlike(pattern)
 
-    # No pattern reaches across a line end, so a text's leftmost match is in the first matching line.
+    # No field reaches across a line end, so a text's leftmost match is in the first matching line.
     def source(field: str, pattern: str) -> Column:
         line = F.get(F.filter("lines", partial(matches, pattern)), 0)
         return F.struct(

@@ -59,9 +59,9 @@ def company_risk(history: DataFrame, min_checks: int = 20) -> DataFrame:
 
 def monthly_totals(history: DataFrame) -> DataFrame:
     """Checks, cost and companies by month and outcome. Subtotals are labelled ``all``."""
-    failed = F.col("failed")
+    failed, reason = F.col("failed"), failure_reason("comments")
     period = F.coalesce(month_label("date_of_check"), F.lit("unknown"))
-    outcome = F.when(failed, failure_reason("comments")).when(~failed, "passed").otherwise("unknown")
+    outcome = F.when(failed, reason).when(~failed, "passed").otherwise("unknown")
     per_company = (
         _checks(history)
         .groupBy(period.alias("period"), outcome.alias("outcome"), "company_key")

@@ -1,6 +1,6 @@
 """Quick looks at a large intake: previews, review samples and estimated volumes."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwarden.functions.draws import uniform
@@ -8,6 +8,7 @@ from billwarden.functions.text import name_key, non_empty, strip
 from billwarden.functions.times import month_label
 from billwarden.operators.extraction import once_per_invoice
 from billwarden.scaling.joins import lookup
+from billwarden.sources.storage import materialize
 
 
 def first_invoices(rows: DataFrame, count: int = 3) -> DataFrame:
@@ -23,18 +24,16 @@ def first_invoices(rows: DataFrame, count: int = 3) -> DataFrame:
 
 def review_sample(verdicts: DataFrame, per_code: int = 100, seed: int = 42) -> DataFrame:
     """A repeatable random sample of each result code, with weights that scale findings back up."""
-    totals = verdicts.groupBy("result_code").agg(F.count("*").alias("code_invoices"))
-    counted = lookup(verdicts.select("invoice_id", "result_code"), totals, ["result_code"])
+    invoices = once_per_invoice(verdicts.select("invoice_id", "result_code"))
+    totals = invoices.groupBy("result_code").agg(F.count("*").alias("code_invoices"))
     # Spark applies the limit before the shuffle, so a code gets at most ``per_code`` rows per task.
     shuffled = Window.partitionBy("result_code").orderBy(
         uniform("invoice_id", seed, "review"), "invoice_id"
     )
+    placed = invoices.withColumn("place", F.row_number().over(shuffled))
+    drawn = placed.where(F.col("place") <= per_code).drop("place")
     weight = F.col("code_invoices") / F.least("code_invoices", F.lit(per_code))
-    return (
-        counted.withColumn("place", F.row_number().over(shuffled))
-        .where(F.col("place") <= per_code)
-        .select("invoice_id", "result_code", "code_invoices", weight.alias("weight"))
-    )
+    return lookup(drawn, totals, ["result_code"]).withColumn("weight", weight)
 
 
 def distinct_senders(fields: DataFrame, precision: int = 14) -> DataFrame:
@@ -43,15 +42,18 @@ def distinct_senders(fields: DataFrame, precision: int = 14) -> DataFrame:
     The estimates come from HyperLogLog sketches of ``2 ** precision`` registers, whose standard
     error is 0.8% by default. The overall row merges the monthly sketches.
     """
-    counted = {"senders": name_key("name"), "accounts": strip("bank_account")}
-    months = fields.groupBy(month_label("received_at").alias("period")).agg(
-        F.count("*").alias("invoices"),
-        *(F.hll_sketch_agg(non_empty(value), precision).alias(n) for n, value in counted.items()),
+    counted = {"senders": non_empty(name_key("name")), "accounts": non_empty(strip("bank_account"))}
+    period = month_label("received_at").alias("period")
+    sketches = fields.groupBy(period).agg(
+        *(F.hll_sketch_agg(value, precision).alias(name) for name, value in counted.items())
     )
+    receipts = once_per_invoice(fields.select("invoice_id", "received_at"))
+    volumes = receipts.groupBy(period).agg(F.count("*").alias("invoices"))
+    months = materialize(volumes.join(sketches, "period"))
     overall = months.agg(
         F.lit("all").alias("period"),
         F.coalesce(F.sum("invoices"), F.lit(0)).alias("invoices"),
         *(F.hll_union_agg(name).alias(name) for name in counted),
     )
-    estimates: dict[str, Column] = {name: F.hll_sketch_estimate(name) for name in counted}
+    estimates = {name: F.hll_sketch_estimate(name) for name in counted}
     return months.unionByName(overall).withColumns(estimates)

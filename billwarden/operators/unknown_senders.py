@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwarden.functions.fields import FIELD_PATTERNS, vendor_name
-from billwarden.functions.text import DETAILS, identifying, name_key, text_lines
+from billwarden.functions.text import DETAILS, identifying, text_lines
 from billwarden.functions.verdicts import mismatch_code
 from billwarden.operators.extraction import once_per_invoice, pattern_columns
 from billwarden.operators.validation import (
@@ -14,18 +14,16 @@ from billwarden.operators.validation import (
     first_vendor_per_name,
     match_vendors,
     unknown_vendors,
-    vendor_directory,
 )
-from billwarden.scaling.joins import lookup
-from billwarden.scaling.similarity import within_two_edits
+from billwarden.scaling.joins import NO_BROADCAST, lookup
+from billwarden.scaling.similar_strings import within_two_edits
 from billwarden.sources.storage import materialize
 
 
 def unknown_name_counts(fields: DataFrame, vendors: DataFrame) -> DataFrame:
-    """The number of ``invoices`` per unknown ``name_key``. Names are counted before the lookup."""
-    named = fields.where(F.isnotnull("name"))
-    counts = named.groupBy(name_key("name").alias("name_key")).agg(F.count("*").alias("invoices"))
-    return lookup(counts, vendor_directory(vendors), ["name_key"], "left_anti")
+    """The number of ``invoices`` per unknown ``name_key``."""
+    unknown = once_per_invoice(unknown_vendors(fields, vendors).select("invoice_id", "name_key"))
+    return unknown.groupBy("name_key").agg(F.count("*").alias("invoices"))
 
 
 def frequent_names(fields: DataFrame, vendors: DataFrame, min_share: float = 0.005) -> DataFrame:
@@ -42,9 +40,9 @@ def near_miss_names(fields: DataFrame, vendors: DataFrame, min_length: int = 6)
     known = first_vendor_per_name(vendors).select(
         "vendor_key", "vendor_id", F.col("name").alias("vendor_name")
     )
-    pairs = within_two_edits(unknown, "name_key", known, "vendor_key")
+    pairs = within_two_edits(unknown.select("name_key"), known.select("vendor_key"))
     return (
-        lookup(pairs, known, ["vendor_key"], "inner")
+        lookup(pairs.toDF("name_key", "vendor_key", "distance"), known, ["vendor_key"], "inner")
         .groupBy("name_key")
         .agg(F.min(F.struct("distance", "vendor_id", "vendor_name")).alias("nearest"))
         .join(unknown, "name_key")
@@ -61,18 +59,18 @@ def match_by_details(fields: DataFrame, vendors: DataFrame) -> DataFrame:
     rows, however many vendors share its details.
     """
     index = (
-        vendors.select("vendor_id", _detail_combinations())
-        .where(F.isnotnull("size"))
+        _detail_combinations(vendors, "vendor_id")
         .groupBy("size", *DETAILS)
         .agg(F.min("vendor_id").alias("vendor_id"), F.count("*").alias("vendors"))
     )
-    probes = unknown_vendors(fields, vendors).select("invoice_id", _detail_combinations())
+    unknown = once_per_invoice(unknown_vendors(fields, vendors).select("invoice_id", *DETAILS))
+    probes = _detail_combinations(unknown, "invoice_id")
     all_three = F.col("size") == len(DETAILS)
     full_match = F.min(F.when(all_three, F.col("vendor_id")))
     # A vendor that agrees in all three details is in each of the three pairs, but counts once.
     weight = F.when(all_three, -2).otherwise(1)
     return (
-        lookup(probes.where(F.isnotnull("size")), index, ["size", *DETAILS], "inner")
+        lookup(probes, index.hint(NO_BROADCAST), [*DETAILS, "size"], "inner")
         .groupBy("invoice_id")
         .agg(
             F.coalesce(full_match, F.min("vendor_id")).alias("vendor_id"),
@@ -85,7 +83,7 @@ def match_by_details(fields: DataFrame, vendors: DataFrame) -> DataFrame:
 def recover_from_lines(texts: DataFrame, vendors: DataFrame) -> DataFrame:
     """Validate unknown senders' invoices against the first line that does name a vendor."""
     named = texts.select("invoice_id", "text", vendor_name("text").alias("name"))
-    unchecked = once_per_invoice(unknown_vendors(named, vendors).select("invoice_id", "text"))
+    unchecked = unknown_vendors(named, vendors).select("invoice_id", "text")
     lines = unchecked.withColumns(pattern_columns(FIELD_PATTERNS)).select(
         "invoice_id", *DETAILS, F.posexplode(text_lines("text")).alias("index", "name")
     )
@@ -101,13 +99,14 @@ def recover_from_lines(texts: DataFrame, vendors: DataFrame) -> DataFrame:
     )
 
 
-def _detail_combinations() -> Column:
-    """A row per two or three details, the other one null. ``size`` is null if any is unusable."""
+def _detail_combinations(rows: DataFrame, row_id: str) -> DataFrame:
+    """A row for every two or three identifying details, their number as ``size``, the rest null."""
 
-    def row(chosen: tuple[str, ...]) -> Column:
-        values = {d: identifying(d) if d in chosen else F.lit(None).cast("string") for d in DETAILS}
-        usable = F.concat(*(values[detail] for detail in chosen)).isNotNull()
-        size = F.when(usable, len(chosen)).alias("size")
-        return F.struct(size, *(value.alias(detail) for detail, value in values.items()))
+    def combination(chosen: tuple[str, ...]) -> Column:
+        values = (F.when(F.lit(d in chosen), F.col(d)).alias(d) for d in DETAILS)
+        return F.struct(F.lit(len(chosen)).alias("size"), *values)
 
-    return F.inline(F.array(*map(row, [*combinations(DETAILS, 2), DETAILS])))
+    usable = rows.select(row_id, *(identifying(detail).alias(detail) for detail in DETAILS))
+    choices = F.array(*map(combination, [*combinations(DETAILS, 2), DETAILS]))
+    filled = sum(F.isnotnull(detail).cast("int") for detail in DETAILS)
+    return usable.select(row_id, F.inline(choices)).where(filled == F.col("size"))

@@ -1,4 +1,12 @@
-"""Checking invoices against their vendor. ``fields`` always has one row per invoice."""
+"""Checking invoices against their vendor.
+
+An invoice's vendor is the row of the master whose lower-cased name equals the invoice's stripped,
+lower-cased name; of several such rows, the one with the lowest id. Bank account, email and phone
+are then compared in that order, and the first difference gives the result code.
+
+``match_vendors``, ``validate`` and ``unknown_vendors`` work row by row. The other checks return
+each invoice once, however often it was delivered.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,12 +15,13 @@ from billwarden.functions.text import DETAILS, compared, name_key, relaxed, vend
 from billwarden.functions.verdicts import (
     PASSED,
     REJECTED,
+    UNKNOWN_VENDOR,
     comment,
     is_failure,
     is_success,
     mismatch_code,
-    verdict_code,
 )
+from billwarden.operators.extraction import once_per_invoice
 from billwarden.scaling.joins import lookup
 from billwarden.scaling.windows import OrderedGroups, previous
 from billwarden.sources.vendor_columns import VENDOR_VALUES, conform_vendors
@@ -21,7 +30,7 @@ from billwarden.sources.vendor_columns import VENDOR_VALUES, conform_vendors
 def first_vendor_per_name(vendors: DataFrame) -> DataFrame:
     """The row with the lowest id for each ``vendor_key``, which is the one that validation uses.
 
-    ``entries`` counts the rows with that key, and ``conflicting`` says whether their details differ.
+    ``entries`` counts the rows with that key. ``conflicting`` says whether their details differ.
     """
     details = F.struct(*map(compared, DETAILS))
     return (
@@ -52,13 +61,23 @@ def match_vendors(fields: DataFrame, vendors: DataFrame, how: str = "left") -> D
 
 def differs(detail: str, other: str = "vendor") -> Column:
     """Whether the invoice's detail differs from the one in the struct column ``other``."""
-    return compared(detail) != compared(detail, F.col(other)[detail])
+    ours, theirs = F.col(detail), F.col(other)[detail]
+    # Most details are equal as they stand, which spares the costly stripping.
+    return ~ours.eqNullSafe(theirs) & (compared(detail, ours) != compared(detail, theirs))
+
+
+def code_against(other: str) -> Column:
+    """The result code of an invoice with a ``name_key``, against the struct column ``other``."""
+    return (
+        F.when(F.isnull("name_key"), REJECTED)
+        .when(F.isnull(other), UNKNOWN_VENDOR)
+        .otherwise(mismatch_code(lambda detail: differs(detail, other)))
+    )
 
 
 def validate(fields: DataFrame, vendors: DataFrame) -> DataFrame:
     """``match_vendors`` with each invoice's ``result_code``."""
-    code = verdict_code("name", "vendor_id", differs)
-    return match_vendors(fields, vendors).withColumn("result_code", code)
+    return match_vendors(fields, vendors).withColumn("result_code", code_against("vendor"))
 
 
 def unknown_vendors(fields: DataFrame, vendors: DataFrame) -> DataFrame:
@@ -70,11 +89,12 @@ def differing_details(fields: DataFrame, vendors: DataFrame) -> DataFrame:
     """Every detail that differs, where a verdict names only the first. Null without a vendor."""
     flags = {"bank_differs": "bank_account", "email_differs": "email", "phone_differs": "phone"}
     has_vendor = F.isnotnull("vendor_id")
-    return match_vendors(fields, vendors).select(
+    differences = match_vendors(fields, vendors).select(
         "invoice_id",
         "vendor_id",
         *(F.when(has_vendor, differs(detail)).alias(flag) for flag, detail in flags.items()),
     )
+    return once_per_invoice(differences)
 
 
 def failures(verdicts: DataFrame) -> DataFrame:
@@ -105,42 +125,52 @@ def explain_verdicts(verdicts: DataFrame) -> DataFrame:
 
 def recheck_relaxed(fields: DataFrame, vendors: DataFrame) -> DataFrame:
     """Compare failed invoices again, ignoring formatting, to tell false alarms from real ones."""
-    code = mismatch_code(
-        lambda detail: relaxed(detail, detail) != relaxed(detail, F.col("vendor")[detail])
-    )
-    return (
-        failures(validate(fields, vendors))
-        .select("invoice_id", "result_code", code.alias("relaxed_code"))
-        .withColumn("false_alarm", F.col("relaxed_code") == PASSED)
+
+    def really_differs(detail: str) -> Column:
+        ours, theirs = F.col(detail), F.col("vendor")[detail]
+        return ~ours.eqNullSafe(theirs) & (relaxed(detail, ours) != relaxed(detail, theirs))
+
+    rechecked = failures(validate(fields, vendors)).select(
+        "invoice_id", "result_code", mismatch_code(really_differs).alias("relaxed_code")
     )
+    return once_per_invoice(rechecked).withColumn("false_alarm", F.col("relaxed_code") == PASSED)
 
 
 def validate_against_previous(fields: DataFrame) -> DataFrame:
     """Check each invoice against the same sender's previous one, with no vendor master."""
     keyed = fields.select("invoice_id", "received_at", name_key("name").alias("name_key"), *DETAILS)
-    by_sender = OrderedGroups.of(keyed, ["name_key"], ["received_at", "invoice_id"])
-    code = verdict_code("name_key", "previous", lambda detail: differs(detail, "previous"))
+    previous_id = F.col("previous.invoice_id")
+    # Copies of an invoice follow each other, so all but the first have it as their previous one.
     return (
-        by_sender.scan(previous=previous("invoice_id", *DETAILS))
+        OrderedGroups.of(keyed, ["name_key"], ["received_at", "invoice_id"])
+        .scan(previous=previous("invoice_id", *DETAILS))
         .rows()
+        .where(~previous_id.eqNullSafe(F.col("invoice_id")))
         .select(
             "invoice_id",
-            F.when(F.isnotnull("name_key"), F.col("previous.invoice_id")).alias("previous_id"),
-            code.alias("result_code"),
+            F.when(F.isnotnull("name_key"), previous_id).alias("previous_id"),
+            code_against("previous").alias("result_code"),
         )
     )
 
 
 def changed_verdicts(fields: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The invoices whose code differs between two states of the vendor master."""
-    old = validate(fields, before).drop("vendor_id", "vendor")
-    both = validate(old.withColumnRenamed("result_code", "old_code"), after)
-    failed_before, fails_now = is_failure("old_code"), is_failure("result_code")
+    """The invoices whose code differs between two states of the vendor master.
+
+    The two states are compared first, so only the invoices of changed names are checked again.
+    """
+    old = vendor_directory(before).select("name_key", F.col("vendor").alias("old"))
+    new = vendor_directory(after).select("name_key", F.col("vendor").alias("new"))
+    changed = old.join(new, "name_key", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    keyed = fields.withColumn("name_key", name_key("name"))
+    codes = lookup(keyed, changed, ["name_key"], "inner").select(
+        "invoice_id", code_against("old").alias("old_code"), code_against("new").alias("new_code")
+    )
+    failed_before, fails_now = is_failure("old_code"), is_failure("new_code")
     effect = (
         F.when(failed_before & ~fails_now, "cleared")
         .when(fails_now & ~failed_before, "newly_failed")
         .otherwise("reclassified")
     )
-    return both.where(F.col("old_code") != F.col("result_code")).select(
-        "invoice_id", "old_code", F.col("result_code").alias("new_code"), effect.alias("effect")
-    )
+    different = codes.where(F.col("old_code") != F.col("new_code"))
+    return once_per_invoice(different).withColumn("effect", effect)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from billwarden.functions.text import DETAILS, compared, name_key, vendor_key
 from billwarden.functions.times import elapsed, micros
-from billwarden.functions.verdicts import verdict_code
-from billwarden.operators.validation import differs
+from billwarden.operators.extraction import once_per_invoice
+from billwarden.operators.validation import code_against
 from billwarden.scaling.intervals import as_of_join, lowest_over_time
 from billwarden.scaling.windows import OrderedGroups, following, previous, running_sum
 from billwarden.sources.vendor_columns import VENDOR_VALUES
@@ -102,11 +102,10 @@ def validate_as_of(fields: DataFrame, periods: DataFrame) -> DataFrame:
     )
     timeline = lowest_over_time(bearers, "name_key", "vendor")
     keyed = fields.select("invoice_id", "received_at", name_key("name").alias("name_key"), *DETAILS)
-    return as_of_join(keyed, "received_at", timeline, "name_key", "vendor").select(
-        "invoice_id",
-        "vendor.vendor_id",
-        verdict_code("name_key", "vendor", differs).alias("result_code"),
+    verdicts = as_of_join(keyed, "received_at", timeline, "name_key", "vendor").select(
+        "invoice_id", "vendor.vendor_id", code_against("vendor").alias("result_code")
     )
+    return once_per_invoice(verdicts)
 
 
 def _all_states(vendors: DataFrame, changes: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Looking after the vendor master: its defects, duplicates, gaps and stale details."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwarden.functions.fields import DETAIL_SHAPES
@@ -15,11 +15,11 @@ from billwarden.functions.text import (
     vendor_key,
 )
 from billwarden.functions.verdicts import FAILING_CODES, PASSED, code_counts, is_failure
-from billwarden.operators.validation import match_vendors, unknown_vendors, validate
-from billwarden.scaling.graphs import connected_components, links
+from billwarden.operators.extraction import once_per_invoice
+from billwarden.operators.validation import first_vendor_per_name, unknown_vendors, validate
 from billwarden.scaling.joins import lookup
+from billwarden.scaling.links import linked_groups, links
 from billwarden.scaling.windows import numbered
-from billwarden.sources.storage import materialize
 from billwarden.sources.vendor_columns import VENDOR_VALUES
 
 
@@ -55,8 +55,8 @@ def vendor_defects(vendors: DataFrame) -> DataFrame:
 def duplicate_clusters(vendors: DataFrame) -> DataFrame:
     """Group the vendors that any chain of shared names or details connects."""
     shared = {"name": non_empty(name_key("name")), **{d: identifying(d) for d in DETAILS}}
-    memberships = vendors.select(F.col("vendor_id").alias("node"), links(shared))
-    members = connected_components(memberships).toDF("vendor_id", "cluster_id")
+    memberships = links(vendors, shared, F.col("vendor_id").alias("node"))
+    members = linked_groups(memberships).toDF("vendor_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     clustered = lookup(members, sizes, ["cluster_id"])
     return vendors.join(clustered, "vendor_id", "left").select(
@@ -68,8 +68,9 @@ def duplicate_clusters(vendors: DataFrame) -> DataFrame:
 
 def scorecards(fields: DataFrame, vendors: DataFrame) -> DataFrame:
     """The verdict counts of every vendor, including those that sent nothing."""
+    verdicts = validate(fields, vendors)
     active = (
-        validate(fields, vendors)
+        once_per_invoice(verdicts.select("invoice_id", "vendor_id", "result_code", "received_at"))
         .groupBy("vendor_id")
         .agg(
             F.count("*").alias("invoices"),
@@ -106,40 +107,58 @@ def stale_details(fields: DataFrame, vendors: DataFrame, min_run: int = 3) -> Da
     The closing run is found without sorting a vendor's invoices: it is whatever follows the last
     invoice that shows another value than the very last one.
     """
-    key = ["vendor_id", "field"]
-    position = F.struct("received_at", "invoice_id")
-    matched = match_vendors(fields, vendors, "inner")
-    invoices = materialize(matched.select("vendor_id", "received_at", "invoice_id", *DETAILS))
-    shown = _one_row_per_detail(invoices).where(F.isnotnull("stored")).drop("stored")
-    on_file = _one_row_per_detail(vendors).select(
-        *key, F.col("stored").alias("master_value"), F.col("value").alias("on_file")
-    )
+    position = F.struct("received_at", "invoice_id").alias("position")
+    invoices = fields.select(name_key("name").alias("vendor_key"), position, *DETAILS)
+    on_file = _one_row_per_detail(first_vendor_per_name(vendors))
+    proposal = F.struct(F.col("stored").alias("master_value"), "proposed_value", "since")
     proposals = (
-        shown.groupBy(*key)
-        .agg(F.max_by("value", position).alias("proposed_value"), F.count("*").alias("shown"))
-        .join(on_file, key)
-        .where((F.col("shown") >= min_run) & (F.col("proposed_value") != F.col("on_file")))
-        .select(*key, "master_value", "proposed_value")
+        _closing_values(invoices)
+        .join(on_file, ["vendor_key", "field"])
+        .where(F.col("proposed_value") != F.col("value"))
+        .groupBy("vendor_key", "vendor_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("field", proposal))).alias("by_field"))
     )
-    disputed = materialize(lookup(shown, proposals, key, "inner"))
-    breaks = (
-        disputed.where(F.col("value") != F.col("proposed_value"))
-        .groupBy(*key)
-        .agg(F.max(position).alias("last_break"))
+    runs = (
+        _shown_details(lookup(invoices, proposals, ["vendor_key"], "inner"))
+        .withColumn("proposal", F.col("by_field")[F.col("field")])
+        .select("vendor_id", "field", "position", "proposal.*")
+        .where(F.isnotnull("proposed_value"))
+        .where(F.isnull("since") | (F.col("position") > F.col("since")))
     )
     return (
-        lookup(disputed, breaks, key)
-        .where(F.isnull("last_break") | (position > F.col("last_break")))
-        .groupBy(*proposals.columns)
-        .agg(F.count("*").alias("run_length"), F.min("received_at").alias("run_started_at"))
+        runs.groupBy("vendor_id", "field", "master_value", "proposed_value")
+        .agg(
+            F.count_distinct("position.invoice_id").alias("run_length"),
+            F.min("position.received_at").alias("run_started_at"),
+        )
         .where(F.col("run_length") >= min_run)
     )
 
 
+def _closing_values(invoices: DataFrame) -> DataFrame:
+    """Per sender and field, the last value shown, and ``since`` which invoice no other was."""
+    latest = F.max("position").alias("position")
+    variants = invoices.groupBy("vendor_key", *DETAILS).agg(latest)
+    values = _shown_details(variants).groupBy("vendor_key", "field", "value").agg(latest)
+    # Spark applies the limit before the shuffle, so a sender gets at most two rows per task.
+    newest_first = Window.partitionBy("vendor_key", "field").orderBy(F.desc("position"))
+    return (
+        values.withColumn("place", F.row_number().over(newest_first))
+        .where(F.col("place") <= 2)
+        .groupBy("vendor_key", "field")
+        .agg(
+            F.min_by("value", "place").alias("proposed_value"),
+            F.max(F.when(F.col("place") == 2, F.col("position"))).alias("since"),
+        )
+    )
+
+
+def _shown_details(invoices: DataFrame) -> DataFrame:
+    return _one_row_per_detail(invoices).where(F.isnotnull("stored"))
+
+
 def _one_row_per_detail(rows: DataFrame) -> DataFrame:
     """Unpivot the details into ``field``, the ``stored`` text and its compared ``value``."""
-    details = [
-        F.struct(F.lit(d).alias("field"), F.col(d).alias("stored"), compared(d).alias("value"))
-        for d in DETAILS
-    ]
-    return rows.select("*", F.inline(F.array(*details))).drop(*DETAILS)
+    kept = rows.drop(*DETAILS).columns
+    value = F.coalesce(*(F.when(F.col("field") == d, compared(d, "stored")) for d in DETAILS))
+    return rows.unpivot(kept, list(DETAILS), "field", "stored").withColumn("value", value)

@@ -1,9 +1,10 @@
-"""Alerts go to an outbox first and are delivered from there."""
+"""Alerts go to an outbox first and are delivered from there, with a receipt for each attempt."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwarden import schemas
+from billwarden.functions.times import check_time
 from billwarden.operators.alerts import (
     compose_alerts,
     compose_digests,
@@ -11,8 +12,8 @@ from billwarden.operators.alerts import (
     send_messages,
 )
 from billwarden.operators.verdict_lines import parse_lines, valid_verdicts
-from billwarden.services.mail import Addresses, RecordingTransport, Transport
-from billwarden.sources.storage import escape_glob, make_folder, materialize
+from billwarden.services.mail import Addresses, Transport
+from billwarden.sources.storage import materialize
 from billwarden.sources.stores import ParquetTable, without_keys
 
 # Makes a task's receipts visible as soon as that task ends, even if the job is stopped later.
@@ -23,12 +24,45 @@ class DeliveryError(RuntimeError):
     """Some messages were refused. They stay in the outbox for the next run."""
 
 
+class Courier:
+    """Delivers messages, and keeps the receipts that say which are done below ``folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.receipts = ParquetTable(spark, f"{folder}/receipts", schemas.RECEIPT)
+
+    def deliver(
+        self, messages: DataFrame, transport: Transport, connections: int | None = None
+    ) -> None:
+        """Send the messages that are still undelivered, over at most ``connections`` at once.
+
+        Only a task that is lost midway sends messages twice, and then under the same id.
+        """
+        pending = without_keys(messages, self.delivered(), ["message_id"])
+        if connections:
+            pending = pending.repartition(connections, "message_id")
+        now = check_time()
+        attempts = send_messages(pending, transport).withColumn("attempted_at", now)
+        self.receipts.append(attempts, **_COMMIT_EACH_TASK)
+        refusals = self.receipts.read().where(F.isnotnull("error") & (F.col("attempted_at") == now))
+        if example := refusals.first():
+            raise DeliveryError(f"{refusals.count()} message(s) not delivered: {example.error}")
+
+    def delivered(self) -> DataFrame:
+        """The receipts of the messages that a transport accepted."""
+        return self.receipts.read().where(F.isnull("error"))
+
+    def recorded(self) -> DataFrame:
+        """The messages as ``recording_transport`` received them."""
+        message = F.from_json("answer", schemas.MESSAGE).alias("message")
+        return self.delivered().select(message).select("message.*")
+
+
 class Outbox:
-    """Messages to send, and a receipt for every attempt to send one."""
+    """The messages that a job has posted below ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str = schemas.MESSAGE) -> None:
         self.messages = ParquetTable(spark, f"{folder}/outbox", schema)
-        self.receipts = receipts_table(spark, folder)
+        self.courier = Courier(spark, folder)
 
     def post(self, messages: DataFrame) -> None:
         """Add the messages that are not in the outbox yet."""
@@ -36,44 +70,17 @@ class Outbox:
 
     def deliver(self, transport: Transport, connections: int | None = None) -> None:
         """Send what is still undelivered."""
-        deliver_alerts(self.messages.read(), self.receipts, transport, connections)
-
-
-def receipts_table(spark: SparkSession, folder: str) -> ParquetTable:
-    """The delivery attempts recorded below an output folder."""
-    return ParquetTable(spark, f"{folder}/receipts", "message_id string, error string")
-
-
-def deliver_alerts(
-    messages: DataFrame,
-    receipts: ParquetTable,
-    transport: Transport,
-    connections: int | None = None,
-) -> None:
-    """Send the messages that have no receipt of delivery, over at most ``connections`` at once.
-
-    Only a task that is lost midway sends messages twice, and then under the same ``message_id``.
-    """
-    pending = without_keys(messages, receipts.read().where(F.isnull("error")), ["message_id"])
-    if connections:
-        pending = pending.repartition(connections)
-    outcome = Observation()
-    attempts = send_messages(pending, transport).observe(
-        outcome, F.count("error").alias("refused"), F.min("error").alias("example")
-    )
-    receipts.append(attempts, **_COMMIT_EACH_TASK)
-    if outcome.get["refused"]:
-        raise DeliveryError("{refused} message(s) not delivered: {example}".format(**outcome.get))
+        self.courier.deliver(self.messages.read(), transport, connections)
 
 
 def send_alerts(
     lines: DataFrame, output: str, addresses: Addresses, transport: Transport
-) -> DataFrame:
-    """Post and deliver an alert for each failed verdict line, and return the outbox."""
+) -> Outbox:
+    """Post and deliver an alert for each failed verdict line. A rerun delivers nothing new."""
     outbox = Outbox(lines.sparkSession, output, schemas.per_invoice(schemas.ALERT))
     outbox.post(compose_alerts(valid_verdicts(parse_lines(lines)), addresses))
     outbox.deliver(transport)
-    return outbox.messages.read()
+    return outbox
 
 
 def post_digests(lines: DataFrame, outbox: Outbox, addresses: Addresses) -> DataFrame:
@@ -81,9 +88,3 @@ def post_digests(lines: DataFrame, outbox: Outbox, addresses: Addresses) -> Data
     digests = materialize(daily_digests(valid_verdicts(parse_lines(lines))))
     outbox.post(compose_digests(digests, addresses))
     return digests
-
-
-def recorded_messages(spark: SparkSession, transport: RecordingTransport) -> DataFrame:
-    """What a recording transport received. A message that was retried appears again."""
-    make_folder(spark, transport.folder)
-    return spark.read.json(escape_glob(transport.folder), schemas.MESSAGE)

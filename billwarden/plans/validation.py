@@ -57,7 +57,7 @@ def validate_texts(
     texts: DataFrame, vendors: DataFrame, addresses: Addresses, checked_at: datetime | None = None
 ) -> Validation:
     """Validate ``(invoice_id, text)`` rows. The verdicts are computed once for all outputs."""
-    return _conclude(once_per_invoice(extract_fields(texts)), vendors, addresses, checked_at)
+    return _conclude(extract_fields(texts), vendors, addresses, checked_at)
 
 
 def run_text_validation(
@@ -125,7 +125,7 @@ def _conclude(
     fields: DataFrame, vendors: DataFrame, addresses: Addresses, checked_at: datetime | None
 ) -> Validation:
     kept = [column for column in ("invoice_id", "name", "error") if column in fields.columns]
-    stamp = check_time(checked_at).alias("checked_at")
-    verdicts = materialize(validate(fields, vendors).select(*kept, "result_code", stamp))
+    codes = once_per_invoice(validate(fields, vendors).select(*kept, "result_code"))
+    verdicts = materialize(codes).withColumn("checked_at", check_time(checked_at))
     alerts = compose_alerts(verdicts, addresses)
     return Validation(verdicts, audit_records(verdicts), alerts, rejects(verdicts))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from billwarden.operators.audit import resolution_times
-from billwarden.plans.alerting import Outbox, post_digests, recorded_messages, send_alerts
+from billwarden.plans.alerting import Outbox, post_digests, send_alerts
 from billwarden.plans.auditing import archive_audit, quarantine_table, screen_lines, upsert_statuses
 from billwarden.queries.settings import ADDRESSES
-from billwarden.services.mail import RecordingTransport
+from billwarden.services.mail import recording_transport
 from billwarden.sources.storage import new_run_folder
 from billwarden.sources.tables import Tables
 
@@ -21,10 +21,9 @@ def parse_verdict_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def send_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One email per failed verdict, as the transport received it."""
     lines, output = Tables(spark, data_dir).read("verdict_lines"), new_run_folder(spark, "alerts")
-    transport = RecordingTransport(f"{output}/mail")
-    outbox = send_alerts(lines, output, ADDRESSES, transport)
-    received = recorded_messages(spark, transport).dropDuplicates(["message_id"])
-    checks = outbox.select("message_id", "invoice_id", "checked_at")
+    outbox = send_alerts(lines, output, ADDRESSES, recording_transport)
+    received = outbox.courier.recorded().dropDuplicates(["message_id"])
+    checks = outbox.messages.read().select("message_id", "invoice_id", "checked_at")
     return checks.join(received, "message_id").drop("message_id")
 
 

@@ -13,43 +13,52 @@ PATTERNS = {
 
 
 def strip(value: str) -> str:
+    """The value without white space at either end."""
     return rf"regexp_replace({value}, '\A[{_SPACE}]+|[{_SPACE}]+\z', '', 'g')"
 
 
 def key(name: str) -> str:
+    """The key of a printed name."""
     return f"lower({strip(name)})"
 
 
 def words(text: str) -> str:
+    """The list of lower-cased words."""
     return f"regexp_extract_all(lower({text}), '[^{_SPACE}]+')"
 
 
 def compared(value: str) -> str:
+    """A detail column as validation compares it."""
     stripped = strip(f"coalesce({value}, 'None')")
     return f"lower({stripped})" if value.endswith("email") else stripped
 
 
 def first_match(field: str, text: str = "text") -> str:
+    """One of the four fields, or null."""
     return f"nullif(regexp_extract({text}, '{PATTERNS[field]}', 1), '')"
 
 
 def utc(time: str) -> str:
+    """The UTC wall clock of an instant."""
     return f"make_timestamp(epoch_us({time}))"
 
 
 def month(time: str) -> str:
+    """The first day of the UTC month."""
     return f"date_trunc('month', {utc(time)})::DATE"
 
 
 def comment(code: str) -> str:
+    """The sentence for a result code."""
     cases = " ".join(f"WHEN {known} THEN '{text}'" for known, text in COMMENTS.items())
     return f"CASE {code} {cases} END"
 
 
 def alert_body(time: str) -> str:
-    rendered = f"replace(strftime({utc(time)}, '%Y-%m-%d %H:%M:%S.%f'), '.000000', '')"
+    """The alert for a row with ``name`` and ``result_code``."""
+    clock = f"replace(strftime({utc(time)}, '%Y-%m-%d %H:%M:%S.%f'), '.000000', '')"
     reason = comment("result_code")
-    return f"'Validation for ' || name || ' failed on ' || {rendered} || ' with reason: ' || {reason}"
+    return f"'Validation for ' || name || ' failed on ' || {clock} || ' with reason: ' || {reason}"
 
 
 def with_compared(rows: str) -> str:
@@ -59,11 +68,13 @@ def with_compared(rows: str) -> str:
 
 
 def with_fields(texts: str) -> str:
+    """Adds the four fields of ``text``."""
     columns = ", ".join(f"{first_match(field)} AS {field}" for field in PATTERNS)
     return f"(SELECT *, {columns} FROM {texts})"
 
 
 def first_vendors(vendors: str = "vendor_master") -> str:
+    """The vendor with the lowest id of each name."""
     return f"""(SELECT * FROM {with_compared(vendors)} WHERE name IS NOT NULL
         QUALIFY vendor_id = min(vendor_id) OVER (PARTITION BY lower(name)))"""
 
@@ -75,6 +86,7 @@ RESULT_CODE = """CASE WHEN i.name IS NULL THEN 0 WHEN v.bank IS NULL THEN -1
 
 
 def with_verdicts(fields: str, vendors: str = "vendor_master") -> str:
+    """Adds ``name_key``, ``vendor_id``, the ``vendor`` row and ``result_code``."""
     return f"""(
     SELECT i.*, v.vendor_id, v AS vendor, {RESULT_CODE} AS result_code
     FROM (SELECT *, {key("name")} AS name_key FROM {with_compared(fields)}) i
@@ -95,13 +107,13 @@ WITH split AS (
     SELECT DISTINCT *, regexp_extract(verdict_line, '(?s)\A(.*),', 1) AS head,
         trim(regexp_extract(verdict_line, '[^,]*\z'), ' ' || chr(9) || chr(10) || chr(13)) AS code
     FROM verdict_lines),
-judged AS (
+screened AS (
     SELECT *, CASE WHEN NOT contains(coalesce(verdict_line, ''), ',') THEN 'no_comma'
         WHEN head = '' THEN 'no_name'
         WHEN code NOT IN ('-1', '1', '2', '3', '4') THEN 'bad_code' END AS problem
     FROM split)
 SELECT invoice_id, checked_at, CASE WHEN problem IS NULL THEN head END AS name,
     CASE WHEN problem IS NULL THEN TRY_CAST(code AS INT) END AS result_code, problem
-FROM judged
+FROM screened
 """
 VALID_VERDICTS = f"SELECT * EXCLUDE (problem) FROM ({PARSED_LINES}) WHERE problem IS NULL"

@@ -56,7 +56,8 @@ QUALIFY position <= 10
 ROLLING_RATES_SQL = f"""
 WITH spans AS (
     SELECT DISTINCT company_key, day,
-        count(*) OVER recent AS recent_checks, count(*) FILTER (failed) OVER recent AS recent_failed,
+        count(*) OVER recent AS recent_checks,
+        count(*) FILTER (failed) OVER recent AS recent_failed,
         count(*) OVER baseline AS baseline_checks,
         count(*) FILTER (failed) OVER baseline AS baseline_failed
     FROM {_CHECKS} WHERE company IS NOT NULL AND failed IS NOT NULL AND day IS NOT NULL

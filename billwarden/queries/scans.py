@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from billwarden.operators.audit import with_alert_counts
 from billwarden.operators.files import file_checksums, invoice_images, repeated_uploads
-from billwarden.plans.stages import StagedRun, save_texts
+from billwarden.plans.archive import recognize_archive
+from billwarden.plans.stages import STAGES, StagedRun, save_texts
 from billwarden.plans.validation import Records, run_folder_validation
 from billwarden.queries.settings import ADDRESSES, CHECKED_AT
-from billwarden.services.mail import RecordingTransport
+from billwarden.services.mail import recording_transport
 from billwarden.services.ocr import PLAIN_TEXT_OCR
 from billwarden.sources.storage import new_run_folder
 from billwarden.sources.tables import Tables
@@ -32,6 +33,12 @@ def ocr_folder_to_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumnRenamed("invoice_id", "path")
 
 
+def recognize_scanned_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reading of every scan in the archive, sub-folders included, each content read once."""
+    files = Tables(spark, data_dir).read("invoice_files")
+    return recognize_archive(spark, files, new_run_folder(spark, "readings"), PLAIN_TEXT_OCR)
+
+
 def validate_invoice_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job in one run: each file's verdict, beside its stored audit row and alert."""
     tables, output = Tables(spark, data_dir), new_run_folder(spark, "folder-validation")
@@ -41,7 +48,7 @@ def validate_invoice_folder(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.vendors(),
         output,
         PLAIN_TEXT_OCR,
-        RecordingTransport(f"{output}/mail"),
+        recording_transport,
         ADDRESSES,
         CHECKED_AT,
     )
@@ -63,9 +70,9 @@ def validate_invoice_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_staged_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit table of a staged run that pauses after auditing and is resumed to alert."""
     tables, output = Tables(spark, data_dir), new_run_folder(spark, "staged-validation")
-    transport = RecordingTransport(f"{output}/mail")
-    inputs = (tables.read("invoice_files"), tables.vendors(), PLAIN_TEXT_OCR, ADDRESSES, transport)
-    StagedRun(spark, output, CHECKED_AT).run(*inputs, last_stage="audit")
+    files, vendors = tables.read("invoice_files"), tables.vendors()
+    inputs = (files, vendors, PLAIN_TEXT_OCR, ADDRESSES, recording_transport)
+    StagedRun(spark, output, CHECKED_AT).run(*inputs, stages=STAGES[:-1])
     resumed = StagedRun(spark, output, CHECKED_AT)
     resumed.run(*inputs)
     audit, outbox = resumed.records.audit.read(), resumed.records.outbox.messages.read()

@@ -52,9 +52,8 @@ NEAR_DUPLICATE_PAIRS_SQL = f"""
 WITH phrases AS (
     SELECT invoice_id, len(phrases) AS size, unnest(phrases) AS phrase
     FROM (
-        SELECT invoice_id,
-            list_distinct([w[i] || ' ' || w[i + 1] || ' ' || w[i + 2] FOR i IN range(1, len(w) - 1)])
-                AS phrases
+        SELECT invoice_id, list_distinct(
+            [w[i] || ' ' || w[i + 1] || ' ' || w[i + 2] FOR i IN range(1, len(w) - 1)]) AS phrases
         FROM (SELECT invoice_id, {words("text")} AS w FROM {TEXTS})))
 SELECT a.invoice_id AS first_id, b.invoice_id AS second_id,
     count(*) / (a.size + b.size - count(*)) AS similarity

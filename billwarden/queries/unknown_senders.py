@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from billwarden.operators import unknown_senders
+from billwarden.operators.extraction import once_per_invoice
 from billwarden.operators.validation import unknown_vendors
 from billwarden.sources.tables import Tables
 
@@ -10,9 +11,9 @@ from billwarden.sources.tables import Tables
 def unknown_vendor_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """All such invoices."""
     tables = Tables(spark, data_dir)
-    return unknown_vendors(tables.fields(), tables.vendors()).select(
-        "invoice_id", "name", "name_key", "bank_account", "received_at"
-    )
+    unknown = unknown_vendors(tables.fields(), tables.vendors())
+    columns = ("invoice_id", "name", "name_key", "bank_account", "received_at")
+    return once_per_invoice(unknown.select(*columns))
 
 
 def frequent_unknown_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def validate_invoice_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result code per row of extracted fields, as read back from the verdict CSV."""
     tables, output = Tables(spark, data_dir), new_run_folder(spark, "flagging")
-    fields, rejected = tables.read("invoice_fields"), Records(spark, output, "bigint").rejects
+    fields, rejected = tables.fields(), Records(spark, output, "bigint").rejects
     return save_verdicts(fields, tables.vendors(), f"{output}/verdicts", rejected)
 
 

@@ -69,7 +69,8 @@ LATEST_STATES = """(
     ORDER BY changed_at DESC NULLS LAST, change_id DESC)"""
 
 MERGED_VENDORS_SQL = f"""
-SELECT vendor_id, name, bank_account, email, phone, changed_at FROM {LATEST_STATES} WHERE NOT deleted
+SELECT vendor_id, name, bank_account, email, phone, changed_at
+FROM {LATEST_STATES} WHERE NOT deleted
 """
 
 VENDOR_PERIODS_SQL = """
@@ -83,7 +84,8 @@ turns AS (
     SELECT * FROM moments QUALIFY state IS DISTINCT FROM
         lag(state) OVER (PARTITION BY vendor_id ORDER BY valid_from NULLS FIRST)),
 periods AS (
-    SELECT *, lead(valid_from) OVER (PARTITION BY vendor_id ORDER BY valid_from NULLS FIRST) valid_to
+    SELECT *,
+        lead(valid_from) OVER (PARTITION BY vendor_id ORDER BY valid_from NULLS FIRST) AS valid_to
     FROM turns)
 SELECT vendor_id,
     (row_number() OVER (PARTITION BY vendor_id ORDER BY valid_from NULLS FIRST))::INT AS version,
@@ -96,12 +98,14 @@ _PERIODS = with_compared(f"({VENDOR_PERIODS_SQL})")
 
 REVERTED_ACCOUNTS_SQL = f"""
 WITH marked AS (
-    SELECT *, NOT coalesce(bank = lag(bank) OVER v AND valid_from = lag(valid_to) OVER v, false) opens
+    SELECT *,
+        NOT coalesce(bank = lag(bank) OVER v AND valid_from = lag(valid_to) OVER v, false) AS opens
     FROM {_PERIODS} WINDOW v AS (PARTITION BY vendor_id ORDER BY version)),
 spells AS (
     SELECT vendor_id, bank, first(valid_from ORDER BY version) AS starts,
         last(valid_to ORDER BY version) AS ends
-    FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY vendor_id ORDER BY version) spell FROM marked)
+    FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY vendor_id ORDER BY version) AS spell
+        FROM marked)
     GROUP BY vendor_id, spell, bank)
 SELECT s.vendor_id, s.starts AS changed_at, s.ends AS reverted_at, a.bank AS usual_account,
     s.bank AS interim_account

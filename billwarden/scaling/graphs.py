@@ -1,18 +1,18 @@
-"""Searches over nodes that are connected by shared values.
+"""Searches over graphs of any size and depth. Nodes are ``bigint`` ids.
 
-A graph is given as memberships, ``(node bigint, link string)``: all nodes with the same link are
-neighbours. Those pairs are never listed, so a link shared by most nodes costs one row per node.
-
-Both searches alternate two steps. Each task first solves its own bounded share of the graph with
-NumPy, then a shuffle passes the findings between tasks. Every pass ends in a checkpoint.
+Both searches alternate two steps. Each task first solves its own bounded share of the edges, then
+a shuffle passes the findings between tasks. Every pass ends in a checkpoint, and there is no limit
+on the number of passes.
 """
 
+import heapq
 import math
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwarden.scaling.joins import lookup
@@ -21,26 +21,19 @@ from billwarden.sources.storage import materialize
 
 ship_by_value(__name__)
 
-ROWS_PER_TASK = 500_000
-_UNREACHED = 2**31 - 1
-
+EDGES_PER_TASK = 250_000
 
-def links(values: Mapping[str, Column]) -> Column:
-    """One ``link`` row per non-null value. Equal values of different kinds do not link."""
-    tagged = [F.concat(F.lit(f"{kind}:"), value) for kind, value in values.items()]
-    return F.explode(F.array_compact(F.array(*tagged))).alias("link")
+_LABEL = pa.struct([("node", pa.int64()), ("hops", pa.int32()), ("source", pa.int64())])
 
 
-def connected_components(memberships: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """``(node, component)`` for every node with a neighbour; a component is its lowest node.
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """``(node, component)`` for the nodes that two-column edges join; the lowest node names it.
 
     The passes are the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond", so even long chains need few of them.
     """
-    lowest = memberships.groupBy("link").agg(F.min("node").alias("parent"))
-    stars = lookup(memberships, lowest, ["link"], "inner").where(F.col("node") != F.col("parent"))
-    edges = materialize(stars.select("node", "parent"))
-    tasks = _task_count(edges, rows_per_task)
+    edges = materialize(edges.toDF("node", "parent"))
+    tasks = _task_count(edges, edges_per_task)
     while True:
         shares = edges.repartition(tasks, "node")
         edges = materialize(shares.mapInArrow(_join_trees, "node bigint, parent bigint"))
@@ -51,51 +44,41 @@ def connected_components(memberships: DataFrame, rows_per_task: int = ROWS_PER_T
     return edges.unionByName(roots).withColumnRenamed("parent", "component")
 
 
-def nearest_sources(
-    memberships: DataFrame, sources: DataFrame, rows_per_task: int = ROWS_PER_TASK
+def shortest_paths(
+    edges: DataFrame, starts: DataFrame, edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
-    """``(node, hops, source)`` for the ``sources`` and every node connected to one of them.
+    """Spread the ``(node, hops, source)`` labels of ``starts`` along two-column, directed edges.
 
-    ``sources`` has the one column ``node``. Among equally near sources the lowest wins.
+    Every node that can be reached gets the label with the fewest hops, then the lowest source.
     """
-    marks = sources.distinct().withColumn("is_source", F.lit(True))
-    graph = materialize(lookup(memberships, marks, ["node"]).fillna({"is_source": False}))
-    reached = _reach_links(graph, rows_per_task)
-    through_links = lookup(graph, reached, ["link"], "inner").select(
-        "node", (F.col("hops") + 1).alias("hops"), "source"
-    )
-    themselves = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    return _nearest(through_links.unionByName(themselves), "node")
-
-
-def _reach_links(graph: DataFrame, rows_per_task: int) -> DataFrame:
-    """``(link, hops, source)``: for each reachable link, its member nearest to a source."""
-    schema = "link string, hops int, source bigint"
-    tasks = _task_count(graph, rows_per_task)
-    layout = ["node"]
+    edges = materialize(edges.toDF("node", "next"))
+    tasks = _task_count(edges, edges_per_task)
+    layout = ["node", "next"]
     if tasks > 1:
         # A component that lies within one task is solved in one pass, however long its chains.
-        components = connected_components(graph.select("node", "link"), rows_per_task)
-        graph = materialize(lookup(graph, components, ["node"], "inner"))
-        layout = ["component", "node"]
-    reached = graph.sparkSession.createDataFrame([], schema).limit(0)
+        edges = materialize(lookup(edges, connected_components(edges, edges_per_task), ["node"]))
+        layout = ["component", *layout]
+    reached = starts
     while True:
-        known = lookup(graph, reached, ["link"]).fillna({"hops": _UNREACHED, "source": 0})
-        nearer = materialize(known.repartitionByRange(tasks, *layout).mapInArrow(_spread, schema))
+        shares = lookup(edges, reached, ["node"]).repartitionByRange(tasks, *layout)
+        found = shares.mapInArrow(_spread, "node bigint, hops int, source bigint")
         if tasks == 1:
-            return nearer
-        if nearer.isEmpty():
+            return best_labels(reached.unionByName(found))
+        old, new = reached.withColumn("new", F.lit(False)), found.withColumn("new", F.lit(True))
+        merged = materialize(best_labels(old.unionByName(new)))
+        reached = merged.drop("new")
+        if merged.where("new").isEmpty():
             return reached
-        reached = materialize(_nearest(reached.unionByName(nearer), "link"))
 
 
-def _task_count(rows: DataFrame, rows_per_task: int) -> int:
-    return max(1, math.ceil(rows.count() / rows_per_task))
+def best_labels(labels: DataFrame) -> DataFrame:
+    """Each node's lowest label, comparing the other columns from left to right."""
+    best = F.min(F.struct(*labels.drop("node").columns)).alias("best")
+    return labels.groupBy("node").agg(best).select("node", "best.*")
 
 
-def _nearest(labels: DataFrame, key: str) -> DataFrame:
-    best = F.min(F.struct("hops", "source")).alias("best")
-    return labels.groupBy(key).agg(best).select(key, "best.*")
+def _task_count(edges: DataFrame, edges_per_task: int) -> int:
+    return max(1, math.ceil(edges.count() / edges_per_task))
 
 
 def _only_stars(edges: DataFrame) -> bool:
@@ -131,32 +114,18 @@ def _join_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow one task's memberships as far as they lead, and return the links that came nearer."""
-    if not (received := list(batches)):
-        return
-    rows = pa.Table.from_batches(received)
-    links = rows["link"].combine_chunks().dictionary_encode()
-    link = links.indices.to_numpy()
-    ids = np.concatenate([rows["node"].to_numpy(), rows["source"].to_numpy()])
-    ids, ranks = np.unique(ids, return_inverse=True)
-    node, source = ranks.reshape(2, -1)
-
-    # A label is hops * hop + the source's rank, so a minimum prefers fewer hops, then the lower id.
-    hop = len(ids)
-    before = np.empty(len(links.dictionary), np.int64)
-    before[link] = rows["hops"].to_numpy().astype(np.int64) * hop + source
-    node_label = np.full(hop, (_UNREACHED + 1) * hop)
-    starts = node[rows["is_source"].to_numpy()]
-    node_label[starts] = starts
-    label, last = before.copy(), None
-    while not np.array_equal(label, last):
-        last = label.copy()
-        np.minimum.at(node_label, node, label[link] + hop)
-        np.minimum.at(label, link, node_label[node])
-
-    nearer = label < before
-    hops, source = np.divmod(label[nearer], hop)
-    yield pa.record_batch(
-        [links.dictionary.filter(nearer), hops.astype(np.int32), ids[source]],
-        names=["link", "hops", "source"],
-    )
+    """Follow one task's edges from the labelled nodes as far as they lead, nearest first."""
+    onward, starts = defaultdict(list), set()
+    for batch in batches:
+        for edge in batch.to_pylist():
+            onward[edge["node"]].append(edge["next"])
+            if edge["hops"] is not None:
+                starts.add((edge["hops"], edge["source"], edge["node"]))
+    queue, labels = sorted(starts), {}
+    while queue:
+        hops, source, node = heapq.heappop(queue)
+        if node not in labels:
+            labels[node] = (node, hops, source)
+            for following in onward[node]:
+                heapq.heappush(queue, (hops + 1, source, following))
+    yield pa.RecordBatch.from_struct_array(pa.array(labels.values(), _LABEL))

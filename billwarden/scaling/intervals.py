@@ -51,14 +51,11 @@ def as_of_join(rows: DataFrame, time: str, timeline: DataFrame, key: str, value:
 
     Rows and entries are sorted together and the value is carried forward, so the cost is linear.
     """
-    entries = timeline.select(
-        key, F.col("since").alias(time), F.lit(False).alias("is_row"), F.struct(value).alias("entry")
-    )
+    entries = timeline.select(key, F.col("since").alias(time), F.struct(value).alias("entry"))
+    # Entries have a null ``is_row``, which sorts them before the rows of the same moment.
     events = rows.withColumn("is_row", F.lit(True)).unionByName(entries, allowMissingColumns=True)
-    # The hash lets a crowd of rows with one key and one time be cut into slices as well.
-    events = events.withColumn("tie", F.xxhash64(*rows.columns))
     return (
-        OrderedGroups.of(events, [key], [time, "is_row", "tie"])
+        OrderedGroups.of(events, [key], [time, "is_row"])
         .scan(current=last_known("entry"))
         .rows()
         .where("is_row")

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billwarden.scaling.partitions import shuffle_partitions
+
 # A hint for joins of exploded rows. Spark estimates them at their size before the explosion, and
 # might otherwise broadcast far more than its threshold allows.
 NO_BROADCAST = "merge"
 
-_KEY = "_lookup_key"
-_SALT = "_lookup_salt"
+_SALT = "_salt"
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -22,18 +23,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """
     if _splits_skewed_joins(rows) or _fits_broadcast(table):
         return _join(rows, table, keys, how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows)))
+    salted = rows.withColumn(_SALT, salt)
+    # A key's row is only copied for the salts that occur, so a rare key is not copied at all.
     copies = _join(salted.select(*keys, _SALT).distinct(), table, keys, "inner")
     return _join(salted, copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    # Spark only splits a skewed join if both sides come straight from a shuffle and nothing later
-    # relies on its partitioning. A table aggregated by the key, or a later grouping by it, would
-    # rule that out, so the join gets a key of its own: a struct of the key columns.
-    key = F.struct(*keys)
-    return rows.join(table.withColumn(_KEY, key).drop(*keys), key == F.col(_KEY), how).drop(_KEY)
+    # Spark only splits a skewed join that has a shuffle of its own. A null-safe join always has:
+    # it shares none with an aggregation by the same keys before or after it.
+    renamed = {key: f"_table_{key}" for key in keys}
+    same_key = [F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def _splits_skewed_joins(rows: DataFrame) -> bool:

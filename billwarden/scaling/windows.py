@@ -87,11 +87,14 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Slice ``rows``. ``order`` must be unique within a group; no ``keys`` means one group."""
+        """Slice ``rows``. No ``keys`` means one group, and rows that tie come in any order."""
+        # Ties are told apart by where they come from, so that a flood of them is cut up too.
+        located = rows.withColumn(_SLICE, F.spark_partition_id())
+        ranges = located.repartitionByRange(*keys, *order, _SLICE)
         # Range bounds are sampled, so the slices are stored to look the same to every reader.
-        ranges = rows.repartitionByRange(*keys, *order)
         stored = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(stored.repartitionById(max(stored.rdd.getNumPartitions(), 1), _SLICE), keys, order)
+        slices = max(stored.rdd.getNumPartitions(), 1)
+        return cls(stored.repartitionById(slices, _SLICE), keys, order)
 
     def scan(self, **scans: Scan) -> Self:
         """Add one column per scan."""

@@ -6,6 +6,7 @@ OCR_PAGES = "array<struct<lines: array<struct<text: string, confidence: double>>
 VENDOR_VALUES = "name string, bank_account string, email string, phone string"
 VENDORS = f"vendor_id bigint, {VENDOR_VALUES}"
 MESSAGE = "message_id string, sender string, recipient string, subject string, body string"
+RECEIPT = "message_id string, attempted_at timestamp, answer string, error string"
 
 # Per-invoice tables, less the id: it is a number in the SQL tables and a path for scanned files.
 TEXT = "status string, page_count int, text string, error string"
@@ -16,6 +17,7 @@ ALERT = f"checked_at timestamp, {MESSAGE}"
 REJECT = "cause string, error string"
 
 HISTORY = f"row_id bigint, {AUDIT}, total_cost decimal(12,2)"
+READING = f"content_sha256 string, read_at timestamp, lowest_confidence double, {TEXT}"
 QUARANTINE = "invoice_id bigint, checked_at timestamp, verdict_line string, problem string"
 STATUS = (
     "invoice_id bigint, validation_success boolean, "

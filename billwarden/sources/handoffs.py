@@ -1,14 +1,22 @@
-"""The files through which one stage hands its results to the next."""
+"""The files through which one stage hands its results to the next.
+
+A writer's ``mode`` is ``"error"``, which refuses an existing path, or ``"overwrite"``, which
+replaces the hand-off with a new version. The next stage reads the earlier version until the new
+one is whole. The readers also take a plain file or folder that another tool wrote.
+"""
 
-import posixpath
 import uuid
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from billwarden import schemas
 from billwarden.sources.folders import read_text_folder
-from billwarden.sources.storage import escape_glob, find
+from billwarden.sources.storage import escape_glob, exists
 from billwarden.sources.vendor_columns import conform_vendors
+from billwarden.sources.versions import current_version, is_versioned, publish
+
+Mode = Literal["error", "overwrite"]
 
 # RFC 4180 quoting, and no trimming: commas, quotes, backslashes and padding all survive.
 _CSV_DIALECT = {
@@ -23,7 +31,7 @@ _CSV_DIALECT = {
 _CSV_ROWS_PER_FILE = 1_000_000
 
 
-def write_texts(texts: DataFrame, path: str, mode: str = "error") -> None:
+def write_texts(texts: DataFrame, path: str, mode: Mode = "error") -> None:
     """Save one row per invoice as Parquet, which keeps the documents apart."""
     _save(texts, path, "parquet", mode)
 
@@ -35,10 +43,10 @@ def read_texts(
     if format == "text":
         return read_text_folder(spark, path)
     schema = schemas.per_invoice(schemas.TEXT, id_type)
-    return spark.read.load(escape_glob(path), format, schema)
+    return spark.read.load(_finished(spark, path), format, schema)
 
 
-def write_fields(fields: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_fields(fields: DataFrame, path: str, mode: Mode = "overwrite") -> None:
     """Save the four extracted fields as CSV with a header."""
     _write_csv(fields.select("invoice_id", "name", "phone", "email", "bank_account"), path, mode)
 
@@ -48,7 +56,7 @@ def read_fields(spark: SparkSession, path: str, id_type: str = "string") -> Data
     return _read_csv(spark, path, schemas.per_invoice(schemas.FIELDS, id_type))
 
 
-def write_verdicts(verdicts: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_verdicts(verdicts: DataFrame, path: str, mode: Mode = "overwrite") -> None:
     """Save each invoice's name and result code as CSV with a header."""
     _write_csv(verdicts.select("invoice_id", "name", "result_code"), path, mode)
 
@@ -58,8 +66,8 @@ def read_verdicts(spark: SparkSession, path: str, id_type: str = "string") -> Da
     return _read_csv(spark, path, schemas.per_invoice(schemas.VERDICT, id_type))
 
 
-def write_vendor_snapshot(vendors: DataFrame, path: str, mode: str = "error") -> None:
-    """Save the vendors as Parquet. An existing path is refused unless ``mode="overwrite"``."""
+def write_vendor_snapshot(vendors: DataFrame, path: str, mode: Mode = "error") -> None:
+    """Save the vendors as Parquet, exactly as they are."""
     _save(conform_vendors(vendors), path, "parquet", mode)
 
 
@@ -68,28 +76,28 @@ def read_vendor_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
     The stored columns are checked first: imposing the schema would turn a missing one into nulls.
     """
-    return conform_vendors(spark.read.parquet(escape_glob(path)))
+    return conform_vendors(spark.read.parquet(_finished(spark, path)))
 
 
-def _write_csv(rows: DataFrame, path: str, mode: str) -> None:
+def _write_csv(rows: DataFrame, path: str, mode: Mode) -> None:
     _save(rows, path, "csv", mode, maxRecordsPerFile=_CSV_ROWS_PER_FILE, **_CSV_DIALECT)
 
 
 def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     # With a null marker that no value equals, an absent value is null and a quoted "" stays empty.
     reader = spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.csv(escape_glob(path), schema, enforceSchema=False)
+    return reader.csv(_finished(spark, path), schema, enforceSchema=False)
 
 
-def _save(rows: DataFrame, path: str, format: str, mode: str, **options: object) -> None:
-    if mode == "overwrite":
-        _require_earlier_handoff(rows.sparkSession, path, format)
-    rows.write.save(path, format, mode, **options)
+def _save(rows: DataFrame, path: str, format: str, mode: Mode, **options: object) -> None:
+    if mode != "overwrite" and exists(rows.sparkSession, path):
+        raise FileExistsError(f"{path} already exists, and replacing it was not asked for")
+    publish(rows.sparkSession, path, rows.write.format(format).options(**options).save)
 
 
-def _require_earlier_handoff(spark: SparkSession, path: str, format: str) -> None:
-    """Overwriting empties the folder, so it must hold nothing but such a hand-off."""
-    for name in map(posixpath.basename, find(spark, path, "*")):
-        is_part = name.startswith("part-") and name.endswith(f".{format}")
-        if not is_part and name not in ("_SUCCESS", "_temporary"):
-            raise FileExistsError(f"refusing to overwrite {path}: {name} is not part of a hand-off")
+def _finished(spark: SparkSession, path: str) -> str:
+    """The location of the hand-off at ``path``, as Spark's readers take it."""
+    location = current_version(spark, path) if is_versioned(spark, path) else path
+    if not (location and exists(spark, location)):
+        raise FileNotFoundError(f"{path} holds no finished hand-off")
+    return escape_glob(location)

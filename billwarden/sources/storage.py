@@ -1,14 +1,12 @@
-"""The cluster's shared storage: working folders, checkpoints and all-or-nothing writes."""
+"""The cluster's shared storage: working folders, checkpoints and paths on any file system."""
 
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-SUCCESS_MARKER = "_SUCCESS"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,6 +51,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, if it is missing."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
     file_system, location = _locate(spark, source)
@@ -71,31 +75,6 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def finished_folders(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The folders that match a glob below ``folder`` and hold a write that ran to its end."""
-    markers = find(spark, folder, f"{pattern}/{SUCCESS_MARKER}")
-    return [marker.removesuffix(f"/{SUCCESS_MARKER}") for marker in markers]
-
-
-def write_once(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
-    """Return the finished output in ``folder``, first calling ``write`` if there is none.
-
-    Every attempt gets a sub-folder of its own, so the remains of one that stopped midway are never
-    read and need no cleaning up.
-    """
-    if not finished_folders(spark, folder):
-        write(f"{folder}/{uuid.uuid4().hex}")
-    return finished_output(spark, folder)
-
-
-def finished_output(spark: SparkSession, folder: str) -> str:
-    """The output that ``write_once`` finished in ``folder``."""
-    attempts = finished_folders(spark, folder)
-    if not attempts:
-        raise FileNotFoundError(f"{folder} holds no output with a {SUCCESS_MARKER} marker")
-    return attempts[0]
-
-
 def require_outside(spark: SparkSession, output: str, watched: str) -> None:
     """Refuse an output inside the input folder, where a later run would find it."""
     inner, outer = (qualified(spark, path).rstrip("/") + "/" for path in (output, watched))

@@ -1,13 +1,18 @@
 """Parquet tables that the jobs append to, replace or update. None of them deletes a file."""
 
+import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
-from billwarden.sources.storage import escape_glob, exists, finished_folders, write_once
+from billwarden.functions.times import utc_day, utc_midnight, utc_month
+from billwarden.sources.storage import escape_glob, exists, find
+from billwarden.sources.versions import finished_versions, publish, publish_once
 
 
 class AppendTable(Protocol):
@@ -35,15 +40,13 @@ class _ParquetFolder:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*StructType.fromDDL(self.schema).names)
 
-    def _write_part(self, name: str, rows: DataFrame) -> None:
-        write_once(self.spark, f"{self.path}/{name}", self._conform(rows).write.parquet)
+    def _write_part(self, name: str, rows: DataFrame) -> str:
+        return publish_once(self.spark, f"{self.path}/{name}", self._conform(rows).write.parquet)
 
     def _parts(self) -> dict[str, str]:
         """The finished folder of each part, in the order of the parts' names."""
-        parts: dict[str, str] = {}
-        for folder in finished_folders(self.spark, self.path, "*/*"):
-            parts.setdefault(folder.split("/")[-2], folder)
-        return parts
+        folders = finished_versions(self.spark, self.path, within="*")
+        return {folder.split("/")[-2]: folder for folder in folders}
 
 
 class ParquetTable(_ParquetFolder):
@@ -51,7 +54,7 @@ class ParquetTable(_ParquetFolder):
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._load(self.path) if exists(self.spark, self.path) else self._load()
+        return self._load(self.path) if exists(self.spark, self.path) else self._load().limit(0)
 
     def append(self, rows: DataFrame, **options: str) -> None:
         """Add rows, passing ``options`` to the writer."""
@@ -59,11 +62,8 @@ class ParquetTable(_ParquetFolder):
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys are not there yet."""
-        self.append(self.missing(rows, keys))
-
-    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose keys are not in the table."""
-        return without_keys(rows, self.read(), keys) if exists(self.spark, self.path) else rows
+        has_rows = exists(self.spark, self.path)
+        self.append(without_keys(rows, self.read(), keys) if has_rows else rows)
 
 
 class VersionedTable(_ParquetFolder):
@@ -71,17 +71,40 @@ class VersionedTable(_ParquetFolder):
 
     def read(self) -> DataFrame:
         """The latest finished version; empty if there is none."""
-        return self._load(*list(self._parts().values())[-1:])
+        return self._load(*finished_versions(self.spark, self.path)[-1:])
 
     def start_with(self, rows: DataFrame) -> None:
         """Store the first version, unless there is one."""
-        if not self._parts():
-            self.publish(rows)
+        publish_once(self.spark, self.path, self._conform(rows).write.parquet)
 
     def publish(self, rows: DataFrame) -> None:
         """Store the next version. ``rows`` may be derived from the current one."""
-        version = max(map(int, self._parts()), default=0) + 1
-        self._write_part(f"{version:010d}", rows)
+        publish(self.spark, self.path, self._conform(rows).write.parquet)
+
+
+@dataclass(frozen=True)
+class MonthlyTable(_ParquetFolder):
+    """A table with a folder per UTC month of its ``time`` column, each replaced on its own."""
+
+    time: str
+
+    def read(self, month: date | None = None) -> DataFrame:
+        """The current rows of all months, or only of the one in which ``month`` lies."""
+        finished = set(finished_versions(self.spark, self.path))
+        wanted = f"month={month.replace(day=1) if month else '*'}"
+        latest = {
+            posixpath.basename(folder): folder
+            for folder in find(self.spark, self.path, f"*/{wanted}")
+            if posixpath.dirname(folder) in finished
+        }
+        return self._load(*latest.values())
+
+    def replace_months(self, rows: DataFrame) -> None:
+        """Replace the months that occur in ``rows``, all at once. Undated rows form one month."""
+        by_month = self._conform(rows).withColumn("month", utc_month(self.time))
+        # Rebalancing gathers small months into few files and splits large ones over many tasks.
+        writer = by_month.hint("rebalance", "month").write.partitionBy("month")
+        publish(self.spark, self.path, writer.parquet)
 
 
 class BatchTable(_ParquetFolder):
@@ -93,8 +116,7 @@ class BatchTable(_ParquetFolder):
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is stored already, and return it as stored."""
-        folder = f"{self.path}/{batch_id:010d}"
-        return self._load(write_once(self.spark, folder, self._conform(rows).write.parquet))
+        return self._load(self._write_part(f"{batch_id:010d}", rows))
 
 
 @dataclass(frozen=True)
@@ -121,7 +143,7 @@ class MergedTable(_ParquetFolder):
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Merge in a batch, unless it is stored already."""
         number = f"{batch_id + 1:010d}"
-        if finished_folders(self.spark, self.path, f"{number}-*/*"):
+        if finished_versions(self.spark, self.path, within=f"{number}-*"):
             return
         if (batch_id + 1) % self.fold_every:
             self._write_part(f"{number}-changes", self.merge(rows))
@@ -136,5 +158,14 @@ class MergedTable(_ParquetFolder):
 
 
 def without_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose keys do not occur in ``stored``."""
+    """The ``rows`` whose keys do not occur in ``stored``.
+
+    Where a key is a time, only the days that ``rows`` span are read from ``stored``. A day's run
+    then costs the same however many years the table holds.
+    """
+    for key in keys:
+        if isinstance(rows.schema[key].dataType, TimestampType):
+            first, last = map(F.lit, rows.agg(F.min(utc_day(key)), F.max(utc_day(key))).first())
+            days = F.col(key).between(utc_midnight(first), utc_midnight(F.date_add(last, 1)))
+            stored = stored.where(days)
     return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")

@@ -5,27 +5,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from billwarden import schemas
+from billwarden.scaling.partitions import use_all_cores
 from billwarden.sources.handoffs import read_vendor_snapshot
 from billwarden.sources.storage import escape_glob
 
 
 @dataclass(frozen=True)
 class Tables:
-    """Reads the tables of a data folder with their declared schemas."""
+    """Reads the tables of a data folder with their declared schemas, repeated rows included."""
 
     spark: SparkSession
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        """A table as it is stored, repeated rows included."""
+        """Any table, by its name."""
         return self.spark.read.schema(schemas.TABLES[name]).parquet(escape_glob(self._path(name)))
 
     def fields(self) -> DataFrame:
-        """The extracted fields, one row per invoice."""
-        return self.read("invoice_fields").dropDuplicates(["invoice_id"])
+        """The name, phone, email and bank account that were extracted from each invoice."""
+        return self.read("invoice_fields")
 
     def texts(self) -> DataFrame:
-        """The invoice texts. Jobs drop repeated rows after extraction, when the rows are small."""
+        """The invoice texts, spread over the cores for the pattern searches that follow."""
         return use_all_cores(self.read("invoice_texts"))
 
     def vendors(self) -> DataFrame:
@@ -42,9 +43,3 @@ class Tables:
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan with too few splits before costly per-row work. Larger scans are untouched."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

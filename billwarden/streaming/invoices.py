@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from billwarden.functions.text import name_key, strip
 from billwarden.functions.times import utc_hour
 from billwarden.functions.verdicts import COUNT_COLUMNS, code_counts
-from billwarden.operators.extraction import once_per_invoice
 from billwarden.operators.validation import validate
 from billwarden.scaling.joins import lookup
 from billwarden.sources.stores import MergedTable
@@ -27,7 +26,7 @@ class HourlyVerdicts(StreamJob):
         self.counts = MergedTable(spark, f"{output}/counts", schema, _add_counts, fold_every=1)
 
     def transform(self, fields: DataFrame) -> DataFrame:
-        return once_per_invoice(fields)
+        return fields.dropDuplicates(["invoice_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as fields:
@@ -54,14 +53,15 @@ class AccountRegister(StreamJob):
         self.accounts = MergedTable(spark, f"{output}/accounts", schema, _merge_accounts)
 
     def transform(self, fields: DataFrame) -> DataFrame:
-        uses = once_per_invoice(fields).select(
+        uses = fields.select(
             name_key("name").alias("name_key"),
             strip("bank_account").alias("bank_account"),
             F.col("invoice_id").alias("first_invoice_id"),
             F.col("received_at").alias("first_received_at"),
             F.lit(1).cast("bigint").alias("invoices"),
         )
-        return uses.where((F.col("name_key") != "") & (F.col("bank_account") != ""))
+        complete = (F.col("name_key") != "") & (F.col("bank_account") != "")
+        return uses.where(complete).dropDuplicates(["first_invoice_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.accounts.write(batch, batch_id)

@@ -21,9 +21,9 @@ from tests.support import START, at
 NAMES = [
     *["Acme Tools"] * 8,
     *["ACME TOOLS", "\tacme tools\xa0", "Acme Tool", "Acme Tolos", "Bcme Toolsy", "Acme Tools "],
-    *["Foo, Inc.", 'The "A" Desk\\', "\xc5ngstr\xf6m AB", "\xe5ngstrom ab", "Bare Ltd", "Bare Ltda"],
+    *["Foo, Inc.", 'The "A" Desk\\', "\xc5ngstr\xf6m AB", "\xe5ngstrom ab"],
     *["Birch & Sons", "Birch \N{RECEIPT} Sons", "INVOICE", "None", "null", "", "  ", None],
-    *["Long " * 300 + "Name", "Long " * 300 + "Nome"],
+    *["Bare Ltd", "Bare Ltda", "Long " * 300 + "Name", "Long " * 300 + "Nome"],
 ]
 ACCOUNTS = [
     *["00123"] * 6,
@@ -47,7 +47,7 @@ EXTRA_LINES = [
 ]
 STATUSES = ["succeeded"] * 4 + ["running"] * 4 + ["notStarted", "failed", "Succeeded", None]
 CODES = ["1", "-1", "2", "2", "3", "4", " 2\r\n", "0", "5", "02", "+1", "x", "", "2\xa0"]
-COSTS = [None, "0", "-12.34", "100", "100", "101.01", "99.99", "105", "96", "9999999999.99"]
+COSTS = [None, *map(Decimal, "0 -12.34 100 100 101.01 99.99 105 96 9999999999.99".split())]
 FLAGS = [True, True, False, False, None]
 REMARKS = [*COMMENTS.values(), "", None, "it's fine, \"really\" ", "long " * 500]
 
@@ -95,24 +95,40 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     minute, day, week = timedelta(minutes=1), timedelta(days=1), timedelta(weeks=1)
     texts = [text() for _ in range(90)] + [None, "", "\r", "two words"]
     texts += [pick(texts[:6]) + pick(["", "", "late", "sent\x1cagain\x85now"]) for _ in range(24)]
+    texts += [f"Statement of charges\n \r{text}" for text in texts[:12]]
     contents = [text.replace("\n\n", "\f").encode() for text in texts[:30]]
     contents += [b"", b"\xff\xfe", b"\n\f", b"\xef\xbb\xbfAcme Tools"]
     paths = ["{}.png", "{} 100%+#,.JPeG", "{}.tiff", "{}.pdf"] * 2
     paths += ["old/{}.png", "_{}.png", ".{}.png", "{}.txt", "{}png", "{}.png.csv"]
     locations = [None, "", "op1", *(f"https://ocr.example/jobs/op{n}" for n in range(25))]
     versions = [values() for _ in range(5)] + [("Acme Tools", None, None, None)]
+    # One firm's invoices end in a run of a new account, with a gap, a tie and an early start.
+    moving = [
+        (1000 + n, at(days=n // 2), "Moved Ltd", None, None, account)
+        for n, account in enumerate(["41", "42", "41", " 42", None, "42", "42"])
+    ]
     return {
-        "invoice_files": [(pick(paths).format(n), at(days=n % 3), pick(contents)) for n in range(90)],
+        "invoice_files": [
+            (pick(paths).format(n), at(days=n % 3), pick(contents)) for n in range(90)
+        ],
         "ocr_submissions": keyed(
             [(random.randrange(50), near(minute, 4), pick(locations)) for _ in range(120)]
         ),
         "ocr_polls": keyed(
-            [(f"op{random.randrange(28)}", near(minute, 6), pick(STATUSES), pages()) for _ in range(200)]
+            [
+                (f"op{random.randrange(28)}", near(minute, 6), pick(STATUSES), pages())
+                for _ in range(200)
+            ]
+        ),
+        "invoice_texts": repeated(
+            [(n - 5, near(week * 4, 5), text) for n, text in enumerate(texts)]
+        ),
+        "invoice_fields": repeated(
+            [(n - 5, near(week, 20), *fields()) for n in range(400)] + moving
         ),
-        "invoice_texts": repeated([(n - 5, near(week * 4, 5), text) for n, text in enumerate(texts)]),
-        "invoice_fields": repeated([(n - 5, near(week, 20), *fields()) for n in range(400)]),
         "invoice_reviews": [(n, pick([True, False, False, None])) for n in range(0, 450, 23)],
-        "vendor_master": [(n * 3 - 4, *values()) for n in random.sample(range(30), 30)],
+        "vendor_master": [(n * 3 - 4, *values()) for n in random.sample(range(30), 30)]
+        + [(1000, "Moved Ltd", "41", None, None)],
         "vendor_changes": repeated(
             [
                 (n, pick([-4, 0, random.randrange(40)]), near(week, 20))
@@ -133,7 +149,7 @@ def tables(seed: int) -> dict[str, list[tuple]]:
             ]
         ),
         "validation_history": [
-            (n, pick(NAMES), pick(FLAGS), pick(REMARKS), time, (cost := pick(COSTS)) and Decimal(cost))
+            (n, pick(NAMES), pick(FLAGS), pick(REMARKS), time, pick(COSTS))
             for n, time in enumerate([near(day, pick([40, 140])) for _ in range(700)] + [None] * 20)
         ],
         "company_rates": [("Never", 0.0), ("Always", 1.0), ("Often", 0.4)],

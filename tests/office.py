@@ -1,7 +1,9 @@
 """A tiny office for the tests of whole jobs. Its firms, accounts and addresses are made up."""
 
+import json
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -9,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from billwarden import schemas
-from billwarden.services.mail import Addresses
+from billwarden.services.mail import Addresses, Send
 from billwarden.services.ocr import Answer, OcrService, PlainTextBackend
 from billwarden.services.shipping import ship_by_value
 
@@ -35,7 +37,8 @@ SCANS = {
     "blank.tif": (b"\n\f", None, 0),
     "corrupt.png": (b"\xff\xfe", None, 0),
 }
-STRAY_FILES = ["notes.txt", "_draft.png", ".hidden.png", "old/a.png", "year=2023/b.png", "c.png/d.png"]
+OLDER_SCANS = ["old/a.png", "year=2023/b.png", "c.png/d.png"]
+STRAY_FILES = ["notes.txt", "_draft.png", ".hidden.png", "_trash/e.png", *OLDER_SCANS]
 
 
 def vendors(spark: SparkSession) -> DataFrame:
@@ -71,3 +74,18 @@ def counted_ocr(folder: Path) -> OcrService:
 
 def submissions(folder: Path) -> int:
     return len(list(folder.glob("*.submitted")))
+
+
+@dataclass(frozen=True)
+class Mailbox:
+    """A mail transport that leaves a file in ``folder`` for every message it is given."""
+
+    folder: Path
+
+    @contextmanager
+    def __call__(self) -> Iterator[Send]:
+        yield lambda message: (self.folder / f"{uuid.uuid4()}.mail").write_text(json.dumps(message))
+
+    def message_ids(self) -> list[str]:
+        messages = (json.loads(file.read_text()) for file in self.folder.glob("*.mail"))
+        return sorted(message["message_id"] for message in messages)

@@ -6,15 +6,9 @@ from unittest.mock import MagicMock
 import pytest
 
 from billwarden import schemas
-from billwarden.plans.alerting import (
-    DeliveryError,
-    Outbox,
-    post_digests,
-    recorded_messages,
-    send_alerts,
-)
-from billwarden.services.mail import RecordingTransport, SmtpTransport
-from tests.office import ADDRESSES
+from billwarden.plans.alerting import DeliveryError, Outbox, post_digests, send_alerts
+from billwarden.services.mail import SmtpTransport, recording_transport
+from tests.office import ADDRESSES, Mailbox
 from tests.support import assert_rows, at, rows
 
 
@@ -25,20 +19,23 @@ def lines(spark):
     return spark.createDataFrame(verdicts, schemas.TABLES["verdict_lines"])
 
 
-def received(spark, transport):
-    return [message_id for (message_id,) in rows(recorded_messages(spark, transport)[["message_id"]])]
-
-
-def test_a_rerun_delivers_nothing_new(spark, lines, tmp_path):
-    transport = RecordingTransport(f"file:{tmp_path}/sent mail")
+def test_a_rerun_delivers_nothing_new(lines, tmp_path):
+    transport = Mailbox(tmp_path)
     for _ in range(2):
         outbox = send_alerts(lines, str(tmp_path), ADDRESSES, transport)
-        assert outbox.count() == len(set(received(spark, transport))) == 3
-        assert len(received(spark, transport)) == 3
+        assert outbox.messages.read().count() == len(set(transport.message_ids())) == 3
+        assert len(transport.message_ids()) == 3
+
+
+def test_a_dry_run_records_the_posted_messages(lines, tmp_path):
+    outbox = send_alerts(lines, f"file:{tmp_path}/dry run", ADDRESSES, recording_transport)
+    posted = rows(outbox.messages.read().drop("invoice_id", "checked_at"))
+    assert len(posted) == 3
+    assert_rows(outbox.courier.recorded(), posted)
 
 
-def test_only_refused_messages_are_tried_again(spark, lines, tmp_path):
-    transport = RecordingTransport(str(tmp_path / "mail"))
+def test_only_refused_messages_are_tried_again(lines, tmp_path):
+    transport = Mailbox(tmp_path)
 
     @contextmanager
     def refusing_one():
@@ -47,13 +44,13 @@ def test_only_refused_messages_are_tried_again(spark, lines, tmp_path):
 
     with pytest.raises(DeliveryError, match="1 message.*ZeroDivisionError"):
         send_alerts(lines, str(tmp_path), ADDRESSES, refusing_one)
-    assert len(received(spark, transport)) == 2
+    assert len(transport.message_ids()) == 2
     send_alerts(lines, str(tmp_path), ADDRESSES, transport)
-    assert len(received(spark, transport)) == len(set(received(spark, transport))) == 3
+    assert len(transport.message_ids()) == len(set(transport.message_ids())) == 3
 
 
 def test_after_a_crash_finished_tasks_are_not_sent_again(spark, tmp_path):
-    transport, outbox = RecordingTransport(str(tmp_path / "mail")), Outbox(spark, str(tmp_path))
+    transport, outbox = Mailbox(tmp_path), Outbox(spark, str(tmp_path))
     messages = [(name, "from", "to", "subject", "body") for name in ("early", "late")]
     for message in messages:
         outbox.post(spark.createDataFrame([message], schemas.MESSAGE))
@@ -75,16 +72,18 @@ def test_after_a_crash_finished_tasks_are_not_sent_again(spark, tmp_path):
     with pytest.raises(Exception, match="SystemExit"):
         outbox.deliver(crashing)
     outbox.deliver(transport, connections=2)
-    assert received(spark, transport) == ["early", "late"]
+    assert transport.message_ids() == ["early", "late"]
 
 
 def test_each_digest_is_posted_once(spark, lines, tmp_path):
     outbox = Outbox(spark, str(tmp_path))
     for _ in range(2):
         post_digests(lines, outbox, ADDRESSES)
-    wording = "1 invoice(s) from {} failed validation on 2023-06-01: {} banking, {} email, {} phone."
-    expected = [(wording.format("foo, inc", 1, 1, 0),), (wording.format("bar", 0, 0, 1),)]
-    assert_rows(outbox.messages.read().select("body"), expected)
+    bodies = [
+        "1 invoice(s) from foo, inc failed validation on 2023-06-01: 1 banking, 1 email, 0 phone.",
+        "1 invoice(s) from bar failed validation on 2023-06-01: 0 banking, 0 email, 1 phone.",
+    ]
+    assert_rows(outbox.messages.read().select("body"), zip(bodies))
 
 
 def test_smtp_logs_in_once_over_tls_and_sends_plain_text(monkeypatch):

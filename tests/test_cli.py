@@ -1,6 +1,8 @@
 import pytest
 
 from billwarden.cli import main
+from billwarden.plans.alerting import Courier
+from billwarden.sources.sql_tables import scratch_database
 from tests import office
 
 
@@ -9,14 +11,15 @@ def job_arguments(spark, tmp_path):
     office.vendors(spark).write.parquet(f"{tmp_path}/vendors")
     return [
         *(office.fill_inbox(tmp_path / "in"), f"{tmp_path}/out", "--record-mail"),
-        *("--vendors", f"{tmp_path}/vendors", "--sender", "a@x.example", "--recipient", "b@x.example"),
+        *("--vendors", f"{tmp_path}/vendors"),
+        *("--sender", "a@x.example", "--recipient", "b@x.example"),
     ]
 
 
 @pytest.mark.parametrize(
     "command",
     [
-        "validate --plain-text --checked-at 2023-06-01",
+        "validate --ocr-command cat --checked-at 2023-06-01",
         "validate-texts --checked-at 2023-06-01",
         "stages --plain-text --checked-at 2023-06-01",
         "catch-up --plain-text",
@@ -25,7 +28,7 @@ def job_arguments(spark, tmp_path):
 def test_each_job_alerts_once_when_run_twice(spark, tmp_path, job_arguments, command):
     for _ in range(2):
         main(command.split() + job_arguments)
-    [mail] = spark.read.json(f"{tmp_path}/out/mail").collect()
+    [mail] = Courier(spark, f"{tmp_path}/out").recorded().collect()
     assert mail.recipient == "b@x.example" and mail.body.startswith("Validation for Acme failed")
 
 
@@ -34,3 +37,27 @@ def test_queries_are_listed_and_run_by_name(spark, office_dir, tmp_path, capsys)
     assert "failure_summary " in capsys.readouterr().out
     main(["query", "failure_summary", office_dir, "--output", f"{tmp_path}/summary"])
     assert spark.read.parquet(f"{tmp_path}/summary").count() > 0
+
+
+def test_single_stages_can_be_run(tmp_path, job_arguments):
+    command = ["stages", *job_arguments, "--plain-text", "--checked-at", "2023-06-01"]
+    main([*command, "--only", "extract", "recognize"])
+    assert {folder.name for folder in (tmp_path / "out").iterdir()} == {"texts", "fields"}
+
+
+def test_an_archive_is_recognized(spark, tmp_path, capsys):
+    main(["recognize", office.fill_inbox(tmp_path / "in"), f"{tmp_path}/out", "--plain-text"])
+    assert "|succeeded|    7|" in capsys.readouterr().out
+
+
+def test_sample_history_goes_to_the_database_of_the_environment(spark, tmp_path, monkeypatch):
+    (tmp_path / "companies.csv").write_text("company,failure_rate\nO'Neil,1.0\n")
+    command = ["sample-history", f"{tmp_path}/companies.csv", "--history-table", "History"]
+    monkeypatch.delenv("BILLWARDEN_JDBC_URL", raising=False)
+    with pytest.raises(SystemExit, match="BILLWARDEN_JDBC_URL"):
+        main(command)
+    url = scratch_database(spark).url
+    monkeypatch.setenv("BILLWARDEN_JDBC_URL", url)
+    main(command)
+    stored = spark.read.jdbc(url, "History").groupBy("Company", "ValidationSuccess").count()
+    assert stored.collect() == [("O'Neil", 0, 100)]

@@ -70,7 +70,8 @@ def test_keys_and_words_agree_with_python_strings(spark, texts):
 
 
 def test_fields_behind_huge_tokens_are_found_quickly(spark):
-    filler = " ".join(["x" * 300_000, "1" * 300_000, "y" * 300_000 + "@", "Total" + " 1," * 100_000])
+    tokens = ["x" * 300_000, "1" * 300_000, "y" * 300_000 + "@", "\nTotal" + " 1," * 100_000]
+    filler = " ".join(tokens)
     texts = frame(spark, [f"A\n{filler}\na@b 555-010-0001 IBAN 7\nTotal 1.00"])
     started = time.monotonic()
     result = billing_details(texts, fields.FIELD_PATTERNS)
@@ -80,7 +81,8 @@ def test_fields_behind_huge_tokens_are_found_quickly(spark):
 
 def test_billing_details_take_the_first_number_the_last_total_and_extra_patterns(spark):
     texts = [
-        "Invoice no.\rINVOICE #  a-1 x\nInvoice no. 2\nTotal 1.00\rTOTAL: $-1,200.50\nSubtotal 3.00",
+        "Invoice no.\rINVOICE #  a-1 x\nInvoice no. 2\n"
+        "Total 1.00\rTOTAL: $-1,200.50\nSubtotal 3.00",
         "PO 77\nTotal 5.00\nTotal 10,000,000,000.00",
     ]
     result = billing_details(frame(spark, texts), {"order": r"PO (\d+)"})

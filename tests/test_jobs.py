@@ -7,25 +7,29 @@ from pyspark.sql import functions as F
 
 from billwarden import schemas
 from billwarden.operators.validation import unknown_vendors
-from billwarden.plans.alerting import recorded_messages
-from billwarden.plans.auditing import append_audit, archive_audit, quarantine_table, upsert_statuses
+from billwarden.plans.auditing import (
+    append_audit,
+    archive_audit,
+    audit_archive,
+    quarantine_table,
+    upsert_statuses,
+)
 from billwarden.plans.stages import STAGES, StagedRun
 from billwarden.plans.validation import Records, run_folder_validation
 from billwarden.plans.vendors import enroll_senders, merge_changes
 from billwarden.queries import vendors_sql
-from billwarden.services.mail import RecordingTransport
 from billwarden.sources.sql_tables import audit_table, scratch_database, vendor_table
 from billwarden.sources.tables import Tables
 from tests import office
 from tests.support import assert_matches_sql, assert_rows, at, rows
 
 
-def assert_recorded_once(spark, records, transport, tmp_path):
+def assert_recorded_once(records, tmp_path):
     assert office.submissions(tmp_path) == len(office.SCANS)
     audited = [(path, name, code < 2, at()) for path, name, code in office.verdicts() if code]
     assert_rows(records.audit.read().drop("comments"), audited)
     assert_rows(records.outbox.messages.read().select("invoice_id"), [("forged%20.pdf",)])
-    assert recorded_messages(spark, transport).count() == 1
+    assert len(office.Mailbox(tmp_path).message_ids()) == 1
     causes = records.rejects.read().select("invoice_id", "cause", F.isnull("error"))
     assert_rows(causes, [("blank.tif", "no_name", True), ("corrupt.png", "ocr_failed", False)])
 
@@ -34,13 +38,13 @@ def test_folder_validation_with_sql_tables(spark, tmp_path):
     database, output = scratch_database(spark), str(tmp_path / "out")
     vendors, audit = vendor_table(spark, database, "Vendor"), audit_table(spark, database, "Audit")
     vendors.append(office.vendors(spark))
-    inbox, transport = office.fill_inbox(tmp_path / "in"), RecordingTransport(f"{output}/mail")
+    inbox, transport = office.fill_inbox(tmp_path / "in"), office.Mailbox(tmp_path)
     ocr = office.counted_ocr(tmp_path)
     run = run_folder_validation(
         spark, inbox, vendors, output, ocr, transport, office.ADDRESSES, at(), audit
     )
     assert_rows(run.verdicts.select("invoice_id", "name", "result_code"), office.verdicts())
-    assert_recorded_once(spark, Records(spark, output, "string", audit), transport, tmp_path)
+    assert_recorded_once(Records(spark, output, "string", audit), tmp_path)
 
 
 @pytest.mark.parametrize(
@@ -49,7 +53,7 @@ def test_folder_validation_with_sql_tables(spark, tmp_path):
 def test_bad_settings_stop_a_run_before_any_ocr(spark, tmp_path, output, dropped, complaint):
     inbox, output = office.fill_inbox(tmp_path / "in"), str(tmp_path / output)
     vendors, ocr = office.vendors(spark).drop(*dropped), office.counted_ocr(tmp_path)
-    transport = RecordingTransport(output)
+    transport = office.Mailbox(tmp_path)
     with pytest.raises(ValueError, match=complaint):
         run_folder_validation(spark, inbox, vendors, output, ocr, transport, office.ADDRESSES)
     with pytest.raises(ValueError, match=complaint):
@@ -58,17 +62,18 @@ def test_bad_settings_stop_a_run_before_any_ocr(spark, tmp_path, output, dropped
 
 
 def test_a_staged_run_may_stop_after_every_stage(spark, tmp_path):
-    output, transport = tmp_path / "out", RecordingTransport(str(tmp_path / "mail"))
+    output, transport = tmp_path / "out", office.Mailbox(tmp_path)
     inbox, ocr = office.fill_inbox(tmp_path / "in"), office.counted_ocr(tmp_path)
     for handoff in ("texts", "fields", "vendors", "verdicts"):
-        (output / handoff / "0").mkdir(parents=True)
-        (output / handoff / "0" / "part-0").write_text("left by an attempt that never finished")
+        attempt = output / handoff / "v00000001"
+        attempt.mkdir(parents=True)
+        (attempt / "part-0").write_text("left by an attempt that never finished")
     run = StagedRun(spark, str(output), at())
     with pytest.raises(FileNotFoundError, match="texts"):
         run.extract()
-    for stage in (*STAGES, STAGES[-1]):
-        run.run(inbox, office.vendors(spark), ocr, office.ADDRESSES, transport, last_stage=stage)
-    assert_recorded_once(spark, run.records, transport, tmp_path)
+    for reached in range(1, len(STAGES) + 2):
+        run.run(inbox, office.vendors(spark), ocr, office.ADDRESSES, transport, STAGES[:reached])
+    assert_recorded_once(run.records, tmp_path)
 
 
 def test_audit_append_completes_a_partial_one_and_quarantines_once(spark, tmp_path):
@@ -93,6 +98,8 @@ def test_one_month_of_the_archive_can_be_replaced_alone(spark, tmp_path):
     expected = [(4, 1, date(2023, 6, 1)), (2, 1, date(2023, 5, 1)), (3, 2, None)]
     assert_rows(archive((4, at(days=3))), expected)
     assert_rows(archive((4, at(days=3)), (3, None), (3, None)), expected)
+    may = audit_archive(spark, str(tmp_path)).read(date(2023, 5, 20))
+    assert rows(may.select("invoice_id")) == [(2,)] and len(may.inputFiles()) == 1
 
 
 def test_a_late_older_verdict_never_replaces_a_status(spark, tmp_path):

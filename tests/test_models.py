@@ -1,4 +1,4 @@
-"""The learned jobs, judged on rows that they did not learn from."""
+"""The learned jobs, measured on rows that they did not learn from."""
 
 import math
 import re
@@ -40,7 +40,8 @@ def test_fraud_scores_beat_the_bank_check_and_never_see_later_reviews(spark, off
 
     tables, path = Tables(spark, office_dir), str(tmp_path / "model")
     fields, vendors = tables.fields(), tables.vendors()
-    reviews = tables.read("invoice_reviews").where(~F.col("invoice_id").isin(*later.keys() & labels))
+    scored = F.col("invoice_id").isin(*later.keys() & labels)
+    reviews = tables.read("invoice_reviews").where(~scored)
     blind = fraud.train_and_score(fields, vendors, reviews, INVOICE_CUTOFF, path)
     assert dict(rows(blind)) == scores
     reloaded = dict(rows(fraud.score(fraud.fraud_signals(fields, vendors), path)))
@@ -71,7 +72,8 @@ def test_failure_risk_beats_the_base_rate_and_never_sees_later_flags(spark, offi
     scores = dict(rows(learned.predict_validation_failure(spark, office_dir)))
 
     def log_loss(chance):
-        return -mean(math.log(chance(n) if failed[n] else 1 - chance(n)) for n in later & set(failed))
+        likelihoods = (chance(n) if failed[n] else 1 - chance(n) for n in later & set(failed))
+        return -mean(map(math.log, likelihoods))
 
     assert scores.keys() == later
     assert area_under_curve(scores, failed) > 0.75
@@ -104,7 +106,8 @@ def test_attribution_finds_the_vendor_whatever_the_name_line(spark, office_dir):
 
 def test_forecast_beats_the_overall_mean(spark, office_dir):
     checks = [row for row in table_rows(office_dir, "validation_history") if row["date_of_check"]]
-    failures = Counter(r["date_of_check"].date() for r in checks if r["validation_success"] is False)
+    failed = (row for row in checks if row["validation_success"] is False)
+    failures = Counter(row["date_of_check"].date() for row in failed)
     training_days = (LAST_TRAINING_DAY - min(r["date_of_check"] for r in checks).date()).days + 1
     flat = sum(n for day, n in failures.items() if day <= LAST_TRAINING_DAY) / training_days
     forecast = dict(rows(learned.forecast_daily_failures(spark, office_dir)))

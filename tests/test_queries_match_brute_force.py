@@ -17,6 +17,11 @@ def foreign_graph(data_dir, invoices):
     )
 
 
+def clusters(graph, nodes):
+    groups = plain.components(graph, nodes)
+    return [(node, min(group), len(group)) for group in groups for node in group]
+
+
 def test_near_miss_vendor_names(spark, data_dir):
     unknown = Counter(row["key"] for row in plain.invoices(data_dir).values() if row["code"] == -1)
     master = [row for row in table_rows(data_dir, "vendor_master") if row["name"] is not None]
@@ -53,7 +58,7 @@ def test_cluster_duplicate_vendors(spark, data_dir):
         for number, row in master.items()
         for link in (plain.usable_details(row) | {(row["name"] or "").strip().lower()}) - {""}
     )
-    expected = [(n, min(group), len(group)) for group in plain.components(graph, master) for n in group]
+    expected = clusters(graph, master)
     assert_rows(vendors.cluster_duplicate_vendors(spark, data_dir), expected)
 
 
@@ -70,7 +75,8 @@ def test_find_payment_rings(spark, data_dir):
 
 def test_fraud_link_distance(spark, data_dir):
     invoices = plain.invoices(data_dir)
-    confirmed = {row["invoice_id"] for row in table_rows(data_dir, "invoice_reviews") if row["is_fraud"]}
+    reviews = table_rows(data_dir, "invoice_reviews")
+    confirmed = {row["invoice_id"] for row in reviews if row["is_fraud"]}
     reached = plain.nearest(foreign_graph(data_dir, invoices), confirmed & invoices.keys())
     assert max(hops for hops, _ in reached.values()) > 1
     expected = [(number, *label) for number, label in reached.items()]
@@ -80,6 +86,6 @@ def test_fraud_link_distance(spark, data_dir):
 def test_group_near_duplicates(spark, data_dir):
     pairs = rows(run_sql(data_dir, texts_sql.NEAR_DUPLICATE_PAIRS_SQL))
     graph = plain.neighbours((number, pair) for pair in pairs for number in pair[:2])
-    expected = [(n, min(group), len(group)) for group in plain.components(graph, graph) for n in group]
+    expected = clusters(graph, graph)
     assert expected
     assert_rows(texts.group_near_duplicates(spark, data_dir), expected)

@@ -1,5 +1,6 @@
 import io
 import json
+import sys
 import time
 import urllib.request
 from functools import partial
@@ -8,8 +9,10 @@ from itertools import accumulate
 import pytest
 
 from billwarden.operators.recognition import recognize_texts
-from billwarden.services.ocr import HttpBackend, OcrService
+from billwarden.plans.archive import recognize_archive
+from billwarden.services.ocr import CommandBackend, HttpBackend, OcrService
 from billwarden.services.shipping import ship_by_value
+from tests import office
 from tests.support import assert_rows, rows
 
 ship_by_value(__name__)
@@ -26,7 +29,8 @@ class ScriptedBackend:
     def poll(self, handle):
         if handle["waiting"]:
             return handle["waiting"].pop(), None
-        pages = [{"lines": [{"text": "A", "words": []}, None, {"text": ""}]}, None, {"lines": None}]
+        lines = [{"text": "A", "confidence": 0.7, "words": []}, None, {"text": ""}]
+        pages = [{"lines": lines}, None, {"lines": None}]
         return {
             "succeed": ("succeeded", pages),
             "no pages": ("succeeded", None),
@@ -92,7 +96,8 @@ def test_http_backend_polls_the_operation_named_by_the_location_header(monkeypat
         return response
 
     # The key is made up for the test.
-    backend = HttpBackend("https://ocr.example/read", "https://ocr.example/jobs", {"Key": "made-up"})
+    headers = {"Key": "made-up"}
+    backend = HttpBackend("https://ocr.example/read", "https://ocr.example/jobs", headers)
     body = {"status": "succeeded", "analyzeResult": {"readResults": pages}}
     monkeypatch.setattr(urllib.request, "urlopen", partial(answer, body))
     assert backend.poll(backend.submit(b"image")) == ("succeeded", pages)
@@ -101,3 +106,40 @@ def test_http_backend_polls_the_operation_named_by_the_location_header(monkeypat
         ("GET", "https://ocr.example/jobs/42", "made-up"),
     ]
     assert "made-up" not in repr(backend)
+
+
+def test_an_ocr_program_reads_pages_and_may_fail_or_hang(spark):
+    program = "import time; time.sleep(int(input())); print('A\\n\\fB', end='\\f')"
+    service = OcrService(partial(CommandBackend, (sys.executable, "-c", program), timeout=3))
+    texts = recognize_texts(files(spark, ["0", "60", "x"]), service).toArrow()
+    assert_rows(
+        texts.select(["invoice_id", "page_count", "text"]),
+        [("0", 2, "A\nB\n"), ("60", 0, ""), ("x", 0, "")],
+    )
+    errors = dict(rows(texts.select(["invoice_id", "error"])))
+    assert "TimeoutExpired" in errors["60"] and "CalledProcessError" in errors["x"]
+
+
+def test_an_archive_pays_once_per_content_and_retries_only_failures(spark, tmp_path):
+    archive, ocr = office.fill_inbox(tmp_path / "in"), office.counted_ocr(tmp_path)
+    contents = len(office.SCANS) + 1
+    for expected_submissions in (contents, contents + 1, contents + 1):
+        readings = recognize_archive(spark, archive, f"{tmp_path}/out", ocr, 3, max_attempts=2)
+        assert office.submissions(tmp_path) == expected_submissions
+    read = [(path, "succeeded", 1) for path in [*office.SCANS, *office.OLDER_SCANS]]
+    read.remove(("corrupt.png", "succeeded", 1))
+    outcomes = readings.select("path", "status", "attempts")
+    assert_rows(outcomes, [*read, ("corrupt.png", "failed", 2)])
+    assert_rows(readings.where("text = 'Stray\\n'").select("path"), zip(office.OLDER_SCANS))
+
+
+def test_an_archive_reports_real_formats_and_the_weakest_line(spark, tmp_path):
+    # The contents are made up: only their first bytes are those of real files.
+    contents = [("a.png", b"%PDF-1.7"), ("b.pdf", b"\xff\xd8\xff\xe0"), ("c.tif", b"succeed")]
+    archive = spark.createDataFrame(contents, "path string, content binary")
+    service = OcrService(ScriptedBackend, poll_interval=0)
+    readings = recognize_archive(spark, archive, f"{tmp_path}/out", service)
+    assert_rows(
+        readings.select("path", "file_format", "lowest_confidence"),
+        [("a.png", "pdf", None), ("b.pdf", "jpeg", None), ("c.tif", "other", 0.7)],
+    )

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from billwarden.operators.validation import validate
 from billwarden.queries import history, validation
 from billwarden.scaling import windows
-from billwarden.scaling.graphs import connected_components, nearest_sources
 from billwarden.scaling.intervals import as_of_join, lowest_over_time
 from billwarden.scaling.joins import lookup
-from billwarden.scaling.similarity import similar_sets, within_two_edits
+from billwarden.scaling.links import linked_groups, nearest_sources
+from billwarden.scaling.similar_sets import similar_sets
+from billwarden.scaling.similar_strings import within_two_edits
 from billwarden.sources.tables import Tables
 from tests import plain
 from tests.support import assert_rows, executed_plan, rows, settings
@@ -27,8 +28,8 @@ def skewed(spark):
 
 
 def largest_share(frame):
-    sizes = frame.select(F.spark_partition_id().alias("task"), "*").toPandas()["task"].value_counts()
-    return sizes.max() / sizes.sum()
+    tasks = frame.withColumn("task", F.spark_partition_id()).toPandas()["task"]
+    return tasks.value_counts(normalize=True).max()
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -49,7 +50,8 @@ def test_lookup_spreads_a_hot_key_without_a_broadcast(spark, skewed, adaptive):
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_lookup_equals_a_null_safe_join(spark, skewed, adaptive, how):
-    table = spark.createDataFrame([(0, "hot"), (None, "none"), (5, "cold")], "key bigint, label string")
+    labels = [(0, "hot"), (None, "none"), (5, "cold")]
+    table = spark.createDataFrame(labels, "key bigint, label string")
     other = table.withColumnRenamed("key", "other")
     expected = skewed.join(other, F.col("key").eqNullSafe(F.col("other")), how).drop("other")
     with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
@@ -80,6 +82,15 @@ def test_scans_equal_plain_windows_while_no_task_gets_the_hot_group(skewed):
     assert largest_share(scanned.rows()) < 0.35 < largest_share(expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_flood_of_tied_rows_is_cut_into_slices_too(skewed):
+    tied = skewed.select(F.lit("a").alias("key"), F.lit(7).alias("time"))
+    groups = windows.OrderedGroups.of(tied, ["key"], ["time"])
+    counted = groups.scan(number=windows.running_sum(F.lit(1))).rows().select("number")
+    assert_rows(counted, zip(range(1, 30_001)))
+    assert largest_share(counted) < 0.3
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_lowest_overlapping_period_at_every_moment(spark):
     random = Random(3)
@@ -93,15 +104,16 @@ def test_lowest_overlapping_period_at_every_moment(spark):
     probes = spark.createDataFrame(moments, "key string, time int")
 
     def lowest(key, time):
-        held = [v for k, start, end, v in periods if k == key and (start or 0) <= time < (end or 999)]
+        own = [period[1:] for period in periods if period[0] == key]
+        held = [value for start, end, value in own if (start or 0) <= time < (end or 999)]
         return min(held, default=None)
 
     expected = [(key, time, lowest(key, time)) for key, time in moments]
     assert_rows(as_of_join(probes, "time", timeline, "key", "value"), expected)
 
 
-@pytest.mark.parametrize("rows_per_task", [150, 10_000])
-def test_components_of_long_chains_and_hubs(spark, rows_per_task):
+@pytest.mark.parametrize("edges_per_task", [150, 10_000])
+def test_components_of_long_chains_and_hubs(spark, edges_per_task):
     chain = Random(1).sample(range(-150, 150), 300)
     memberships = [(node, str(pair)) for pair in pairwise(chain) for node in pair]
     memberships += [(2**62 + n, "hub") for n in range(200)] + [(999, "alone"), (999, "also alone")]
@@ -109,11 +121,11 @@ def test_components_of_long_chains_and_hubs(spark, rows_per_task):
     groups = [group for group in plain.components(graph, graph) if len(group) > 1]
     frame = spark.createDataFrame(memberships, "node bigint, link string")
     expected = [(node, min(group)) for group in groups for node in group]
-    assert_rows(connected_components(frame, rows_per_task), expected)
+    assert_rows(linked_groups(frame, edges_per_task), expected)
 
 
-@pytest.mark.parametrize("rows_per_task", [150, 10_000])
-def test_nearest_sources_within_and_across_tasks(spark, rows_per_task):
+@pytest.mark.parametrize("edges_per_task", [150, 10_000])
+def test_nearest_sources_within_and_across_tasks(spark, edges_per_task):
     random = Random(2)
     memberships = [(node, str(random.randrange(90))) for node in range(-100, 100) for _ in range(2)]
     memberships += [(2**62 + node, str(pair)) for pair in pairwise(range(60)) for node in pair]
@@ -121,13 +133,14 @@ def test_nearest_sources_within_and_across_tasks(spark, rows_per_task):
     result = nearest_sources(
         spark.createDataFrame(memberships, "node bigint, link string"),
         spark.createDataFrame([(source,) for source in sources], "node bigint"),
-        rows_per_task,
+        edges_per_task,
     )
     expected = plain.nearest(plain.neighbours(memberships), sources)
     assert_rows(result, [(node, *label) for node, label in expected.items()])
 
 
-def test_no_pair_within_two_edits_is_missed(spark):
+@pytest.mark.parametrize("crowd", [0, 3, 1000])
+def test_no_pair_within_two_edits_is_missed(spark, crowd):
     random = Random(4)
     letters = "ab\xe9\N{RECEIPT}"
 
@@ -138,12 +151,14 @@ def test_no_pair_within_two_edits_is_missed(spark):
         return text
 
     targets = sorted({"".join(random.choices(letters, k=size)) for size in [*range(26)] * 2})
-    probes = {edited(target) for target in targets * 25}
+    branches = [f"Regional Supply Depot {number:04} Ltd" for number in range(0, 4000, 97)]
+    probes = {edited(target) for target in targets * 25 + branches * 5}
+    targets += branches
     distances = [(*pair, plain.edit_distance(*pair)) for pair in product(probes, targets)]
     left = spark.createDataFrame([(probe,) for probe in probes], "probe string")
     right = spark.createDataFrame([(target,) for target in targets], "target string")
     expected = [row for row in distances if row[2] <= 2]
-    assert_rows(within_two_edits(left, "probe", right, "target"), expected)
+    assert_rows(within_two_edits(left, right, crowd), expected)
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
@@ -155,13 +170,18 @@ def test_no_pair_of_similar_sets_is_missed(spark, threshold):
         | set(random.sample(range(500), random.randrange(3)))
         for base in bases * 20
     ]
-    frame = spark.createDataFrame(list(enumerate(map(list, sets))), "id int, items array<bigint>")
+    delivered = list(enumerate(map(list, sets)))
+    frame = spark.createDataFrame(delivered + delivered[::3], "id bigint, items array<bigint>")
     pairs = [(i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(enumerate(sets), 2)]
-    found = similar_sets(frame, threshold)
-    assert_rows(
-        found.select(F.least("id_a", "id_b"), F.greatest("id_a", "id_b"), "similarity"),
-        [pair for pair in pairs if pair[2] >= threshold],
-    )
+    expected = [pair for pair in pairs if pair[2] >= threshold]
+    assert_rows(similar_sets(frame, threshold).pairs(), expected)
+
+
+def test_a_flood_of_near_copies_is_searched_as_one_set(spark):
+    items = F.array_append(F.sequence(F.lit(-20).cast("bigint"), F.lit(-1)), F.col("id"))
+    found = similar_sets(spark.range(20_000).withColumn("items", items), 0.8)
+    assert_rows(found.matches, [(0, 0, 20 / 22)])
+    assert_rows(found.groups().groupBy("group_id").count(), [(0, 20_000)])
 
 
 def test_validation_stays_in_the_jvm_and_broadcasts_only_under_the_threshold(spark, office_dir):
@@ -175,5 +195,5 @@ def test_validation_stays_in_the_jvm_and_broadcasts_only_under_the_threshold(spa
 
 @pytest.mark.parametrize("query", [history.top_cost_at_risk, validation.sample_invoices_for_review])
 def test_top_rows_are_chosen_before_the_shuffle(spark, office_dir, query):
-    limits = [line for line in executed_plan(query(spark, office_dir)).split("\n") if "GroupLimit" in line]
-    assert any("Partial" in line for line in limits)
+    steps = executed_plan(query(spark, office_dir)).splitlines()
+    assert any("GroupLimit" in step and "Partial" in step for step in steps)
