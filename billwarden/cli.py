@@ -17,8 +17,9 @@ from billwarden import queries, schemas
 from billwarden.operators.history import generate_history
 from billwarden.plans.alerting import Courier
 from billwarden.plans.archive import recognize_archive
+from billwarden.plans.auditing import append_audit, quarantine_table
 from billwarden.plans.history import load_history, publish_sample_history
-from billwarden.plans.stages import STAGES, StagedRun
+from billwarden.plans.stages import STAGES, StagedRun, save_vendors
 from billwarden.plans.validation import run_folder_validation, run_text_validation
 from billwarden.services.mail import Addresses, SmtpTransport, Transport, recording_transport
 from billwarden.services.ocr import PLAIN_TEXT_OCR, CommandBackend, HttpBackend, OcrService
@@ -30,7 +31,7 @@ from billwarden.sources.storage import require_outside
 from billwarden.streaming.scans import FolderValidation
 
 SECRETS = """environment variables:
-  BILLWARDEN_JDBC_URL         the database of --vendor-table, --audit-table and --history-table
+  BILLWARDEN_JDBC_URL         the database with the vendor, audit and history tables
   BILLWARDEN_JDBC_PROPERTIES  its connection properties, as a JSON object
   BILLWARDEN_OCR_HEADERS      request headers for the OCR service, as a JSON object
   BILLWARDEN_SMTP_USER, BILLWARDEN_SMTP_PASSWORD"""
@@ -56,10 +57,13 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _list_queries(_: argparse.Namespace) -> None:
-    """List the queries."""
+def _list_queries(options: argparse.Namespace) -> None:
+    """List the queries, or describe one of them."""
     for name, function in find_queries().items():
-        print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
+        if not options.name:
+            print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
+        elif name == options.name:
+            print(inspect.getdoc(function))
 
 
 def _run_query(options: argparse.Namespace) -> None:
@@ -134,6 +138,21 @@ def _recognize(options: argparse.Namespace) -> None:
     _count_by("status", readings)
 
 
+def _snapshot_vendors(options: argparse.Namespace) -> None:
+    """Copy the vendor SQL table to a Parquet snapshot."""
+    table = sql_tables.vendor_table(build_session(), _database(), options.table)
+    snapshot = save_vendors(table, options.output, "overwrite" if options.replace else "error")
+    print(f"{snapshot.count()} vendors")
+
+
+def _append_audit(options: argparse.Namespace) -> None:
+    """Add verdict lines to the audit SQL table, unless they are there already."""
+    spark = build_session()
+    lines = spark.read.schema(schemas.TABLES["verdict_lines"]).parquet(options.lines)
+    table = sql_tables.audit_table(spark, _database(), options.table)
+    append_audit(lines, table, quarantine_table(spark, options.quarantine))
+
+
 def _sample_history(options: argparse.Namespace) -> None:
     """Fill a history table with sample checks, for reports to run on."""
     spark = build_session()
@@ -211,7 +230,8 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     validation = (_folder_arguments, _validation_arguments)
-    add("list", _list_queries)
+    listing = add("list", _list_queries)
+    listing.add_argument("name", nargs="?", choices=find_queries(), metavar="NAME")
     add("query", _run_query, _query_arguments)
     add("validate", _validate_scans, *validation, _ocr_arguments, _audit_arguments)
     add("validate-texts", _validate_texts, *validation, _audit_arguments)
@@ -219,6 +239,8 @@ def _parser() -> argparse.ArgumentParser:
     add("catch-up", _catch_up, *validation, _ocr_arguments)
     archive = add("recognize", _recognize, _folder_arguments, _ocr_arguments)
     archive.add_argument("--waves", type=int, default=1, help="store progress this many times")
+    add("snapshot-vendors", _snapshot_vendors, _snapshot_arguments)
+    add("append-audit", _append_audit, _append_arguments)
     add("sample-history", _sample_history, _history_arguments)
     return parser
 
@@ -269,6 +291,18 @@ def _stage_arguments(job: argparse.ArgumentParser) -> None:
     job.add_argument("--only", nargs="+", choices=STAGES, default=STAGES, help="the stages to run")
 
 
+def _snapshot_arguments(job: argparse.ArgumentParser) -> None:
+    job.add_argument("table", help="the vendor master's SQL table")
+    job.add_argument("output", help="the folder of the snapshot")
+    job.add_argument("--replace", action="store_true", help="allow a folder that already exists")
+
+
+def _append_arguments(job: argparse.ArgumentParser) -> None:
+    job.add_argument("lines", help="a Parquet table of verdict lines")
+    job.add_argument("table", help="the audit SQL table")
+    job.add_argument("quarantine", help="the folder for lines that cannot be parsed")
+
+
 def _history_arguments(job: argparse.ArgumentParser) -> None:
     job.add_argument("companies", help="a CSV with the header company,failure_rate")
     job.add_argument("--rows", type=int, default=100)

@@ -24,8 +24,12 @@ FIELD_PATTERNS = {
     "bank_account": rf"IBAN ({DETAIL_SHAPES['bank_account']})",
 }
 
+_AMOUNT_AT_LINE_END = r"[ $](-?[0-9][0-9,]*\.[0-9]{2})(?![^\r\n])"
+
 INVOICE_NUMBER = r"(?i)(?:\A|[\r\n])Invoice (?:no\.|#) *([A-Z0-9-]+)"
-LAST_TOTAL = r"(?is)\A(?:.*[\r\n])?Total[^\r\n]*[ $](-?[0-9][0-9,]*\.[0-9]{2})(?![^\r\n])"
+LAST_TOTAL = rf"(?is)\A(?:.*[\r\n])?Total[^\r\n]*{_AMOUNT_AT_LINE_END}"
+# A charge is a tax line, or a line of goods that ends in a unit price and then an amount.
+CHARGE = rf"(?i)(?:(?<![^\r\n])Tax\b[^\r\n]*|\d\.\d\d[^\d\r\n]*){_AMOUNT_AT_LINE_END}"
 STANDARD_IBAN = r"IBAN:? +([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})"
 
 
@@ -69,6 +73,11 @@ def total_cost(text: Column | str) -> Column:
     return as_amount(first_match(text, LAST_TOTAL))
 
 
+def charges(text: Column | str) -> Column:
+    """The amounts of all lines of goods and tax, which should add up to the total."""
+    return F.transform(F.regexp_extract_all(text, F.lit(CHARGE)), as_amount)
+
+
 def as_amount(printed: Column) -> Column:
     """The value of an amount like ``-1,200.50``; null if it is too large for the column."""
     return F.replace(printed, F.lit(",")).try_cast("decimal(12,2)")

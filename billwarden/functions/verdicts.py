@@ -64,6 +64,12 @@ def comment(code: Column | str) -> Column:
     return F.coalesce(*(F.when(code == known, text) for known, text in COMMENTS.items()))
 
 
+def comment_code(comments: Column | str) -> Column:
+    """The code that a sentence stands for; null for any other text."""
+    comments = as_column(comments)
+    return F.coalesce(*(F.when(comments == text, code) for code, text in COMMENTS.items()))
+
+
 def failure_reason(comments: Column | str) -> Column:
     """``banking``, ``email`` or ``phone`` for the fixed sentences; ``other`` for anything else."""
     comments = as_column(comments)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from billwarden.functions.fields import (
     bank_account,
+    charges,
     iban_checksum_ok,
     invoice_number,
     standard_iban,
@@ -63,6 +64,29 @@ def repeated_bills(texts: DataFrame) -> DataFrame:
     )
 
 
+def unbalanced_totals(texts: DataFrame) -> DataFrame:
+    """The invoices whose total is not the sum of their goods and tax, with the ``excess``.
+
+    Signs are ignored, since a credit note negates only its total. Invoices without a total or
+    without any charge cannot be checked and are left out.
+    """
+    money = "decimal(22,2)"
+    charged = F.aggregate("charges", F.lit(0).cast(money), lambda a, b: (a + b).cast(money))
+    printed = texts.select(
+        "invoice_id", total_cost("text").alias("total_cost"), charges("text").alias("charges")
+    )
+    sums = printed.select(
+        "invoice_id", "total_cost", F.size("charges").alias("lines"), charged.alias("charged")
+    )
+    # Stored first, or Spark would move the filter down and run both patterns again for it.
+    return (
+        materialize(sums)
+        .withColumn("excess", (F.abs("total_cost") - F.abs("charged")).cast(money))
+        .where((F.col("lines") > 0) & (F.col("excess") != 0))
+        .transform(once_per_invoice)
+    )
+
+
 def standard_ibans(texts: DataFrame, vendors: DataFrame) -> DataFrame:
     """Accounts with country letters: their check digits, and whether they are the vendor's."""
     accounts = texts.select(

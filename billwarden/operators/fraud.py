@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from billwarden.functions.text import DETAILS, email_domain, identifying
 from billwarden.operators.extraction import once_per_invoice
-from billwarden.operators.validation import differs, match_vendors
+from billwarden.operators.validation import differs, match_vendors, validate
 from billwarden.scaling.joins import lookup
 from billwarden.scaling.links import linked_groups, links, nearest_sources
 from billwarden.sources.storage import materialize
@@ -75,3 +75,18 @@ def distance_from_fraud(fields: DataFrame, vendors: DataFrame, reviews: DataFram
     sources = confirmed.select(F.col("invoice_id").alias("node"))
     nearest = nearest_sources(foreign_links(fields, vendors), sources)
     return nearest.toDF("invoice_id", "hops", "source_id")
+
+
+def fraud_per_code(fields: DataFrame, vendors: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per result code, what manual review found: how well the code separates fraud from noise."""
+    codes = once_per_invoice(validate(fields, vendors).select("invoice_id", "result_code"))
+    return (
+        codes.join(reviews, "invoice_id", "left")
+        .groupBy("result_code")
+        .agg(
+            F.count("*").alias("invoices"),
+            F.count("is_fraud").alias("reviewed"),
+            F.count_if("is_fraud").alias("frauds"),
+            F.avg(F.col("is_fraud").cast("int")).alias("fraud_rate"),
+        )
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwarden.functions.text import DETAILS, compared, name_key, vendor_key
-from billwarden.functions.times import elapsed, micros
+from billwarden.functions.times import DAY, elapsed, micros
 from billwarden.operators.extraction import once_per_invoice
 from billwarden.operators.validation import code_against
 from billwarden.scaling.intervals import as_of_join, lowest_over_time
@@ -92,6 +92,22 @@ def reverted_accounts(
     )
 
 
+def backdated_changes(changes: DataFrame, tolerance: timedelta = DAY) -> DataFrame:
+    """The changes that take effect over ``tolerance`` before both changes entered around them.
+
+    The feed has no time of entry, but its ids are in order of entry, so the neighbours date it.
+    """
+    entries = changes.select("change_id", "vendor_id", "change_type", "changed_at").distinct()
+    entered_about = F.least("before.changed_at", "after.changed_at")
+    return (
+        OrderedGroups.of(entries, [], ["change_id"])
+        .scan(before=previous("changed_at"), after=following("changed_at"))
+        .rows()
+        .where(F.isnotnull("before") & (elapsed("changed_at", entered_about) > micros(tolerance)))
+        .select(*entries.columns, entered_about.alias("entered_about"))
+    )
+
+
 def validate_as_of(fields: DataFrame, periods: DataFrame) -> DataFrame:
     """Validate each invoice against the ``vendor_periods`` that held when it was received."""
     bearers = periods.where(F.isnotnull("name")).select(

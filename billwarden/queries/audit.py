@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billwarden.operators.audit import resolution_times
+from billwarden.operators.audit import audit_defects, resolution_times
 from billwarden.plans.alerting import Outbox, post_digests, send_alerts
 from billwarden.plans.auditing import archive_audit, quarantine_table, screen_lines, upsert_statuses
 from billwarden.queries.settings import ADDRESSES
@@ -12,14 +12,22 @@ from billwarden.sources.tables import Tables
 
 
 def parse_verdict_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``name,code`` hand-off as typed verdicts. Broken lines are also quarantined."""
+    """The ``name,code`` hand-off as typed verdicts. Broken lines are also quarantined.
+
+    One row per invoice and check time. A line has either a ``name`` and a ``result_code``, or a
+    ``problem``: ``no_comma``, ``no_name`` or ``bad_code``. No line stops the job.
+    """
     quarantine = quarantine_table(spark, new_run_folder(spark, "quarantine"))
     parsed = screen_lines(Tables(spark, data_dir).read("verdict_lines"), quarantine)
     return parsed.select("invoice_id", "checked_at", "name", "result_code", "problem")
 
 
 def send_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One email per failed verdict, as the transport received it."""
+    """One email per failed verdict, as the transport received it.
+
+    One row per invoice and check time. Messages pass through an outbox under a stable id, so a
+    rerun sends only what is still undelivered.
+    """
     lines, output = Tables(spark, data_dir).read("verdict_lines"), new_run_folder(spark, "alerts")
     outbox = send_alerts(lines, output, ADDRESSES, recording_transport)
     received = outbox.courier.recorded().dropDuplicates(["message_id"])
@@ -28,23 +36,47 @@ def send_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One digest per sender and day, posted to an outbox in place of a flood of single alerts."""
+    """One digest per sender and day, posted to an outbox in place of a flood of single alerts.
+
+    The three failure counts count verdicts, and ``invoices`` counts each invoice once.
+    """
     outbox = Outbox(spark, new_run_folder(spark, "digests"))
     return post_digests(Tables(spark, data_dir).read("verdict_lines"), outbox, ADDRESSES)
 
 
 def compact_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit table without the rows that reruns doubled, archived by month."""
+    """The audit table without the rows that reruns doubled, archived by month.
+
+    One row per distinct audit row, with its number of ``copies`` and its ``check_month``, as read
+    back from the archive. The audit table itself is not touched.
+    """
     audit = Tables(spark, data_dir).read("audit_log")
     return archive_audit(audit, new_run_folder(spark, "audit-archive"))
 
 
+def audit_log_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit rows that were edited by hand or damaged, and so prove nothing about their check.
+
+    One row per distinct such row. Its ``defect`` is the first that applies of
+    ``contradicting_flag``, ``no_outcome``, ``no_date``, ``no_company`` and ``unknown_comment``.
+    """
+    return audit_defects(Tables(spark, data_dir).read("audit_log"))
+
+
 def upsert_invoice_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each invoice's current status, started from the audit table and updated with verdicts."""
+    """Each invoice's current status, started from the audit table and updated with verdicts.
+
+    One row per invoice, for a payment run to consult. The latest check decides, however late an
+    older one arrives, and a failure beats a pass at the same instant.
+    """
     tables, output = Tables(spark, data_dir), new_run_folder(spark, "statuses")
     return upsert_statuses(tables.read("audit_log"), tables.read("verdict_lines"), output)
 
 
 def failure_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether and how soon each failed invoice passed a later check."""
+    """Whether and how soon each failed invoice passed a later check.
+
+    One row per invoice that ever failed, with its ``failed_checks`` before the first pass that
+    followed. ``resolved_at`` is null for the cases that are still open.
+    """
     return resolution_times(Tables(spark, data_dir).read("audit_log"))

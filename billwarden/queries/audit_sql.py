@@ -5,6 +5,7 @@ from billwarden.queries.common_sql import (
     PARSED_LINES,
     VALID_VERDICTS,
     alert_body,
+    comment,
     key,
     month,
     utc,
@@ -34,6 +35,17 @@ AUDIT_ARCHIVE_SQL = f"""
 SELECT *, count(*) AS copies, {month("date_of_check")} AS check_month FROM audit_log GROUP BY ALL
 """
 
+AUDIT_DEFECTS_SQL = f"""
+SELECT audit_log.*,
+    CASE WHEN validation_success <> (code < 2) THEN 'contradicting_flag'
+        WHEN validation_success IS NULL THEN 'no_outcome' WHEN date_of_check IS NULL THEN 'no_date'
+        WHEN company IS NULL THEN 'no_company'
+        WHEN code IS NULL THEN 'unknown_comment' END AS defect,
+    count(*) AS copies
+FROM audit_log LEFT JOIN range(-1, 5) codes(code) ON comments = {comment("code")}
+WHERE defect IS NOT NULL GROUP BY ALL
+"""
+
 INVOICE_STATUSES_SQL = f"""
 SELECT invoice_id, first(passed ORDER BY checked_at DESC, passed) AS validation_success,
     min(checked_at) AS first_checked_at, max(checked_at) AS last_checked_at

@@ -7,25 +7,52 @@ from billwarden.sources.tables import Tables
 
 
 def lookalike_email_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invoices whose email domain imitates their vendor's."""
+    """Invoices whose email domain imitates their vendor's.
+
+    One row per invoice, whatever its code, whose domain is at an edit ``distance`` of 1 or 2 from
+    the vendor's. Such a difference is easy to overlook in an alert.
+    """
     tables = Tables(spark, data_dir)
     return fraud.lookalike_domains(tables.fields(), tables.vendors())
 
 
 def shared_bank_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bank accounts on the invoices of several different vendors."""
+    """Bank accounts on the invoices of several different vendors.
+
+    One row per account. A collection agency's account has no ``mismatched_invoices``, since all its
+    vendors have it on file; a swindler's has little else.
+    """
     tables = Tables(spark, data_dir)
     return fraud.shared_accounts(tables.fields(), tables.vendors())
 
 
 def find_payment_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invoices that pose as different vendors but share details that no vendor has on file."""
+    """Invoices that pose as different vendors but share details that no vendor has on file.
+
+    One row per invoice in such a ring, through chains of any length, so that the ring can be
+    handled as one case. ``ring_id`` is its lowest invoice id.
+    """
     tables = Tables(spark, data_dir)
     return fraud.payment_rings(tables.fields(), tables.vendors())
 
 
 def fraud_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every invoice connected to confirmed fraud, and how many links away it is."""
+    """Every invoice connected to confirmed fraud, and how many links away it is.
+
+    Two invoices are linked by a detail that no vendor has on file. One row per reached invoice,
+    with the nearest confirmed case as ``source_id``; that case itself is 0 ``hops`` away.
+    """
     tables = Tables(spark, data_dir)
     reviews = tables.read("invoice_reviews")
     return fraud.distance_from_fraud(tables.fields(), tables.vendors(), reviews)
+
+
+def fraud_by_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much confirmed fraud lies behind each result code, including the codes that pass.
+
+    One row per code. ``fraud_rate`` is the share of fraud among its decided reviews, which tend to
+    be of odd invoices, so it overstates the rate among all of them.
+    """
+    tables = Tables(spark, data_dir)
+    reviews = tables.read("invoice_reviews")
+    return fraud.fraud_per_code(tables.fields(), tables.vendors(), reviews)

@@ -12,40 +12,68 @@ from billwarden.sources.tables import Tables
 
 
 def score_invoice_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of fraud for invoices from September 2023 on, learned from earlier reviews."""
+    """The chance of fraud for invoices from September 2023 on, learned from earlier reviews.
+
+    One row per invoice, to put the alerts in order. A logistic regression weighs the vendor checks
+    and how unusual each detail is; it is saved for later runs.
+    """
     tables, model = Tables(spark, data_dir), new_run_folder(spark, "fraud-model")
     reviews = tables.read("invoice_reviews")
     return fraud.train_and_score(tables.fields(), tables.vendors(), reviews, INVOICE_CUTOFF, model)
 
 
 def score_unusual_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How badly each invoice's name and details fit the other invoices."""
+    """How badly each invoice's name and details fit the other invoices.
+
+    One row per invoice, with a score from 0 to 1. It needs neither reviews nor the vendor master,
+    so it works from the first day and for unknown senders.
+    """
     return unusual_scores(Tables(spark, data_dir).fields())
 
 
 def predict_validation_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of failing for checks from October 2023 on, learned from earlier history."""
+    """The chance of failing for checks from October 2023 on, learned from earlier history.
+
+    One row per check. The model, which is saved for later runs, goes by the company's record and by
+    how the cost compares with what that company usually bills.
+    """
     history, model = Tables(spark, data_dir).history(), new_run_folder(spark, "failure-model")
     return failure_risk.train_and_score(history, HISTORY_CUTOFF, model)
 
 
 def forecast_daily_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected number of failed checks on each of the first 28 days of October 2023."""
+    """The expected number of failed checks on each of the first 28 days of October 2023.
+
+    For planning the manual review. A day's forecast is the mean of the same weekday up to the end
+    of September, with recent weeks counting most.
+    """
     return forecast_failures(Tables(spark, data_dir).history(), LAST_TRAINING_DAY)
 
 
 def attribute_vendor_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely vendor of invoices from September 2023 on, going by all but their name line."""
+    """The likely vendor of invoices from September 2023 on, going by all but their name line.
+
+    For when the name is misread. Vendors are learned from earlier invoices that passed. One row per
+    named invoice; ``predicted_vendor_id`` and ``score`` are null if nothing points anywhere.
+    """
     tables = Tables(spark, data_dir)
     return attribution.train_and_attribute(tables.texts(), tables.vendors(), INVOICE_CUTOFF)
 
 
 def learn_field_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every invoice's four fields with a confidence, by a finder trained on the earlier ones."""
+    """Every invoice's four fields with a confidence, by a finder trained on the earlier ones.
+
+    It skips headings, fax numbers and retired accounts, and reads spellings that the fixed patterns
+    miss. The vendor master supplies the right answers, so no labelling is needed.
+    """
     tables = Tables(spark, data_dir)
     return field_finder.train_and_extract(tables.texts(), tables.vendors(), INVOICE_CUTOFF)
 
 
 def cluster_invoice_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each invoice's template, how well patterns read it, and whether it is its sender's usual."""
+    """Each invoice's template, how well patterns read it, and whether it is its sender's usual.
+
+    One row per invoice. A low ``layout_coverage`` calls for new patterns, and ``layout_changed``
+    can mean that someone else wrote the invoice.
+    """
     return cluster_layouts(Tables(spark, data_dir).texts(), seed=SEED)

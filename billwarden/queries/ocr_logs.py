@@ -9,32 +9,57 @@ from billwarden.sources.tables import Tables
 
 
 def resolve_ocr_operations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each submission ended within the deadline, and after how many polls."""
+    """How each submission ended within the deadline, and after how many polls.
+
+    One row per submission. It was ``refused`` if it got no operation id, and hit the ``timeout`` if
+    no poll within 120 seconds was final. Otherwise the first final poll says whether it
+    ``succeeded`` or ``failed``.
+    """
     return ocr_logs.resolve_operations(*Tables(spark, data_dir).ocr_logs())
 
 
 def assemble_ocr_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One text per finished operation, flattened from its pages and lines."""
+    """One text per finished operation, flattened from its pages and lines.
+
+    The earliest poll that is neither ``notStarted`` nor ``running`` counts. Any ``status`` but
+    ``succeeded`` gives an empty text and a ``line_count`` of 0.
+    """
     return ocr_logs.operation_texts(Tables(spark, data_dir).read("ocr_polls"))
 
 
 def validate_ocr_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdicts from each invoice's latest stored reading, without paying for OCR again."""
+    """Verdicts from each invoice's latest stored reading, without paying for OCR again.
+
+    One row per submitted invoice. A failed retry does not undo an earlier reading. An invoice that
+    was never read has no ``operation_id``, gets code 0 and goes to the rejects.
+    """
     tables, output = Tables(spark, data_dir), new_run_folder(spark, "response-validation")
     return run_response_validation(*tables.ocr_logs(), tables.vendors(), output)
 
 
 def ocr_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoices that were never read, which are the only ones to submit again."""
+    """The invoices that were never read, which are the only ones to submit again.
+
+    One row per invoice without a success in time, with its ``attempts``, when the first and last
+    were made, and the ``last_outcome``.
+    """
     outcomes = ocr_logs.submission_outcomes(*Tables(spark, data_dir).ocr_logs())
     return ocr_logs.unread_invoices(outcomes)
 
 
 def ocr_service_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The service's volume, outcomes, polling load and waiting times per day."""
+    """The service's volume, outcomes, polling load and waiting times per day.
+
+    One row per day of submission, to hold the provider to its service level. The median and 95th
+    percentile waits are exact and cover the successful submissions.
+    """
     return ocr_logs.daily_service_levels(resolve_ocr_operations(spark, data_dir))
 
 
 def low_confidence_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fields from poorly read lines, for a person to check before the verdict is trusted."""
+    """Fields from poorly read lines, for a person to check before the verdict is trusted.
+
+    One row per operation and ``field`` whose own line has a ``confidence`` under 0.8. A single
+    misread digit is enough to raise a false alarm.
+    """
     return ocr_logs.doubtful_fields(Tables(spark, data_dir).read("ocr_polls"))

@@ -16,31 +16,52 @@ from billwarden.sources.tables import Tables
 
 
 def scan_invoice_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoice images of the input folder, with their size and checksum."""
+    """The invoice images of the input folder, with their size and checksum.
+
+    One row per ``path``. Sub-folders, hidden and empty files, and anything without an image's
+    ending are left out, so that no stray file is sent to OCR.
+    """
     files = invoice_images(Tables(spark, data_dir).read("invoice_files"))
     return file_checksums(files).select("path", "size_bytes", "content_sha256")
 
 
 def duplicate_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files uploaded again under another name, which would be recognized and paid twice."""
+    """Files uploaded again under another name, which would be recognized and paid twice.
+
+    One row per later copy, with the ``original_path`` of the oldest file that has the same bytes,
+    and the ``group_size`` including that original.
+    """
     return repeated_uploads(invoice_images(Tables(spark, data_dir).read("invoice_files")))
 
 
 def ocr_folder_to_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved text of every scan. A file that cannot be read gets an ``error`` instead."""
+    """The saved text of every scan. A file that cannot be read gets an ``error`` instead.
+
+    One row per ``path``, with its ``status`` and ``page_count``. The text has a line feed after
+    every line, and is empty after a failure.
+    """
     files = Tables(spark, data_dir).read("invoice_files")
     texts = save_texts(spark, files, new_run_folder(spark, "texts"), PLAIN_TEXT_OCR)
     return texts.withColumnRenamed("invoice_id", "path")
 
 
 def recognize_scanned_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reading of every scan in the archive, sub-folders included, each content read once."""
+    """The reading of every scan in the archive, sub-folders included, each content read once.
+
+    One row per ``path``: its real ``file_format``, the text or error, the ``lowest_confidence`` of
+    any line and the number of ``attempts``. The ``recognize`` command runs the same job with a real
+    OCR service or program.
+    """
     files = Tables(spark, data_dir).read("invoice_files")
     return recognize_archive(spark, files, new_run_folder(spark, "readings"), PLAIN_TEXT_OCR)
 
 
 def validate_invoice_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job in one run: each file's verdict, beside its stored audit row and alert."""
+    """The whole job in one run: each file's verdict, beside its stored audit row and alert.
+
+    One row per ``path``. A file that yields no name has code 0 and goes to the rejects instead of
+    the audit table. ``alert_body`` is set for the failing codes only.
+    """
     tables, output = Tables(spark, data_dir), new_run_folder(spark, "folder-validation")
     validation = run_folder_validation(
         spark,
@@ -68,7 +89,11 @@ def validate_invoice_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_staged_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit table of a staged run that pauses after auditing and is resumed to alert."""
+    """The audit table of a staged run that pauses after auditing and is resumed to alert.
+
+    One row per audited ``path``. The second start finds the finished hand-offs and skips them, so
+    ``alerts``, the number of messages in the outbox, is 1 for a failure and else 0.
+    """
     tables, output = Tables(spark, data_dir), new_run_folder(spark, "staged-validation")
     files, vendors = tables.read("invoice_files"), tables.vendors()
     inputs = (files, vendors, PLAIN_TEXT_OCR, ADDRESSES, recording_transport)

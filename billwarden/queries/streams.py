@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from stored tables in several runs with restarts in between."""
+"""The streaming jobs, replayed from stored tables in several runs with restarts in between."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,20 +15,32 @@ from billwarden.streaming.verdicts import AuditAndAlerts, FailureIncidents
 
 
 def stream_folder_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdicts for files as they arrive, with no file recognized twice."""
+    """Verdicts for files as they arrive, with no file recognized twice.
+
+    One row per ``path``, with the file's modification time as ``checked_at``. Audit rows, alerts
+    and rejects are stored with every batch.
+    """
     tables, output = Tables(spark, data_dir), new_run_folder(spark, "folder-stream")
     job = FolderValidation(spark, output, tables.vendors(), PLAIN_TEXT_OCR, ADDRESSES)
     return job.replay(tables.read("invoice_files")).withColumnRenamed("invoice_id", "path")
 
 
 def stream_ocr_completions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The texts that the OCR service delivered in time, from its two live logs."""
+    """The texts that the OCR service delivered in time, from its two live logs.
+
+    One row per successful submission. A poll may arrive before its submission, and either may be
+    weeks late.
+    """
     job = OcrCompletions(spark, new_run_folder(spark, "ocr-stream"))
     return job.replay(*Tables(spark, data_dir).ocr_logs())
 
 
 def stream_audit_and_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit table fed from arriving verdicts, with each row's number of outbox alerts."""
+    """The audit table fed from arriving verdicts, with each row's number of outbox alerts.
+
+    One row per invoice and check time, however often its line is delivered. Broken lines go to a
+    quarantine, and a stop between the writes loses and doubles nothing.
+    """
     job = AuditAndAlerts(spark, new_run_folder(spark, "audit-stream"), ADDRESSES)
     audit = job.replay(Tables(spark, data_dir).read("verdict_lines"))
     return with_alert_counts(audit, job.outbox.read()).select(
@@ -37,13 +49,21 @@ def stream_audit_and_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sender's failures at most six hours apart as one incident, so one attack is one case."""
+    """A sender's failures at most six hours apart as one incident, so one attack is one case.
+
+    One row per ``name_key`` and ``started_at``. A late failure that falls between two incidents can
+    join them.
+    """
     job = FailureIncidents(spark, new_run_folder(spark, "incident-stream"))
     return job.replay(Tables(spark, data_dir).read("verdict_lines"))
 
 
 def stream_vendor_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vendor table kept current from the change feed, with deleted vendors marked."""
+    """The vendor table kept current from the change feed, with deleted vendors marked.
+
+    One row per vendor ever seen, with the ``last_change_id`` that won. Deleted vendors are kept,
+    without their values, so that an older update that arrives late cannot bring them back.
+    """
     tables = Tables(spark, data_dir)
     job = VendorUpserts(spark, new_run_folder(spark, "vendor-stream"), tables.vendors())
     states = job.replay(tables.read("vendor_changes"))
@@ -51,13 +71,21 @@ def stream_vendor_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live counts of verdicts per hour, corrected when late invoices come in."""
+    """Live counts of verdicts per hour, corrected when late invoices come in.
+
+    One row per hour of receipt, with a count for each of the six result codes. An invoice counts
+    once, in whichever batches it is delivered.
+    """
     tables = Tables(spark, data_dir)
     job = HourlyVerdicts(spark, new_run_folder(spark, "hourly-stream"), tables.vendors())
     return job.replay(tables.read("invoice_fields"))
 
 
 def stream_new_bank_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A live register of each sender's bank accounts, marking all after its first."""
+    """A live register of each sender's bank accounts, marking all after its first.
+
+    One row per ``name_key`` and account, with the first invoice that showed it. A change of account
+    is the commonest sign of a diverted payment.
+    """
     job = AccountRegister(spark, new_run_folder(spark, "account-stream"))
     return job.replay(Tables(spark, data_dir).read("invoice_fields"))

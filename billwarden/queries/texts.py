@@ -10,37 +10,74 @@ from billwarden.sources.tables import Tables
 
 
 def extract_invoice_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each invoice's name, phone, email and bank account, as read back from the fields CSV."""
+    """Each invoice's name, phone, email and bank account, as read back from the fields CSV.
+
+    One row per invoice. Each field is the first match of its pattern, exactly as printed, or null.
+    See ``billwarden.functions.fields`` for the patterns.
+    """
     return save_fields(Tables(spark, data_dir).texts(), new_run_folder(spark, "fields"))
 
 
 def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each sender's details are found, to spot layouts that the patterns miss."""
+    """How often each sender's details are found, to spot layouts that the patterns miss.
+
+    One row per ``name_key``; invoices without a name share the empty one. ``missed_accounts``
+    counts the texts that mention an IBAN from which no account could be read.
+    """
     return field_coverage(Tables(spark, data_dir).texts())
 
 
 def extract_standard_ibans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts with country letters, tested by their check digits and against the vendor's."""
+    """Accounts with country letters, tested by their check digits and against the vendor's.
+
+    Validation only reads all-digit accounts, so these invoices fail even when they are right. One
+    row per invoice that has such an ``iban``; ``matches_vendor`` is null for an unknown sender.
+    """
     tables = Tables(spark, data_dir)
     return billing.standard_ibans(tables.texts(), tables.vendors())
 
 
 def extract_billing_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each invoice's number and total."""
+    """Each invoice's number and total.
+
+    One row per invoice, so that a check can be given a cost. The first ``Invoice no.`` or
+    ``Invoice #`` line and the last ``Total`` line count; either may be missing.
+    """
     details = billing.billing_details(Tables(spark, data_dir).texts())
     return details.select("invoice_id", "invoice_number", "total_cost")
 
 
 def duplicate_billing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bills sent again under the same number, and whether their total or account changed."""
+    """Bills sent again under the same number, and whether their total or account changed.
+
+    One row per repeat, with the ``original_id`` of the sender's earliest invoice of that number.
+    Paying a repeat pays twice, and one with ``account_changed`` may divert the payment.
+    """
     return billing.repeated_bills(Tables(spark, data_dir).texts())
 
 
+def unbalanced_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices that ask for more or less than their goods and tax add up to.
+
+    One row per such invoice, with the number of charged ``lines``, their sum as ``charged``, and
+    the total's ``excess`` over it. An altered total passes every vendor check.
+    """
+    return billing.unbalanced_totals(Tables(spark, data_dir).texts())
+
+
 def near_duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of invoices that share at least 80% of their three-word phrases."""
+    """All pairs of invoices that share at least 80% of their three-word phrases.
+
+    These are rescans, reminders and copies with a swapped account, whatever their number or name.
+    ``first_id`` is the lower id, and ``similarity`` is exact.
+    """
     return near_duplicates.near_duplicate_pairs(Tables(spark, data_dir).texts())
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate invoices as groups, one row per invoice however many copies there are."""
+    """Near-duplicate invoices as groups, one row per invoice however many copies there are.
+
+    A group is what chains of such pairs connect, and ``group_id`` is its lowest invoice id. Use
+    this in place of the pairs when one text may have been sent very often.
+    """
     return near_duplicates.near_duplicate_groups(Tables(spark, data_dir).texts())

@@ -48,6 +48,16 @@ WINDOW bill AS (PARTITION BY {key("name")}, invoice_number ORDER BY received_at,
 QUALIFY invoice_id <> original_id
 """
 
+UNBALANCED_TOTALS_SQL = rf"""
+SELECT invoice_id, total_cost, count(*)::INT AS lines,
+    sum(TRY_CAST(replace(regexp_extract(line, '[^ $]*\z'), ',', '') AS DECIMAL(12, 2)))
+        ::DECIMAL(22, 2) AS charged,
+    (abs(total_cost) - abs(charged))::DECIMAL(22, 2) AS excess
+FROM (SELECT invoice_id, total_cost, unnest(lines) AS line FROM {_BILLS})
+WHERE regexp_full_match(line, '((?i:tax)\b.*|.*\d\.\d\d\D*)[ $]-?\d[\d,]*\.\d\d')
+GROUP BY invoice_id, total_cost HAVING excess <> 0
+"""
+
 NEAR_DUPLICATE_PAIRS_SQL = f"""
 WITH phrases AS (
     SELECT invoice_id, len(phrases) AS size, unnest(phrases) AS phrase

@@ -9,7 +9,10 @@ from billwarden.sources.tables import Tables
 
 
 def unknown_vendor_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All such invoices."""
+    """The invoices that skip every check, because no vendor has their name.
+
+    One row per invoice with code -1. ``name_key`` is the form in which its name was looked up.
+    """
     tables = Tables(spark, data_dir)
     unknown = unknown_vendors(tables.fields(), tables.vendors())
     columns = ("invoice_id", "name", "name_key", "bank_account", "received_at")
@@ -17,25 +20,41 @@ def unknown_vendor_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_unknown_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names behind at least 0.5% of them, to enrol or fix first. The counts are exact."""
+    """The names behind at least 0.5% of the unchecked invoices, to enrol or fix first.
+
+    One row per ``name_key``, so spellings that differ in case or padding count together. The counts
+    are exact.
+    """
     tables = Tables(spark, data_dir)
     names = unknown_senders.frequent_names(tables.fields(), tables.vendors())
     return names.withColumnRenamed("invoices", "estimated_invoices")
 
 
 def near_miss_vendor_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unknown names within two letters of a vendor's, whether misread or forged."""
+    """Unknown names within two letters of a vendor's, whether misread or forged.
+
+    One row per unknown ``name_key`` of six or more characters, with the nearest vendor, the edit
+    ``distance`` to it and the number of ``invoices`` that skipped the checks this way.
+    """
     tables = Tables(spark, data_dir)
     return unknown_senders.near_miss_names(tables.fields(), tables.vendors())
 
 
 def match_unknown_by_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vendor behind an unknown name, going by bank account, email and phone."""
+    """The vendor behind an unknown name, going by bank account, email and phone.
+
+    One row per such invoice that shares at least two details with a vendor; placeholders like
+    ``n/a`` do not count. More than one of the ``candidates`` means that the match is ambiguous.
+    """
     tables = Tables(spark, data_dir)
     return unknown_senders.match_by_details(tables.fields(), tables.vendors())
 
 
 def recover_vendor_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdicts for invoices on which a heading stands above the vendor's name."""
+    """Verdicts for invoices on which a heading stands above the vendor's name.
+
+    One row per unchecked invoice on which a later line is a vendor's name, with that
+    ``line_number`` and the code that the invoice gets against that vendor.
+    """
     tables = Tables(spark, data_dir)
     return unknown_senders.recover_from_lines(tables.read("invoice_texts"), tables.vendors())

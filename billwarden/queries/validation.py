@@ -12,7 +12,11 @@ from billwarden.sources.tables import Tables
 
 
 def validate_invoice_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which invoice texts disagree with the vendor master, and why. Rejects are stored apart."""
+    """Which invoice texts disagree with the vendor master, and why. Rejects are stored apart.
+
+    The main job. One row per invoice that has a name, with its ``result_code`` and the flag and
+    sentence of its audit row. It also stores those audit rows and an alert for each failure.
+    """
     tables, output = Tables(spark, data_dir), new_run_folder(spark, "text-validation")
     run = run_text_validation(tables.texts(), tables.vendors(), output, ADDRESSES, CHECKED_AT)
     return validation.explain_verdicts(run.verdicts).select(
@@ -21,31 +25,51 @@ def validate_invoice_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One result code per row of extracted fields, as read back from the verdict CSV."""
+    """Extracted fields checked against the vendor master, as read back from the verdict CSV.
+
+    One row per invoice, under the ``name`` printed on it. Invoices without a name have code 0 and
+    are also written to the rejects.
+    """
     tables, output = Tables(spark, data_dir), new_run_folder(spark, "flagging")
     fields, rejected = tables.fields(), Records(spark, output, "bigint").rejects
     return save_verdicts(fields, tables.vendors(), f"{output}/verdicts", rejected)
 
 
 def match_invoice_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each invoice's vendor, and every detail in which the two differ."""
+    """Each invoice's vendor, and every detail in which the two differ.
+
+    One row per invoice. A verdict stops at the first difference, but several at once point to fraud
+    rather than a misread. Without a vendor the three flags are null.
+    """
     tables = Tables(spark, data_dir)
     return validation.differing_details(tables.fields(), tables.vendors())
 
 
 def formatting_false_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which failures are only down to punctuation, spacing or lost zeros."""
+    """Which failures are only down to punctuation, spacing or lost zeros.
+
+    One row per failed invoice. ``relaxed_code`` is its code once formatting is ignored on both
+    sides, and it is a ``false_alarm`` if that code passes.
+    """
     tables = Tables(spark, data_dir)
     return validation.recheck_relaxed(tables.fields(), tables.vendors())
 
 
 def validate_against_past_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each invoice checked against its sender's previous one, with no vendor master."""
+    """Each invoice checked against its sender's previous one, with no vendor master.
+
+    One row per invoice, with the ``previous_id`` that it was compared with, in order of receipt. A
+    sender's first invoice has code -1. This also covers senders that were never enrolled.
+    """
     return validation.validate_against_previous(Tables(spark, data_dir).fields())
 
 
 def preview_first_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fields and verdicts of the three invoices with the lowest ids, before a full run."""
+    """Fields and verdicts of the three invoices with the lowest ids, before a full run.
+
+    Only those three texts are searched. ``position`` counts from 1, and an invoice without a name
+    keeps its place with code 0.
+    """
     tables = Tables(spark, data_dir)
     fields = extract_fields(sampling.first_invoices(tables.read("invoice_texts")))
     return validation.validate(fields, tables.vendors()).select(
@@ -54,12 +78,20 @@ def preview_first_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_invoices_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A hundred random invoices of each result code, weighted to stand for all of them."""
+    """A hundred random invoices of each result code, weighted to stand for all of them.
+
+    Rare codes get as much attention as common ones. ``weight`` is the number of a code's invoices
+    that each drawn one stands for. The draw depends only on the seed and the ids.
+    """
     tables = Tables(spark, data_dir)
     verdicts = validation.validate(tables.fields(), tables.vendors())
     return sampling.review_sample(verdicts, seed=SEED)
 
 
 def approx_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of different senders and bank accounts, per month and overall."""
+    """Estimated numbers of different senders and bank accounts, per month and overall.
+
+    One row per ``period``, which is a month of receipt or ``all``. ``invoices`` is exact, and the
+    two estimates are typically within 1%.
+    """
     return sampling.distinct_senders(Tables(spark, data_dir).fields())

@@ -11,34 +11,58 @@ from billwarden.sources.tables import Tables
 
 
 def first_vendor_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one row per name that validation uses, and whether ignored rows disagree with it."""
+    """The one row per name that validation uses, and whether ignored rows disagree with it.
+
+    One row per lower-cased name. Where its ``entries`` are ``conflicting``, invoices that match an
+    ignored row will fail.
+    """
     return validation.first_vendor_per_name(Tables(spark, data_dir).vendors())
 
 
 def vendor_master_defects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vendor rows that no invoice can match or pass, because of how they were typed in."""
+    """Vendor rows that no invoice can match or pass, because of how they were typed in.
+
+    One row per vendor and ``defect``, with the ``stored_value`` at fault: ``no_name``,
+    ``padded_name``, ``shadowed`` by a lower id, ``bad_account``, ``bad_email`` or ``bad_phone``.
+    """
     return vendor_master.vendor_defects(Tables(spark, data_dir).vendors())
 
 
 def cluster_duplicate_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vendor rows connected by shared names or details, as candidates for merging."""
+    """Vendor rows connected by shared names or details, as candidates for merging.
+
+    One row per vendor, through chains of any length. ``cluster_id`` is the cluster's lowest vendor
+    id, and a vendor that shares nothing has a ``cluster_size`` of 1.
+    """
     return vendor_master.duplicate_clusters(Tables(spark, data_dir).vendors())
 
 
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vendor's verdict counts and failure rate, dormant vendors included."""
+    """Every vendor's verdict counts and failure rate, dormant vendors included.
+
+    One row per vendor, to see whose details need a call. Without invoices the counts are 0, and the
+    rate and ``last_received_at`` are null.
+    """
     tables = Tables(spark, data_dir)
     return vendor_master.scorecards(tables.fields(), tables.vendors())
 
 
 def stale_vendor_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proposed corrections where a vendor's latest invoices agree on a detail not on file."""
+    """Proposed corrections where a vendor's latest invoices agree on a detail not on file.
+
+    One row per vendor and ``field`` whose last three or more invoices show the same
+    ``proposed_value``. Until the master is corrected, each further invoice raises an alert.
+    """
     tables = Tables(spark, data_dir)
     return vendor_master.stale_details(tables.fields(), tables.vendors())
 
 
 def enroll_new_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First-time senders, added to a copy of the master so that their next invoices are checked."""
+    """First-time senders, added to a copy of the master so that their next invoices are checked.
+
+    One row per added vendor, with a new ``vendor_id`` and the details of the sender's earliest
+    invoice, ``first_invoice_id``.
+    """
     tables = Tables(spark, data_dir)
     master = enroll_senders(tables.fields(), tables.vendors(), new_run_folder(spark, "master"))
     enrolled = master.where(F.isnotnull("first_invoice_id"))
@@ -46,31 +70,60 @@ def enroll_new_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_vendor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored snapshot after the feed's inserts, updates and deletes."""
+    """The stored snapshot after the feed's inserts, updates and deletes.
+
+    One row per remaining vendor. The change with the latest ``changed_at`` wins, and then the one
+    entered last. ``changed_at`` is null for a vendor that never changed.
+    """
     tables, output = Tables(spark, data_dir), new_run_folder(spark, "vendor-snapshot")
     return merge_changes(tables.vendors(), tables.read("vendor_changes"), output)
 
 
 def vendor_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vendor's name and details through time, to explain any past verdict."""
+    """Every vendor's name and details through time, to explain any past verdict.
+
+    One row per vendor and ``version``, from ``valid_from`` up to but excluding ``valid_to``; a null
+    end is open. An update that changes nothing starts no version.
+    """
     tables, output = Tables(spark, data_dir), new_run_folder(spark, "vendor-versions")
     return publish_periods(tables.vendors(), tables.read("vendor_changes"), output)
 
 
 def reverted_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts changed in the master and changed back within two weeks."""
+    """Accounts changed in the master and changed back within two weeks.
+
+    While the ``interim_account`` was on file, a false invoice would have passed, and the master now
+    shows no trace of it. One row per such spell, from ``changed_at`` to ``reverted_at``.
+    """
     tables = Tables(spark, data_dir)
     return vendor_history.reverted_accounts(tables.vendors(), tables.read("vendor_changes"))
 
 
+def backdated_vendor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes to the master that are dated over a day before they were entered.
+
+    They can make invoices that were already received look valid. One row per such change, with the
+    time at which it was ``entered_about``, going by the changes before and after it.
+    """
+    return vendor_history.backdated_changes(Tables(spark, data_dir).read("vendor_changes"))
+
+
 def validate_as_of_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each invoice checked against the master as it stood when the invoice arrived."""
+    """Each invoice checked against the master as it stood when the invoice arrived.
+
+    One row per invoice, so that a later change neither excuses nor condemns it. When a vendor is
+    renamed or deleted, the next one of that name takes over.
+    """
     periods = vendor_versions(spark, data_dir)
     return vendor_history.validate_as_of(Tables(spark, data_dir).fields(), periods)
 
 
 def revalidate_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdicts that turn out differently once all changes are applied to the master."""
+    """The verdicts that turn out differently once all changes are applied to the master.
+
+    One row per such invoice. The ``effect`` is ``cleared`` if it no longer fails, ``newly_failed``
+    if it now does, and otherwise ``reclassified``.
+    """
     tables = Tables(spark, data_dir)
     before = tables.vendors()
     after = vendor_history.apply_changes(before, tables.read("vendor_changes"))

@@ -115,6 +115,13 @@ JOIN spells b ON b.vendor_id = s.vendor_id AND b.starts = s.ends
 WHERE a.bank = b.bank AND epoch_us(s.ends) - epoch_us(s.starts) <= 14 * 86400000000
 """
 
+BACKDATED_CHANGES_SQL = """
+SELECT change_id, vendor_id, change_type, changed_at,
+    least(lag(changed_at) OVER entry, lead(changed_at) OVER entry) AS entered_about
+FROM (SELECT DISTINCT * FROM vendor_changes) WINDOW entry AS (ORDER BY change_id)
+QUALIFY row_number() OVER entry > 1 AND epoch_us(entered_about) - epoch_us(changed_at) > 86400000000
+"""
+
 AS_OF_VERDICTS_SQL = f"""
 SELECT DISTINCT ON (invoice_id) invoice_id, vendor_id, {RESULT_CODE} AS result_code
 FROM {with_compared(FIELDS)} i LEFT JOIN {_PERIODS} v ON {key("i.name")} = lower(v.name)

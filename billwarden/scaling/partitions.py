@@ -12,3 +12,9 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that would leave half the cores idle. Larger scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
+def useful_partitions(scan: DataFrame) -> int:
+    """``shuffle_partitions``, or fewer if the scan is too small to be worth that many."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return min(shuffle_partitions(scan), max(scan.rdd.getNumPartitions(), cores))

@@ -3,15 +3,19 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from billwarden.scaling.partitions import useful_partitions
+from billwarden.session import temporary_settings
 from billwarden.sources.folders import watch_table_folder
 from billwarden.sources.storage import exists, make_folder, move, new_run_folder
 
-STATE_SETTINGS = {
+# How state is kept, unless the session says otherwise.
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -29,8 +33,6 @@ class StreamJob(ABC):
     must therefore write each batch only once, as ``BatchTable`` and ``MergedTable`` do.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = output
@@ -47,43 +49,65 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as of its latest finished batch."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Resume from the saved progress: at an interval like ``"1 minute"``, or else just once."""
+    def start(
+        self, *streams: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Resume from the saved progress: at an interval like ``"1 minute"``, or else just once.
+
+        The first start fixes the number of state ``partitions``, by default the session's.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.transform(*streams).writeStream.outputMode(self.output_mode)
-        with _default_settings(self.spark, STATE_SETTINGS):
-            return (
-                writer.foreachBatch(self.store)
-                .trigger(**trigger)
-                .start(checkpointLocation=f"{self.output}/progress")
-            )
-
-    def catch_up(self, *streams: DataFrame) -> None:
+        writer = self.transform(*streams).writeStream.foreachBatch(self.store).trigger(**trigger)
+        settings = {name: self.spark.conf.get(name, ours) for name, ours in STATE_DEFAULTS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        # A stream copies the session as it starts, so the caller's own settings come right back.
+        with temporary_settings(self.spark, settings):
+            return writer.start(checkpointLocation=f"{self.output}/progress")
+
+    def catch_up(self, *streams: DataFrame, partitions: int | None = None) -> None:
         """Process what has arrived since the last run, then stop."""
-        self.start(*streams).awaitTermination()
+        self.start(*streams, partitions=partitions).awaitTermination()
 
     def replay(self, *tables: DataFrame, deliveries: int = 3) -> DataFrame:
-        """Backfill the job from stored tables, and return its result.
+        """Run a new job over stored tables, as if they were arriving, and return its result.
 
-        The rows are dealt into ``deliveries`` in no particular order. The job stops after each
-        delivery and resumes from its saved progress for the next.
+        The rows pass unchanged through a watched folder, in ``deliveries`` of no particular order.
+        The job stops after each delivery and resumes from its saved progress for the next.
         """
         staging = new_run_folder(self.spark, "replay")
-        folders = [f"{staging}/{number}" for number in range(len(tables))]
-        streams = []
-        for table, folder in zip(tables, folders, strict=True):
-            dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-            dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-            make_folder(self.spark, f"{folder}/inbox")
-            streams.append(watch_table_folder(self.spark, f"{folder}/inbox", table.schema.toDDL()))
+        feeds = [_Feed(table, f"{staging}/{number}") for number, table in enumerate(tables)]
+        streams = [feed.open(deliveries) for feed in feeds]
+        partitions = max(map(useful_partitions, tables))
         for delivery in range(deliveries):
-            for folder in folders:
-                if exists(self.spark, waiting := f"{folder}/waiting/delivery={delivery}"):
-                    move(self.spark, waiting, f"{folder}/inbox/{delivery}")
-            self.catch_up(*streams)
+            for feed in feeds:
+                feed.deliver(delivery)
+            self.catch_up(*streams, partitions=partitions)
         return self.read()
 
 
+@dataclass(frozen=True)
+class _Feed:
+    """A stored table on its way into a watched folder."""
+
+    table: DataFrame
+    folder: str
+
+    def open(self, deliveries: int) -> DataFrame:
+        """Deal the rows into deliveries, and return the stream on which they will arrive."""
+        spark = self.table.sparkSession
+        dealt = self.table.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
+        dealt.write.partitionBy("delivery").parquet(f"{self.folder}/waiting")
+        make_folder(spark, f"{self.folder}/inbox")
+        return watch_table_folder(spark, f"{self.folder}/inbox", self.table.schema.toDDL())
+
+    def deliver(self, delivery: int) -> None:
+        """Let one delivery arrive."""
+        spark, waiting = self.table.sparkSession, f"{self.folder}/waiting/delivery={delivery}"
+        if exists(spark, waiting):
+            move(spark, waiting, f"{self.folder}/inbox/{delivery}")
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Compute a batch once for several sinks."""
@@ -91,16 +115,3 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch.persist()
     finally:
         batch.unpersist()
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the caller left unset, while a starting stream copies the session."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

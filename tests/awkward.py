@@ -96,6 +96,8 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     texts = [text() for _ in range(90)] + [None, "", "\r", "two words"]
     texts += [pick(texts[:6]) + pick(["", "", "late", "sent\x1cagain\x85now"]) for _ in range(24)]
     texts += [f"Statement of charges\n \r{text}" for text in texts[:12]]
+    goods = "Acme\n2 x bolts 1.50 3.00\rnuts (9 at 200.00) $1,800.00\r\nTAX 10% 180.30\nTaxi 5.00"
+    texts += [f"{goods}\nTotal {total}" for total in ("1,983.30", "-1983.30", "1,983.31", "due")]
     contents = [text.replace("\n\n", "\f").encode() for text in texts[:30]]
     contents += [b"", b"\xff\xfe", b"\n\f", b"\xef\xbb\xbfAcme Tools"]
     paths = ["{}.png", "{} 100%+#,.JPeG", "{}.tiff", "{}.pdf"] * 2

@@ -1,15 +1,14 @@
 from collections.abc import Iterator
 
 import pytest
-from hypothesis import HealthCheck
-from hypothesis import settings as hypothesis_settings
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from billwarden.session import build_session
+from billwarden.session import build_session, temporary_settings
 from tests import awkward
-from tests.support import data_folder, settings
+from tests.support import data_folder
 
-hypothesis_settings.register_profile(
+settings.register_profile(
     "spark",
     max_examples=8,
     deadline=None,
@@ -17,7 +16,7 @@ hypothesis_settings.register_profile(
     database=None,
     suppress_health_check=list(HealthCheck),
 )
-hypothesis_settings.load_profile("spark")
+settings.load_profile("spark")
 
 # Small tables then take the paths that large ones do: shuffled joins and groups cut into slices.
 AS_IF_LARGE = {
@@ -44,7 +43,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    with settings(spark, AS_IF_LARGE):
+    with temporary_settings(spark, AS_IF_LARGE):
         yield
 
 
@@ -67,5 +66,5 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 def data_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
     """The office's tables, then awkward ones, read as if large and in a far-off time zone."""
     unusual = {**AS_IF_LARGE, "spark.sql.session.timeZone": "Australia/Lord_Howe"}
-    with settings(spark, unusual if request.param == "awkward" else {}):
+    with temporary_settings(spark, unusual if request.param == "awkward" else {}):
         yield request.getfixturevalue(f"{request.param}_dir")

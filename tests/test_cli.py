@@ -1,9 +1,11 @@
 import pytest
 
+from billwarden import schemas
 from billwarden.cli import main
 from billwarden.plans.alerting import Courier
-from billwarden.sources.sql_tables import scratch_database
+from billwarden.sources.sql_tables import scratch_database, vendor_table
 from tests import office
+from tests.support import at
 
 
 @pytest.fixture
@@ -35,6 +37,8 @@ def test_each_job_alerts_once_when_run_twice(spark, tmp_path, job_arguments, com
 def test_queries_are_listed_and_run_by_name(spark, office_dir, tmp_path, capsys):
     main(["list"])
     assert "failure_summary " in capsys.readouterr().out
+    main(["list", "failure_summary"])
+    assert "``reason``" in capsys.readouterr().out
     main(["query", "failure_summary", office_dir, "--output", f"{tmp_path}/summary"])
     assert spark.read.parquet(f"{tmp_path}/summary").count() > 0
 
@@ -61,3 +65,16 @@ def test_sample_history_goes_to_the_database_of_the_environment(spark, tmp_path,
     main(command)
     stored = spark.read.jdbc(url, "History").groupBy("Company", "ValidationSuccess").count()
     assert stored.collect() == [("O'Neil", 0, 100)]
+
+
+def test_vendors_are_copied_and_verdicts_are_audited(spark, tmp_path, monkeypatch, capsys):
+    database = scratch_database(spark)
+    monkeypatch.setenv("BILLWARDEN_JDBC_URL", database.url)
+    vendor_table(spark, database, "Vendor").append(office.vendors(spark))
+    lines = spark.createDataFrame([(1, at(), "A,2")], schemas.TABLES["verdict_lines"])
+    lines.write.parquet(f"{tmp_path}/lines")
+    for _ in range(2):
+        main(["snapshot-vendors", "Vendor", f"{tmp_path}/vendors", "--replace"])
+        main(["append-audit", f"{tmp_path}/lines", "Audit", f"{tmp_path}/quarantine"])
+    assert capsys.readouterr().out == f"{len(office.VENDORS)} vendors\n" * 2
+    assert spark.read.jdbc(database.url, "Audit").count() == 1

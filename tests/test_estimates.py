@@ -10,8 +10,9 @@ from billwarden.functions.verdicts import COMMENTS
 from billwarden.operators.history import generate_history
 from billwarden.operators.sampling import review_sample
 from billwarden.queries import history, validation
+from billwarden.session import temporary_settings
 from tests import plain
-from tests.support import assert_rows, records, rows, settings, table_rows
+from tests.support import assert_rows, records, rows, table_rows
 
 
 def assert_likely(count, trials, chance):
@@ -108,7 +109,7 @@ def test_generated_history_follows_its_distributions(spark, data_dir):
 def test_generated_history_depends_on_the_seed_and_not_on_partitions(spark):
     companies = spark.createDataFrame([("A", 0.5), ("B", 0.1)], ["company", "failure_rate"])
     drawn = rows(generate_history(companies, 200, seed=1))
-    with settings(spark, {"spark.sql.leafNodeDefaultParallelism": "3"}):
+    with temporary_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "3"}):
         assert rows(generate_history(companies.repartition(2), 200, seed=1)) == drawn
     assert rows(generate_history(companies, 200, seed=2)) != drawn
     with pytest.raises(ValueError, match="company"):

@@ -42,6 +42,7 @@ STATEMENTS = {
     texts.extract_standard_ibans: texts_sql.STANDARD_IBANS_SQL,
     texts.extract_billing_details: texts_sql.BILLING_DETAILS_SQL,
     texts.duplicate_billing: texts_sql.REPEATED_BILLS_SQL,
+    texts.unbalanced_invoice_totals: texts_sql.UNBALANCED_TOTALS_SQL,
     texts.near_duplicate_invoices: texts_sql.NEAR_DUPLICATE_PAIRS_SQL,
     validation.validate_invoice_texts: validation_sql.EXPLAINED_VERDICTS_SQL,
     validation.flag_invoices: validation_sql.FIELD_VERDICTS_SQL,
@@ -61,13 +62,16 @@ STATEMENTS = {
     vendors.merge_vendor_changes: vendors_sql.MERGED_VENDORS_SQL,
     vendors.vendor_versions: vendors_sql.VENDOR_PERIODS_SQL,
     vendors.reverted_account_changes: vendors_sql.REVERTED_ACCOUNTS_SQL,
+    vendors.backdated_vendor_changes: vendors_sql.BACKDATED_CHANGES_SQL,
     vendors.validate_as_of_receipt: vendors_sql.AS_OF_VERDICTS_SQL,
     vendors.revalidate_after_changes: vendors_sql.CHANGED_VERDICTS_SQL,
     fraud.shared_bank_accounts: fraud_sql.SHARED_ACCOUNTS_SQL,
+    fraud.fraud_by_verdict: fraud_sql.FRAUD_PER_CODE_SQL,
     audit.parse_verdict_lines: audit_sql.PARSED_LINES_SQL,
     audit.send_failure_alerts: audit_sql.FAILURE_ALERTS_SQL,
     audit.daily_alert_digest: audit_sql.DAILY_DIGESTS_SQL,
     audit.compact_audit_log: audit_sql.AUDIT_ARCHIVE_SQL,
+    audit.audit_log_defects: audit_sql.AUDIT_DEFECTS_SQL,
     audit.upsert_invoice_status: audit_sql.INVOICE_STATUSES_SQL,
     audit.failure_resolution_times: audit_sql.RESOLUTION_TIMES_SQL,
     history.load_validation_history: history_sql.LOADED_HISTORY_SQL,

@@ -15,9 +15,10 @@ from billwarden.scaling.joins import lookup
 from billwarden.scaling.links import linked_groups, nearest_sources
 from billwarden.scaling.similar_sets import similar_sets
 from billwarden.scaling.similar_strings import within_two_edits
+from billwarden.session import temporary_settings
 from billwarden.sources.tables import Tables
 from tests import plain
-from tests.support import assert_rows, executed_plan, rows, settings
+from tests.support import assert_rows, executed_plan, rows
 
 
 @pytest.fixture
@@ -41,7 +42,7 @@ def test_lookup_spreads_a_hot_key_without_a_broadcast(spark, skewed, adaptive):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     totals = skewed.groupBy("key").count()
-    with settings(spark, small_thresholds):
+    with temporary_settings(spark, small_thresholds):
         assert largest_share(skewed.join(totals, "key", "left")) > 0.5
         assert largest_share(lookup(skewed, totals, ["key"])) < 0.3
 
@@ -54,7 +55,7 @@ def test_lookup_equals_a_null_safe_join(spark, skewed, adaptive, how):
     table = spark.createDataFrame(labels, "key bigint, label string")
     other = table.withColumnRenamed("key", "other")
     expected = skewed.join(other, F.col("key").eqNullSafe(F.col("other")), how).drop("other")
-    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
         assert_rows(lookup(skewed, table, ["key"], how), rows(expected))
 
 
@@ -189,7 +190,7 @@ def test_validation_stays_in_the_jvm_and_broadcasts_only_under_the_threshold(spa
     plan = executed_plan(validate(tables.fields(), tables.vendors()).select("result_code"))
     assert "BroadcastHashJoin" in plan
     assert not any(word in plan for word in ("Python", "Arrow", "Window", "received_at"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
         assert "Broadcast" not in executed_plan(validate(tables.fields(), tables.vendors()))
 
 

@@ -7,8 +7,9 @@ from billwarden.functions.times import render_time, utc_day, utc_hour
 from billwarden.operators.audit import audit_records
 from billwarden.operators.validation import validate
 from billwarden.plans.validation import validate_texts
+from billwarden.session import temporary_settings
 from tests import office
-from tests.support import assert_rows, at, rows, settings
+from tests.support import assert_rows, at, rows
 
 # Name, bank account, email and phone, then the expected code.
 CASES = [
@@ -97,7 +98,7 @@ def test_an_unknown_code_is_never_audited(spark, code):
 def test_times_are_utc_in_any_session(spark, zone):
     clocks = ["2023-03-12 02:30:00", "2023-06-01 23:59:07.250000", "1969-12-31 23:59:59.000001"]
     moments = [datetime.fromisoformat(clock).replace(tzinfo=UTC) for clock in clocks]
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": zone}):
         times = spark.createDataFrame([(moment,) for moment in moments], "time timestamp")
         assert_rows(
             times.select(render_time("time"), utc_day("time"), utc_hour("time")),
