@@ -24,6 +24,11 @@ def check_time(checked_at: datetime | None = None) -> Column:
     return instant(checked_at or datetime.now(UTC))
 
 
+def shifted(time: Column | str, span: timedelta) -> Column:
+    """The instant ``span`` later, whatever local clocks do in between."""
+    return F.timestamp_micros(F.unix_micros(time) + micros(span))
+
+
 def time_slot(time: Column | str, width: timedelta) -> Column:
     """The number of whole ``width`` spans between the epoch and ``time``."""
     return _floor_divide(F.unix_micros(time), width)

@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 
 from billwarden.functions.fields import FIELD_PATTERNS, first_match
 from billwarden.functions.ocr_pages import has_succeeded, is_final, joined_text, recognized_lines
-from billwarden.functions.times import elapsed, micros, time_slot, utc_day
+from billwarden.functions.times import elapsed, shifted, time_slot, utc_day
+from billwarden.scaling.joins import lookup
 from billwarden.services.ocr import DEADLINE_SECONDS
 
 DEADLINE = timedelta(seconds=DEADLINE_SECONDS)
 SUBMISSION = ("invoice_id", "submitted_at", "operation_id")
 
+# What can happen in an operation, in the order in which events of the same instant count.
+_SUBMITTED, _POLLED, _OVERDUE = range(3)
 
-def distinct_submissions(submissions: DataFrame) -> DataFrame:
-    """Each submission once, with the ``operation_id`` that ends its location."""
+
+def submitted_operations(submissions: DataFrame) -> DataFrame:
+    """The submissions with the ``operation_id`` that ends their location; null if refused."""
     operation_id = F.substring_index("operation_location", "/", -1).alias("operation_id")
-    return submissions.select("invoice_id", "submitted_at", operation_id).distinct()
+    return submissions.select("invoice_id", "submitted_at", operation_id)
 
 
 def final_answers(polls: DataFrame) -> DataFrame:
@@ -27,72 +31,53 @@ def final_answers(polls: DataFrame) -> DataFrame:
     return polls.where(is_final("status")).select("operation_id", "polled_at", "status", text)
 
 
-def polls_in_time(
+def resolve_operations(
     submissions: DataFrame, polls: DataFrame, deadline: timedelta = DEADLINE
 ) -> DataFrame:
-    """Pair submissions with their operation's polls up to the deadline. Works on streams too.
+    """Each submission's ``outcome``, when it ``finished_at``, and how many ``polls`` that took.
 
-    The join is also on a time slot as long as the deadline. An operation id that is used again and
-    again is thereby spread over tasks, and a submission only meets the polls near it.
+    The outcome is that of the first final poll from the submission up to its deadline. The two logs
+    are not joined, which would pair all submissions and polls of an operation id that is reused.
+    They are sorted together, and each moment learns of the polls that come after it.
     """
-    slot = time_slot("submitted_at", deadline)
-    waiting = submissions.withColumn("slot", F.explode(F.array(slot, slot + 1)))
-    answers = polls.withColumn("slot", time_slot("polled_at", deadline))
-    in_time = elapsed("submitted_at", "polled_at").between(0, micros(deadline))
-    return waiting.join(answers, ["operation_id", "slot"]).where(in_time).drop("slot")
-
-
-def earliest_answers(answered: DataFrame) -> DataFrame:
-    """Of submissions paired with final answers, keep each submission's first answer."""
-    first = F.min(F.struct("polled_at", "status", "text")).alias("first")
-    return answered.groupBy(*SUBMISSION).agg(first).select(*SUBMISSION, "first.*")
-
-
-def completed_texts(answers: DataFrame) -> DataFrame:
-    """The submissions of ``earliest_answers`` that succeeded, with ``finished_at`` and ``text``."""
-    finished_at = F.col("polled_at").alias("finished_at")
-    return answers.where(has_succeeded("status")).select(*SUBMISSION, finished_at, "text")
-
-
-def submission_outcomes(
-    submissions: DataFrame, polls: DataFrame, deadline: timedelta = DEADLINE
-) -> DataFrame:
-    """Whether each submission was ``refused``, ``succeeded``, ``failed`` or hit the ``timeout``."""
-    submitted = distinct_submissions(submissions)
-    answered = polls_in_time(submitted, final_answers(polls), deadline).select(
-        *SUBMISSION, "polled_at", has_succeeded("status").alias("succeeded")
+    backwards = (
+        Window.partitionBy("operation_id", "slot")
+        .orderBy(F.desc("time"), F.desc("event"))
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
-    ends = (
-        answered.unionByName(submitted, allowMissingColumns=True)
-        .groupBy(*SUBMISSION)
+    final = F.when(F.isnotnull("succeeded"), F.struct("time", "succeeded", "polls_ahead"))
+    waits = (
+        _timeline(submissions, polls, deadline)
+        .withColumn("polls_ahead", F.count_if(F.col("event") == _POLLED).over(backwards))
+        .withColumn("final", F.last(final, ignorenulls=True).over(backwards))
+        .where(F.col("event") != _POLLED)
+        .groupBy("operation_id", "slot", "invoice_id", "submitted_at")
         .agg(
-            F.min("polled_at").alias("finished_at"),
-            F.min_by("succeeded", "polled_at").alias("succeeded"),
+            F.max("polls_ahead").alias("from_start"),
+            F.min("polls_ahead").alias("after_deadline"),
+            F.when(F.min("final.time") <= F.max("time"), F.min("final")).alias("final"),
         )
     )
     outcome = (
         F.when(F.isnull("operation_id"), "refused")
-        .when(F.isnull("finished_at"), "timeout")
-        .when(F.col("succeeded"), "succeeded")
+        .when(F.isnull("final"), "timeout")
+        .when(F.col("final.succeeded"), "succeeded")
         .otherwise("failed")
     )
-    return ends.select(*SUBMISSION, outcome.alias("outcome"), "finished_at")
+    uncounted = F.coalesce(F.col("final.polls_ahead") - 1, F.col("after_deadline"))
+    return waits.select(
+        *SUBMISSION,
+        outcome.alias("outcome"),
+        F.col("final.time").alias("finished_at"),
+        (F.col("from_start") - uncounted).alias("polls"),
+    )
 
 
-def resolve_operations(
+def submission_outcomes(
     submissions: DataFrame, polls: DataFrame, deadline: timedelta = DEADLINE
 ) -> DataFrame:
-    """``submission_outcomes`` with the number of ``polls`` that it took to get there."""
-    outcomes = submission_outcomes(submissions, polls, deadline)
-    poll_times = polls.select("operation_id", "polled_at").distinct()
-    counted = polls_in_time(outcomes, poll_times, deadline).where(
-        F.isnull("finished_at") | (F.col("polled_at") <= F.col("finished_at"))
-    )
-    return (
-        counted.unionByName(outcomes, allowMissingColumns=True)
-        .groupBy(*outcomes.columns)
-        .agg(F.count("polled_at").alias("polls"))
-    )
+    """``resolve_operations`` without the number of polls, for which the final ones are enough."""
+    return resolve_operations(submissions, polls.where(is_final("status")), deadline).drop("polls")
 
 
 def operation_texts(polls: DataFrame) -> DataFrame:
@@ -109,17 +94,16 @@ def latest_readings(
     submissions: DataFrame, polls: DataFrame, deadline: timedelta = DEADLINE
 ) -> DataFrame:
     """Each invoice's latest successful ``operation_id`` and its ``text``; empty if never read."""
-    submitted = distinct_submissions(submissions)
-    answers = earliest_answers(polls_in_time(submitted, final_answers(polls), deadline))
-    reading = F.max_by(F.struct("operation_id", "text"), "submitted_at").alias("reading")
-    return (
-        completed_texts(answers)
-        .unionByName(submissions.select("invoice_id"), allowMissingColumns=True)
+    reading = F.struct("operation_id", F.col("finished_at").alias("polled_at"))
+    read_at = F.when(F.col("outcome") == "succeeded", F.col("submitted_at"))
+    latest = (
+        submission_outcomes(submissions, polls, deadline)
         .groupBy("invoice_id")
-        .agg(reading)
+        .agg(F.max_by(reading, read_at).alias("reading"))
         .select("invoice_id", "reading.*")
-        .fillna({"text": ""})
     )
+    texts = lookup(latest, final_answers(polls).distinct(), ["operation_id", "polled_at"])
+    return texts.select("invoice_id", "operation_id", "text").fillna({"text": ""})
 
 
 def unread_invoices(outcomes: DataFrame) -> DataFrame:
@@ -197,6 +181,28 @@ def doubtful_fields(polls: DataFrame, min_confidence: float = 0.8) -> DataFrame:
     )
 
 
+def _timeline(submissions: DataFrame, polls: DataFrame, deadline: timedelta) -> DataFrame:
+    """The distinct events of both logs. ``succeeded`` is set on the final polls only.
+
+    Time is cut into slots, which spreads a busy operation id over tasks. A submission's events stay
+    in its slot, and a poll also appears in the slot before if a wait from there can reach it.
+    """
+    width, due_at = deadline * 5, shifted("submitted_at", deadline)
+    ends = F.create_map(F.lit(_SUBMITTED), "submitted_at", F.lit(_OVERDUE), due_at)
+    waits = submitted_operations(submissions).select(
+        "*", time_slot("submitted_at", width).alias("slot"), F.explode(ends).alias("event", "time")
+    )
+    slots = (time_slot(time, width) for time in (shifted("polled_at", -deadline), "polled_at"))
+    answers = polls.select(
+        "operation_id",
+        F.explode(F.sequence(*slots)).alias("slot"),
+        F.lit(_POLLED).alias("event"),
+        F.col("polled_at").alias("time"),
+        F.when(is_final("status"), has_succeeded("status")).alias("succeeded"),
+    )
+    return waits.unionByName(answers, allowMissingColumns=True).distinct()
+
+
 def _first_final_lines(polls: DataFrame) -> DataFrame:
     answer = F.struct("status", recognized_lines("status", "pages").alias("lines"))
     return (

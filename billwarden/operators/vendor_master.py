@@ -92,7 +92,8 @@ def new_vendors(fields: DataFrame, vendors: DataFrame) -> DataFrame:
         .groupBy("name_key")
         .agg(first.alias("first"))
     )
-    highest_id = vendors.agg(F.max("vendor_id")).first()[0] or 0
+    # A placeholder id at the very top of the range must not make the new ones overflow.
+    highest_id = vendors.where(F.col("vendor_id") < 2**62).agg(F.max("vendor_id")).first()[0] or 0
     return numbered(senders, ["name_key"], "number").select(
         "name_key",
         (F.col("number") + highest_id).alias("vendor_id"),

@@ -9,7 +9,8 @@ from billwarden.sources.storage import new_run_folder
 from billwarden.sources.tables import Tables
 from billwarden.sources.vendor_columns import VENDOR_VALUES
 from billwarden.streaming.invoices import AccountRegister, HourlyVerdicts
-from billwarden.streaming.scans import FolderValidation, OcrCompletions
+from billwarden.streaming.ocr_logs import OcrCompletions
+from billwarden.streaming.scans import FolderValidation
 from billwarden.streaming.vendors import VendorUpserts
 from billwarden.streaming.verdicts import AuditAndAlerts, FailureIncidents
 

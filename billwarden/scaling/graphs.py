@@ -21,7 +21,7 @@ from billwarden.sources.storage import materialize
 
 ship_by_value(__name__)
 
-EDGES_PER_TASK = 250_000
+EDGES_PER_TASK = 1_000_000
 
 _LABEL = pa.struct([("node", pa.int64()), ("hops", pa.int32()), ("source", pa.int64())])
 
@@ -49,26 +49,28 @@ def shortest_paths(
 ) -> DataFrame:
     """Spread the ``(node, hops, source)`` labels of ``starts`` along two-column, directed edges.
 
-    Every node that can be reached gets the label with the fewest hops, then the lowest source.
+    Every node that can be reached gets the label with the fewest hops, then the lowest source. A
+    component that fits into one task is solved in the first pass, however long its chains. A larger
+    one advances by at least a hop per pass, until what is left of it fits.
     """
-    edges = materialize(edges.toDF("node", "next"))
+    edges, reached = materialize(edges.toDF("node", "next")), starts
     tasks = _task_count(edges, edges_per_task)
-    layout = ["node", "next"]
     if tasks > 1:
-        # A component that lies within one task is solved in one pass, however long its chains.
-        edges = materialize(lookup(edges, connected_components(edges, edges_per_task), ["node"]))
-        layout = ["component", *layout]
-    reached = starts
-    while True:
-        shares = lookup(edges, reached, ["node"]).repartitionByRange(tasks, *layout)
-        found = shares.mapInArrow(_spread, "node bigint, hops int, source bigint")
-        if tasks == 1:
-            return best_labels(reached.unionByName(found))
+        edges = materialize(_with_shares(edges, edges_per_task))
+    while tasks > 1:
+        found = _follow(lookup(edges, reached, ["node"]).repartition(tasks, "share"))
         old, new = reached.withColumn("new", F.lit(False)), found.withColumn("new", F.lit(True))
         merged = materialize(best_labels(old.unionByName(new)))
         reached = merged.drop("new")
-        if merged.where("new").isEmpty():
+        [nearest_news] = merged.where("new").agg(F.min("hops")).first()
+        if nearest_news is None:
             return reached
+        # Later passes only extend this pass's news, so no label up to the nearest can improve.
+        settled = reached.where(F.col("hops") <= nearest_news).select(F.col("node").alias("next"))
+        edges = materialize(lookup(edges.where("divided"), settled, ["next"], "left_anti"))
+        tasks = _task_count(edges, edges_per_task)
+    found = _follow(lookup(edges, reached, ["node"]).repartition(tasks))
+    return best_labels(reached.unionByName(found))
 
 
 def best_labels(labels: DataFrame) -> DataFrame:
@@ -81,6 +83,19 @@ def _task_count(edges: DataFrame, edges_per_task: int) -> int:
     return max(1, math.ceil(edges.count() / edges_per_task))
 
 
+def _with_shares(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """Give all edges of a component one ``share``, unless it is so large that it is ``divided``."""
+    placed = materialize(lookup(edges, connected_components(edges, edges_per_task), ["node"]))
+    sizes = placed.groupBy("component").agg((F.count("*") > edges_per_task).alias("divided"))
+    share = F.when(F.col("divided"), F.xxhash64("node", "next")).otherwise(F.col("component"))
+    return lookup(placed, sizes, ["component"]).withColumn("share", share)
+
+
+def _follow(labelled_edges: DataFrame) -> DataFrame:
+    columns = labelled_edges.select("node", "next", "hops", "source")
+    return columns.mapInArrow(_spread, "node bigint, hops int, source bigint")
+
+
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node has one parent, and no parent has one."""
     ends = edges.select(F.posexplode(F.array("node", "parent")).alias("side", "end"))
@@ -117,10 +132,10 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Follow one task's edges from the labelled nodes as far as they lead, nearest first."""
     onward, starts = defaultdict(list), set()
     for batch in batches:
-        for edge in batch.to_pylist():
-            onward[edge["node"]].append(edge["next"])
-            if edge["hops"] is not None:
-                starts.add((edge["hops"], edge["source"], edge["node"]))
+        for node, following, hops, source in zip(*batch.to_pydict().values(), strict=True):
+            onward[node].append(following)
+            if hops is not None:
+                starts.add((hops, source, node))
     queue, labels = sorted(starts), {}
     while queue:
         hops, source, node = heapq.heappop(queue)

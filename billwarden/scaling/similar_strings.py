@@ -30,7 +30,7 @@ _PROBE_GUESSES = [
 ]
 
 
-def within_two_edits(probes: DataFrame, targets: DataFrame, crowd: int = 64) -> DataFrame:
+def within_two_edits(probes: DataFrame, targets: DataFrame, crowd: int = 100) -> DataFrame:
     """All ``(probe, target, distance)`` with distance <= 2, from two single columns of strings.
 
     A probe is compared with at most ``crowd`` targets per key. That affects the speed only.
@@ -56,7 +56,8 @@ def within_two_edits(probes: DataFrame, targets: DataFrame, crowd: int = 64) ->
 
 def _whole(strings: DataFrame) -> DataFrame:
     """Strings of which any part may still be ``touched``."""
-    return strings.toDF("text").withColumns({"rest": F.lit(0), "touched": F.col("text")})
+    uncut = {"rest": F.lit(0), "touched": F.col("text"), "growth": F.lit(None).cast("int")}
+    return strings.toDF("text").withColumns(uncut)
 
 
 def _side(keyed: DataFrame, name: str) -> DataFrame:
@@ -84,7 +85,10 @@ def _cut(strings: DataFrame, guesses: list[_Guess]) -> DataFrame:
     touched = F.when(two == one + 1, stretch(first[0], second[1])).otherwise(
         F.concat(stretch(*first), stretch(*second))
     )
-    spread = strings.repartition(shuffle_partitions(strings))
-    return spread.select("*", F.length("touched").alias("length"), guess).select(
-        "text", rest.alias("rest"), touched.alias("touched")
+    return (
+        strings.repartition(shuffle_partitions(strings))
+        .select("*", F.length("touched").alias("length"), guess)
+        # The first cut settles how much longer the probe is, and later ones must agree.
+        .where(F.isnull("growth") | (F.col("growth") == growth))
+        .select("text", rest.alias("rest"), touched.alias("touched"), growth.alias("growth"))
     )

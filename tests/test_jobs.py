@@ -129,3 +129,11 @@ def test_enrolled_senders_are_known_and_are_added_once(spark, awkward_dir, tmp_p
     assert_rows(master.where(F.isnull("first_invoice_id")).drop("first_invoice_id"), rows(vendors))
     assert set(rows(unknown_vendors(fields, master).select("name_key"))) <= {("",)}
     assert_rows(enroll_senders(fields, vendors, str(tmp_path)), rows(master))
+
+
+def test_enrolment_steps_around_a_placeholder_id(spark, tmp_path):
+    known = [(7, "A", None, None, None), (2**63 - 1, "Sundry", None, None, None)]
+    invoice = (1, at(), " New ", None, None, None)
+    fields = spark.createDataFrame([invoice], schemas.TABLES["invoice_fields"])
+    master = enroll_senders(fields, spark.createDataFrame(known, schemas.VENDORS), str(tmp_path))
+    assert_rows(master.where("first_invoice_id = 1").select("vendor_id", "name"), [(8, "New")])

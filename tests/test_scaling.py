@@ -1,5 +1,6 @@
 """The building blocks for hot keys: that they are exact, and that they do spread the work."""
 
+import time
 from itertools import combinations, pairwise, product
 from random import Random
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from billwarden.operators.ocr_logs import resolve_operations
 from billwarden.operators.validation import validate
 from billwarden.queries import history, validation
 from billwarden.scaling import windows
@@ -140,6 +142,37 @@ def test_nearest_sources_within_and_across_tasks(spark, edges_per_task):
     assert_rows(result, [(node, *label) for node, label in expected.items()])
 
 
+def test_long_chains_do_not_cost_a_pass_per_hop(spark):
+    # Four chains of 2,000 nodes. Each fits into a task, but together they do not.
+    step = F.col("id") + F.floor(F.col("id") / 2000)
+    link = F.explode(F.array(step, step + 1).cast("array<string>")).alias("link")
+    memberships = spark.range(8000).select(F.col("id").alias("node"), link)
+    sources = spark.range(0, 8000, 2000).toDF("node")
+    started = time.monotonic()
+    result = nearest_sources(memberships, sources, edges_per_task=5000)
+    assert_rows(result, [(node, node % 2000, node - node % 2000) for node in range(8000)])
+    assert time.monotonic() - started < 120
+
+
+def test_a_reused_operation_id_pairs_nothing_up(spark):
+    second = F.timestamp_seconds("id")
+    submissions = spark.range(50_000).select(
+        F.col("id").alias("invoice_id"), second.alias("submitted_at")
+    )
+    status = F.when(F.col("id") % 200 == 199, "succeeded").otherwise("running")
+    polls = spark.range(50_000).select(second.alias("polled_at"), status.alias("status"))
+    resolved = resolve_operations(
+        submissions.withColumn("operation_location", F.lit("jobs/1")),
+        polls.withColumn("operation_id", F.lit("1")),
+    ).select("invoice_id", "outcome", "polls")
+    waits = ((number, 199 - number % 200) for number in range(50_000))
+    assert_rows(
+        resolved,
+        [(n, "succeeded", wait + 1) if wait <= 120 else (n, "timeout", 121) for n, wait in waits],
+    )
+    assert "Join" not in executed_plan(resolved)
+
+
 @pytest.mark.parametrize("crowd", [0, 3, 1000])
 def test_no_pair_within_two_edits_is_missed(spark, crowd):
     random = Random(4)
