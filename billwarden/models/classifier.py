@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Probabilities keep this many decimals. Further digits vary with the order in which tasks finish.
-DECIMALS = 6
+# The decimals that count. Further digits vary with the order in which tasks finish.
+WEIGHT_DECIMALS = 4
+CHANCE_DECIMALS = 6
 
 
 def signal_array(signals: Sequence[Column]) -> Column:
@@ -36,8 +38,9 @@ def predict(model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataF
 
     The weights become a plain expression, so no model object is sent to the executors.
     """
-    weights = enumerate(model.coefficients.toArray().tolist())
-    log_odds = sum((F.col("signals")[at] * weight for at, weight in weights), model.intercept)
-    chance, margin = F.round(1 / (1 + F.exp(-log_odds)), DECIMALS), 10.0**-DECIMALS
+    intercept, *weights = np.round([model.intercept, *model.coefficients], WEIGHT_DECIMALS).tolist()
+    terms = (F.col("signals")[index] * weight for index, weight in enumerate(weights))
+    chance = F.round(1 / (1 + F.exp(-sum(terms, F.lit(intercept)))), CHANCE_DECIMALS)
+    margin = 10.0**-CHANCE_DECIMALS
     bounded = F.least(F.greatest(chance, F.lit(margin)), F.lit(1 - margin))
     return rows.withColumn(name, bounded).drop("signals")

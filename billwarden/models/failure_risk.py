@@ -13,7 +13,7 @@ from billwarden.functions.text import name_key
 from billwarden.functions.times import instant, utc_day
 from billwarden.models import classifier
 from billwarden.scaling.joins import lookup
-from billwarden.sources.storage import escape_glob, materialize
+from billwarden.sources.storage import escape_glob, measured
 
 # A company's record is blended with this many average checks, so a short one says little.
 PRIOR_CHECKS = 5
@@ -35,7 +35,7 @@ class FailureModel:
         own = _own_record()
         checks = _keyed(history.where(F.isnotnull("validation_success")))
         sums = (F.sum(value).alias(name) for name, value in own.items())
-        companies = materialize(checks.groupBy("company_key").agg(*sums))
+        companies = measured(checks.groupBy("company_key").agg(*sums))
         # A check is left out of its own company's record, as the checks to be scored will be.
         signals = _signals(companies, {name: F.col(name) - own[name] for name in own})
         examples = lookup(checks, companies, ["company_key"]).select(

@@ -18,7 +18,7 @@ from billwarden.functions.times import instant
 from billwarden.operators.extraction import once_per_invoice
 from billwarden.operators.validation import match_vendors
 from billwarden.scaling.joins import NO_BROADCAST, lookup
-from billwarden.sources.storage import materialize
+from billwarden.sources.storage import materialize, measured
 
 # Candidate values, in more spellings than validation accepts.
 LOOSE_PATTERNS = {
@@ -95,7 +95,7 @@ def train_and_extract(texts: DataFrame, vendors: DataFrame, cutoff: datetime) ->
     candidates = materialize(find_candidates(once_per_invoice(texts)))
     contexts = learn_contexts(candidates.where(F.col("received_at") < instant(cutoff)), vendors)
     invoices = texts.select("invoice_id").distinct()
-    return invoices.join(choose_fields(candidates, contexts), "invoice_id", "left")
+    return invoices.join(choose_fields(candidates, measured(contexts)), "invoice_id", "left")
 
 
 def _prior_trust() -> Column:

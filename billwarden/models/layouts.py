@@ -1,51 +1,43 @@
 """Grouping invoices by the template that they were printed from.
 
 With numbers and addresses masked, a template's fixed lines, such as ``Total due: $9``, read the
-same for every sender that uses it. Invoices are clustered by which of those lines they have.
+same for every sender that uses it. An invoice's *signature* is the set of such lines that it has.
+The most frequent signature founds the first layout, the most frequent one unlike it the second,
+and so on. The number of layouts is thus found rather than given, and no step is random.
 """
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwarden.functions.fields import DETAIL_SHAPES
 from billwarden.functions.text import DETAILS, NON_SPACE, name_key, text_lines
 from billwarden.operators.extraction import extract_fields, once_per_invoice
 from billwarden.scaling.joins import lookup
-from billwarden.sources.storage import materialize
+from billwarden.sources.storage import materialize, measured
 
 # The size of the feature space, and the share of senders that makes a line part of a template.
 FEATURE_LINES = 256
 MIN_SENDER_SHARE = 0.03
 
-# Clusters whose centres are at least this alike, by cosine, are variants of one layout.
+# Signatures that are at least this alike, by cosine, are variants of one layout.
 SAME_LAYOUT = 0.6
 
+# A signature must have this share of all invoices to found a layout.
+MIN_LAYOUT_SHARE = 0.005
 
-def cluster_layouts(texts: DataFrame, max_layouts: int = 16, seed: int = 0) -> DataFrame:
-    """Each invoice's ``layout_id`` and its typical lines; null if it has no template line at all.
 
-    ``layout_coverage`` is the share of the layout's invoices that yield all three details, which is
-    low where new patterns are needed. ``layout_changed`` marks invoices that depart from their
-    sender's most frequent layout.
+def cluster_layouts(texts: DataFrame) -> DataFrame:
+    """Each invoice's ``layout_id``, its typical lines and the invoice's ``layout_fit`` to them.
+
+    These are null for an invoice that has no line of any layout. ``layout_coverage`` is the share
+    of the layout's invoices that yield all three details, which is low where new patterns are
+    needed. ``layout_changed`` marks invoices that depart from their sender's most frequent layout.
     """
-    masked = F.regexp_replace("text", rf"(?<!{NON_SPACE}){DETAIL_SHAPES['email']}", "@")
-    lines = F.array_distinct(text_lines(F.regexp_replace(masked, r"\p{Nd}[\p{Nd},.]*", "9")))
-    invoices = materialize(
-        once_per_invoice(extract_fields(texts.withColumn("lines", lines))).select(
-            "invoice_id",
-            name_key("name").alias("name_key"),
-            F.concat(*DETAILS).isNotNull().cast("int").alias("complete"),
-            "lines",
-        )
-    )
-    vocabulary = _template_lines(invoices)
-    signature = F.array_intersect(F.lit(vocabulary).cast("array<string>"), "lines")
-    signed = invoices.withColumn("signature", signature)
-    layouts = _layouts_by_signature(signed, vocabulary, max_layouts, seed)
-    assigned = materialize(lookup(signed, layouts, ["signature"]).drop("lines", "signature"))
+    invoices = materialize(_masked_invoices(texts))
+    signature = F.array_intersect(_literal(_template_lines(invoices)), "lines")
+    signed = invoices.withColumn("signature", signature).drop("lines")
+    layouts = _nearest_layouts(materialize(signed.groupBy("signature").count()))
+    assigned = materialize(lookup(signed, measured(layouts), ["signature"]).drop("signature"))
 
     known = assigned.where(F.isnotnull("layout_id"))
     coverage = known.groupBy("layout_id").agg(F.avg("complete").alias("layout_coverage"))
@@ -54,16 +46,21 @@ def cluster_layouts(texts: DataFrame, max_layouts: int = 16, seed: int = 0) -> D
         .groupBy("name_key")
         .agg(F.mode("layout_id", deterministic=True).alias("usual_layout_id"))
     )
+    covered = lookup(assigned.drop("complete"), measured(coverage), ["layout_id"])
     changed = F.coalesce(F.col("layout_id") != F.col("usual_layout_id"), F.lit(False))
-    return lookup(lookup(assigned, coverage, ["layout_id"]), usual, ["name_key"]).select(
+    return lookup(covered, usual, ["name_key"]).withColumn("layout_changed", changed)
+
+
+def _masked_invoices(texts: DataFrame) -> DataFrame:
+    masked = F.regexp_replace("text", rf"(?<!{NON_SPACE}){DETAIL_SHAPES['email']}", "@")
+    lines = F.array_distinct(text_lines(F.regexp_replace(masked, r"\p{Nd}[\p{Nd},.]*", "9")))
+    described = extract_fields(texts.withColumn("lines", lines)).select(
         "invoice_id",
-        "name_key",
-        "layout_id",
-        "typical_lines",
-        "layout_coverage",
-        "usual_layout_id",
-        changed.alias("layout_changed"),
+        name_key("name").alias("name_key"),
+        F.concat(*DETAILS).isNotNull().cast("int").alias("complete"),
+        "lines",
     )
+    return once_per_invoice(described)
 
 
 def _template_lines(invoices: DataFrame) -> list[str]:
@@ -78,41 +75,38 @@ def _template_lines(invoices: DataFrame) -> list[str]:
     return [row.line for row in common.orderBy(F.desc("senders"), "line").take(FEATURE_LINES)]
 
 
-def _layouts_by_signature(
-    invoices: DataFrame, vocabulary: list[str], max_layouts: int, seed: int
-) -> DataFrame:
-    """``(signature, layout_id, typical_lines)``, by k-means over the distinct signatures."""
-    if not vocabulary:
-        schema = "signature array<string>, layout_id int, typical_lines string"
-        return invoices.sparkSession.createDataFrame([], schema)
-    present = F.transform(F.lit(vocabulary), lambda line: F.array_contains("signature", line))
-    signatures = materialize(
-        invoices.groupBy("signature")
-        .count()
-        .where(F.size("signature") > 0)
-        .withColumn("features", array_to_vector(present.cast("array<double>")))
-    )
-    model = KMeans(k=max_layouts, seed=seed, maxIter=10, weightCol="count").fit(signatures)
-    clustered = model.transform(signatures)
-    sizes = dict(clustered.groupBy("prediction").agg(F.sum("count")).collect())
-    ids, typical = _merge_variants(np.array(model.clusterCenters()), sizes, vocabulary)
-    return clustered.select(
+def _founders(signatures: DataFrame) -> list[list[str]]:
+    """The signature that stands for each layout, from the most frequent down."""
+    founders: list[list[str]] = []
+    [invoices] = signatures.agg(F.zeroifnull(F.sum("count"))).first()
+    frequent = F.col("count") >= max(invoices * MIN_LAYOUT_SHARE, 2)
+    unexplained = signatures.where(frequent & (F.size("signature") > 0))
+    while best := unexplained.orderBy(F.desc("count"), "signature").first():
+        founders.append(best.signature)
+        unexplained = unexplained.where(_likeness(best.signature) < SAME_LAYOUT)
+    return founders
+
+
+def _nearest_layouts(signatures: DataFrame) -> DataFrame:
+    """Each signature with the layout that it is most like; among equals, the larger one."""
+    founders = _founders(signatures)
+    fits = F.array(*map(_likeness, founders)).cast("array<double>")
+    fit = F.nullifzero(F.array_max("fits"))
+    layout_id = F.array_position("fits", fit).cast("int")
+    typical_lines = F.get(_literal([" | ".join(lines) for lines in founders]), layout_id - 1)
+    return signatures.withColumn("fits", fits).select(
         "signature",
-        F.get(F.lit(ids), "prediction").alias("layout_id"),
-        F.get(F.lit(typical), "prediction").alias("typical_lines"),
+        layout_id.alias("layout_id"),
+        typical_lines.alias("typical_lines"),
+        fit.alias("layout_fit"),
     )
 
 
-def _merge_variants(
-    centres: np.ndarray, sizes: dict[int, int], vocabulary: list[str]
-) -> tuple[list[int], list[str]]:
-    """Each cluster's layout id and typical lines. Larger clusters absorb those that are alike."""
-    directions = centres / np.linalg.norm(centres, axis=1, keepdims=True)
-    likeness = directions @ directions.T
-    leaders: list[int] = []
-    for cluster in sorted(sizes, key=lambda cluster: (-sizes[cluster], cluster)):
-        if not (likeness[cluster, leaders] >= SAME_LAYOUT).any():
-            leaders.append(cluster)
-    typical = [" | ".join(np.array(vocabulary)[centres[leader] > 0.5]) for leader in leaders]
-    nearest = likeness[:, leaders].argmax(axis=1).tolist()
-    return [layout + 1 for layout in nearest], [typical[layout] for layout in nearest]
+def _likeness(lines: list[str]) -> Column:
+    """The cosine between ``signature`` and the given lines."""
+    common = F.size(F.array_intersect("signature", _literal(lines)))
+    return F.try_divide(common, F.sqrt(F.size("signature") * len(lines)))
+
+
+def _literal(lines: list[str]) -> Column:
+    return F.lit(lines).cast("array<string>")

@@ -18,7 +18,7 @@ from billwarden.functions.text import name_key, strip
 from billwarden.operators.extraction import once_per_invoice, pattern_columns
 from billwarden.operators.validation import match_vendors
 from billwarden.scaling.joins import lookup
-from billwarden.sources.storage import materialize
+from billwarden.sources.storage import materialize, measured
 
 
 def billing_details(texts: DataFrame, more_patterns: Mapping[str, str] | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def repeated_bills(texts: DataFrame) -> DataFrame:
     )
     original = F.col("original")
     return (
-        lookup(bills, originals, bill, "inner")
+        lookup(bills, measured(originals), bill, "inner")
         .where(F.col("invoice_id") != original["invoice_id"])
         .select(
             "invoice_id",

@@ -82,12 +82,8 @@ def submission_outcomes(
 
 def operation_texts(polls: DataFrame) -> DataFrame:
     """The ``text`` and ``line_count`` of each operation's earliest final poll, however late."""
-    return _first_final_lines(polls).select(
-        "operation_id",
-        "status",
-        joined_text("lines").alias("text"),
-        F.size("lines").alias("line_count"),
-    )
+    text, line_count = joined_text("lines").alias("text"), F.size("lines").alias("line_count")
+    return _first_final(polls, "status", text, line_count)
 
 
 def latest_readings(
@@ -173,10 +169,10 @@ def doubtful_fields(polls: DataFrame, min_confidence: float = 0.8) -> DataFrame:
         )
 
     sources = F.array(*(source(field, pattern) for field, pattern in FIELD_PATTERNS.items()))
+    doubted = F.when(F.array_min("lines.confidence") < min_confidence, sources)
     return (
-        _first_final_lines(polls)
-        .where(F.array_min("lines.confidence") < min_confidence)
-        .select("operation_id", F.inline(sources))
+        _first_final(polls, doubted.alias("sources"))
+        .select("operation_id", F.inline("sources"))
         .where(F.col("confidence") < min_confidence)
     )
 
@@ -203,11 +199,13 @@ def _timeline(submissions: DataFrame, polls: DataFrame, deadline: timedelta) ->
     return waits.unionByName(answers, allowMissingColumns=True).distinct()
 
 
-def _first_final_lines(polls: DataFrame) -> DataFrame:
-    answer = F.struct("status", recognized_lines("status", "pages").alias("lines"))
+def _first_final(polls: DataFrame, *columns: Column | str) -> DataFrame:
+    """Per operation, ``columns`` of its earliest final poll, which may use its ``lines``."""
     return (
         polls.where(is_final("status"))
+        .withColumn("lines", recognized_lines("status", "pages"))
+        .select("operation_id", "polled_at", F.struct(*columns).alias("answer"))
         .groupBy("operation_id")
-        .agg(F.min_by(answer, "polled_at").alias("answer"))
+        .agg(F.min_by("answer", "polled_at").alias("answer"))
         .select("operation_id", "answer.*")
     )

@@ -10,7 +10,7 @@ from billwarden.functions.times import month_label, utc_day, utc_month
 from billwarden.functions.verdicts import failure_reason
 from billwarden.scaling.joins import lookup
 from billwarden.scaling.windows import OrderedGroups, lower_medians, running_sum
-from billwarden.sources.storage import materialize
+from billwarden.sources.storage import measured
 
 RECENT_DAYS = 7
 BASELINE_DAYS = 28
@@ -158,7 +158,7 @@ def outlying_costs(history: DataFrame, deviations: float = 6, min_costs: int = 1
         .where(F.col("size") >= min_costs)
         .select(*key, F.col("median").alias("median_cost"))
     )
-    distances = lookup(costs, materialize(medians), key, "inner").withColumn(
+    distances = lookup(costs, measured(medians), key, "inner").withColumn(
         "distance", F.abs(F.col("total_cost") - F.col("median_cost"))
     )
     spreads = (
@@ -167,7 +167,7 @@ def outlying_costs(history: DataFrame, deviations: float = 6, min_costs: int = 1
         .select(*key, F.col("median").alias("median_deviation"))
     )
     return (
-        lookup(distances, spreads, key, "inner")
+        lookup(distances, measured(spreads), key, "inner")
         .where(F.col("distance") > F.col("median_deviation") * F.lit(Decimal(str(deviations))))
         .drop("distance")
     )

@@ -12,14 +12,15 @@ from billwarden.sources.storage import materialize
 
 
 def first_invoices(rows: DataFrame, count: int = 3) -> DataFrame:
-    """The ``count`` invoices with the lowest ids, with their ``position``. Only ids are sorted."""
-    lowest = rows.select("invoice_id").distinct().orderBy("invoice_id").limit(count)
-    positions = (
-        lowest.agg(F.sort_array(F.collect_list("invoice_id")).alias("ids"))
-        .select(F.posexplode("ids").alias("index", "invoice_id"))
-        .select("invoice_id", (F.col("index") + 1).alias("position"))
-    )
-    return once_per_invoice(lookup(rows, positions, ["invoice_id"], "inner"))
+    """The ``count`` invoices with the lowest ids, with their ``position``.
+
+    The ids are found first, so that the scan for their rows can skip nearly all of the table.
+    """
+    ids = rows.select("invoice_id").distinct().orderBy("invoice_id")
+    lowest = [row.invoice_id for row in ids.take(count)]
+    position = F.array_position(F.lit(lowest), F.col("invoice_id")).cast("int")
+    chosen = rows.where(F.col("invoice_id").isin(lowest))
+    return once_per_invoice(chosen).withColumn("position", position)
 
 
 def review_sample(verdicts: DataFrame, per_code: int = 100, seed: int = 42) -> DataFrame:

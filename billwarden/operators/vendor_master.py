@@ -20,6 +20,7 @@ from billwarden.operators.validation import first_vendor_per_name, unknown_vendo
 from billwarden.scaling.joins import lookup
 from billwarden.scaling.links import linked_groups, links
 from billwarden.scaling.windows import numbered
+from billwarden.sources.storage import measured
 from billwarden.sources.vendor_columns import VENDOR_VALUES
 
 
@@ -120,7 +121,7 @@ def stale_details(fields: DataFrame, vendors: DataFrame, min_run: int = 3) -> Da
         .agg(F.map_from_entries(F.collect_list(F.struct("field", proposal))).alias("by_field"))
     )
     runs = (
-        _shown_details(lookup(invoices, proposals, ["vendor_key"], "inner"))
+        _shown_details(lookup(invoices, measured(proposals), ["vendor_key"], "inner"))
         .withColumn("proposal", F.col("by_field")[F.col("field")])
         .select("vendor_id", "field", "position", "proposal.*")
         .where(F.isnotnull("proposed_value"))

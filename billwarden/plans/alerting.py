@@ -11,6 +11,7 @@ from billwarden.operators.alerts import (
     daily_digests,
     send_messages,
 )
+from billwarden.operators.validation import failures
 from billwarden.operators.verdict_lines import parse_lines, valid_verdicts
 from billwarden.services.mail import Addresses, Transport
 from billwarden.sources.storage import materialize
@@ -78,13 +79,17 @@ def send_alerts(
 ) -> Outbox:
     """Post and deliver an alert for each failed verdict line. A rerun delivers nothing new."""
     outbox = Outbox(lines.sparkSession, output, schemas.per_invoice(schemas.ALERT))
-    outbox.post(compose_alerts(valid_verdicts(parse_lines(lines)), addresses))
+    outbox.post(compose_alerts(_failures(lines), addresses))
     outbox.deliver(transport)
     return outbox
 
 
 def post_digests(lines: DataFrame, outbox: Outbox, addresses: Addresses) -> DataFrame:
     """Post one message per sender and day with failures, and return the digests."""
-    digests = materialize(daily_digests(valid_verdicts(parse_lines(lines))))
+    digests = materialize(daily_digests(_failures(lines)))
     outbox.post(compose_digests(digests, addresses))
     return digests
+
+
+def _failures(lines: DataFrame) -> DataFrame:
+    return failures(valid_verdicts(parse_lines(lines))).distinct()

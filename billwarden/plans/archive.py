@@ -15,14 +15,18 @@ from billwarden.functions.times import check_time
 from billwarden.operators.files import IMAGE_ENDINGS, archived_images, checksum, file_format
 from billwarden.operators.recognition import assemble_text, recognize
 from billwarden.scaling.joins import lookup
+from billwarden.scaling.partitions import use_all_cores
 from billwarden.services.ocr import OcrService
 from billwarden.sources.folders import read_invoice_folder
-from billwarden.sources.storage import require_outside
+from billwarden.sources.storage import materialize, require_outside
 from billwarden.sources.stores import ParquetTable
 
 _CONTENT = "content_sha256"
 _READING = ("status", "page_count", "lowest_confidence", "text", "error")
 
+# A wave of up to this many files is picked out as the archive is read. A larger one is shuffled.
+_MAX_BROADCAST_PATHS = 500_000
+
 
 def recognize_archive(
     spark: SparkSession,
@@ -42,28 +46,39 @@ def recognize_archive(
     if isinstance(archive, str):
         require_outside(spark, path, archive)
         archive = read_invoice_folder(spark, archive, sub_folders=True)
-    files = archived_images(archive, endings).withColumn(_CONTENT, checksum("content"))
-    readings, now = ParquetTable(spark, path, schemas.READING), check_time()
-    settled = (
-        has_succeeded("status") | (F.col("attempts") >= max_attempts) | (F.col("read_at") == now)
-    )
+    files = archived_images(archive, endings)
+    formats, checksums = file_format("content").alias("file_format"), checksum("content")
+    listing = materialize(files.select("path", formats, checksums.alias(_CONTENT)))
+    readings = ParquetTable(spark, path, schemas.READING)
+    pending = materialize(_pending_paths(listing, _latest(readings.read()), max_attempts))
     for wave in range(waves):
-        share = files.where(F.pmod(F.xxhash64("path"), F.lit(waves)) == wave)
-        contents = share.select(_CONTENT, "content").dropDuplicates([_CONTENT])
-        pending = contents.join(_latest(readings.read()).where(settled), _CONTENT, "left_anti")
-        readings.append(_read(pending, ocr).withColumn("read_at", now))
-    listing = files.select("path", file_format("content").alias("file_format"), _CONTENT)
-    return lookup(listing, _latest(readings.read()).drop("read_at"), [_CONTENT])
+        in_wave = F.pmod(F.xxhash64("path"), F.lit(waves)) == wave
+        chosen = _files_at(files.where(in_wave), pending.where(in_wave))
+        readings.append(_read(chosen, ocr))
+    return lookup(listing, _latest(readings.read()), [_CONTENT])
+
+
+def _pending_paths(listing: DataFrame, latest: DataFrame, max_attempts: int) -> DataFrame:
+    """One ``path`` for each content that is neither read nor given up."""
+    settled = latest.where(has_succeeded("status") | (F.col("attempts") >= max_attempts))
+    contents = listing.groupBy(_CONTENT).agg(F.min("path").alias("path"))
+    return contents.join(settled, _CONTENT, "left_anti").select("path")
+
+
+def _files_at(files: DataFrame, paths: DataFrame) -> DataFrame:
+    few = paths.count() <= _MAX_BROADCAST_PATHS
+    return use_all_cores(files).join(F.broadcast(paths) if few else paths, "path", "left_semi")
 
 
-def _read(contents: DataFrame, ocr: OcrService) -> DataFrame:
-    confidences = recognized_lines("status", "pages")["confidence"]
-    answers = recognize(contents, ocr).withColumn("lowest_confidence", F.array_min(confidences))
-    return assemble_text(answers)
+def _read(files: DataFrame, ocr: OcrService) -> DataFrame:
+    answers = recognize(files.select(checksum("content").alias(_CONTENT), "content"), ocr)
+    weakest = F.array_min(recognized_lines("status", "pages")["confidence"])
+    texts = assemble_text(answers.withColumn("lowest_confidence", weakest))
+    return texts.withColumn("read_at", check_time())
 
 
 def _latest(readings: DataFrame) -> DataFrame:
     """Each content's successful reading or else its last one, with its number of ``attempts``."""
-    best = F.max_by(F.struct(*_READING, "read_at"), F.struct(has_succeeded("status"), "read_at"))
+    best = F.max_by(F.struct(*_READING), F.struct(has_succeeded("status"), "read_at"))
     counted = readings.groupBy(_CONTENT).agg(best.alias("best"), F.count("*").alias("attempts"))
     return counted.select(_CONTENT, "best.*", "attempts")

@@ -6,7 +6,7 @@ from billwarden.models import attribution, failure_risk, field_finder, fraud
 from billwarden.models.forecast import forecast_failures
 from billwarden.models.layouts import cluster_layouts
 from billwarden.models.unusual import unusual_scores
-from billwarden.queries.settings import HISTORY_CUTOFF, INVOICE_CUTOFF, LAST_TRAINING_DAY, SEED
+from billwarden.queries.settings import HISTORY_CUTOFF, INVOICE_CUTOFF, LAST_TRAINING_DAY
 from billwarden.sources.storage import new_run_folder
 from billwarden.sources.tables import Tables
 
@@ -76,4 +76,4 @@ def cluster_invoice_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per invoice. A low ``layout_coverage`` calls for new patterns, and ``layout_changed``
     can mean that someone else wrote the invoice.
     """
-    return cluster_layouts(Tables(spark, data_dir).texts(), seed=SEED)
+    return cluster_layouts(Tables(spark, data_dir).texts())

@@ -5,17 +5,20 @@ from billwarden.queries.settings import CHECKED_AT
 
 _CHECKED_AT = f"TIMESTAMPTZ '{CHECKED_AT.isoformat()}'"
 
-_IMAGES = r"""(
+_ARCHIVE = r"""(
     SELECT * FROM invoice_files
-    WHERE NOT contains(path, '/') AND path[1] NOT IN ('_', '.') AND octet_length(content) > 0
+    WHERE NOT regexp_matches('/' || path, '/[_.]') AND octet_length(content) > 0
         AND regexp_matches(path, '(?i)\.(png|jpe?g|tiff?|pdf)\z'))"""
 
-_READ_IMAGES = rf"""(
-    SELECT path, modified_at, if(decoded IS NULL, 'failed', 'succeeded') AS status,
+_READ_ARCHIVE = rf"""(
+    SELECT path, modified_at, content, if(decoded IS NULL, 'failed', 'succeeded') AS status,
         coalesce(len(string_split(decoded, chr(12))), 0)::INT AS page_count,
         coalesce(ltrim(regexp_replace(decoded || chr(10), '[\n\f]+', chr(10), 'g'), chr(10)), '')
             AS text
-    FROM (SELECT *, TRY(decode(content)) AS decoded FROM {_IMAGES}))"""
+    FROM (SELECT *, TRY(decode(content)) AS decoded FROM {_ARCHIVE}))"""
+
+_IMAGES = f"(SELECT * FROM {_ARCHIVE} WHERE NOT contains(path, '/'))"
+_READ_IMAGES = f"(SELECT * FROM {_READ_ARCHIVE} WHERE NOT contains(path, '/'))"
 
 FILE_VERDICTS = with_verdicts(with_fields(_READ_IMAGES))
 
@@ -29,9 +32,19 @@ SELECT path, first_value(path) OVER (PARTITION BY content ORDER BY modified_at,
 FROM {_IMAGES} QUALIFY path <> original_path
 """
 
-# All columns but ``error``, whose wording is the backend's.
+# These two have all columns but ``error``, whose wording is the backend's.
 RECOGNIZED_TEXTS_SQL = f"SELECT path, status, page_count, text FROM {_READ_IMAGES}"
 
+ARCHIVE_READINGS_SQL = f"""
+SELECT path,
+    CASE WHEN hex(content) ^@ '89504E47' THEN 'png' WHEN hex(content) ^@ 'FFD8FF' THEN 'jpeg'
+        WHEN hex(content)[:8] IN ('49492A00', '4D4D002A') THEN 'tiff'
+        WHEN hex(content) ^@ hex('%PDF') THEN 'pdf' ELSE 'other' END AS file_format,
+    sha256(content) AS content_sha256, status, page_count, NULL::DOUBLE AS lowest_confidence, text,
+    1::BIGINT AS attempts
+FROM {_READ_ARCHIVE}
+"""
+
 FOLDER_OUTCOMES_SQL = f"""
 SELECT path, name, result_code, nullif(result_code, 0) IN (-1, 1) AS validation_success,
     {comment("result_code")} AS comments,

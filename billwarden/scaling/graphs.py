@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from billwarden.scaling.joins import lookup
 from billwarden.services.shipping import ship_by_value
-from billwarden.sources.storage import materialize
+from billwarden.sources.storage import materialize, measured
 
 ship_by_value(__name__)
 
@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         edges = materialize(shares.mapInArrow(_join_trees, "node bigint, parent bigint"))
         if tasks == 1 or _only_stars(edges):
             break
-        edges = _skip_to_grandparents(edges)
+        # Without measuring, this self-join would square Spark's size estimate on every pass.
+        edges = measured(_skip_to_grandparents(edges))
     roots = edges.select(F.col("parent").alias("node"), "parent").distinct()
     return edges.unionByName(roots).withColumnRenamed("parent", "component")
 

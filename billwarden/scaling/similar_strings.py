@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from billwarden.scaling.joins import NO_BROADCAST, lookup
 from billwarden.scaling.partitions import shuffle_partitions
-from billwarden.sources.storage import materialize
+from billwarden.sources.storage import materialize, measured
 
 _PIECES = 6
 
@@ -41,7 +41,7 @@ def within_two_edits(probes: DataFrame, targets: DataFrame, crowd: int = 100) ->
         left, right = _cut(left, _PROBE_GUESSES), _cut(right, _TARGET_GUESSES)
         # Two characters cannot be narrowed down any further, and targets that close do qualify.
         divisible = right.where(F.length("touched") > 2).groupBy("rest").count()
-        crowded = materialize(divisible.where(F.col("count") > crowd).select("rest"))
+        crowded = measured(divisible.where(F.col("count") > crowd).select("rest"))
         finished = crowded.isEmpty()
         sparse = right if finished else lookup(right, crowded, ["rest"], "left_anti")
         pairs = _side(left, "probe").join(_side(sparse, "target").hint(NO_BROADCAST), "rest")

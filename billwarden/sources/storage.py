@@ -33,6 +33,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, so that Spark plans with its true size.
+
+    Spark takes the result of a join or aggregation for as large as its inputs. A small lookup table
+    that is measured first is broadcast at once, and the large side of its join is never shuffled.
+    """
+    folder = new_run_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its file system's scheme."""
     file_system, location = _locate(spark, path)

@@ -102,9 +102,17 @@ def test_query_matches_sql_on_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), empty_dir, STATEMENTS[query])
 
 
-def test_recognized_texts_match_sql_and_failures_have_an_error(spark, data_dir):
-    result = scans.ocr_folder_to_texts(spark, data_dir)
-    assert_matches_sql(result.drop("error"), data_dir, scans_sql.RECOGNIZED_TEXTS_SQL)
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (scans.ocr_folder_to_texts, scans_sql.RECOGNIZED_TEXTS_SQL),
+        (scans.recognize_scanned_images, scans_sql.ARCHIVE_READINGS_SQL),
+    ],
+    ids=["folder", "archive"],
+)
+def test_recognized_texts_match_sql_and_failures_have_an_error(spark, data_dir, query, statement):
+    result = query(spark, data_dir)
+    assert_matches_sql(result.drop("error"), data_dir, statement)
     assert {(row["status"], bool(row["error"])) for row in records(result)} == {
         ("succeeded", False),
         ("failed", True),

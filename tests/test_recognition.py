@@ -3,8 +3,11 @@ import json
 import sys
 import time
 import urllib.request
+from contextlib import nullcontext
 from functools import partial
 from itertools import accumulate
+from unittest.mock import Mock
+from urllib.error import HTTPError
 
 import pytest
 
@@ -108,6 +111,21 @@ def test_http_backend_polls_the_operation_named_by_the_location_header(monkeypat
     assert "made-up" not in repr(backend)
 
 
+@pytest.mark.parametrize(
+    ("refusals", "requests", "accepted"),
+    [([429, 503], 3, True), ([429, 429, 429], 3, False), ([401], 1, False)],
+)
+def test_http_backend_repeats_only_throttled_requests(monkeypatch, refusals, requests, accepted):
+    response = io.BytesIO()
+    response.headers = {"Operation-Location": "jobs/42"}
+    answers = [*(HTTPError("", code, "", {}, None) for code in refusals), response]
+    monkeypatch.setattr(urllib.request, "urlopen", Mock(side_effect=answers))
+    backend = HttpBackend("https://ocr.example/read", "https://ocr.example/jobs", pauses=(0, 0))
+    with nullcontext() if accepted else pytest.raises(HTTPError):
+        assert backend.submit(b"image") == "42"
+    assert urllib.request.urlopen.call_count == requests
+
+
 def test_an_ocr_program_reads_pages_and_may_fail_or_hang(spark):
     program = "import time; time.sleep(int(input())); print('A\\n\\fB', end='\\f')"
     service = OcrService(partial(CommandBackend, (sys.executable, "-c", program), timeout=3))
