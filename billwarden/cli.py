@@ -238,7 +238,7 @@ def _parser() -> argparse.ArgumentParser:
     add("stages", _run_stages, *validation, _ocr_arguments, _stage_arguments)
     add("catch-up", _catch_up, *validation, _ocr_arguments)
     archive = add("recognize", _recognize, _folder_arguments, _ocr_arguments)
-    archive.add_argument("--waves", type=int, default=1, help="store progress this many times")
+    archive.add_argument("--waves", type=int, default=1, help="work in this many equal shares")
     add("snapshot-vendors", _snapshot_vendors, _snapshot_arguments)
     add("append-audit", _append_audit, _append_arguments)
     add("sample-history", _sample_history, _history_arguments)

@@ -153,24 +153,21 @@ def outlying_costs(history: DataFrame, deviations: float = 6, min_costs: int = 1
     """The checks whose cost is more than ``deviations`` median deviations from the usual one."""
     key = ["company_key"]
     costs = _checks(history, "company", "total_cost").select("row_id", *key, "total_cost")
-    medians = (
+    medians = measured(
         lower_medians(costs, "company_key", "total_cost")
         .where(F.col("size") >= min_costs)
         .select(*key, F.col("median").alias("median_cost"))
     )
-    distances = lookup(costs, measured(medians), key, "inner").withColumn(
-        "distance", F.abs(F.col("total_cost") - F.col("median_cost"))
-    )
+    distance = F.abs(F.col("total_cost") - F.col("median_cost"))
+    distances = lookup(costs, medians, key, "inner").withColumn("distance", distance)
     spreads = (
         lower_medians(distances, "company_key", "distance")
         .where(F.col("median") > 0)
         .select(*key, F.col("median").alias("median_deviation"))
     )
-    return (
-        lookup(distances, measured(spreads), key, "inner")
-        .where(F.col("distance") > F.col("median_deviation") * F.lit(Decimal(str(deviations))))
-        .drop("distance")
-    )
+    allowed = F.col("median_deviation") * F.lit(Decimal(str(deviations)))
+    usual = measured(medians.join(spreads, key))
+    return lookup(costs, usual, key, "inner").where(distance > allowed)
 
 
 def cost_quantiles(history: DataFrame, accuracy: int = 2000) -> DataFrame:

@@ -9,7 +9,7 @@ from billwarden.functions.text import DETAILS, compared, name_key, vendor_key
 from billwarden.functions.times import DAY, elapsed, micros
 from billwarden.operators.extraction import once_per_invoice
 from billwarden.operators.validation import code_against
-from billwarden.scaling.intervals import as_of_join, lowest_over_time
+from billwarden.scaling.intervals import lowest_at
 from billwarden.scaling.windows import OrderedGroups, following, previous, running_sum
 from billwarden.sources.vendor_columns import VENDOR_VALUES
 
@@ -116,9 +116,8 @@ def validate_as_of(fields: DataFrame, periods: DataFrame) -> DataFrame:
         "valid_from",
         "valid_to",
     )
-    timeline = lowest_over_time(bearers, "name_key", "vendor")
     keyed = fields.select("invoice_id", "received_at", name_key("name").alias("name_key"), *DETAILS)
-    verdicts = as_of_join(keyed, "received_at", timeline, "name_key", "vendor").select(
+    verdicts = lowest_at(keyed, "received_at", bearers, "name_key", "vendor").select(
         "invoice_id", "vendor.vendor_id", code_against("vendor").alias("result_code")
     )
     return once_per_invoice(verdicts)

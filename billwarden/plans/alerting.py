@@ -15,10 +15,7 @@ from billwarden.operators.validation import failures
 from billwarden.operators.verdict_lines import parse_lines, valid_verdicts
 from billwarden.services.mail import Addresses, Transport
 from billwarden.sources.storage import materialize
-from billwarden.sources.stores import ParquetTable, without_keys
-
-# Makes a task's receipts visible as soon as that task ends, even if the job is stopped later.
-_COMMIT_EACH_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+from billwarden.sources.stores import ParquetTable, ProgressTable, without_keys
 
 
 class DeliveryError(RuntimeError):
@@ -29,7 +26,7 @@ class Courier:
     """Delivers messages, and keeps the receipts that say which are done below ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.receipts = ParquetTable(spark, f"{folder}/receipts", schemas.RECEIPT)
+        self.receipts = ProgressTable(spark, f"{folder}/receipts", schemas.RECEIPT)
 
     def deliver(
         self, messages: DataFrame, transport: Transport, connections: int | None = None
@@ -42,8 +39,7 @@ class Courier:
         if connections:
             pending = pending.repartition(connections, "message_id")
         now = check_time()
-        attempts = send_messages(pending, transport).withColumn("attempted_at", now)
-        self.receipts.append(attempts, **_COMMIT_EACH_TASK)
+        self.receipts.append(send_messages(pending, transport).withColumn("attempted_at", now))
         refusals = self.receipts.read().where(F.isnotnull("error") & (F.col("attempted_at") == now))
         if example := refusals.first():
             raise DeliveryError(f"{refusals.count()} message(s) not delivered: {example.error}")

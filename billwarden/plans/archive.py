@@ -19,7 +19,7 @@ from billwarden.scaling.partitions import use_all_cores
 from billwarden.services.ocr import OcrService
 from billwarden.sources.folders import read_invoice_folder
 from billwarden.sources.storage import materialize, require_outside
-from billwarden.sources.stores import ParquetTable
+from billwarden.sources.stores import ProgressTable
 
 _CONTENT = "content_sha256"
 _READING = ("status", "page_count", "lowest_confidence", "text", "error")
@@ -39,9 +39,9 @@ def recognize_archive(
 ) -> DataFrame:
     """Bring the readings at ``path`` up to date, and return each file with its latest reading.
 
-    ``archive`` is a folder, sub-folders included, or a table of its files. The files are worked off
-    in ``waves`` equal shares, each stored before the next begins, so a stop loses one wave at most.
-    A content that fails is tried once per run, in up to ``max_attempts`` runs.
+    ``archive`` is a folder, sub-folders included, or a table of its files. A stop loses only the
+    work of the running tasks. More ``waves`` make those tasks shorter, which matters when a limit
+    on requests allows few of them. A content that fails is tried in up to ``max_attempts`` runs.
     """
     if isinstance(archive, str):
         require_outside(spark, path, archive)
@@ -49,7 +49,7 @@ def recognize_archive(
     files = archived_images(archive, endings)
     formats, checksums = file_format("content").alias("file_format"), checksum("content")
     listing = materialize(files.select("path", formats, checksums.alias(_CONTENT)))
-    readings = ParquetTable(spark, path, schemas.READING)
+    readings = ProgressTable(spark, path, schemas.READING)
     pending = materialize(_pending_paths(listing, _latest(readings.read()), max_attempts))
     for wave in range(waves):
         in_wave = F.pmod(F.xxhash64("path"), F.lit(waves)) == wave

@@ -1,18 +1,49 @@
-"""Which of many overlapping periods holds at each moment."""
+"""Which of many overlapping periods holds at each moment.
+
+Periods run from ``valid_from`` up to but excluding ``valid_to``; a null end is open.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwarden.scaling.joins import lookup
 from billwarden.scaling.windows import OrderedGroups, last_known, running_sum
-from billwarden.sources.storage import materialize
+from billwarden.sources.storage import materialize, measured
+
+
+def lowest_at(
+    rows: DataFrame, time: str, periods: DataFrame, key: str, value: str, few: int = 32
+) -> DataFrame:
+    """Give each row the lowest ``value`` among its key's periods that hold at its ``time``.
+
+    Most keys have ``few`` periods, which a row simply looks through. The rows of all other keys are
+    merged with a timeline instead, which gives the same answer for any number of periods.
+    """
+
+    def holds(period: Column) -> Column:
+        outside = (F.col(time) < period["valid_from"]) | (F.col(time) >= period["valid_to"])
+        return ~outside.eqNullSafe(True)
+
+    busy = measured(periods.groupBy(key).count().where(F.col("count") > few))
+    period_list = F.collect_list(F.struct(value, "valid_from", "valid_to")).alias("periods")
+    lists = lookup(periods, busy, [key], "left_anti").groupBy(key).agg(period_list)
+    looked_up = (
+        lookup(rows, lists.unionByName(busy, allowMissingColumns=True), [key])
+        .where(F.isnull("count"))
+        .select(*rows.columns, F.array_min(F.filter("periods", holds)[value]).alias(value))
+    )
+    if busy.isEmpty():
+        return looked_up
+    timeline = lowest_over_time(lookup(periods, busy, [key], "left_semi"), key, value)
+    merged = as_of_join(lookup(rows, busy, [key], "left_semi"), time, timeline, key, value)
+    return looked_up.unionByName(merged)
 
 
 def lowest_over_time(periods: DataFrame, key: str, value: str) -> DataFrame:
     """The lowest ``value`` among a key's periods, from each moment at which it may change.
 
-    Periods run from ``valid_from`` up to ``valid_to``; a null end is open. Returns the key,
-    ``since`` (null for the beginning of time) and the value, which is null while no period holds.
+    Returns the key, ``since`` (null for the beginning of time) and the value, which is null while
+    no period holds.
 
     Periods are never compared in pairs. A key's starts and ends are numbered in time order, each
     period is cut into aligned blocks of 1, 2, 4, ... of those steps, and each step takes the

@@ -20,6 +20,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Nothing is hinted: Spark broadcasts the table while its size is under the session's threshold.
     Beyond it, adaptive execution splits the partitions of hot keys. Where that is off, as it is in
     the batches of a stateful stream, the keys are salted instead.
+
+    Two lookups in a row on the same keys would share one shuffle, which Spark cannot split. Join
+    the two tables to each other first.
     """
     if _splits_skewed_joins(rows) or _fits_broadcast(table):
         return _join(rows, table, keys, how)

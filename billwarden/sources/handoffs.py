@@ -14,7 +14,7 @@ from billwarden import schemas
 from billwarden.sources.folders import read_text_folder
 from billwarden.sources.storage import escape_glob, exists
 from billwarden.sources.vendor_columns import conform_vendors
-from billwarden.sources.versions import current_version, is_versioned, publish
+from billwarden.sources.versions import begun_versions, current_version, publish
 
 Mode = Literal["error", "overwrite"]
 
@@ -97,7 +97,7 @@ def _save(rows: DataFrame, path: str, format: str, mode: Mode, **options: object
 
 def _finished(spark: SparkSession, path: str) -> str:
     """The location of the hand-off at ``path``, as Spark's readers take it."""
-    location = current_version(spark, path) if is_versioned(spark, path) else path
+    location = current_version(spark, path) if begun_versions(spark, path) else path
     if not (location and exists(spark, location)):
         raise FileNotFoundError(f"{path} holds no finished hand-off")
     return escape_glob(location)

@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from billwarden.functions.times import utc_day, utc_midnight, utc_month
-from billwarden.sources.storage import escape_glob, exists, find
-from billwarden.sources.versions import finished_versions, publish, publish_once
+from billwarden.sources.storage import escape_glob, find
+from billwarden.sources.versions import begun_versions, finished_versions, publish, publish_once
 
 
 class AppendTable(Protocol):
@@ -35,13 +35,18 @@ class _ParquetFolder:
     schema: str
 
     def _load(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(escape_glob, folders))
+        rows = self.spark.read.schema(self.schema).parquet(*map(escape_glob, folders))
+        # The limit lets Spark drop every step that would only work on an empty table.
+        return rows if folders else rows.limit(0)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*StructType.fromDDL(self.schema).names)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return self._conform(rows).write
+
     def _write_part(self, name: str, rows: DataFrame) -> str:
-        return publish_once(self.spark, f"{self.path}/{name}", self._conform(rows).write.parquet)
+        return publish_once(self.spark, f"{self.path}/{name}", self._writer(rows).parquet)
 
     def _parts(self) -> dict[str, str]:
         """The finished folder of each part, in the order of the parts' names."""
@@ -50,20 +55,38 @@ class _ParquetFolder:
 
 
 class ParquetTable(_ParquetFolder):
-    """An append-only table. It is empty until the first append."""
+    """An append-only table. Each append has a folder of its own, and counts whole or not at all.
+
+    Appending to one shared folder would let a job commit the files that a killed one left there.
+    """
 
     def read(self) -> DataFrame:
-        """All rows."""
-        return self._load(self.path) if exists(self.spark, self.path) else self._load().limit(0)
+        """All rows; none before the first append."""
+        return self._load(*self._appends())
 
-    def append(self, rows: DataFrame, **options: str) -> None:
-        """Add rows, passing ``options`` to the writer."""
-        self._conform(rows).write.options(**options).parquet(self.path, mode="append")
+    def append(self, rows: DataFrame) -> None:
+        """Add rows."""
+        publish(self.spark, self.path, self._writer(rows).parquet)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys are not there yet."""
-        has_rows = exists(self.spark, self.path)
-        self.append(without_keys(rows, self.read(), keys) if has_rows else rows)
+        self.append(without_keys(rows, self.read(), keys) if self._appends() else rows)
+
+    def _appends(self) -> list[str]:
+        return finished_versions(self.spark, self.path)
+
+
+class ProgressTable(ParquetTable):
+    """An append-only table that keeps each task's rows at once, even if its job is stopped later.
+
+    It records work that should not be done twice, such as sending mail or paying for OCR.
+    """
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows).option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+
+    def _appends(self) -> list[str]:
+        return begun_versions(self.spark, self.path)
 
 
 class VersionedTable(_ParquetFolder):
@@ -75,11 +98,11 @@ class VersionedTable(_ParquetFolder):
 
     def start_with(self, rows: DataFrame) -> None:
         """Store the first version, unless there is one."""
-        publish_once(self.spark, self.path, self._conform(rows).write.parquet)
+        publish_once(self.spark, self.path, self._writer(rows).parquet)
 
     def publish(self, rows: DataFrame) -> None:
         """Store the next version. ``rows`` may be derived from the current one."""
-        publish(self.spark, self.path, self._conform(rows).write.parquet)
+        publish(self.spark, self.path, self._writer(rows).parquet)
 
 
 @dataclass(frozen=True)

@@ -29,14 +29,14 @@ def current_version(spark: SparkSession, folder: str) -> str | None:
     return max(finished_versions(spark, folder), default=None)
 
 
-def is_versioned(spark: SparkSession, folder: str) -> bool:
-    """Whether a version was ever begun in ``folder``, finished or not."""
-    return bool(find(spark, folder, _ANY_VERSION))
+def begun_versions(spark: SparkSession, folder: str) -> list[str]:
+    """All versions in ``folder``, finished or not."""
+    return find(spark, folder, _ANY_VERSION)
 
 
 def publish(spark: SparkSession, folder: str, write: Write) -> str:
     """Have ``write`` fill the folder of the next version, and return that folder."""
-    begun = [int(posixpath.basename(path)[1:]) for path in find(spark, folder, _ANY_VERSION)]
+    begun = [int(posixpath.basename(path)[1:]) for path in begun_versions(spark, folder)]
     version = f"{folder}/v{max(begun, default=0) + 1:08d}"
     write(version)
     # Spark leaves this marker itself, unless the cluster has turned that off.

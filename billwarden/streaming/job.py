@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from billwarden.scaling.partitions import useful_partitions
 from billwarden.session import temporary_settings
 from billwarden.sources.folders import watch_table_folder
-from billwarden.sources.storage import exists, make_folder, move, new_run_folder
+from billwarden.sources.storage import exists, make_folder, move, new_run_folder, touch
 
 # How state is kept, unless the session says otherwise.
 STATE_DEFAULTS = {
@@ -57,7 +57,7 @@ class StreamJob(ABC):
         The first start fixes the number of state ``partitions``, by default the session's.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.transform(*streams).writeStream.foreachBatch(self.store).trigger(**trigger)
+        writer = self.transform(*streams).writeStream.foreachBatch(self._run).trigger(**trigger)
         settings = {name: self.spark.conf.get(name, ours) for name, ours in STATE_DEFAULTS.items()}
         if partitions:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
@@ -85,6 +85,15 @@ class StreamJob(ABC):
             self.catch_up(*streams, partitions=partitions)
         return self.read()
 
+    def _run(self, batch: DataFrame, batch_id: int) -> None:
+        begun = f"{self.output}/progress/begun/{batch_id}"
+        if exists(self.spark, begun):
+            # ``store`` may skip a batch that it has seen, but Spark only keeps the state of one
+            # that was read to its end.
+            batch.write.format("noop").mode("append").save()
+        touch(self.spark, begun)
+        self.store(batch, batch_id)
+
 
 @dataclass(frozen=True)
 class _Feed:

@@ -61,7 +61,7 @@ def test_after_a_crash_finished_tasks_are_not_sent_again(spark, tmp_path):
             if message["message_id"] == "early":
                 return send(message)
             deadline = time.monotonic() + 20
-            while not any(b"early" in f.read_bytes() for f in tmp_path.glob("receipts/part-*")):
+            while not any(b"early" in f.read_bytes() for f in tmp_path.glob("receipts/*/part-*")):
                 assert time.monotonic() < deadline
                 time.sleep(0.05)
             raise SystemExit

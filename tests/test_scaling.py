@@ -9,10 +9,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from billwarden.operators.ocr_logs import resolve_operations
+from billwarden.operators.reports import outlying_costs
 from billwarden.operators.validation import validate
 from billwarden.queries import history, validation
 from billwarden.scaling import windows
-from billwarden.scaling.intervals import as_of_join, lowest_over_time
+from billwarden.scaling.intervals import lowest_at
 from billwarden.scaling.joins import lookup
 from billwarden.scaling.links import linked_groups, nearest_sources
 from billwarden.scaling.similar_sets import similar_sets
@@ -22,6 +23,12 @@ from billwarden.sources.tables import Tables
 from tests import plain
 from tests.support import assert_rows, executed_plan, rows
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
+SMALL_SKEW_THRESHOLDS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
 
 @pytest.fixture
 def skewed(spark):
@@ -38,13 +45,8 @@ def largest_share(frame):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 def test_lookup_spreads_a_hot_key_without_a_broadcast(spark, skewed, adaptive):
-    small_thresholds = {
-        "spark.sql.adaptive.enabled": adaptive,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
     totals = skewed.groupBy("key").count()
-    with temporary_settings(spark, small_thresholds):
+    with temporary_settings(spark, SMALL_SKEW_THRESHOLDS | {ADAPTIVE: adaptive}):
         assert largest_share(skewed.join(totals, "key", "left")) > 0.5
         assert largest_share(lookup(skewed, totals, ["key"])) < 0.3
 
@@ -57,7 +59,7 @@ def test_lookup_equals_a_null_safe_join(spark, skewed, adaptive, how):
     table = spark.createDataFrame(labels, "key bigint, label string")
     other = table.withColumnRenamed("key", "other")
     expected = skewed.join(other, F.col("key").eqNullSafe(F.col("other")), how).drop("other")
-    with temporary_settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+    with temporary_settings(spark, {ADAPTIVE: adaptive}):
         assert_rows(lookup(skewed, table, ["key"], how), rows(expected))
 
 
@@ -95,7 +97,8 @@ def test_a_flood_of_tied_rows_is_cut_into_slices_too(skewed):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_lowest_overlapping_period_at_every_moment(spark):
+@pytest.mark.parametrize("few", [0, 32, 1000])
+def test_lowest_overlapping_period_at_every_moment(spark, few):
     random = Random(3)
     periods = [("a", None, 7, 900), ("a", 390, None, 901), ("b", None, None, 5), ("c", 3, 4, 1)]
     for value in random.sample(range(300), 300):
@@ -103,7 +106,6 @@ def test_lowest_overlapping_period_at_every_moment(spark):
         periods.append(("a", start, start + random.choice([1, 2, 5, 30]), value))
     frame = spark.createDataFrame(periods, "key string, valid_from int, valid_to int, value int")
     moments = list(product("abcd", range(400)))
-    timeline = lowest_over_time(frame, "key", "value")
     probes = spark.createDataFrame(moments, "key string, time int")
 
     def lowest(key, time):
@@ -112,7 +114,7 @@ def test_lowest_overlapping_period_at_every_moment(spark):
         return min(held, default=None)
 
     expected = [(key, time, lowest(key, time)) for key, time in moments]
-    assert_rows(as_of_join(probes, "time", timeline, "key", "value"), expected)
+    assert_rows(lowest_at(probes, "time", frame, "key", "value", few), expected)
 
 
 @pytest.mark.parametrize("edges_per_task", [150, 10_000])
@@ -218,6 +220,15 @@ def test_a_flood_of_near_copies_is_searched_as_one_set(spark):
     assert_rows(found.groups().groupBy("group_id").count(), [(0, 20_000)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_outliers_of_a_hot_company_are_not_found_in_one_task(spark, skewed):
+    cost = (F.pmod(F.xxhash64("row_id"), F.lit(10_000)) / 100).cast("decimal(12,2)")
+    history = skewed.selectExpr("id row_id", "string(key) company", "true validation_success")
+    with temporary_settings(spark, SMALL_SKEW_THRESHOLDS):
+        outliers = outlying_costs(history.withColumn("total_cost", cost), deviations=0)
+        assert largest_share(outliers) < 0.3
+
+
 def test_validation_stays_in_the_jvm_and_broadcasts_only_under_the_threshold(spark, office_dir):
     tables = Tables(spark, office_dir)
     plan = executed_plan(validate(tables.fields(), tables.vendors()).select("result_code"))
