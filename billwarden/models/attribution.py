@@ -66,9 +66,10 @@ def attribute(texts: DataFrame, marks: DataFrame) -> DataFrame:
 def train_and_attribute(texts: DataFrame, vendors: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the invoices that passed before ``cutoff``, and attribute the later named ones."""
     earlier = F.col("received_at") < instant(cutoff)
-    past = once_per_invoice(texts.where(earlier)).withColumns(pattern_columns(FIELD_PATTERNS))
+    past = texts.where(earlier).withColumns(pattern_columns(FIELD_PATTERNS))
     passed = validate(past, vendors).where(F.col("result_code") == PASSED)
-    marks = learn_marks(materialize(passed.select("vendor_id", "text")))
+    examples = once_per_invoice(passed.select("invoice_id", "vendor_id", "text"))
+    marks = learn_marks(materialize(examples))
     named = texts.where(~earlier & F.col("text").rlike(FIELD_PATTERNS["name"]))
     return attribute(once_per_invoice(named), marks)
 

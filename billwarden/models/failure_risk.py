@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from billwarden.functions.text import name_key
 from billwarden.functions.times import instant, utc_day
 from billwarden.models import classifier
-from billwarden.scaling.joins import lookup
+from billwarden.scaling.joins import salted_lookup
 from billwarden.sources.storage import escape_glob, measured
 
 # A company's record is blended with this many average checks, so a short one says little.
@@ -38,7 +38,7 @@ class FailureModel:
         companies = measured(checks.groupBy("company_key").agg(*sums))
         # A check is left out of its own company's record, as the checks to be scored will be.
         signals = _signals(companies, {name: F.col(name) - own[name] for name in own})
-        examples = lookup(checks, companies, ["company_key"]).select(
+        examples = salted_lookup(checks, companies, ["company_key"]).select(
             classifier.signal_array(signals), (~F.col("validation_success")).alias("label")
         )
         return cls(companies, classifier.fit(examples, len(signals)))
@@ -57,7 +57,7 @@ class FailureModel:
     def score(self, history: DataFrame) -> DataFrame:
         """Each row's ``failure_probability``. An unseen company counts as an average one."""
         signals = _signals(self.companies, {name: F.zeroifnull(name) for name in _own_record()})
-        rows = lookup(_keyed(history), self.companies, ["company_key"])
+        rows = salted_lookup(_keyed(history), self.companies, ["company_key"])
         inputs = rows.select("row_id", classifier.signal_array(signals))
         return classifier.predict(self.regression, inputs, "failure_probability")
 

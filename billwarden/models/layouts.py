@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from billwarden.functions.fields import DETAIL_SHAPES
 from billwarden.functions.text import DETAILS, NON_SPACE, name_key, text_lines
 from billwarden.operators.extraction import extract_fields, once_per_invoice
-from billwarden.scaling.joins import lookup
+from billwarden.scaling.joins import lookup, salted_lookup
 from billwarden.sources.storage import materialize, measured
 
 # The size of the feature space, and the share of senders that makes a line part of a template.
@@ -36,8 +36,8 @@ def cluster_layouts(texts: DataFrame) -> DataFrame:
     invoices = materialize(_masked_invoices(texts))
     signature = F.array_intersect(_literal(_template_lines(invoices)), "lines")
     signed = invoices.withColumn("signature", signature).drop("lines")
-    layouts = _nearest_layouts(materialize(signed.groupBy("signature").count()))
-    assigned = materialize(lookup(signed, measured(layouts), ["signature"]).drop("signature"))
+    layouts = measured(_nearest_layouts(materialize(signed.groupBy("signature").count())))
+    assigned = materialize(salted_lookup(signed, layouts, ["signature"]).drop("signature"))
 
     known = assigned.where(F.isnotnull("layout_id"))
     coverage = known.groupBy("layout_id").agg(F.avg("complete").alias("layout_coverage"))
@@ -46,9 +46,9 @@ def cluster_layouts(texts: DataFrame) -> DataFrame:
         .groupBy("name_key")
         .agg(F.mode("layout_id", deterministic=True).alias("usual_layout_id"))
     )
-    covered = lookup(assigned.drop("complete"), measured(coverage), ["layout_id"])
+    compared = salted_lookup(assigned.drop("complete"), measured(usual), ["name_key"])
     changed = F.coalesce(F.col("layout_id") != F.col("usual_layout_id"), F.lit(False))
-    return lookup(covered, usual, ["name_key"]).withColumn("layout_changed", changed)
+    return lookup(compared, measured(coverage), ["layout_id"]).withColumn("layout_changed", changed)
 
 
 def _masked_invoices(texts: DataFrame) -> DataFrame:

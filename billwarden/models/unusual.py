@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from billwarden.functions.text import DETAILS, identifying, name_key
 from billwarden.operators.extraction import once_per_invoice
-from billwarden.scaling.joins import lookup
+from billwarden.scaling.joins import lookup, salted_lookup
 from billwarden.sources.storage import materialize
 
 # The account counts most, since that is where the money goes.
@@ -27,7 +27,7 @@ def detail_fit(fields: DataFrame, *kept: Column | str) -> DataFrame:
     """
     # Names and details are only counted, so their hashes are all that has to be shuffled.
     hashes = [F.xxhash64(name_key("name")).alias("sender"), *map(_hashed, DETAILS)]
-    invoices = materialize(once_per_invoice(fields.select("invoice_id", *kept, *hashes)))
+    invoices = stored = materialize(once_per_invoice(fields.select("invoice_id", *kept, *hashes)))
     fit = materialize(_fit_of_values(invoices))
     for detail in DETAILS:
         of_detail = fit.where(F.col("detail") == DETAILS.index(detail)).select(
@@ -36,7 +36,7 @@ def detail_fit(fields: DataFrame, *kept: Column | str) -> DataFrame:
             F.col("novelty").alias(f"{detail}_novelty"),
             F.col("scatter").alias(f"{detail}_scatter"),
         )
-        invoices = lookup(invoices, of_detail, [detail, "sender"])
+        invoices = salted_lookup(invoices, of_detail, [detail, "sender"], origin=stored)
     return invoices.drop("sender", *DETAILS)
 
 

@@ -17,7 +17,7 @@ from billwarden.functions.fields import (
 from billwarden.functions.text import name_key, strip
 from billwarden.operators.extraction import once_per_invoice, pattern_columns
 from billwarden.operators.validation import match_vendors
-from billwarden.scaling.joins import lookup
+from billwarden.scaling.joins import salted_lookup
 from billwarden.sources.storage import materialize, measured
 
 
@@ -52,7 +52,7 @@ def repeated_bills(texts: DataFrame) -> DataFrame:
     )
     original = F.col("original")
     return (
-        lookup(bills, measured(originals), bill, "inner")
+        salted_lookup(bills, measured(originals), bill, "inner")
         .where(F.col("invoice_id") != original["invoice_id"])
         .select(
             "invoice_id",
@@ -92,12 +92,13 @@ def standard_ibans(texts: DataFrame, vendors: DataFrame) -> DataFrame:
     accounts = texts.select(
         "invoice_id", vendor_name("text").alias("name"), standard_iban("text").alias("iban")
     )
-    matched = match_vendors(once_per_invoice(accounts.where(F.isnotnull("iban"))), vendors)
+    matched = match_vendors(accounts.where(F.isnotnull("iban")), vendors)
     on_file = F.replace(strip("vendor.bank_account"), F.lit(" "))
-    return matched.select(
+    checked = matched.select(
         "invoice_id",
         "iban",
         iban_checksum_ok("iban").alias("checksum_ok"),
         "vendor_id",
         F.when(F.isnotnull("vendor_id"), F.col("iban").eqNullSafe(on_file)).alias("matches_vendor"),
     )
+    return once_per_invoice(checked)

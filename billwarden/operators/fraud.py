@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from billwarden.functions.text import DETAILS, email_domain, identifying
 from billwarden.operators.extraction import once_per_invoice
 from billwarden.operators.validation import differs, match_vendors, validate
-from billwarden.scaling.joins import lookup
-from billwarden.scaling.links import linked_groups, links, nearest_sources
+from billwarden.scaling.joins import salted_lookup
+from billwarden.scaling.links import LinkedNodes, links
 from billwarden.sources.storage import materialize
 
 
@@ -47,34 +47,33 @@ def shared_accounts(fields: DataFrame, vendors: DataFrame) -> DataFrame:
     )
 
 
-def foreign_links(fields: DataFrame, vendors: DataFrame) -> DataFrame:
-    """``(node, vendor_id, link)`` for each invoice and detail of it that no vendor has on file."""
-    # Most details are those of the invoice's own vendor, and need no further lookup.
+def foreign_links(fields: DataFrame, vendors: DataFrame) -> LinkedNodes:
+    """The invoices, with their ``vendor_id``, linked by the details that no vendor has on file."""
+    # Most details are those of the invoice's own vendor, and can be left out at once.
     unexplained = {detail: F.when(differs(detail), identifying(detail)) for detail in DETAILS}
-    shown = links(match_vendors(fields, vendors), unexplained, "invoice_id", "vendor_id")
-    on_file = links(vendors, {detail: identifying(detail) for detail in DETAILS}).distinct()
-    foreign = once_per_invoice(lookup(shown, on_file, ["link"], "left_anti"))
-    return materialize(foreign.withColumnRenamed("invoice_id", "node"))
+    invoices = match_vendors(fields, vendors).withColumnRenamed("invoice_id", "node")
+    shown = once_per_invoice(links(invoices, unexplained, "node", "vendor_id"))
+    on_file = links(vendors, {detail: identifying(detail) for detail in DETAILS})
+    return LinkedNodes(materialize(shown), ignored=on_file.distinct())
 
 
 def payment_rings(fields: DataFrame, vendors: DataFrame) -> DataFrame:
     """The groups of invoices that foreign details tie together and that pose as several vendors."""
-    foreign = foreign_links(fields, vendors)
-    posing = linked_groups(foreign).join(foreign.select("node", "vendor_id").distinct(), "node")
+    linked = foreign_links(fields, vendors)
+    posing = linked.groups().join(linked.memberships.drop("link").distinct(), "node")
     members = materialize(posing.toDF("invoice_id", "ring_id", "vendor_id"))
     groups = members.groupBy("ring_id").agg(
         F.count("*").alias("ring_invoices"), F.count_distinct("vendor_id").alias("ring_vendors")
     )
     rings = groups.where(F.col("ring_vendors") > 1)
-    return lookup(members.drop("vendor_id"), rings, ["ring_id"], "inner")
+    return salted_lookup(members.drop("vendor_id"), rings, ["ring_id"], "inner")
 
 
 def distance_from_fraud(fields: DataFrame, vendors: DataFrame, reviews: DataFrame) -> DataFrame:
     """For confirmed fraud and all that foreign details tie to it: the nearest case, and how far."""
-    confirmed = lookup(fields, reviews.where("is_fraud"), ["invoice_id"], "left_semi")
+    confirmed = salted_lookup(fields, reviews.where("is_fraud"), ["invoice_id"], "left_semi")
     sources = confirmed.select(F.col("invoice_id").alias("node"))
-    nearest = nearest_sources(foreign_links(fields, vendors), sources)
-    return nearest.toDF("invoice_id", "hops", "source_id")
+    return foreign_links(fields, vendors).nearest(sources).toDF("invoice_id", "hops", "source_id")
 
 
 def fraud_per_code(fields: DataFrame, vendors: DataFrame, reviews: DataFrame) -> DataFrame:

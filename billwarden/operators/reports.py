@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from billwarden.functions.text import name_key
 from billwarden.functions.times import month_label, utc_day, utc_month
 from billwarden.functions.verdicts import failure_reason
-from billwarden.scaling.joins import lookup
+from billwarden.scaling.joins import lookup, salted_lookup
 from billwarden.scaling.windows import OrderedGroups, lower_medians, running_sum
-from billwarden.sources.storage import measured
+from billwarden.sources.storage import materialize, measured
 
 RECENT_DAYS = 7
 BASELINE_DAYS = 28
@@ -35,7 +35,7 @@ def company_risk(history: DataFrame, min_checks: int = 20) -> DataFrame:
         costs = F.when(chosen, cost)
         return F.try_divide(F.sum(costs).cast("double"), F.count(costs))
 
-    companies = (
+    companies = materialize(
         _checks(history, "company", "validation_success")
         .groupBy("company_key")
         .agg(
@@ -54,7 +54,7 @@ def company_risk(history: DataFrame, min_checks: int = 20) -> DataFrame:
         .rows()
         .select("order", (F.col("reached") - F.col("count") + 1).alias("risk_rank"))
     )
-    return lookup(companies, ranks, ["order"]).drop("order")
+    return salted_lookup(companies, ranks, ["order"]).drop("order")
 
 
 def monthly_totals(history: DataFrame) -> DataFrame:
@@ -159,7 +159,7 @@ def outlying_costs(history: DataFrame, deviations: float = 6, min_costs: int = 1
         .select(*key, F.col("median").alias("median_cost"))
     )
     distance = F.abs(F.col("total_cost") - F.col("median_cost"))
-    distances = lookup(costs, medians, key, "inner").withColumn("distance", distance)
+    distances = salted_lookup(costs, medians, key, "inner").withColumn("distance", distance)
     spreads = (
         lower_medians(distances, "company_key", "distance")
         .where(F.col("median") > 0)
@@ -167,7 +167,7 @@ def outlying_costs(history: DataFrame, deviations: float = 6, min_costs: int = 1
     )
     allowed = F.col("median_deviation") * F.lit(Decimal(str(deviations)))
     usual = measured(medians.join(spreads, key))
-    return lookup(costs, usual, key, "inner").where(distance > allowed)
+    return salted_lookup(costs, usual, key, "inner").where(distance > allowed)
 
 
 def cost_quantiles(history: DataFrame, accuracy: int = 2000) -> DataFrame:

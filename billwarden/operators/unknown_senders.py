@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwarden.functions.fields import FIELD_PATTERNS, vendor_name
-from billwarden.functions.text import DETAILS, identifying, text_lines
+from billwarden.functions.text import DETAILS, identifying, name_key, text_lines
 from billwarden.functions.verdicts import mismatch_code
 from billwarden.operators.extraction import once_per_invoice, pattern_columns
 from billwarden.operators.validation import (
     differs,
     first_vendor_per_name,
-    match_vendors,
     unknown_vendors,
+    vendor_directory,
 )
 from billwarden.scaling.joins import NO_BROADCAST, lookup
 from billwarden.scaling.similar_strings import within_two_edits
@@ -85,10 +85,11 @@ def recover_from_lines(texts: DataFrame, vendors: DataFrame) -> DataFrame:
     named = texts.select("invoice_id", "text", vendor_name("text").alias("name"))
     unchecked = unknown_vendors(named, vendors).select("invoice_id", "text")
     lines = unchecked.withColumns(pattern_columns(FIELD_PATTERNS)).select(
-        "invoice_id", *DETAILS, F.posexplode(text_lines("text")).alias("index", "name")
+        "invoice_id", *DETAILS, F.posexplode(text_lines("text")).alias("index", "line")
     )
+    keyed = lines.withColumn("name_key", name_key("line"))
     return (
-        match_vendors(lines, vendors, "inner")
+        lookup(keyed, vendor_directory(vendors), ["name_key"], "inner")
         .where(F.col("name_key") != "")
         .groupBy("invoice_id")
         .agg(

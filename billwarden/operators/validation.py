@@ -22,7 +22,7 @@ from billwarden.functions.verdicts import (
     mismatch_code,
 )
 from billwarden.operators.extraction import once_per_invoice
-from billwarden.scaling.joins import lookup
+from billwarden.scaling.joins import salted_lookup
 from billwarden.scaling.windows import OrderedGroups, previous
 from billwarden.sources.storage import measured
 from billwarden.sources.vendor_columns import VENDOR_VALUES, conform_vendors
@@ -57,7 +57,7 @@ def vendor_directory(vendors: DataFrame) -> DataFrame:
 def match_vendors(fields: DataFrame, vendors: DataFrame, how: str = "left") -> DataFrame:
     """Add each invoice's ``name_key``, its ``vendor_id`` and that ``vendor``'s details."""
     keyed = fields.withColumn("name_key", name_key("name"))
-    return lookup(keyed, vendor_directory(vendors), ["name_key"], how)
+    return salted_lookup(keyed, vendor_directory(vendors), ["name_key"], how)
 
 
 def differs(detail: str, other: str = "vendor") -> Column:
@@ -164,7 +164,7 @@ def changed_verdicts(fields: DataFrame, before: DataFrame, after: DataFrame) ->
     new = vendor_directory(after).select("name_key", F.col("vendor").alias("new"))
     changed = old.join(new, "name_key", "full").where(~F.col("old").eqNullSafe(F.col("new")))
     keyed = fields.withColumn("name_key", name_key("name"))
-    codes = lookup(keyed, measured(changed), ["name_key"], "inner").select(
+    codes = salted_lookup(keyed, measured(changed), ["name_key"], "inner").select(
         "invoice_id", code_against("old").alias("old_code"), code_against("new").alias("new_code")
     )
     failed_before, fails_now = is_failure("old_code"), is_failure("new_code")

@@ -17,10 +17,10 @@ from billwarden.functions.text import (
 from billwarden.functions.verdicts import FAILING_CODES, PASSED, code_counts, is_failure
 from billwarden.operators.extraction import once_per_invoice
 from billwarden.operators.validation import first_vendor_per_name, unknown_vendors, validate
-from billwarden.scaling.joins import lookup
-from billwarden.scaling.links import linked_groups, links
+from billwarden.scaling.joins import salted_lookup
+from billwarden.scaling.links import LinkedNodes, links
 from billwarden.scaling.windows import numbered
-from billwarden.sources.storage import measured
+from billwarden.sources.storage import materialize, measured
 from billwarden.sources.vendor_columns import VENDOR_VALUES
 
 
@@ -47,7 +47,7 @@ def vendor_defects(vendors: DataFrame) -> DataFrame:
         defect("bad_phone", malformed("phone"), "phone"),
     )
     return (
-        lookup(keyed, firsts, ["vendor_key"])
+        salted_lookup(keyed, firsts, ["vendor_key"])
         .select("vendor_id", F.inline(defects))
         .where(F.isnotnull("defect"))
     )
@@ -57,9 +57,9 @@ def duplicate_clusters(vendors: DataFrame) -> DataFrame:
     """Group the vendors that any chain of shared names or details connects."""
     shared = {"name": non_empty(name_key("name")), **{d: identifying(d) for d in DETAILS}}
     memberships = links(vendors, shared, F.col("vendor_id").alias("node"))
-    members = linked_groups(memberships).toDF("vendor_id", "cluster_id")
+    members = materialize(LinkedNodes(memberships).groups().toDF("vendor_id", "cluster_id"))
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    clustered = lookup(members, sizes, ["cluster_id"])
+    clustered = salted_lookup(members, sizes, ["cluster_id"])
     return vendors.join(clustered, "vendor_id", "left").select(
         "vendor_id",
         F.coalesce("cluster_id", "vendor_id").alias("cluster_id"),
@@ -121,7 +121,7 @@ def stale_details(fields: DataFrame, vendors: DataFrame, min_run: int = 3) -> Da
         .agg(F.map_from_entries(F.collect_list(F.struct("field", proposal))).alias("by_field"))
     )
     runs = (
-        _shown_details(lookup(invoices, measured(proposals), ["vendor_key"], "inner"))
+        _shown_details(salted_lookup(invoices, measured(proposals), ["vendor_key"], "inner"))
         .withColumn("proposal", F.col("by_field")[F.col("field")])
         .select("vendor_id", "field", "position", "proposal.*")
         .where(F.isnotnull("proposed_value"))

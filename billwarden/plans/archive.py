@@ -14,7 +14,7 @@ from billwarden.functions.ocr_pages import has_succeeded, recognized_lines
 from billwarden.functions.times import check_time
 from billwarden.operators.files import IMAGE_ENDINGS, archived_images, checksum, file_format
 from billwarden.operators.recognition import assemble_text, recognize
-from billwarden.scaling.joins import lookup
+from billwarden.scaling.joins import salted_lookup
 from billwarden.scaling.partitions import use_all_cores
 from billwarden.services.ocr import OcrService
 from billwarden.sources.folders import read_invoice_folder
@@ -55,7 +55,7 @@ def recognize_archive(
         in_wave = F.pmod(F.xxhash64("path"), F.lit(waves)) == wave
         chosen = _files_at(files.where(in_wave), pending.where(in_wave))
         readings.append(_read(chosen, ocr))
-    return lookup(listing, _latest(readings.read()), [_CONTENT])
+    return salted_lookup(listing, _latest(readings.read()), [_CONTENT])
 
 
 def _pending_paths(listing: DataFrame, latest: DataFrame, max_attempts: int) -> DataFrame:

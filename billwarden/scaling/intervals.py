@@ -6,7 +6,7 @@ Periods run from ``valid_from`` up to but excluding ``valid_to``; a null end is
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billwarden.scaling.joins import lookup
+from billwarden.scaling.joins import lookup, salted_lookup
 from billwarden.scaling.windows import OrderedGroups, last_known, running_sum
 from billwarden.sources.storage import materialize, measured
 
@@ -28,7 +28,7 @@ def lowest_at(
     period_list = F.collect_list(F.struct(value, "valid_from", "valid_to")).alias("periods")
     lists = lookup(periods, busy, [key], "left_anti").groupBy(key).agg(period_list)
     looked_up = (
-        lookup(rows, lists.unionByName(busy, allowMissingColumns=True), [key])
+        salted_lookup(rows, lists.unionByName(busy, allowMissingColumns=True), [key])
         .where(F.isnull("count"))
         .select(*rows.columns, F.array_min(F.filter("periods", holds)[value]).alias(value))
     )

@@ -1,36 +1,64 @@
-"""The many-to-one join behind every lookup, safe for keys that hold most of the rows."""
+"""The many-to-one joins behind every lookup, safe for keys that hold most of the rows.
 
+Neither forces a broadcast. Spark broadcasts the table while its size is under the session's
+threshold, and then no key can be hot. They differ in how they split hot keys beyond that size.
+"""
+
+import math
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billwarden.scaling.partitions import shuffle_partitions
-
 # A hint for joins of exploded rows. Spark estimates them at their size before the explosion, and
 # might otherwise broadcast far more than its threshold allows.
 NO_BROADCAST = "merge"
 
+# Hot keys are found in a sample of fixed size, from splits all over the input. A key is hot from
+# 0.2% of that sample on, and the salts bring even a third of all rows below that share.
+_SAMPLE_ROWS = 20_000
+_SAMPLE_SPLITS = 100
+_HOT_ROWS = 40
+_SALTS = 256
+
 _SALT = "_salt"
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. Null keys match each other.
 
-    Nothing is hinted: Spark broadcasts the table while its size is under the session's threshold.
-    Beyond it, adaptive execution splits the partitions of hot keys. Where that is off, as it is in
-    the batches of a stateful stream, the keys are salted instead.
+    Adaptive execution splits the partitions of hot keys, and where it is off they are salted. Two
+    lookups in a row on the same keys would share one shuffle, which Spark cannot split, so join the
+    two tables to each other first.
+    """
+    join = _join if _splits_skewed_joins(rows) else salted_lookup
+    return join(rows, table, keys, how)
+
 
-    Two lookups in a row on the same keys would share one shuffle, which Spark cannot split. Join
-    the two tables to each other first.
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    origin: DataFrame | None = None,
+) -> DataFrame:
+    """A ``lookup`` that spreads hot keys over tasks itself, whatever the session's settings.
+
+    The keys are sampled, which costs next to nothing if ``rows`` come straight from storage. If
+    they do not, pass the stored rows that they stem from as ``origin``. The sample only decides
+    where rows are joined, never which.
     """
-    if _splits_skewed_joins(rows) or _fits_broadcast(table):
+    if rows.isStreaming or _fits_broadcast(table):
+        return _join(rows, table, keys, how)
+    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    if not (hot := _frequent(rows if origin is None else origin, digest)):
         return _join(rows, table, keys, how)
-    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows)))
-    salted = rows.withColumn(_SALT, salt)
-    # A key's row is only copied for the salts that occur, so a rare key is not copied at all.
-    copies = _join(salted.select(*keys, _SALT).distinct(), table, keys, "inner")
-    return _join(salted, copies, [*keys, _SALT], how).drop(_SALT)
+    salts = F.when(digest.isin(hot), _SALTS).otherwise(1)
+    # The first column tells most rows apart, and the split they come from tells copies apart.
+    salt = F.pmod(F.hash(rows.columns[0], F.spark_partition_id()), salts)
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(rows.withColumn(_SALT, salt), copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -41,6 +69,18 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> D
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def _frequent(rows: DataFrame, value: Column) -> list[int]:
+    """The hot values among ``rows``. Unlike ``sample``, this leaves most splits unread."""
+    splits = rows.rdd.getNumPartitions()
+    if splits < 2:
+        return []
+    chosen = list(range(0, splits, math.ceil(splits / _SAMPLE_SPLITS)))
+    place_in_split = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    heads = rows.where(place_in_split < _SAMPLE_ROWS // len(chosen)).select(value).rdd
+    counts = Counter(heads.context.runJob(heads.keys(), list, chosen))
+    return [found for found, count in counts.items() if count >= _HOT_ROWS]
+
+
 def _splits_skewed_joins(rows: DataFrame) -> bool:
     settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
     return all(rows.sparkSession.conf.get(name).lower() == "true" for name in settings)

@@ -7,6 +7,7 @@ graph of hubs that have a node in common.
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from billwarden.scaling.graphs import (
     connected_components,
     shortest_paths,
 )
-from billwarden.scaling.joins import lookup
-from billwarden.sources.storage import materialize
+from billwarden.scaling.joins import lookup, salted_lookup, salted_lookup
+from billwarden.sources.storage import materialize, measured
 
 
 def links(rows: DataFrame, values: Mapping[str, Column], *kept: Column | str) -> DataFrame:
@@ -27,42 +28,51 @@ def links(rows: DataFrame, values: Mapping[str, Column], *kept: Column | str) ->
     return rows.select(*kept, F.explode(F.array(*tagged)).alias("link")).where(F.isnotnull("link"))
 
 
-def linked_groups(memberships: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """``(node, component)`` for every node with a neighbour; a component is its lowest node."""
-    hubs = _shared_links(memberships, F.min("node").alias("hub"))
-    nodes = _hubs_of_nodes(memberships, hubs).withColumn("hub", F.array_min("hubs"))
-    bridges = nodes.select(F.explode(F.array_remove("hubs", F.col("hub"))), "hub").distinct()
-    components = connected_components(bridges, edges_per_task).toDF("hub", "component")
-    return lookup(nodes, components, ["hub"]).select(
-        "node", F.coalesce("component", "hub").alias("component")
-    )
-
-
-def nearest_sources(
-    memberships: DataFrame, sources: DataFrame, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
-    """``(node, hops, source)`` for the ``sources`` and every node connected to one of them.
-
-    ``sources`` has the one column ``node``. Among equally near sources the lowest wins.
-    """
-    marked = sources.distinct().withColumns({"hops": F.lit(0), "source": F.col("node")})
-    shared = _shared_links(lookup(memberships, marked, ["node"]), F.min("source").alias("source"))
-    hubs = materialize(shared.withColumn("hub", F.monotonically_increasing_id()))
-    members = _hubs_of_nodes(memberships, hubs).withColumn("hub", F.explode("hubs"))
-    bridges = members.select("hub", F.explode(F.array_remove("hubs", F.col("hub")))).distinct()
-    # A hub's label is the one that it hands to its members.
-    starts = hubs.dropna().select(F.col("hub").alias("node"), F.lit(1).alias("hops"), "source")
-    reached = shortest_paths(bridges, starts, edges_per_task).withColumnRenamed("node", "hub")
-    handed = lookup(members, reached, ["hub"], "inner").select("node", "hops", "source")
-    return best_labels(handed.unionByName(marked))
-
-
-def _shared_links(memberships: DataFrame, summary: Column) -> DataFrame:
-    """The links of more than one node, each with one aggregate over its memberships."""
-    is_shared = (F.min("node") < F.max("node")).alias("is_shared")
-    return memberships.groupBy("link").agg(summary, is_shared).where("is_shared").drop("is_shared")
-
-
-def _hubs_of_nodes(memberships: DataFrame, hubs: DataFrame) -> DataFrame:
-    by_node = lookup(memberships, hubs, ["link"], "inner").groupBy("node")
-    return materialize(by_node.agg(F.collect_set("hub").alias("hubs")))
+@dataclass(frozen=True)
+class LinkedNodes:
+    """Stored ``memberships``, and optionally distinct ``ignored`` links that connect nobody."""
+
+    memberships: DataFrame
+    ignored: DataFrame | None = None
+    edges_per_task: int = EDGES_PER_TASK
+
+    def groups(self) -> DataFrame:
+        """``(node, component)`` for every node with a neighbour; a component is its lowest node."""
+        hubs = self._shared_links(self.memberships, F.min("node").alias("hub"))
+        nodes = self._hubs_of_nodes(hubs).withColumn("hub", F.array_min("hubs"))
+        components = connected_components(_bridges(nodes), self.edges_per_task)
+        return salted_lookup(nodes, components.toDF("hub", "component"), ["hub"]).select(
+            "node", F.coalesce("component", "hub").alias("component")
+        )
+
+    def nearest(self, sources: DataFrame) -> DataFrame:
+        """``(node, hops, source)`` for the ``sources`` and every node connected to one of them.
+
+        ``sources`` has the one column ``node``. Among equally near sources the lowest wins.
+        """
+        own_label = {"hops": F.lit(0), "source": F.col("node")}
+        marked = measured(sources.distinct().withColumns(own_label))
+        labelled = lookup(self.memberships, marked, ["node"])
+        shared = self._shared_links(labelled, F.min("source").alias("source"))
+        hubs = materialize(shared.withColumn("hub", F.monotonically_increasing_id()))
+        members = self._hubs_of_nodes(hubs).withColumn("hub", F.explode("hubs"))
+        # A hub's label is the one that it hands to its members.
+        starts = hubs.dropna().select(F.col("hub").alias("node"), F.lit(1).alias("hops"), "source")
+        reached = shortest_paths(_bridges(members), starts, self.edges_per_task)
+        handed = salted_lookup(members, reached.toDF("hub", "hops", "source"), ["hub"], "inner")
+        return best_labels(handed.select("node", "hops", "source").unionByName(marked))
+
+    def _shared_links(self, memberships: DataFrame, summary: Column) -> DataFrame:
+        """The links that connect nodes, each with one aggregate over its memberships."""
+        is_shared = (F.min("node") < F.max("node")).alias("is_shared")
+        shared = memberships.groupBy("link").agg(summary, is_shared).where("is_shared")
+        return shared if self.ignored is None else shared.join(self.ignored, "link", "left_anti")
+
+    def _hubs_of_nodes(self, hubs: DataFrame) -> DataFrame:
+        joined = salted_lookup(self.memberships, hubs.select("link", "hub"), ["link"], "inner")
+        return materialize(joined.groupBy("node").agg(F.collect_set("hub").alias("hubs")))
+
+
+def _bridges(nodes: DataFrame) -> DataFrame:
+    """The distinct edges to each node's ``hub`` from its other ``hubs``."""
+    return nodes.select(F.explode(F.array_remove("hubs", F.col("hub"))), "hub").distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwarden.scaling.graphs import connected_components
-from billwarden.scaling.joins import NO_BROADCAST, lookup
+from billwarden.scaling.joins import NO_BROADCAST, lookup, salted_lookup
 from billwarden.sources.storage import materialize
 
 # Keeps bounds such as 0.8 * 15 from being pushed up by floating-point error.
@@ -59,7 +59,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> SimilarSets:
     ranked = materialize(_ranked_shared_items(sets, threshold))
     alike = ranked.groupBy("size", "shared")
     families = materialize(alike.agg(F.min("id").alias("family"), F.count("*").alias("sets")))
-    members = lookup(ranked, families, ["size", "shared"], "inner").select("id", "family")
+    members = salted_lookup(ranked, families, ["size", "shared"], "inner").select("id", "family")
     own = _jaccard(F.size("shared"), F.col("size") * 2)
     within = families.where(F.col("sets") > 1).select("family", "family", own)
     matches = _across_families(families, threshold).union(within)

@@ -14,8 +14,8 @@ from billwarden.operators.validation import validate
 from billwarden.queries import history, validation
 from billwarden.scaling import windows
 from billwarden.scaling.intervals import lowest_at
-from billwarden.scaling.joins import lookup
-from billwarden.scaling.links import linked_groups, nearest_sources
+from billwarden.scaling.joins import lookup, salted_lookup
+from billwarden.scaling.links import LinkedNodes
 from billwarden.scaling.similar_sets import similar_sets
 from billwarden.scaling.similar_strings import within_two_edits
 from billwarden.session import temporary_settings
@@ -51,6 +51,18 @@ def test_lookup_spreads_a_hot_key_without_a_broadcast(spark, skewed, adaptive):
         assert largest_share(lookup(skewed, totals, ["key"])) < 0.3
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_salting_spreads_exact_copies_and_finds_keys_late_in_the_input(spark):
+    is_copy = F.col("id") >= 40_000
+    copies = spark.range(0, 60_000, numPartitions=150).select(
+        F.when(is_copy, -1).otherwise(F.col("id")).alias("key")
+    )
+    table = spark.createDataFrame([(-1, "hot"), (5, "cold")], "key int, label string")
+    joined = salted_lookup(copies, table, ["key"])
+    assert_rows(joined.groupBy("label").count(), [("hot", 20_000), ("cold", 1), (None, 39_999)])
+    assert largest_share(joined) < 0.25 < largest_share(copies.join(table, "key", "left"))
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
@@ -126,7 +138,7 @@ def test_components_of_long_chains_and_hubs(spark, edges_per_task):
     groups = [group for group in plain.components(graph, graph) if len(group) > 1]
     frame = spark.createDataFrame(memberships, "node bigint, link string")
     expected = [(node, min(group)) for group in groups for node in group]
-    assert_rows(linked_groups(frame, edges_per_task), expected)
+    assert_rows(LinkedNodes(frame, edges_per_task=edges_per_task).groups(), expected)
 
 
 @pytest.mark.parametrize("edges_per_task", [150, 10_000])
@@ -135,11 +147,9 @@ def test_nearest_sources_within_and_across_tasks(spark, edges_per_task):
     memberships = [(node, str(random.randrange(90))) for node in range(-100, 100) for _ in range(2)]
     memberships += [(2**62 + node, str(pair)) for pair in pairwise(range(60)) for node in pair]
     sources = [-7, 3, 55, 2**62, 5000]
-    result = nearest_sources(
-        spark.createDataFrame(memberships, "node bigint, link string"),
-        spark.createDataFrame([(source,) for source in sources], "node bigint"),
-        edges_per_task,
-    )
+    frame = spark.createDataFrame(memberships, "node bigint, link string")
+    starts = spark.createDataFrame(zip(sources), "node bigint")
+    result = LinkedNodes(frame, edges_per_task=edges_per_task).nearest(starts)
     expected = plain.nearest(plain.neighbours(memberships), sources)
     assert_rows(result, [(node, *label) for node, label in expected.items()])
 
@@ -151,7 +161,7 @@ def test_long_chains_do_not_cost_a_pass_per_hop(spark):
     memberships = spark.range(8000).select(F.col("id").alias("node"), link)
     sources = spark.range(0, 8000, 2000).toDF("node")
     started = time.monotonic()
-    result = nearest_sources(memberships, sources, edges_per_task=5000)
+    result = LinkedNodes(memberships, edges_per_task=5000).nearest(sources)
     assert_rows(result, [(node, node % 2000, node - node % 2000) for node in range(8000)])
     assert time.monotonic() - started < 120
 
