@@ -63,7 +63,9 @@ class Outbox:
 
     def post(self, messages: DataFrame) -> None:
         """Add the messages that are not in the outbox yet."""
-        self.messages.append_missing(messages, ["message_id"])
+        # The id alone decides. The time, where messages have one, spares reading older ones.
+        keys = [key for key in ("message_id", "checked_at") if key in messages.columns]
+        self.messages.append_missing(messages, keys)
 
     def deliver(self, transport: Transport, connections: int | None = None) -> None:
         """Send what is still undelivered."""

@@ -2,24 +2,30 @@
 
 Items are ranked from rare to common. Two similar sets must share one of their few rarest items, and
 early enough to leave room for the needed overlap (Xiao et al., "Efficient Similarity Joins for Near
-Duplicate Detection"). Common items, such as boilerplate, thus never pair anything up.
+Duplicate Detection"). Sets are therefore put into one *bucket* per such item, and common items like
+boilerplate never pair anything up. In a large corpus even rare items draw a crowd. Such a bucket is
+divided by the next item that its sets would have to share, and so on.
 
 Sets of one size that differ only in items that no other set has are interchangeable. They form a
 *family* and are searched as one, so a flood of copies costs no more than a single set.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwarden.scaling.graphs import connected_components
 from billwarden.scaling.joins import NO_BROADCAST, lookup, salted_lookup
-from billwarden.sources.storage import materialize
+from billwarden.sources.storage import materialize, measured
 
 # Keeps bounds such as 0.8 * 15 from being pushed up by floating-point error.
 _SLACK = 1e-9
 
+# Sets that still crowd a bucket after this many items are truly alike, and are all compared.
+_MAX_BUCKET_ITEMS = 5
+
 
 @dataclass(frozen=True)
 class SimilarSets:
@@ -51,66 +57,114 @@ class SimilarSets:
         )
 
 
-def similar_sets(sets: DataFrame, threshold: float) -> SimilarSets:
+def similar_sets(sets: DataFrame, threshold: float, crowd: int = 20) -> SimilarSets:
     """Find all ``(id, items)`` rows with a Jaccard similarity of at least ``threshold``.
 
     Repeated rows count once. ``sets`` is read twice, so costly ones should be materialized.
+    ``crowd`` is the number of comparisons that is worth one more bucket entry, and affects the
+    speed only.
     """
     ranked = materialize(_ranked_shared_items(sets, threshold))
-    alike = ranked.groupBy("size", "shared")
-    families = materialize(alike.agg(F.min("id").alias("family"), F.count("*").alias("sets")))
-    members = salted_lookup(ranked, families, ["size", "shared"], "inner").select("id", "family")
+    families = materialize(
+        ranked.groupBy("fingerprint", "size", "shared").agg(
+            F.min("id").alias("family"), F.count("*").alias("sets")
+        )
+    )
+    members = salted_lookup(ranked.select("id", "fingerprint"), families, ["fingerprint"], "inner")
+    across = _with_similarity(_candidates(families, threshold, crowd), families)
     own = _jaccard(F.size("shared"), F.col("size") * 2)
     within = families.where(F.col("sets") > 1).select("family", "family", own)
-    matches = _across_families(families, threshold).union(within)
-    return SimilarSets(members, matches.where(F.col("similarity") >= threshold))
+    matches = across.union(within).where(F.col("similarity") >= threshold)
+    return SimilarSets(members.select("id", "family"), matches)
 
 
 def _ranked_shared_items(sets: DataFrame, threshold: float) -> DataFrame:
-    """``(id, size, shared)``: the items that others have too, rarest first, if there are enough."""
+    """Each set's ``shared`` items, which others have too, rarest first, if there are enough."""
     sized = sets.withColumn("size", F.size("items"))
     occurrences = sized.select("id", "size", F.explode("items").alias("item"))
-    frequencies = (
+    # An item is renamed to the magnitude of its count followed by its hash, which sorts by rarity.
+    magnitude = F.shiftleft(F.floor(F.log2(F.count("*"))), 57)
+    renamed = magnitude + F.shiftrightunsigned(F.xxhash64("item"), 7)
+    names = materialize(
         occurrences.groupBy("item")
-        .agg(F.count("*").alias("count"), (F.min("id") < F.max("id")).alias("is_shared"))
-        .where("is_shared")
+        .agg(F.when(F.min("id") < F.max("id"), renamed).alias("name"))
+        .where(F.isnotnull("name"))
     )
-    rarest_first = F.sort_array(F.collect_set(F.struct("count", "item")))["item"]
+    fingerprint = F.struct(F.xxhash64("size", "shared"), F.xxhash64("shared", "size"))
     return (
-        lookup(occurrences, frequencies.hint(NO_BROADCAST), ["item"], "inner")
+        occurrences.join(names.hint(NO_BROADCAST), "item")
         .groupBy("id")
-        .agg(F.max("size").alias("size"), rarest_first.alias("shared"))
+        .agg(F.max("size").alias("size"), F.sort_array(F.collect_set("name")).alias("shared"))
         .where(F.size("shared") >= F.col("size") * threshold - _SLACK)
+        .withColumn("fingerprint", fingerprint)
     )
 
 
-def _across_families(families: DataFrame, threshold: float) -> DataFrame:
-    """The exact similarity of every two families that could reach ``threshold``."""
-    # Items that no other set has rank first. ``room`` counts the items from this one to the last.
-    size, room = F.col("size"), F.col("room")
-    places = F.size("shared") - F.ceil(size * threshold - _SLACK).cast("int") + 1
-    rarest = families.select(
-        "*", F.posexplode(F.slice("shared", 1, places)).alias("rank", "item")
-    ).select("family", "size", (F.size("shared") - F.col("rank")).alias("room"), "item")
-
-    # Two sets need this share of their summed sizes in common.
+def _candidates(families: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """``(family_a, family_b)`` for every two families that could reach ``threshold``."""
+    # Two sets need this share of their summed sizes in common, which asks more of the smaller one.
     overlap = threshold / (1 + threshold)
-    smaller = rarest.where(room >= size * 2 * overlap - _SLACK)
+    can_be_smaller = F.col("reach") >= F.col("size") * 2 * overlap - _SLACK
     in_order = F.struct("size_a", "family_a") < F.struct("size_b", "family_b")
     needed = (F.col("size_a") + F.col("size_b")) * overlap - _SLACK
-    candidates = (
-        smaller.toDF("family_a", "size_a", "room_a", "item")
-        .join(rarest.toDF("family_b", "size_b", "room_b", "item").hint(NO_BROADCAST), "item")
-        .where(in_order & (F.least("room_a", "room_b") >= needed))
+
+    found = []
+    undivided = families.withColumns({"bucket": F.lit(0), "passed": F.lit(0)})
+    for matched in range(_MAX_BUCKET_ITEMS):
+        entries = materialize(_next_buckets(undivided, matched, threshold))
+        comparisons = F.count_if(can_be_smaller).cast("double") * F.count("*")
+        is_crowded = (comparisons > crowd * F.sum("choices")).alias("is_crowded")
+        crowded = measured(entries.groupBy("bucket").agg(is_crowded).where("is_crowded"))
+        finished = matched + 1 == _MAX_BUCKET_ITEMS or crowded.isEmpty()
+        sparse = entries if finished else lookup(entries, crowded, ["bucket"], "left_anti")
+        smaller, larger = _side(sparse.where(can_be_smaller), "a"), _side(sparse, "b")
+        found.append(smaller.join(larger.hint(NO_BROADCAST), "bucket"))
+        if finished:
+            break
+        crowds = lookup(entries, crowded, ["bucket"], "left_semi")
+        undivided = lookup(crowds, families.select("family", "shared"), ["family"])
+    return (
+        reduce(DataFrame.unionByName, found)
+        .where(in_order & (F.least("reach_a", "reach_b") >= needed))
         .select("family_a", "family_b")
         .distinct()
     )
+
+
+def _next_buckets(families: DataFrame, matched: int, threshold: float) -> DataFrame:
+    """Extend each ``bucket`` of ``matched`` items by every item that could be the next in common.
+
+    ``passed`` counts a family's shared items that are matched or skipped. ``reach`` is the overlap
+    if none is skipped from here on, and ``choices`` the number of items that could come next.
+    """
+    least_overlap = F.ceil(F.col("size") * threshold - _SLACK).cast("int")
+    reach = matched + F.size("shared") - F.col("passed")
+    # Tiny sets may have no further item in common, so all sets end in the same fillers.
+    padded = F.concat("shared", F.array_repeat(F.lit(-1), matched))
+    ahead = F.slice(padded, F.col("passed") + 1, reach - least_overlap + 1)
+    skipped = F.col("skipped")
+    return families.select("*", F.posexplode(ahead).alias("skipped", "item")).select(
+        "family",
+        "size",
+        F.xxhash64("bucket", "item").alias("bucket"),
+        (F.col("passed") + skipped + 1).alias("passed"),
+        (reach - skipped).alias("reach"),
+        (reach - skipped - least_overlap + 1).alias("choices"),
+    )
+
+
+def _side(entries: DataFrame, side: str) -> DataFrame:
+    columns = ("family", "size", "reach")
+    return entries.select("bucket", *(F.col(name).alias(f"{name}_{side}") for name in columns))
+
+
+def _with_similarity(pairs: DataFrame, families: DataFrame) -> DataFrame:
     for side in "ab":
         contents = families.select("family", F.struct("size", "shared"))
-        candidates = lookup(candidates, contents.toDF(f"family_{side}", side), [f"family_{side}"])
+        pairs = lookup(pairs, contents.toDF(f"family_{side}", side), [f"family_{side}"], "inner")
     common = F.size(F.array_intersect("a.shared", "b.shared"))
     similarity = _jaccard(common, F.col("a.size") + F.col("b.size"))
-    return candidates.select("family_a", "family_b", similarity.alias("similarity"))
+    return pairs.select("family_a", "family_b", similarity.alias("similarity"))
 
 
 def _jaccard(common: Column, summed_sizes: Column) -> Column:

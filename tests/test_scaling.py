@@ -208,7 +208,8 @@ def test_no_pair_within_two_edits_is_missed(spark, crowd):
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
-def test_no_pair_of_similar_sets_is_missed(spark, threshold):
+@pytest.mark.parametrize("crowd", [0, 3, 1000])
+def test_no_pair_of_similar_sets_is_missed(spark, threshold, crowd):
     random = Random(5)
     bases = [random.sample(range(60), size) for size in (1, 4, 5, 9, 10, 15, 20, 35)]
     sets = [
@@ -220,7 +221,18 @@ def test_no_pair_of_similar_sets_is_missed(spark, threshold):
     frame = spark.createDataFrame(delivered + delivered[::3], "id bigint, items array<bigint>")
     pairs = [(i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(enumerate(sets), 2)]
     expected = [pair for pair in pairs if pair[2] >= threshold]
-    assert_rows(similar_sets(frame, threshold).pairs(), expected)
+    assert_rows(similar_sets(frame, threshold, crowd).pairs(), expected)
+
+
+def test_sets_without_any_rare_item_are_not_all_compared(spark):
+    # Each item is in 750 sets. The last hundred sets repeat the first, with one more item.
+    original, length = F.col("id") % 50_000, 30 + F.floor(F.col("id") / 50_000)
+    draws = F.transform(F.sequence(F.lit(1), length), lambda n: F.xxhash64(original, n) % 1000)
+    sets = spark.range(50_100).withColumn("items", F.array_distinct(draws))
+    started = time.monotonic()
+    pairs = similar_sets(sets, 0.8).pairs().drop("similarity")
+    assert_rows(pairs, [(number, 50_000 + number) for number in range(100)])
+    assert time.monotonic() - started < 120
 
 
 def test_a_flood_of_near_copies_is_searched_as_one_set(spark):
