@@ -51,7 +51,8 @@ def salted_lookup(
     """
     if rows.isStreaming or _fits_broadcast(table):
         return _join(rows, table, keys, how)
-    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    # Equal keys of different types, such as int and bigint, must have the same digest.
+    digest = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys))
     if not (hot := _frequent(rows if origin is None else origin, digest)):
         return _join(rows, table, keys, how)
     salts = F.when(digest.isin(hot), _SALTS).otherwise(1)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from billwarden.scaling.graphs import connected_components
 from billwarden.scaling.joins import NO_BROADCAST, lookup, salted_lookup
+from billwarden.scaling.partitions import shuffle_partitions
 from billwarden.sources.storage import materialize, measured
 
 # Keeps bounds such as 0.8 * 15 from being pushed up by floating-point error.
@@ -38,10 +39,19 @@ class SimilarSets:
     matches: DataFrame
 
     def pairs(self) -> DataFrame:
-        """Every similar pair of sets once, as ``(first_id, second_id, similarity)``."""
-        pairs = self.matches
-        for side in "ab":
-            pairs = pairs.join(self.members.toDF(side, f"family_{side}"), f"family_{side}")
+        """Every similar pair of sets once, as ``(first_id, second_id, similarity)``.
+
+        One side is cut into blocks, so that all tasks share in listing the pairs of a large family.
+        """
+        tasks = shuffle_partitions(self.members)
+        side_a, side_b = (self.members.toDF(side, f"family_{side}") for side in "ab")
+        side_b = side_b.withColumn("block", F.pmod(F.xxhash64("b"), F.lit(tasks * 8)))
+        pairs = (
+            self.matches.join(side_b.drop("b").distinct(), "family_b")
+            .join(side_a, "family_a")
+            .repartition(tasks, "family_b", "block")
+            .join(side_b.hint(NO_BROADCAST), ["family_b", "block"])
+        )
         once = (F.col("family_a") != F.col("family_b")) | (F.col("a") < F.col("b"))
         first, second = F.least("a", "b").alias("first_id"), F.greatest("a", "b").alias("second_id")
         return pairs.where(once).select(first, second, "similarity")
@@ -52,7 +62,7 @@ class SimilarSets:
         matched = edges.select(F.explode(F.array("family_a", "family_b")).alias("family"))
         components = connected_components(edges).toDF("family", "component")
         families = matched.distinct().join(components, "family", "left")
-        return lookup(self.members, families, ["family"], "inner").select(
+        return salted_lookup(self.members, families, ["family"], "inner").select(
             "id", F.coalesce("component", "family").alias("group_id")
         )
 
@@ -75,7 +85,7 @@ def similar_sets(sets: DataFrame, threshold: float, crowd: int = 20) -> SimilarS
     own = _jaccard(F.size("shared"), F.col("size") * 2)
     within = families.where(F.col("sets") > 1).select("family", "family", own)
     matches = across.union(within).where(F.col("similarity") >= threshold)
-    return SimilarSets(members.select("id", "family"), matches)
+    return SimilarSets(materialize(members.select("id", "family")), matches)
 
 
 def _ranked_shared_items(sets: DataFrame, threshold: float) -> DataFrame:

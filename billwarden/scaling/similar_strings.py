@@ -8,6 +8,7 @@ Where a crowd of targets has the same rest, as with names that differ only in a
 members are not compared with the probes. The same search is repeated on the touched pieces alone.
 """
 
+from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +37,7 @@ def within_two_edits(probes: DataFrame, targets: DataFrame, crowd: int = 100) ->
     A probe is compared with at most ``crowd`` targets per key. That affects the speed only.
     """
     left, right = _whole(probes), _whole(targets)
-    candidates = None
+    found = []
     while True:
         left, right = _cut(left, _PROBE_GUESSES), _cut(right, _TARGET_GUESSES)
         # Two characters cannot be narrowed down any further, and targets that close do qualify.
@@ -44,12 +45,12 @@ def within_two_edits(probes: DataFrame, targets: DataFrame, crowd: int = 100) ->
         crowded = measured(divisible.where(F.col("count") > crowd).select("rest"))
         finished = crowded.isEmpty()
         sparse = right if finished else lookup(right, crowded, ["rest"], "left_anti")
-        pairs = _side(left, "probe").join(_side(sparse, "target").hint(NO_BROADCAST), "rest")
-        candidates = pairs if candidates is None else candidates.unionByName(pairs)
+        found.append(_side(left, "probe").join(_side(sparse, "target").hint(NO_BROADCAST), "rest"))
         if finished:
             break
         left = materialize(lookup(left, crowded, ["rest"], "left_semi"))
         right = materialize(lookup(right, crowded, ["rest"], "left_semi"))
+    candidates = reduce(DataFrame.unionByName, found)
     distance = F.levenshtein("probe", "target", 2).alias("distance")
     return candidates.select("probe", "target", distance).where(F.col("distance") >= 0).distinct()
 

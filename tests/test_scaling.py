@@ -242,6 +242,12 @@ def test_a_flood_of_near_copies_is_searched_as_one_set(spark):
     assert_rows(found.groups().groupBy("group_id").count(), [(0, 20_000)])
 
 
+def test_the_pairs_of_many_copies_are_listed_by_all_tasks(spark):
+    pairs = similar_sets(spark.range(600).withColumn("items", F.lit([1, 2])), 0.8).pairs()
+    assert pairs.distinct().count() == pairs.count() == 600 * 599 // 2
+    assert largest_share(pairs) < 0.3
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_outliers_of_a_hot_company_are_not_found_in_one_task(spark, skewed):
     cost = (F.pmod(F.xxhash64("row_id"), F.lit(10_000)) / 100).cast("decimal(12,2)")
