@@ -114,7 +114,7 @@ def run_response_validation(
     spark = submissions.sparkSession
     schema = schemas.per_invoice(f"operation_id string, {schemas.VERDICT}")
     table = VersionedTable(spark, f"{output}/verdicts", schema)
-    fields = extract_fields(latest_readings(submissions, polls))
+    fields = materialize(extract_fields(latest_readings(submissions, polls)))
     table.publish(validate(fields, read_vendors(vendors)))
     verdicts = table.read()
     Records(spark, output, "bigint").rejects.append_missing(rejects(verdicts), ["invoice_id"])

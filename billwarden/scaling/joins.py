@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billwarden.scaling.partitions import scan_splits
+
 # A hint for joins of exploded rows. Spark estimates them at their size before the explosion, and
 # might otherwise broadcast far more than its threshold allows.
 NO_BROADCAST = "merge"
@@ -46,8 +48,8 @@ def salted_lookup(
     """A ``lookup`` that spreads hot keys over tasks itself, whatever the session's settings.
 
     The keys are sampled, which costs next to nothing if ``rows`` come straight from storage. If
-    they do not, pass the stored rows that they stem from as ``origin``. The sample only decides
-    where rows are joined, never which.
+    they do not, pass the stored rows that they stem from as ``origin``, or else this is a plain
+    ``lookup``. The sample only decides where rows are joined, never which.
     """
     if rows.isStreaming or _fits_broadcast(table):
         return _join(rows, table, keys, how)
@@ -72,8 +74,8 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> D
 
 def _frequent(rows: DataFrame, value: Column) -> list[int]:
     """The hot values among ``rows``. Unlike ``sample``, this leaves most splits unread."""
-    splits = rows.rdd.getNumPartitions()
-    if splits < 2:
+    splits = scan_splits(rows) if _splits_skewed_joins(rows) else rows.rdd.getNumPartitions()
+    if splits is None or splits < 2:
         return []
     chosen = list(range(0, splits, math.ceil(splits / _SAMPLE_SPLITS)))
     place_in_split = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)

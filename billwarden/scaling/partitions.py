@@ -1,5 +1,7 @@
 """How many tasks a step runs in."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 
@@ -8,13 +10,25 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
+def scan_splits(rows: DataFrame) -> int | None:
+    """The number of splits of rows that come straight from storage.
+
+    It is ``None`` if they take a shuffle, a broadcast or Python, which a mere look must not run.
+    """
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    if re.search(r"(?m)^\W*(\w*Exchange|MapIn\w+|\w+EvalPython)\b", plan):
+        return None
+    return rows.rdd.getNumPartitions()
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that would leave half the cores idle. Larger scans are not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    splits, cores = scan_splits(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if splits and splits * 2 <= cores else rows
 
 
-def useful_partitions(scan: DataFrame) -> int:
-    """``shuffle_partitions``, or fewer if the scan is too small to be worth that many."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return min(shuffle_partitions(scan), max(scan.rdd.getNumPartitions(), cores))
+def useful_partitions(rows: DataFrame) -> int:
+    """``shuffle_partitions``, or fewer for a scan that is too small to be worth that many."""
+    wanted, cores = shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism
+    splits = scan_splits(rows)
+    return wanted if splits is None else min(wanted, max(splits, cores))

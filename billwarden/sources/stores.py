@@ -125,9 +125,7 @@ class MonthlyTable(_ParquetFolder):
     def replace_months(self, rows: DataFrame) -> None:
         """Replace the months that occur in ``rows``, all at once. Undated rows form one month."""
         by_month = self._conform(rows).withColumn("month", utc_month(self.time))
-        # Rebalancing gathers small months into few files and splits large ones over many tasks.
-        writer = by_month.hint("rebalance", "month").write.partitionBy("month")
-        publish(self.spark, self.path, writer.parquet)
+        publish(self.spark, self.path, by_month.write.partitionBy("month").parquet)
 
 
 class BatchTable(_ParquetFolder):

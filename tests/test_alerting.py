@@ -1,3 +1,5 @@
+"""Posting and delivering alerts, through reruns, refusals and crashes."""
+
 import smtplib
 import time
 from contextlib import contextmanager

@@ -1,3 +1,5 @@
+"""Every command, run as a user would."""
+
 import pytest
 
 from billwarden import schemas
@@ -46,7 +48,8 @@ def test_queries_are_listed_and_run_by_name(spark, office_dir, tmp_path, capsys)
 def test_single_stages_can_be_run(tmp_path, job_arguments):
     command = ["stages", *job_arguments, "--plain-text", "--checked-at", "2023-06-01"]
     main([*command, "--only", "extract", "recognize"])
-    assert {folder.name for folder in (tmp_path / "out").iterdir()} == {"texts", "fields"}
+    written = {folder.name for folder in (tmp_path / "out").iterdir()}
+    assert written == {"progress", "texts", "fields"}
 
 
 def test_an_archive_is_recognized(spark, tmp_path, capsys):

@@ -1,3 +1,5 @@
+"""Finding fields in text. All texts and accounts are made up for the tests."""
+
 import time
 from decimal import Decimal
 

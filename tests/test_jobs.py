@@ -1,6 +1,8 @@
 """Batch jobs from end to end, and what they do when they are stopped or run again."""
 
+import time
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from billwarden.plans.stages import STAGES, StagedRun
 from billwarden.plans.validation import Records, run_folder_validation
 from billwarden.plans.vendors import enroll_senders, merge_changes
 from billwarden.queries import vendors_sql
+from billwarden.services.ocr import OcrService
+from billwarden.sources.handoffs import read_texts
 from billwarden.sources.sql_tables import audit_table, scratch_database, vendor_table
 from billwarden.sources.tables import Tables
 from tests import office
@@ -76,6 +80,31 @@ def test_a_staged_run_may_stop_after_every_stage(spark, tmp_path):
     assert_recorded_once(run.records, tmp_path)
 
 
+def test_a_stop_in_the_middle_of_ocr_keeps_what_was_read(spark, tmp_path):
+    class Crashing(office.CountingBackend):
+        """Ends its task at the file ``Last``, once the other task's text has been kept."""
+
+        def submit(self, content):
+            deadline = time.monotonic() + 20
+            while content == b"Last":
+                kept = (file.read_bytes() for file in tmp_path.glob("out/progress/*/part-*"))
+                if any(b"first.png" in file for file in kept) or time.monotonic() > deadline:
+                    raise SystemExit
+                time.sleep(0.05)
+            return office.CountingBackend.submit(self, content)
+
+    files = spark.range(0, 2, numPartitions=64).selectExpr(
+        "if(id = 0, 'first.png', 'last.png') path", "binary(if(id = 0, 'First', 'Last')) content"
+    )
+    run = StagedRun(spark, f"{tmp_path}/out", at())
+    with pytest.raises(Exception, match="SystemExit"):
+        run.recognize(files, OcrService(partial(Crashing, tmp_path), poll_interval=0))
+    run.recognize(files, office.counted_ocr(tmp_path))
+    texts = read_texts(spark, f"{tmp_path}/out/texts").select("invoice_id", "text")
+    assert_rows(texts, [("first.png", "First\n"), ("last.png", "Last\n")])
+    assert office.submissions(tmp_path) == 2
+
+
 def test_audit_append_completes_a_partial_one_and_quarantines_once(spark, tmp_path):
     verdicts = [(1, at(), "A,1"), (1, at(microseconds=1), "A,2"), (2, at(), "B,9"), (3, at(), ",1")]
     lines = spark.createDataFrame(verdicts * 2, schemas.TABLES["verdict_lines"])
@@ -90,7 +119,7 @@ def test_audit_append_completes_a_partial_one_and_quarantines_once(spark, tmp_pa
 
 def test_one_month_of_the_archive_can_be_replaced_alone(spark, tmp_path):
     def archive(*checks):
-        audit = [(number, "A", True, None, time) for number, time in checks]
+        audit = [(number, "A", True, None, moment) for number, moment in checks]
         frame = spark.createDataFrame(audit, schemas.TABLES["audit_log"])
         return archive_audit(frame, str(tmp_path)).select("invoice_id", "copies", "check_month")
 

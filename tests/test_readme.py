@@ -1,16 +1,23 @@
+"""The README stays true to the code."""
+
 import re
 from pathlib import Path
 
+import pytest
+
 from billwarden.cli import find_queries
 
-README = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+
+@pytest.fixture
+def readme():
+    return (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
 
 
-def test_the_example_raises_an_alert(spark, capsys):
-    [example] = re.findall(r"```python\n(.*?)```", README, re.DOTALL)
+def test_the_example_raises_an_alert(spark, readme, capsys):
+    [example] = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
     exec(example, {})
     assert "Validation for ACME failed on" in capsys.readouterr().out
 
 
-def test_every_query_is_listed():
-    assert [name for name in find_queries() if f"| `{name}` |" not in README] == []
+def test_every_query_is_listed(readme):
+    assert [name for name in find_queries() if f"| `{name}` |" not in readme] == []

@@ -1,3 +1,5 @@
+"""The OCR job and its backends, against made-up services that misbehave."""
+
 import io
 import json
 import sys

@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from billwarden.operators.extraction import extract_fields
+from billwarden.operators.files import scan_invoice_files
 from billwarden.operators.ocr_logs import resolve_operations
+from billwarden.operators.recognition import recognize_texts
 from billwarden.operators.reports import outlying_costs
 from billwarden.operators.validation import validate
 from billwarden.queries import history, validation
@@ -20,7 +23,7 @@ from billwarden.scaling.similar_sets import similar_sets
 from billwarden.scaling.similar_strings import within_two_edits
 from billwarden.session import temporary_settings
 from billwarden.sources.tables import Tables
-from tests import plain
+from tests import office, plain
 from tests.support import assert_rows, executed_plan, rows
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -257,6 +260,15 @@ def test_outliers_of_a_hot_company_are_not_found_in_one_task(spark, skewed):
         assert largest_share(outliers) < 0.3
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_looking_for_hot_keys_never_repeats_ocr(spark, tmp_path):
+    files = scan_invoice_files(spark, office.fill_inbox(tmp_path / "in"))
+    fields = extract_fields(recognize_texts(files, office.counted_ocr(tmp_path)))
+    verdicts = validate(fields, office.vendors(spark)).select("invoice_id", "name", "result_code")
+    assert_rows(verdicts, office.verdicts())
+    assert office.submissions(tmp_path) == len(office.SCANS)
+
+
 def test_validation_stays_in_the_jvm_and_broadcasts_only_under_the_threshold(spark, office_dir):
     tables = Tables(spark, office_dir)
     plan = executed_plan(validate(tables.fields(), tables.vendors()).select("result_code"))

@@ -1,3 +1,5 @@
+"""Verdicts and what follows from them. All invoices are made up for the tests."""
+
 from datetime import UTC, datetime
 
 import pytest
