@@ -28,7 +28,7 @@ def fit(examples: DataFrame, signal_count: int) -> LogisticRegressionModel:
         F.array_repeat(F.lit(0.0), signal_count).alias("signals"), (F.col("id") == 1).alias("label")
     )
     training = examples.select("signals", "label").unionByName(prior)
-    return LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4).fit(
+    return LogisticRegression(regParam=0.001, maxIter=20, tol=1e-4).fit(
         training.select(array_to_vector("signals").alias("features"), F.col("label").cast("double"))
     )
 

@@ -1,4 +1,4 @@
-"""Searches over graphs of any size and depth. Nodes are ``bigint`` ids.
+"""Connected components and shortest paths. Nodes are ``bigint`` ids.
 
 Both searches alternate two steps. Each task first solves its own bounded share of the edges, then
 a shuffle passes the findings between tasks. Every pass ends in a checkpoint, and there is no limit
@@ -29,18 +29,19 @@ _LABEL = pa.struct([("node", pa.int64()), ("hops", pa.int32()), ("source", pa.in
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``(node, component)`` for the nodes that two-column edges join; the lowest node names it.
 
-    The passes are the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond", so even long chains need few of them.
+    Each pass hooks nodes onto lower ones and then shortcuts them to their grandparents, so the
+    number of passes grows with the logarithm of the longest chain.
     """
     edges = materialize(edges.toDF("node", "parent"))
     tasks = _task_count(edges, edges_per_task)
+    # At first a node may have most of the edges. After one pass it has at most one per task.
+    shares = edges.repartition(tasks, "node", "parent")
     while True:
-        shares = edges.repartition(tasks, "node")
         edges = materialize(shares.mapInArrow(_join_trees, "node bigint, parent bigint"))
         if tasks == 1 or _only_stars(edges):
             break
         # Without measuring, this self-join would square Spark's size estimate on every pass.
-        edges = measured(_skip_to_grandparents(edges))
+        shares = measured(_skip_to_grandparents(edges)).repartition(tasks, "node")
     roots = edges.select(F.col("parent").alias("node"), "parent").distinct()
     return edges.unionByName(roots).withColumnRenamed("parent", "component")
 

@@ -24,6 +24,9 @@ _SAMPLE_SPLITS = 100
 _HOT_ROWS = 40
 _SALTS = 256
 
+# An input of so few splits is too small for a hot key to matter.
+_FEW_SPLITS = 4
+
 _SALT = "_salt"
 
 
@@ -75,7 +78,7 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> D
 def _frequent(rows: DataFrame, value: Column) -> list[int]:
     """The hot values among ``rows``. Unlike ``sample``, this leaves most splits unread."""
     splits = scan_splits(rows) if _splits_skewed_joins(rows) else rows.rdd.getNumPartitions()
-    if splits is None or splits < 2:
+    if splits is None or splits <= _FEW_SPLITS:
         return []
     chosen = list(range(0, splits, math.ceil(splits / _SAMPLE_SPLITS)))
     place_in_split = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)

@@ -18,7 +18,7 @@ from billwarden.scaling.graphs import (
     connected_components,
     shortest_paths,
 )
-from billwarden.scaling.joins import lookup, salted_lookup, salted_lookup
+from billwarden.scaling.joins import lookup, salted_lookup
 from billwarden.sources.storage import materialize, measured
 
 
@@ -30,7 +30,10 @@ def links(rows: DataFrame, values: Mapping[str, Column], *kept: Column | str) ->
 
 @dataclass(frozen=True)
 class LinkedNodes:
-    """Stored ``memberships``, and optionally distinct ``ignored`` links that connect nobody."""
+    """A graph of ``memberships``, which are read several times and should be cheap to read.
+
+    ``ignored`` may list links, each once, that are shared but connect nobody.
+    """
 
     memberships: DataFrame
     ignored: DataFrame | None = None
