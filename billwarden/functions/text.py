@@ -32,7 +32,10 @@ def non_empty(value: Column | str) -> Column:
 
 def name_key(name: Column | str) -> Column:
     """The key of a name printed on an invoice: stripped and lower-cased."""
-    return F.lower(strip(name))
+    name = as_column(name)
+    # Nearly every job does this for every row, and a look at both ends is far cheaper than a strip.
+    unpadded = name.between("!", "~") & F.substring(name.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.lower(F.when(unpadded, name).otherwise(strip(name)))
 
 
 def vendor_key(name: Column | str) -> Column:

@@ -15,7 +15,7 @@ from billwarden.operators.validation import (
     unknown_vendors,
     vendor_directory,
 )
-from billwarden.scaling.joins import NO_BROADCAST, lookup
+from billwarden.scaling.joins import NO_BROADCAST, lookup, salted_lookup
 from billwarden.scaling.similar_strings import within_two_edits
 from billwarden.sources.storage import materialize
 
@@ -35,8 +35,8 @@ def frequent_names(fields: DataFrame, vendors: DataFrame, min_share: float = 0.0
 
 def near_miss_names(fields: DataFrame, vendors: DataFrame, min_length: int = 6) -> DataFrame:
     """For each unknown name within two edits of a vendor's, the nearest such vendor."""
-    unknown = unknown_name_counts(fields, vendors).where(F.length("name_key") >= min_length)
-    unknown = materialize(unknown)
+    counts = unknown_name_counts(fields, vendors)
+    unknown = materialize(counts.where(F.length("name_key") >= min_length))
     known = first_vendor_per_name(vendors).select(
         "vendor_key", "vendor_id", F.col("name").alias("vendor_name")
     )
@@ -64,13 +64,13 @@ def match_by_details(fields: DataFrame, vendors: DataFrame) -> DataFrame:
         .agg(F.min("vendor_id").alias("vendor_id"), F.count("*").alias("vendors"))
     )
     unknown = once_per_invoice(unknown_vendors(fields, vendors).select("invoice_id", *DETAILS))
-    probes = _detail_combinations(unknown, "invoice_id")
+    probes = _detail_combinations(materialize(unknown), "invoice_id")
     all_three = F.col("size") == len(DETAILS)
     full_match = F.min(F.when(all_three, F.col("vendor_id")))
     # A vendor that agrees in all three details is in each of the three pairs, but counts once.
     weight = F.when(all_three, -2).otherwise(1)
     return (
-        lookup(probes, index.hint(NO_BROADCAST), [*DETAILS, "size"], "inner")
+        salted_lookup(probes, index.hint(NO_BROADCAST), [*DETAILS, "size"], "inner")
         .groupBy("invoice_id")
         .agg(
             F.coalesce(full_match, F.min("vendor_id")).alias("vendor_id"),

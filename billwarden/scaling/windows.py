@@ -12,6 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from billwarden.scaling.partitions import shuffle_partitions
 from billwarden.sources.storage import materialize
 
 _SLICE = "_slice"
@@ -93,8 +94,7 @@ class OrderedGroups:
         ranges = located.repartitionByRange(*keys, *order, _SLICE)
         # Range bounds are sampled, so the slices are stored to look the same to every reader.
         stored = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        slices = max(stored.rdd.getNumPartitions(), 1)
-        return cls(stored.repartitionById(slices, _SLICE), keys, order)
+        return cls(stored.repartitionById(shuffle_partitions(rows), _SLICE), keys, order)
 
     def scan(self, **scans: Scan) -> Self:
         """Add one column per scan."""
@@ -122,6 +122,7 @@ class OrderedGroups:
         summaries = self.sliced.groupBy(_SLICE, *self.keys).agg(
             *(scan.summarize(position).alias(name) for name, scan in scans.items())
         )
+        # This window sees one row per slice of a group, so it stays tiny even without any keys.
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carries = {name: scan.carry(F.col(name), slices) for name, scan in scans.items()}
         divided = F.count("*").over(_up_to(slices, Window.unboundedFollowing)) > 1
