@@ -25,14 +25,16 @@ from billwarden.services.mail import Addresses, SmtpTransport, Transport, record
 from billwarden.services.ocr import PLAIN_TEXT_OCR, CommandBackend, HttpBackend, OcrService
 from billwarden.session import build_session
 from billwarden.sources import sql_tables
+from billwarden.sources.database import Database
 from billwarden.sources.folders import read_text_folder
 from billwarden.sources.handoffs import read_vendor_snapshot
 from billwarden.sources.storage import require_outside
 from billwarden.streaming.scans import FolderValidation
 
-SECRETS = """environment variables:
+ENVIRONMENT = """environment variables:
   BILLWARDEN_JDBC_URL         the database with the vendor, audit and history tables
   BILLWARDEN_JDBC_PROPERTIES  its connection properties, as a JSON object
+  BILLWARDEN_JDBC_STAGING     "off" if its account may not create tables
   BILLWARDEN_OCR_HEADERS      request headers for the OCR service, as a JSON object
   BILLWARDEN_SMTP_USER, BILLWARDEN_SMTP_PASSWORD"""
 
@@ -170,16 +172,17 @@ def _count_by(column: str, rows: DataFrame) -> None:
     rows.groupBy(column).count().orderBy(column).show()
 
 
-def _secret(name: str, default: str | None = None) -> str:
+def _environment(name: str, default: str | None = None) -> str:
     value = os.environ.get(name, default)
     if value is None:
         raise SystemExit(f"billwarden: the environment variable {name} is not set")
     return value
 
 
-def _database() -> sql_tables.Database:
-    properties = json.loads(_secret("BILLWARDEN_JDBC_PROPERTIES", "{}"))
-    return sql_tables.Database(_secret("BILLWARDEN_JDBC_URL"), properties)
+def _database() -> Database:
+    properties = json.loads(_environment("BILLWARDEN_JDBC_PROPERTIES", "{}"))
+    staging = _environment("BILLWARDEN_JDBC_STAGING", "on") != "off"
+    return Database(_environment("BILLWARDEN_JDBC_URL"), properties, staging=staging)
 
 
 def _vendors(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -201,7 +204,7 @@ def _ocr(options: argparse.Namespace) -> OcrService:
     if options.ocr_command:
         connect = partial(CommandBackend, shlex.split(options.ocr_command))
         return OcrService(connect, per_task=1, max_in_flight=options.max_in_flight)
-    headers = json.loads(_secret("BILLWARDEN_OCR_HEADERS", "{}"))
+    headers = json.loads(_environment("BILLWARDEN_OCR_HEADERS", "{}"))
     connect = partial(HttpBackend, *options.ocr_urls, headers)
     return OcrService(connect, max_in_flight=options.max_in_flight)
 
@@ -213,12 +216,12 @@ def _addresses(options: argparse.Namespace) -> Addresses:
 def _transport(options: argparse.Namespace) -> Transport:
     if options.record_mail:
         return recording_transport
-    login = _secret("BILLWARDEN_SMTP_USER"), _secret("BILLWARDEN_SMTP_PASSWORD")
+    login = _environment("BILLWARDEN_SMTP_USER"), _environment("BILLWARDEN_SMTP_PASSWORD")
     return SmtpTransport(options.smtp_host, *login, options.smtp_port)
 
 
 def _parser() -> argparse.ArgumentParser:
-    layout = {"epilog": SECRETS, "formatter_class": argparse.RawDescriptionHelpFormatter}
+    layout = {"epilog": ENVIRONMENT, "formatter_class": argparse.RawDescriptionHelpFormatter}
     parser = argparse.ArgumentParser("billwarden", **layout)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 

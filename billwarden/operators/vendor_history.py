@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billwarden.functions.text import DETAILS, compared, name_key, vendor_key
+from billwarden.functions.text import DETAILS, compared, identifying, name_key, vendor_key
 from billwarden.functions.times import DAY, elapsed, micros
 from billwarden.operators.extraction import once_per_invoice
 from billwarden.operators.validation import code_against
@@ -92,6 +92,23 @@ def reverted_accounts(
     )
 
 
+def unconfirmed_accounts(fields: DataFrame, vendors: DataFrame, changes: DataFrame) -> DataFrame:
+    """The vendors whose account the feed replaced by one that none of their invoices shows."""
+    key = ["name_key", "account"]
+    account = identifying("bank_account").alias("account")
+    earlier = vendors.select("vendor_id", F.col("bank_account").alias("previous_account"))
+    replaced = (
+        apply_changes(vendors, changes)
+        .join(earlier, "vendor_id")
+        .select("*", vendor_key("name").alias("name_key"), account)
+        .where(F.col("account") != compared("bank_account", "previous_account"))
+    )
+    shown = fields.select(name_key("name").alias("name_key"), account).distinct()
+    return replaced.join(shown, key, "left_anti").select(
+        "vendor_id", "name", "previous_account", "bank_account", "changed_at"
+    )
+
+
 def backdated_changes(changes: DataFrame, tolerance: timedelta = DAY) -> DataFrame:
     """The changes that take effect over ``tolerance`` before both changes entered around them.
 

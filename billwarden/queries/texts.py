@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from billwarden.operators import billing, near_duplicates
+from billwarden.operators.due_dates import due_dates
 from billwarden.operators.extraction import field_coverage
 from billwarden.plans.stages import save_fields
 from billwarden.sources.storage import new_run_folder
@@ -65,6 +66,15 @@ def unbalanced_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.unbalanced_totals(Tables(spark, data_dir).texts())
 
 
+def invoice_due_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each invoice falls due, so that the most urgent failed checks are cleared first.
+
+    One row per invoice, with nulls where it prints no valid date or no terms. Whether the day or
+    the month comes first is inferred from the other invoices that word their date line alike.
+    """
+    return due_dates(Tables(spark, data_dir).texts())
+
+
 def near_duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of invoices that share at least 80% of their three-word phrases.
 

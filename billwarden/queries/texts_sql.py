@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of ``texts``."""
 
-from billwarden.queries.common_sql import TEXT_VERDICTS, TEXTS, key, strip, with_fields, words
+from billwarden.queries.common_sql import TEXT_VERDICTS, TEXTS, key, strip, utc, with_fields, words
 
 EXTRACTED_FIELDS_SQL = f"""
 SELECT invoice_id, name, phone, email, bank_account FROM {with_fields(TEXTS)}
@@ -58,6 +58,29 @@ WHERE regexp_full_match(line, '((?i:tax)\b.*|.*\d\.\d\d\D*)[ $]-?\d[\d,]*\.\d\d'
 GROUP BY invoice_id, total_cost HAVING excess <> 0
 """
 
+DUE_DATES_SQL = rf"""
+WITH printed AS (
+    SELECT invoice_id, received_at,
+        [l FOR l IN lines IF regexp_full_match(
+            l, '\D*(\d\d\d\d[-/.]\d\d[-/.]\d\d|\d\d[-/.]\d\d[-/.]\d\d\d\d)')][1] AS line,
+        regexp_extract(line, '\D*') AS label, regexp_extract_all(line, '\d+') AS n,
+        TRY_CAST(regexp_extract(regexp_extract(text,
+            '(?i)(net|due in|after day) \d\d?\d?(\D|\z)|(\A|\D)\d\d?\d? days'), '\d+') AS INT)
+            AS payment_days
+    FROM {_BILLS}),
+voted AS (
+    SELECT *, sum((n[2]::INT > 12)::INT - (n[1]::INT > 12)::INT) FILTER (len(n[3]) = 4)
+        OVER (PARTITION BY label) > 0 AS month_first
+    FROM printed)
+SELECT invoice_id,
+    TRY_CAST(array_to_string(
+        CASE WHEN len(n[1]) = 4 THEN n WHEN month_first THEN [n[3], n[1], n[2]]
+            ELSE list_reverse(n) END, '-') AS DATE) AS issued_on,
+    payment_days, issued_on + payment_days AS due_on,
+    (due_on - {utc("received_at")}::DATE)::INT AS days_left
+FROM voted
+"""
+
 NEAR_DUPLICATE_PAIRS_SQL = f"""
 WITH phrases AS (
     SELECT invoice_id, len(phrases) AS size, unnest(phrases) AS phrase

@@ -99,6 +99,17 @@ def reverted_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendor_history.reverted_accounts(tables.vendors(), tables.read("vendor_changes"))
 
 
+def unconfirmed_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New accounts in the master that the vendor itself has never printed on an invoice.
+
+    One row per such vendor, to be confirmed before the next payment. ``previous_account`` is the
+    one from before the feed, and ``changed_at`` is the vendor's latest change of any kind.
+    """
+    tables = Tables(spark, data_dir)
+    changes = tables.read("vendor_changes")
+    return vendor_history.unconfirmed_accounts(tables.fields(), tables.vendors(), changes)
+
+
 def backdated_vendor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes to the master that are dated over a day before they were entered.
 

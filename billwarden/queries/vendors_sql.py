@@ -6,6 +6,7 @@ from billwarden.queries.common_sql import (
     PATTERNS,
     RESULT_CODE,
     VERDICTS,
+    compared,
     first_vendors,
     key,
     strip,
@@ -115,6 +116,13 @@ JOIN spells b ON b.vendor_id = s.vendor_id AND b.starts = s.ends
 WHERE a.bank = b.bank AND epoch_us(s.ends) - epoch_us(s.starts) <= 14 * 86400000000
 """
 
+UNCONFIRMED_ACCOUNTS_SQL = f"""
+SELECT vendor_id, v.name, m.bank_account AS previous_account, v.bank_account, changed_at
+FROM {with_compared(f"({MERGED_VENDORS_SQL})")} v JOIN vendor_master m USING (vendor_id)
+WHERE regexp_matches(v.bank, '[1-9]') AND v.bank <> {compared("m.bank_account")} AND NOT EXISTS (
+    SELECT 1 FROM {VERDICTS} i WHERE i.name_key = lower(v.name) AND i.bank = v.bank)
+"""
+
 BACKDATED_CHANGES_SQL = """
 SELECT change_id, vendor_id, change_type, changed_at,
     least(lag(changed_at) OVER entry, lead(changed_at) OVER entry) AS entered_about

@@ -98,6 +98,9 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     texts += [f"Statement of charges\n \r{text}" for text in texts[:12]]
     goods = "Acme\n2 x bolts 1.50 3.00\rnuts (9 at 200.00) $1,800.00\r\nTAX 10% 180.30\nTaxi 5.00"
     texts += [f"{goods}\nTotal {total}" for total in ("1,983.30", "-1983.30", "1,983.31", "due")]
+    dates = ["On 05/06/2023", "On 05/31/2023", "On 2023.02.30", "13-01-2023", "01-13-2023"]
+    terms = ["NET 0", "due in 1000", "12345 days", "after day 7, or 9 days", "30 days"]
+    texts += [f"Acme\r{date}\n{term}" for date, term in zip(dates, terms, strict=True)]
     contents = [text.replace("\n\n", "\f").encode() for text in texts[:30]]
     contents += [b"", b"\xff\xfe", b"\n\f", b"\xef\xbb\xbfAcme Tools"]
     paths = ["{}.png", "{} 100%+#,.JPeG", "{}.tiff", "{}.pdf"] * 2
@@ -137,6 +140,7 @@ def tables(seed: int) -> dict[str, list[tuple]]:
                 + (pick(["update", "update", "insert", "delete", "DELETE"]), *pick(versions))
                 for n in random.sample(range(200), 200)
             ]
+            + [(1000, 1000, at(weeks=30), "update", "Moved Ltd", "43", None, None)]
         ),
         "verdict_lines": keyed(
             [

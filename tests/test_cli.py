@@ -5,7 +5,8 @@ import pytest
 from billwarden import schemas
 from billwarden.cli import main
 from billwarden.plans.alerting import Courier
-from billwarden.sources.sql_tables import scratch_database, vendor_table
+from billwarden.sources.database import scratch_database
+from billwarden.sources.sql_tables import vendor_table
 from tests import office
 from tests.support import at
 

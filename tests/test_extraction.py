@@ -1,17 +1,20 @@
 """Finding fields in text. All texts and accounts are made up for the tests."""
 
 import time
+from datetime import date
 from decimal import Decimal
 
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from billwarden.functions import fields
 from billwarden.functions.text import WHITESPACE, name_key, words
-from billwarden.operators.billing import billing_details
+from billwarden.operators.billing import billing_details, unbalanced_totals
+from billwarden.operators.due_dates import due_dates
 from billwarden.operators.extraction import extract_fields
 from tests import plain
-from tests.support import assert_rows
+from tests.support import assert_rows, at
 
 # Text, then the expected name, phone, email and bank account.
 CASES = [
@@ -91,6 +94,29 @@ def test_billing_details_take_the_first_number_the_last_total_and_extra_patterns
     assert_rows(result, [(0, "A-1", Decimal("-1200.50"), None), (1, None, None, "77")])
 
 
+def test_totals_must_equal_goods_and_tax(spark):
+    goods = "2 x bolts 1.50 3.00\nnuts (9 at 200.00) 1,800.00\nSubtotal 1,803.00\nTax 10% 180.30"
+    texts = [f"{goods}\nTotal {total}" for total in ("1,983.30", "-1,983.30", "2,983.30")]
+    amounts = [Decimal(amount) for amount in ("2983.30", "1983.30", "1000.00")]
+    assert_rows(unbalanced_totals(frame(spark, texts)).drop("lines"), [(2, *amounts)])
+
+
+def test_the_order_of_day_and_month_comes_from_invoices_of_the_same_wording(spark):
+    ambiguous = ["Issued 05/06/2023\nnet 30", "Dated 05/06/2023\nwithin 10 days"]
+    telling = ["Issued 05/31/2023", "Dated 31/05/2023", "Dated 31/02/2023"]
+    texts = frame(spark, ambiguous + telling).withColumn("received_at", F.lit(at()))
+    assert_rows(
+        due_dates(texts),
+        [
+            (0, date(2023, 5, 6), 30, date(2023, 6, 5), 4),
+            (1, date(2023, 6, 5), 10, date(2023, 6, 15), 14),
+            (2, date(2023, 5, 31), None, None, None),
+            (3, date(2023, 5, 31), None, None, None),
+            (4, None, None, None, None),
+        ],
+    )
+
+
 def test_iban_check_digits(spark):
     # The standard's own example account, and a copy with one digit changed.
     texts = frame(spark, ["IBAN: GB82 WEST 1234 5698 7654 32", "IBAN GB82WEST12345698765433"])

@@ -21,8 +21,9 @@ from billwarden.plans.validation import Records, run_folder_validation
 from billwarden.plans.vendors import enroll_senders, merge_changes
 from billwarden.queries import vendors_sql
 from billwarden.services.ocr import OcrService
+from billwarden.sources.database import scratch_database
 from billwarden.sources.handoffs import read_texts
-from billwarden.sources.sql_tables import audit_table, scratch_database, vendor_table
+from billwarden.sources.sql_tables import audit_table, vendor_table
 from billwarden.sources.tables import Tables
 from tests import office
 from tests.support import assert_matches_sql, assert_rows, at, rows

@@ -43,6 +43,7 @@ STATEMENTS = {
     texts.extract_billing_details: texts_sql.BILLING_DETAILS_SQL,
     texts.duplicate_billing: texts_sql.REPEATED_BILLS_SQL,
     texts.unbalanced_invoice_totals: texts_sql.UNBALANCED_TOTALS_SQL,
+    texts.invoice_due_dates: texts_sql.DUE_DATES_SQL,
     texts.near_duplicate_invoices: texts_sql.NEAR_DUPLICATE_PAIRS_SQL,
     validation.validate_invoice_texts: validation_sql.EXPLAINED_VERDICTS_SQL,
     validation.flag_invoices: validation_sql.FIELD_VERDICTS_SQL,
@@ -62,6 +63,7 @@ STATEMENTS = {
     vendors.merge_vendor_changes: vendors_sql.MERGED_VENDORS_SQL,
     vendors.vendor_versions: vendors_sql.VENDOR_PERIODS_SQL,
     vendors.reverted_account_changes: vendors_sql.REVERTED_ACCOUNTS_SQL,
+    vendors.unconfirmed_account_changes: vendors_sql.UNCONFIRMED_ACCOUNTS_SQL,
     vendors.backdated_vendor_changes: vendors_sql.BACKDATED_CHANGES_SQL,
     vendors.validate_as_of_receipt: vendors_sql.AS_OF_VERDICTS_SQL,
     vendors.revalidate_after_changes: vendors_sql.CHANGED_VERDICTS_SQL,
