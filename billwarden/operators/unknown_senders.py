@@ -15,9 +15,9 @@ from billwarden.operators.validation import (
     unknown_vendors,
     vendor_directory,
 )
-from billwarden.scaling.joins import NO_BROADCAST, lookup, salted_lookup
+from billwarden.scaling.joins import lookup, salted_lookup
 from billwarden.scaling.similar_strings import within_two_edits
-from billwarden.sources.storage import materialize
+from billwarden.sources.storage import materialize, measured
 
 
 def unknown_name_counts(fields: DataFrame, vendors: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def match_by_details(fields: DataFrame, vendors: DataFrame) -> DataFrame:
     # A vendor that agrees in all three details is in each of the three pairs, but counts once.
     weight = F.when(all_three, -2).otherwise(1)
     return (
-        salted_lookup(probes, index.hint(NO_BROADCAST), [*DETAILS, "size"], "inner")
+        salted_lookup(probes, measured(index), [*DETAILS, "size"], "inner")
         .groupBy("invoice_id")
         .agg(
             F.coalesce(full_match, F.min("vendor_id")).alias("vendor_id"),

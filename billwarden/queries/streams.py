@@ -10,6 +10,7 @@ from billwarden.sources.tables import Tables
 from billwarden.sources.vendor_columns import VENDOR_VALUES
 from billwarden.streaming.invoices import AccountRegister, HourlyVerdicts
 from billwarden.streaming.ocr_logs import OcrCompletions
+from billwarden.streaming.replay import replay
 from billwarden.streaming.scans import FolderValidation
 from billwarden.streaming.vendors import VendorUpserts
 from billwarden.streaming.verdicts import AuditAndAlerts, FailureIncidents
@@ -23,7 +24,7 @@ def stream_folder_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables, output = Tables(spark, data_dir), new_run_folder(spark, "folder-stream")
     job = FolderValidation(spark, output, tables.vendors(), PLAIN_TEXT_OCR, ADDRESSES)
-    return job.replay(tables.read("invoice_files")).withColumnRenamed("invoice_id", "path")
+    return replay(job, tables.read("invoice_files")).withColumnRenamed("invoice_id", "path")
 
 
 def stream_ocr_completions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def stream_ocr_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     weeks late.
     """
     job = OcrCompletions(spark, new_run_folder(spark, "ocr-stream"))
-    return job.replay(*Tables(spark, data_dir).ocr_logs())
+    return replay(job, *Tables(spark, data_dir).ocr_logs())
 
 
 def stream_audit_and_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def stream_audit_and_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine, and a stop between the writes loses and doubles nothing.
     """
     job = AuditAndAlerts(spark, new_run_folder(spark, "audit-stream"), ADDRESSES)
-    audit = job.replay(Tables(spark, data_dir).read("verdict_lines"))
+    audit = replay(job, Tables(spark, data_dir).read("verdict_lines"))
     return with_alert_counts(audit, job.outbox.read()).select(
         "invoice_id", "date_of_check", "company", "validation_success", "comments", "alerts"
     )
@@ -56,7 +57,7 @@ def stream_failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     join them.
     """
     job = FailureIncidents(spark, new_run_folder(spark, "incident-stream"))
-    return job.replay(Tables(spark, data_dir).read("verdict_lines"))
+    return replay(job, Tables(spark, data_dir).read("verdict_lines"))
 
 
 def stream_vendor_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def stream_vendor_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     job = VendorUpserts(spark, new_run_folder(spark, "vendor-stream"), tables.vendors())
-    states = job.replay(tables.read("vendor_changes"))
+    states = replay(job, tables.read("vendor_changes"))
     return states.select("vendor_id", *VENDOR_VALUES, "deleted", "last_change_id")
 
 
@@ -79,7 +80,7 @@ def stream_hourly_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     job = HourlyVerdicts(spark, new_run_folder(spark, "hourly-stream"), tables.vendors())
-    return job.replay(tables.read("invoice_fields"))
+    return replay(job, tables.read("invoice_fields"))
 
 
 def stream_new_bank_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,4 +90,4 @@ def stream_new_bank_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     is the commonest sign of a diverted payment.
     """
     job = AccountRegister(spark, new_run_folder(spark, "account-stream"))
-    return job.replay(Tables(spark, data_dir).read("invoice_fields"))
+    return replay(job, Tables(spark, data_dir).read("invoice_fields"))

@@ -23,7 +23,7 @@ ship_by_value(__name__)
 
 EDGES_PER_TASK = 1_000_000
 
-_LABEL = pa.struct([("node", pa.int64()), ("hops", pa.int32()), ("source", pa.int64())])
+_LABEL = pa.struct([("hops", pa.int32()), ("source", pa.int64()), ("node", pa.int64())])
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -95,7 +95,7 @@ def _with_shares(edges: DataFrame, edges_per_task: int) -> DataFrame:
 
 def _follow(labelled_edges: DataFrame) -> DataFrame:
     columns = labelled_edges.select("node", "next", "hops", "source")
-    return columns.mapInArrow(_spread, "node bigint, hops int, source bigint")
+    return columns.mapInArrow(_spread, "hops int, source bigint, node bigint")
 
 
 def _only_stars(edges: DataFrame) -> bool:
@@ -132,17 +132,18 @@ def _join_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Follow one task's edges from the labelled nodes as far as they lead, nearest first."""
-    onward, starts = defaultdict(list), set()
+    onward, labels = defaultdict(list), {}
     for batch in batches:
         for node, following, hops, source in zip(*batch.to_pydict().values(), strict=True):
             onward[node].append(following)
             if hops is not None:
-                starts.add((hops, source, node))
-    queue, labels = sorted(starts), {}
+                labels[node] = (hops, source, node)
+    queue = sorted(labels.values())
     while queue:
         hops, source, node = heapq.heappop(queue)
-        if node not in labels:
-            labels[node] = (node, hops, source)
-            for following in onward[node]:
-                heapq.heappush(queue, (hops + 1, source, following))
+        for following in onward.pop(node, ()):
+            label = (hops + 1, source, following)
+            if following not in labels or label < labels[following]:
+                labels[following] = label
+                heapq.heappush(queue, label)
     yield pa.RecordBatch.from_struct_array(pa.array(labels.values(), _LABEL))

@@ -1,18 +1,14 @@
-"""What all streaming jobs share: saved progress, batch-wise sinks and replay of stored tables."""
+"""What all streaming jobs share: saved progress, state settings and batch-wise sinks."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from billwarden.scaling.partitions import useful_partitions
 from billwarden.session import temporary_settings
-from billwarden.sources.folders import watch_table_folder
-from billwarden.sources.storage import exists, make_folder, move, new_run_folder, touch
+from billwarden.sources.storage import exists, touch
 
 # How state is kept, unless the session says otherwise.
 STATE_DEFAULTS = {
@@ -69,22 +65,6 @@ class StreamJob(ABC):
         """Process what has arrived since the last run, then stop."""
         self.start(*streams, partitions=partitions).awaitTermination()
 
-    def replay(self, *tables: DataFrame, deliveries: int = 3) -> DataFrame:
-        """Run a new job over stored tables, as if they were arriving, and return its result.
-
-        The rows pass unchanged through a watched folder, in ``deliveries`` of no particular order.
-        The job stops after each delivery and resumes from its saved progress for the next.
-        """
-        staging = new_run_folder(self.spark, "replay")
-        feeds = [_Feed(table, f"{staging}/{number}") for number, table in enumerate(tables)]
-        streams = [feed.open(deliveries) for feed in feeds]
-        partitions = max(map(useful_partitions, tables))
-        for delivery in range(deliveries):
-            for feed in feeds:
-                feed.deliver(delivery)
-            self.catch_up(*streams, partitions=partitions)
-        return self.read()
-
     def _run(self, batch: DataFrame, batch_id: int) -> None:
         begun = f"{self.output}/progress/begun/{batch_id}"
         if exists(self.spark, begun):
@@ -95,28 +75,6 @@ class StreamJob(ABC):
         self.store(batch, batch_id)
 
 
-@dataclass(frozen=True)
-class _Feed:
-    """A stored table on its way into a watched folder."""
-
-    table: DataFrame
-    folder: str
-
-    def open(self, deliveries: int) -> DataFrame:
-        """Deal the rows into deliveries, and return the stream on which they will arrive."""
-        spark = self.table.sparkSession
-        dealt = self.table.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-        dealt.write.partitionBy("delivery").parquet(f"{self.folder}/waiting")
-        make_folder(spark, f"{self.folder}/inbox")
-        return watch_table_folder(spark, f"{self.folder}/inbox", self.table.schema.toDDL())
-
-    def deliver(self, delivery: int) -> None:
-        """Let one delivery arrive."""
-        spark, waiting = self.table.sparkSession, f"{self.folder}/waiting/delivery={delivery}"
-        if exists(spark, waiting):
-            move(spark, waiting, f"{self.folder}/inbox/{delivery}")
-
-
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Compute a batch once for several sinks."""
