@@ -26,13 +26,17 @@ FIELD_PATTERNS = {
 
 _AMOUNT_AT_LINE_END = r"[ $](-?[0-9][0-9,]*\.[0-9]{2})(?![^\r\n])"
 
+# Further things that an invoice prints, each again as group 1. Their digits are ASCII.
 INVOICE_NUMBER = r"(?i)(?:\A|[\r\n])Invoice (?:no\.|#) *([A-Z0-9-]+)"
+STANDARD_IBAN = r"IBAN:? +([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})"
 LAST_TOTAL = rf"(?is)\A(?:.*[\r\n])?Total[^\r\n]*{_AMOUNT_AT_LINE_END}"
+
 # A charge is a tax line, or a line of goods that ends in a unit price and then an amount.
 CHARGE = rf"(?i)(?:(?<![^\r\n])Tax\b[^\r\n]*|\d\.\d\d[^\d\r\n]*){_AMOUNT_AT_LINE_END}"
+
+# A whole line of words and then a date, and terms such as ``net 30`` or ``within 30 days``.
 DATE_LINE = r"(?<![^\r\n])([^\d\r\n]*+(?:\d{4}(?:[-/.]\d\d){2}|(?:\d\d[-/.]){2}\d{4}))(?![^\r\n])"
 PAYMENT_DAYS = r"(?i)(?=\d)((?<=net |due in |after day )\d{1,3}(?!\d)|(?<!\d)\d{1,3}(?= days))"
-STANDARD_IBAN = r"IBAN:? +([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})"
 
 
 def first_match(text: Column | str, pattern: str) -> Column:

@@ -29,8 +29,8 @@ def detail_fit(fields: DataFrame, *kept: Column | str) -> DataFrame:
     hashes = [F.xxhash64(name_key("name")).alias("sender"), *map(_hashed, DETAILS)]
     invoices = stored = materialize(once_per_invoice(fields.select("invoice_id", *kept, *hashes)))
     fit = materialize(_fit_of_values(invoices))
-    for detail in DETAILS:
-        of_detail = fit.where(F.col("detail") == DETAILS.index(detail)).select(
+    for index, detail in enumerate(DETAILS):
+        of_detail = fit.where(F.col("detail") == index).select(
             "sender",
             F.col("value").alias(detail),
             F.col("novelty").alias(f"{detail}_novelty"),
@@ -52,6 +52,7 @@ def unusual_scores(fields: DataFrame) -> DataFrame:
 
 
 def _hashed(detail: str) -> Column:
+    """A hash of the detail if it can identify someone, else null."""
     hash_of_null = F.xxhash64(F.lit(None))
     return F.nullif(F.xxhash64(identifying(detail)), hash_of_null).alias(detail)
 
