@@ -42,9 +42,10 @@ def find_candidates(texts: DataFrame) -> DataFrame:
         .select(*kept, "shapes", F.posexplode(text_lines("text")).alias("position", "line"))
         .withColumn("shapes", F.array_join(F.slice("shapes", F.col("position") + 1, 2), "|"))
         .select("*", F.inline(_proposals(line)))
-        .withColumn("match", F.explode("matches"))
+        .withColumn("gaps", F.when(F.size("matches") > 0, F.split(line, F.col("pattern"))))
+        .select("*", F.posexplode("matches").alias("index", "match"))
     )
-    label = F.regexp_replace(F.lower(F.split_part(line, match, F.lit(1))), r"\P{L}+", "")
+    label = F.regexp_replace(F.lower(F.get("gaps", "index")), r"\P{L}+", "")
     labelled = F.concat_ws("|", label, _shape(match))
     context = F.when(field == "name", F.translate("shapes", " \t", "")).otherwise(labelled)
     return matches.select(
@@ -111,12 +112,18 @@ def _plain(text: Column) -> Column:
 
 
 def _proposals(line: Column) -> Column:
-    """For each ``field``, the ``matches`` in a line. The whole line is proposed as the name."""
+    """Per ``field``, its ``pattern`` and ``matches`` in a line. The whole line may be the name."""
+
+    def proposal(field: str, matches: Column) -> Column:
+        pattern = F.lit(LOOSE_PATTERNS.get(field)).cast("string").alias("pattern")
+        return F.struct(F.lit(field).alias("field"), pattern, matches.alias("matches"))
+
     found = {field: F.regexp_extract_all(line, F.lit(p), 0) for field, p in LOOSE_PATTERNS.items()}
-    found["email"] = F.when(line.contains("@"), found["email"])
-    found["name"] = F.array(line)
     return F.array(
-        *(F.struct(F.lit(field).alias("field"), m.alias("matches")) for field, m in found.items())
+        proposal("name", F.array(line)),
+        proposal("phone", found["phone"]),
+        proposal("email", F.when(line.contains("@"), found["email"])),
+        proposal("bank_account", found["bank_account"]),
     )
 
 

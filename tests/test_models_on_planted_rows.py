@@ -112,6 +112,15 @@ def test_fields_are_found_for_a_sender_that_the_master_lacks(spark, vendors):
     )
 
 
+def test_a_value_is_labelled_by_the_words_since_the_previous_one(spark):
+    line = "Fax 555-999-9999 Tel 555-010-0001 " * 10_000
+    candidates = field_finder.find_candidates(spark.createDataFrame([(line,)], "text string"))
+    phones = candidates.where("field = 'phone'").groupBy("context", "value").count()
+    assert_rows(
+        phones, [("fax|9-9-9", "555-999-9999", 10_000), ("tel|9-9-9", "555-010-0001", 10_000)]
+    )
+
+
 def test_layouts_are_told_apart_and_a_change_is_marked(spark):
     layouts = [
         "{}\nInvoice no. {}\nGoods as ordered\nTotal due 5.00\nKindly settle",
