@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billwarden.scaling.joins import lookup
+from billwarden.scaling.joins import lookup, salted_lookup
 from billwarden.services.shipping import ship_by_value
 from billwarden.sources.storage import materialize, measured
 
@@ -53,7 +53,7 @@ def shortest_paths(
 
     Every node that can be reached gets the label with the fewest hops, then the lowest source. A
     component that fits into one task is solved in the first pass, however long its chains. A larger
-    one advances by at least a hop per pass, until what is left of it fits.
+    one advances by a hop or a stretch of chain per pass, until what is left of it fits.
     """
     edges, reached = materialize(edges.toDF("node", "next")), starts
     tasks = _task_count(edges, edges_per_task)
@@ -86,11 +86,27 @@ def _task_count(edges: DataFrame, edges_per_task: int) -> int:
 
 
 def _with_shares(edges: DataFrame, edges_per_task: int) -> DataFrame:
-    """Give all edges of a component one ``share``, unless it is so large that it is ``divided``."""
+    """Give all edges of a component one ``share``, unless it is so large that it is ``divided``.
+
+    A divided component is scattered, except for its chains, which would then cost a pass per hop.
+    """
     placed = materialize(lookup(edges, connected_components(edges, edges_per_task), ["node"]))
     sizes = placed.groupBy("component").agg((F.count("*") > edges_per_task).alias("divided"))
-    share = F.when(F.col("divided"), F.xxhash64("node", "next")).otherwise(F.col("component"))
-    return lookup(placed, sizes, ["component"]).withColumn("share", share)
+    sized = materialize(salted_lookup(placed, sizes, ["component"]))
+    stretches = _chain_stretches(sized.where("divided"), edges_per_task)
+    scattered = F.coalesce("stretch", F.xxhash64("node", "next"))
+    share = F.when(F.col("divided"), scattered).otherwise(F.col("component"))
+    return lookup(sized, stretches, ["node"]).withColumn("share", share)
+
+
+def _chain_stretches(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """``(node, stretch)`` for runs of nodes without branches, cut now and then to fit a task."""
+    is_cut = F.pmod(F.xxhash64("node"), F.lit(math.ceil(edges_per_task / 10))) == 0
+    unbranched = edges.groupBy("node").count().where((F.col("count") <= 2) & ~is_cut)
+    for end in ("node", "next"):
+        edges = lookup(edges, unbranched.select(F.col("node").alias(end)), [end], "left_semi")
+    components = connected_components(edges.select("node", "next"), edges_per_task)
+    return components.withColumnRenamed("component", "stretch")
 
 
 def _follow(labelled_edges: DataFrame) -> DataFrame:

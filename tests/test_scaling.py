@@ -157,15 +157,15 @@ def test_nearest_sources_within_and_across_tasks(spark, edges_per_task):
     assert_rows(result, [(node, *label) for node, label in expected.items()])
 
 
-def test_long_chains_do_not_cost_a_pass_per_hop(spark):
-    # Four chains of 2,000 nodes. Each fits into a task, but together they do not.
-    step = F.col("id") + F.floor(F.col("id") / 2000)
+@pytest.mark.parametrize("length", [2000, 8000], ids=["each fits a task", "larger than a task"])
+def test_long_chains_do_not_cost_a_pass_per_hop(spark, length):
+    step = F.col("id") + F.floor(F.col("id") / length)
     link = F.explode(F.array(step, step + 1).cast("array<string>")).alias("link")
     memberships = spark.range(8000).select(F.col("id").alias("node"), link)
-    sources = spark.range(0, 8000, 2000).toDF("node")
+    sources = spark.range(0, 8000, length).toDF("node")
     started = time.monotonic()
     result = LinkedNodes(memberships, edges_per_task=5000).nearest(sources)
-    assert_rows(result, [(node, node % 2000, node - node % 2000) for node in range(8000)])
+    assert_rows(result, [(node, node % length, node - node % length) for node in range(8000)])
     assert time.monotonic() - started < 120
 
 
