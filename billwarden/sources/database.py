@@ -64,5 +64,5 @@ def scratch_database(spark: SparkSession) -> Database:
         raise ValueError(f"set {SCRATCH_DATABASE_SETTING} to a database that executors can reach")
     make_folder(spark, folder)
     path = folder.removeprefix("file:")
-    spark._jvm.System.getProperties().setdefault("derby.stream.error.file", f"{path}/derby.log")
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}/derby.log")
     return Database(f"jdbc:derby:{path}/office;create=true", connections=4)
