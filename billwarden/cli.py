@@ -217,7 +217,9 @@ def _transport(options: argparse.Namespace) -> Transport:
     if options.record_mail:
         return recording_transport
     login = _environment("BILLWARDEN_SMTP_USER"), _environment("BILLWARDEN_SMTP_PASSWORD")
-    return SmtpTransport(options.smtp_host, *login, options.smtp_port)
+    return SmtpTransport(
+        options.smtp_host, *login, options.smtp_port, connections=options.smtp_connections
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -267,6 +269,7 @@ def _validation_arguments(job: argparse.ArgumentParser) -> None:
     mail.add_argument("--smtp-host", help="send alerts through this server")
     mail.add_argument("--record-mail", action="store_true", help="only record them in the receipts")
     job.add_argument("--smtp-port", type=int, default=587)
+    job.add_argument("--smtp-connections", type=int, default=4, help="the most open at once")
     job.add_argument("--sender", required=True, help="the address that alerts come from")
     job.add_argument("--recipient", required=True, help="the address that alerts go to")
 

@@ -33,10 +33,11 @@ class Courier:
     ) -> None:
         """Send the messages that are still undelivered, over at most ``connections`` at once.
 
-        Only a task that is lost midway sends messages twice, and then under the same id.
+        That limit defaults to the transport's own. Only a task that is lost midway sends messages
+        twice, and then under the same id.
         """
         pending = without_keys(messages, self.delivered(), ["message_id"])
-        if connections:
+        if connections := connections or getattr(transport, "connections", None):
             pending = pending.repartition(connections, "message_id")
         now = check_time()
         self.receipts.append(send_messages(pending, transport).withColumn("attempted_at", now))

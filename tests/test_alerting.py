@@ -2,13 +2,14 @@
 
 import smtplib
 import time
-from contextlib import contextmanager
+import uuid
+from contextlib import contextmanager, nullcontext
 from unittest.mock import MagicMock
 
 import pytest
 
 from billwarden import schemas
-from billwarden.plans.alerting import DeliveryError, Outbox, post_digests, send_alerts
+from billwarden.plans.alerting import Courier, DeliveryError, Outbox, post_digests, send_alerts
 from billwarden.services.mail import SmtpTransport, recording_transport
 from tests.office import ADDRESSES, Mailbox
 from tests.support import assert_rows, at, rows
@@ -77,6 +78,19 @@ def test_after_a_crash_finished_tasks_are_not_sent_again(spark, tmp_path):
     assert transport.message_ids() == ["early", "late"]
 
 
+def test_a_transport_is_opened_no_more_often_than_it_allows(spark, tmp_path):
+    def transport():
+        connection = uuid.uuid4().hex
+        return nullcontext(lambda message: connection)
+
+    transport.connections = 2
+    courier = Courier(spark, str(tmp_path))
+    messages = [(str(number), "from", "to", "subject", "body") for number in range(40)]
+    courier.deliver(spark.createDataFrame(messages, schemas.MESSAGE).repartition(8), transport)
+    connections = rows(courier.delivered().select("answer"))
+    assert (len(connections), len(set(connections))) == (40, 2)
+
+
 def test_each_digest_is_posted_once(spark, lines, tmp_path):
     outbox = Outbox(spark, str(tmp_path))
     for _ in range(2):
