@@ -4,11 +4,21 @@ import atexit
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billwarden.session import temporary_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffles that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach.
@@ -44,10 +54,34 @@ def measured(rows: DataFrame) -> DataFrame:
 
     Spark takes the result of a join or aggregation for as large as its inputs. A small lookup table
     that is measured first is broadcast at once, and the large side of its join is never shuffled.
+
+    The table lasts until the enclosing ``scratch_scope`` ends, or else until the program does.
+    """
+    spark = rows.sparkSession
+    folder = new_run_folder(spark, "table")
+    with temporary_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(folder, compression="zstd")
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+    _tables_in_scope.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``measured`` makes inside the block, once the block is left.
+
+    Jobs that run for long wrap each batch in one. Results must be stored before it ends.
     """
-    folder = new_run_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+    token = _tables_in_scope.set(made := [])
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for folder in made:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

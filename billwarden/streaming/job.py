@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from billwarden.session import temporary_settings
-from billwarden.sources.storage import exists, touch
+from billwarden.sources.storage import exists, scratch_scope, touch
 
 # How state is kept, unless the session says otherwise.
 STATE_DEFAULTS = {
@@ -72,7 +72,8 @@ class StreamJob(ABC):
             # that was read to its end.
             batch.write.format("noop").mode("append").save()
         touch(self.spark, begun)
-        self.store(batch, batch_id)
+        with scratch_scope(self.spark):
+            self.store(batch, batch_id)
 
 
 @contextmanager
