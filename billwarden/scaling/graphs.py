@@ -26,14 +26,16 @@ EDGES_PER_TASK = 1_000_000
 _LABEL = pa.struct([("hops", pa.int32()), ("source", pa.int64()), ("node", pa.int64())])
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, min_tasks: int = 1
+) -> DataFrame:
     """``(node, component)`` for the nodes that two-column edges join; the lowest node names it.
 
     Each pass hooks nodes onto lower ones and then shortcuts them to their grandparents, so the
     number of passes grows with the logarithm of the longest chain.
     """
     edges = materialize(edges.toDF("node", "parent"))
-    tasks = _task_count(edges, edges_per_task)
+    tasks = max(min_tasks, _task_count(edges, edges_per_task))
     # At first a node may have most of the edges. After one pass it has at most one per task.
     shares = edges.repartition(tasks, "node", "parent")
     while True:
@@ -129,12 +131,14 @@ def _skip_to_grandparents(edges: DataFrame) -> DataFrame:
 
 
 def _join_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Point each node of one task's edges at the lowest node that those edges connect it to."""
-    if not (received := list(batches)):
-        return
-    edges = pa.Table.from_batches(received)
-    ends = np.concatenate([edges["node"].to_numpy(), edges["parent"].to_numpy()])
-    nodes, ends = np.unique(ends, return_inverse=True)
+    if received := list(batches):
+        edges = pa.Table.from_batches(received)
+        yield spanning_stars(edges["node"].to_numpy(), edges["parent"].to_numpy())
+
+
+def spanning_stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """Reduce one task's edges to ``(node, parent)``: the lowest node that each is connected to."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
     pairs, root = ends.reshape(2, -1), np.arange(len(nodes))
     while pairs.size:
         np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
@@ -143,7 +147,7 @@ def _join_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = root[pairs]
         pairs = pairs[:, pairs[0] != pairs[1]]
     child = nodes[root] != nodes
-    yield pa.record_batch({"node": nodes[child], "parent": nodes[root][child]})
+    return pa.record_batch({"node": nodes[child], "parent": nodes[root][child]})
 
 
 def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
