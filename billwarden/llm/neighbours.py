@@ -65,6 +65,17 @@ class Quantizer:
                 .append_column("alignment", pa.array(np.where(radii > 0, alignment, 1).clip(0, 1)))
             )
 
+    def lower_bounds(self, coded: pa.Table, points: np.ndarray, confidence: float) -> np.ndarray:
+        """For each point, the least squared distance that each code and its scalars allow."""
+        bits = self.rotation.shape[1]
+        packed = np.frombuffer(b"".join(coded["code"].to_pylist()), np.uint8)
+        signs = np.unpackbits(packed).reshape(-1, bits).astype(np.float32) * 2 - 1
+        radius, alignment = coded["radius"].to_numpy(), coded["alignment"].to_numpy()
+        directions, reach = self.rotate(points)
+        cosine = directions @ signs.T / (alignment * math.sqrt(bits))
+        cosine += confidence * np.sqrt((1 - alignment**2) / (bits - 1)) / alignment
+        return radius**2 + reach[:, None] ** 2 - 2 * radius * reach[:, None] * cosine
+
 
 @dataclass(frozen=True)
 class BitIndex:
@@ -128,12 +139,10 @@ class _ShardSearch:
             return _NEIGHBOURS.empty_table()
         shard = self._without_surplus_copies(shard.sort_by("vec_id"))
         ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["vector"].combine_chunks())
-        packed = np.frombuffer(b"".join(shard["code"].to_pylist()), np.uint8)
-        signs = np.unpackbits(packed).reshape(len(ids), -1).astype(np.float32) * 2 - 1
         found = []
         for some in queries.to_batches(_ROWS_AT_ONCE):
             query_ids, points = some["query_id"].to_numpy(), _matrix(some["vector"])
-            floors = self._lower_bounds(shard, signs, points)
+            floors = self.quantizer.lower_bounds(shard, points, self.confidence)
             for query_id, point, floor in zip(query_ids, points, floors, strict=True):
                 rows, scores = self._rerank(vectors, point, floor, np.flatnonzero(ids != query_id))
                 columns = [np.full(len(rows), query_id), ids[rows], scores]
@@ -149,15 +158,6 @@ class _ShardSearch:
         surplus = surplus[contents[surplus] == contents[order[: len(surplus)]]]
         return shard.take(np.delete(np.arange(len(order)), surplus))
 
-    def _lower_bounds(self, shard: pa.Table, signs: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """The least squared distance that each code allows from each point."""
-        bits = signs.shape[1]
-        radius, alignment = shard["radius"].to_numpy(), shard["alignment"].to_numpy()
-        directions, reach = self.quantizer.rotate(points)
-        cosine = directions @ signs.T / (alignment * math.sqrt(bits))
-        cosine += self.confidence * np.sqrt((1 - alignment**2) / (bits - 1)) / alignment
-        return radius**2 + reach[:, None] ** 2 - 2 * radius * reach[:, None] * cosine
-
     def _rerank(
         self, vectors: np.ndarray, point: np.ndarray, floor: np.ndarray, rows: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
