@@ -57,14 +57,19 @@ def measured(rows: DataFrame) -> DataFrame:
 
     The table lasts until the enclosing ``scratch_scope`` ends, or else until the program does.
     """
-    spark = rows.sparkSession
-    folder = new_run_folder(spark, "table")
-    with temporary_settings(spark, _FREE_SHUFFLES):
-        rows.write.parquet(folder, compression="zstd")
-    file_system, location = _locate(spark, folder)
-    file_system.deleteOnExit(location)
+    table, folder = _write_table(rows)
     _tables_in_scope.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+    return table
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """A ``measured`` table that only lasts for the block."""
+    table, folder = _write_table(rows)
+    try:
+        yield table
+    finally:
+        _remove_table(rows.sparkSession, folder)
 
 
 @contextmanager
@@ -79,9 +84,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _tables_in_scope.reset(token)
         for folder in made:
-            file_system, location = _locate(spark, folder)
-            file_system.delete(location, True)
-            file_system.cancelDeleteOnExit(location)
+            _remove_table(spark, folder)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -133,6 +136,23 @@ def require_outside(spark: SparkSession, output: str, watched: str) -> None:
         raise ValueError(f"output {output} must lie outside the input folder {watched}")
 
 
+def _write_table(rows: DataFrame) -> tuple[DataFrame, str]:
+    spark = rows.sparkSession
+    folder = new_run_folder(spark, "table")
+    with temporary_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(folder, compression="zstd")
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder)), folder
+
+
+def _remove_table(spark: SparkSession, folder: str) -> None:
+    """Only ever given a folder that ``_write_table`` made in this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
