@@ -15,7 +15,7 @@ from billwarden.functions.times import instant
 from billwarden.functions.verdicts import PASSED
 from billwarden.operators.extraction import once_per_invoice, pattern_columns
 from billwarden.operators.validation import validate
-from billwarden.scaling.joins import NO_BROADCAST, lookup
+from billwarden.scaling.joins import lookup, salted_lookup
 from billwarden.sources.storage import materialize
 
 # The vote of a mark that is on all of its vendor's invoices and on no others. Votes are whole
@@ -51,7 +51,9 @@ def attribute(texts: DataFrame, marks: DataFrame) -> DataFrame:
     """Each invoice's ``predicted_vendor_id`` and a ``score`` from 0 to 1; both null if no guess."""
     favourite = F.min_by("vendor_id", F.struct(-F.col("votes"), "vendor_id"))
     guesses = (
-        lookup(texts.select("invoice_id", _marks()), marks.hint(NO_BROADCAST), ["mark"], "inner")
+        salted_lookup(texts.select("invoice_id", _marks()), marks, ["mark"], "inner", exploded=True)
+        .repartition("invoice_id")
+        .transform(once_per_invoice)
         .groupBy("invoice_id", "vendor_id")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("invoice_id")
@@ -60,7 +62,7 @@ def attribute(texts: DataFrame, marks: DataFrame) -> DataFrame:
             (F.max("votes") / (F.sum("votes") + FULL_VOTE)).alias("score"),
         )
     )
-    return texts.select("invoice_id").join(guesses, "invoice_id", "left")
+    return once_per_invoice(texts.select("invoice_id")).join(guesses, "invoice_id", "left")
 
 
 def train_and_attribute(texts: DataFrame, vendors: DataFrame, cutoff: datetime) -> DataFrame:
@@ -71,7 +73,7 @@ def train_and_attribute(texts: DataFrame, vendors: DataFrame, cutoff: datetime)
     examples = once_per_invoice(passed.select("invoice_id", "vendor_id", "text"))
     marks = learn_marks(materialize(examples))
     named = texts.where(~earlier & F.col("text").rlike(FIELD_PATTERNS["name"]))
-    return attribute(once_per_invoice(named), marks)
+    return attribute(named, marks)
 
 
 def _marks() -> Column:

@@ -17,16 +17,18 @@ from billwarden.sources.storage import materialize
 
 def fraud_signals(fields: DataFrame, vendors: DataFrame) -> DataFrame:
     """``(invoice_id, received_at, signals)``. No label goes into the signals."""
-    account = F.xxhash64(identifying("bank_account")).alias("account")
+    account = identifying("bank_account")
+    # Invoices without an account each get a key of their own, or they would all meet in one task.
+    key = F.when(account.isNull(), F.xxhash64("invoice_id")).otherwise(F.xxhash64(account))
     invoices = detail_fit(
         match_vendors(fields, vendors),
         "received_at",
-        account,
+        key.alias("account"),
         F.isnull("vendor_id").alias("unknown_sender"),
         *((F.isnotnull(d) & differs(d)).alias(f"{d}_differs") for d in DETAILS),
     )
-    on_file = vendors.select(account, F.lit(True).alias("on_file")).distinct()
-    return lookup(invoices, on_file, ["account"]).select(
+    on_file = vendors.select(F.xxhash64(account).alias("account"), F.lit(True).alias("on_file"))
+    return lookup(invoices, on_file.distinct(), ["account"]).select(
         "invoice_id", "received_at", classifier.signal_array(_signals())
     )
 

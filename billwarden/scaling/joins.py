@@ -47,14 +47,19 @@ def salted_lookup(
     keys: Sequence[str],
     how: str = "left",
     origin: DataFrame | None = None,
+    exploded: bool = False,
 ) -> DataFrame:
     """A ``lookup`` that spreads hot keys over tasks itself, whatever the session's settings.
 
     The keys are sampled, which costs next to nothing if ``rows`` come straight from storage. If
     they do not, pass the stored rows that they stem from as ``origin``, or else this is a plain
     ``lookup``. The sample only decides where rows are joined, never which.
+
+    If the rows are ``exploded``, Spark underrates their size, so neither side is broadcast.
     """
-    if rows.isStreaming or _fits_broadcast(table):
+    if exploded:
+        table = table.hint(NO_BROADCAST)
+    elif rows.isStreaming or _fits_broadcast(table):
         return _join(rows, table, keys, how)
     # Equal keys of different types, such as int and bigint, must have the same digest.
     digest = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys))

@@ -102,7 +102,7 @@ def _ranked_shared_items(sets: DataFrame, threshold: float) -> DataFrame:
     )
     fingerprint = F.struct(F.xxhash64("size", "shared"), F.xxhash64("shared", "size"))
     return (
-        occurrences.join(names.hint(NO_BROADCAST), "item")
+        salted_lookup(occurrences, names, ["item"], "inner", exploded=True)
         .groupBy("id")
         .agg(F.max("size").alias("size"), F.sort_array(F.collect_set("name")).alias("shared"))
         .where(F.size("shared") >= F.col("size") * threshold - _SLACK)

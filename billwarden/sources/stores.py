@@ -125,6 +125,7 @@ class MonthlyTable(_ParquetFolder):
     def replace_months(self, rows: DataFrame) -> None:
         """Replace the months that occur in ``rows``, all at once. Undated rows form one month."""
         by_month = self._conform(rows).withColumn("month", utc_month(self.time))
+        by_month = by_month.hint("rebalance", "month")
         publish(self.spark, self.path, by_month.write.partitionBy("month").parquet)
 
 
