@@ -24,9 +24,12 @@ from billwarden.sources.storage import materialize, measured
 LOOSE_PATTERNS = {
     "phone": r"(?<!\d)\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4}(?!\d)",
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+\.[\w.-]*\w",
-    "bank_account": r"(?:(?<!\w)[A-Z]{2})?\d(?: ?\d){9,33}",
+    "bank_account": r"(?:(?<!\w)[A-Z]{2})?\d(?: ?\d){9,}+|(?<![\w.,/-])\d++(?![.,/-]\d|\w)",
 }
 
+# A shorter number is only taken for an account in a context that has earned trust.
+_USUAL_ACCOUNT_LENGTH = 10
+
 # The decimal digits of other scripts, and their ASCII equivalents.
 _OTHER_DIGITS = "".join(filter(str.isdecimal, map(chr, range(0x80, 0x10000))))
 _ASCII_DIGITS = "".join(str(unicodedata.decimal(digit)) for digit in _OTHER_DIGITS)
@@ -70,9 +73,9 @@ def learn_contexts(candidates: DataFrame, vendors: DataFrame) -> DataFrame:
         right = right.when(is_known, relaxed(detail, value) == sender[detail])
     return (
         candidates.join(senders.hint(NO_BROADCAST), "invoice_id")
-        .select("field", "context", right.alias("right"))
+        .select("field", "context", right.alias("right"), _prior_trust().alias("prior"))
         .groupBy("field", "context")
-        .agg(((F.count_if("right") + _prior_trust()) / (F.count("right") + 1)).alias("trust"))
+        .agg(((F.count_if("right") + F.max("prior")) / (F.count("right") + 1)).alias("trust"))
     )
 
 
@@ -100,8 +103,9 @@ def train_and_extract(texts: DataFrame, vendors: DataFrame, cutoff: datetime) ->
 
 
 def _prior_trust() -> Column:
-    """Trust in an unseen context. Every line is a candidate name, so those deserve less."""
-    return F.when(F.col("field") == "name", 0.25).otherwise(0.5)
+    """Trust in an unseen context. Every line and number is a candidate, so those deserve less."""
+    is_short = (F.col("field") == "bank_account") & (F.length("value") < _USUAL_ACCOUNT_LENGTH)
+    return F.when(F.col("field") == "name", 0.25).when(is_short, 0.05).otherwise(0.5)
 
 
 def _plain(text: Column) -> Column:

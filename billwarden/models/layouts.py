@@ -1,54 +1,69 @@
 """Grouping invoices by the template that they were printed from.
 
 With numbers and addresses masked, a template's fixed lines, such as ``Total due: $9``, read the
-same for every sender that uses it. An invoice's *signature* is the set of such lines that it has.
-The most frequent signature founds the first layout, the most frequent one unlike it the second,
-and so on. The number of layouts is thus found rather than given, and no step is random.
+same on all of its invoices. Two lines are *companions* if they nearly always occur together, and
+chains of companions form a *block*. An invoice's layout is its most widely used block, apart from
+boilerplate that several templates share.
+
+Every threshold compares lines with each other, never with the size of the table. So any number of
+templates is found, and two invoices are enough for one.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwarden.functions.fields import DETAIL_SHAPES
 from billwarden.functions.text import DETAILS, NON_SPACE, name_key, text_lines
 from billwarden.operators.extraction import extract_fields, once_per_invoice
+from billwarden.scaling.graphs import connected_components
 from billwarden.scaling.joins import lookup, salted_lookup
-from billwarden.sources.storage import materialize, measured
-
-# The size of the feature space, and the share of senders that makes a line part of a template.
-FEATURE_LINES = 256
-MIN_SENDER_SHARE = 0.03
+from billwarden.scaling.windows import numbered
+from billwarden.sources.storage import measured
 
-# Signatures that are at least this alike, by cosine, are variants of one layout.
-SAME_LAYOUT = 0.6
+# Companions have this share of their invoices in common, and this share of their senders.
+TOGETHER = 0.75
+# Fewer companions than this, such as a street and its town, are no template.
+MIN_BLOCK_LINES = 3
+# A block is one sender's own if that sender has this share of its invoices.
+OWN_SHARE = 0.8
 
-# A signature must have this share of all invoices to found a layout.
-MIN_LAYOUT_SHARE = 0.005
+# Companions are about equally common, so they stand close when lines are sorted by their counts.
+_NEIGHBOURS = 3
 
 
 def cluster_layouts(texts: DataFrame) -> DataFrame:
-    """Each invoice's ``layout_id``, its typical lines and the invoice's ``layout_fit`` to them.
+    """Each invoice's ``layout_id``, its ``typical_lines`` and the share of them it has.
 
-    These are null for an invoice that has no line of any layout. ``layout_coverage`` is the share
-    of the layout's invoices that yield all three details, which is low where new patterns are
-    needed. ``layout_changed`` marks invoices that depart from their sender's most frequent layout.
+    These are null for an invoice that is like no other. ``layout_coverage`` is the share of the
+    layout's invoices that yield all three details, which is low where new patterns are needed.
+    ``layout_changed`` marks invoices that depart from their sender's most frequent layout, whether
+    for another one or for one never seen.
     """
-    invoices = materialize(_masked_invoices(texts))
-    signature = F.array_intersect(_literal(_template_lines(invoices)), "lines")
-    signed = invoices.withColumn("signature", signature).drop("lines")
-    layouts = measured(_nearest_layouts(materialize(signed.groupBy("signature").count())))
-    assigned = materialize(salted_lookup(signed, layouts, ["signature"]).drop("signature"))
-
-    known = assigned.where(F.isnotnull("layout_id"))
-    coverage = known.groupBy("layout_id").agg(F.avg("complete").alias("layout_coverage"))
+    invoices = measured(_masked_invoices(texts))
+    uses = invoices.select("invoice_id", "name_key", F.explode("lines").alias("wording"))
+    uses = uses.withColumn("line", F.xxhash64("wording"))
+    lines = uses.groupBy("line").agg(*_spread(), F.first("wording").alias("wording"))
+    lines, uses = measured(lines.where("invoices > 1")), uses.drop("wording")
+    blocks = measured(_blocks(uses, lines))
+    best = _best_blocks(uses, blocks)
+    assigned = measured(invoices.drop("lines").join(best, "invoice_id", "left"))
+
+    known = assigned.where(F.isnotnull("block"))
+    sizes = known.groupBy("block").agg(
+        (-F.count("*")).alias("rarity"), F.avg("complete").alias("layout_coverage")
+    )
+    layouts = numbered(sizes, ["rarity", "block"], "layout_id").join(blocks, "block")
+    layout_id = F.col("layout_id").cast("int")
+    layouts = measured(layouts.select("block", layout_id, "typical_lines", "layout_coverage"))
+    named = salted_lookup(assigned, layouts, ["block"])
     usual = (
-        known.where(F.col("name_key") != "")
+        named.where(F.col("name_key") != "")
         .groupBy("name_key")
         .agg(F.mode("layout_id", deterministic=True).alias("usual_layout_id"))
     )
-    compared = salted_lookup(assigned.drop("complete"), measured(usual), ["name_key"])
-    changed = F.coalesce(F.col("layout_id") != F.col("usual_layout_id"), F.lit(False))
-    return lookup(compared, measured(coverage), ["layout_id"]).withColumn("layout_changed", changed)
+    departs = F.isnotnull("usual_layout_id") & ~layout_id.eqNullSafe(F.col("usual_layout_id"))
+    compared = salted_lookup(named, measured(usual), ["name_key"], origin=assigned)
+    return compared.withColumn("layout_changed", departs).drop("block", "complete")
 
 
 def _masked_invoices(texts: DataFrame) -> DataFrame:
@@ -63,50 +78,68 @@ def _masked_invoices(texts: DataFrame) -> DataFrame:
     return once_per_invoice(described)
 
 
-def _template_lines(invoices: DataFrame) -> list[str]:
-    """The masked lines that the most senders use. A busy sender's own address is not among them."""
-    senders = invoices.agg(F.count_distinct("name_key")).scalar()
-    common = (
-        invoices.select("name_key", F.explode("lines").alias("line"))
-        .groupBy("line")
-        .agg(F.count_distinct("name_key").alias("senders"))
-        .where(F.col("senders") >= F.greatest(senders * MIN_SENDER_SHARE, F.lit(2)))
-    )
-    return [row.line for row in common.orderBy(F.desc("senders"), "line").take(FEATURE_LINES)]
-
-
-def _founders(signatures: DataFrame) -> list[list[str]]:
-    """The signature that stands for each layout, from the most frequent down."""
-    founders: list[list[str]] = []
-    [invoices] = signatures.agg(F.zeroifnull(F.sum("count"))).first()
-    frequent = F.col("count") >= max(invoices * MIN_LAYOUT_SHARE, 2)
-    unexplained = signatures.where(frequent & (F.size("signature") > 0))
-    while best := unexplained.orderBy(F.desc("count"), "signature").first():
-        founders.append(best.signature)
-        unexplained = unexplained.where(_likeness(best.signature) < SAME_LAYOUT)
-    return founders
-
-
-def _nearest_layouts(signatures: DataFrame) -> DataFrame:
-    """Each signature with the layout that it is most like; among equals, the larger one."""
-    founders = _founders(signatures)
-    fits = F.array(*map(_likeness, founders)).cast("array<double>")
-    fit = F.nullifzero(F.array_max("fits"))
-    layout_id = F.array_position("fits", fit).cast("int")
-    typical_lines = F.get(_literal([" | ".join(lines) for lines in founders]), layout_id - 1)
-    return signatures.withColumn("fits", fits).select(
-        "signature",
-        layout_id.alias("layout_id"),
-        typical_lines.alias("typical_lines"),
-        fit.alias("layout_fit"),
+def _spread() -> list[Column]:
+    return [F.count_distinct("name_key").alias("senders"), F.count("*").alias("invoices")]
+
+
+def _blocks(uses: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each ``block`` with its ``lines``, their wording and its number of ``senders``."""
+    counted = F.struct("senders", "invoices", "line")
+    ranked = (
+        salted_lookup(uses, lines.drop("wording"), ["line"], "inner", exploded=True)
+        .groupBy("invoice_id", "name_key")
+        .agg(F.sort_array(F.collect_list(counted)).alias("ranked"))
     )
 
+    def overlap(count: str) -> Column:
+        return F.col(count) / (F.col("one")[count] + F.col("other")[count] - F.col(count))
 
-def _likeness(lines: list[str]) -> Column:
-    """The cosine between ``signature`` and the given lines."""
-    common = F.size(F.array_intersect("signature", _literal(lines)))
-    return F.try_divide(common, F.sqrt(F.size("signature") * len(lines)))
+    companions = (
+        ranked.select("name_key", "ranked", F.posexplode("ranked").alias("place", "one"))
+        .withColumn("other", F.explode(F.slice("ranked", F.col("place") + 2, _NEIGHBOURS)))
+        .where(F.col("one.senders") >= TOGETHER * F.col("other.senders"))
+        .groupBy("one", "other")
+        .agg(*_spread())
+        .where(F.least(overlap("senders"), overlap("invoices")) >= TOGETHER)
+    )
+    members = connected_components(companions.select("one.line", "other.line"))
+    return (
+        members.toDF("line", "block")
+        .join(lines, "line")
+        .groupBy("block")
+        .agg(
+            F.collect_list("line").alias("lines"),
+            F.array_join(F.sort_array(F.collect_list("wording")), " | ").alias("typical_lines"),
+            F.max("senders").alias("senders"),
+        )
+        .where(F.size("lines") >= MIN_BLOCK_LINES)
+    )
 
 
-def _literal(lines: list[str]) -> Column:
-    return F.lit(lines).cast("array<string>")
+def _best_blocks(uses: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``(invoice_id, block, layout_fit)`` for the invoices that have half of some block's lines."""
+    members = blocks.select(
+        "block", "senders", F.size("lines").alias("size"), F.explode("lines").alias("line")
+    )
+    fits = measured(
+        salted_lookup(uses, members, ["line"], "inner", exploded=True)
+        .groupBy("invoice_id", "name_key", "block", "senders")
+        .agg((F.count("*") / F.max("size")).alias("layout_fit"))
+        .where("layout_fit >= 0.5")
+    )
+    is_own = (F.max("count") >= OWN_SHARE * F.sum("count")).alias("is_own")
+    owners = fits.groupBy("block", "name_key").count().groupBy("block").agg(is_own)
+    # Most senders of boilerplate print it with a narrower block that is not just their own.
+    shared_by = F.when(~F.col("is_own"), F.col("senders"))
+    narrowest = F.min(shared_by).over(Window.partitionBy("invoice_id"))
+    boilerplate = (
+        salted_lookup(fits, owners, ["block"])
+        .withColumn("is_wider", F.col("senders") > narrowest)
+        .groupBy("block", "name_key")
+        .agg(F.bool_or("is_wider").alias("is_wider"))
+        .groupBy("block")
+        .agg((F.count_if("is_wider") * 2 > F.count("*")).alias("is_boilerplate"))
+    )
+    best = F.max(F.struct(~F.col("is_boilerplate"), "senders", "layout_fit", "block")).alias("best")
+    chosen = lookup(fits, measured(boilerplate), ["block"]).groupBy("invoice_id").agg(best)
+    return chosen.select("invoice_id", "best.block", "best.layout_fit")

@@ -112,6 +112,16 @@ def test_fields_are_found_for_a_sender_that_the_master_lacks(spark, vendors):
     )
 
 
+def test_accounts_of_any_length_are_read_whole(spark, vendors):
+    layout = "{}\n12 Mill Lane\nMillby 40000\nTel {}\n{}\nTotal 5.00\nIBAN {}"
+    accounts = ["00999", "1234567890" * 4, "to follow"]
+    texts = [(LATE, layout.format("Yew Tar", "555-020-1234", "a@b.example", a)) for a in accounts]
+    texts += [(EARLY, layout.format(firm, *details(firm))) for firm in FIRMS]
+    found = field_finder.train_and_extract(table(spark, "invoice_texts", texts), vendors, CUTOFF)
+    read = found.where("invoice_id < 3").select("invoice_id", "bank_account")
+    assert_rows(read, enumerate([*accounts[:2], None]))
+
+
 def test_a_value_is_labelled_by_the_words_since_the_previous_one(spark):
     line = "Fax 555-999-9999 Tel 555-010-0001 " * 10_000
     candidates = field_finder.find_candidates(spark.createDataFrame([(line,)], "text string"))
@@ -132,3 +142,24 @@ def test_layouts_are_told_apart_and_a_change_is_marked(spark):
     result = records(cluster_layouts(invoices).orderBy("invoice_id"))
     assert [row["layout_id"] for row in result] == [kind + 1 for _, kind in used] + [None, None]
     assert [row["invoice_id"] for row in result if row["layout_changed"]] == [0]
+
+
+@pytest.mark.parametrize("templates", [40, 300])
+def test_any_number_of_layouts_is_found_down_to_a_rare_one(spark, templates):
+    def spelled(number):
+        return "".join("abcdefghij"[int(digit)] for digit in str(number))
+
+    def text(sender, template):
+        own = [f"{word} {spelled(sender)}" for word in ("Firm", "Street", "Town")]
+        fixed = [f"{word} {spelled(template)} 1" for word in ("Bill", "Day", "Sum", "Thanks")]
+        return "\n".join([*own, *fixed, "Subtotal 1.00", "Tax 1% 1.00", "IBAN 1"])
+
+    used = [(sender, sender % templates) for sender in range(3 * templates) for _ in range(3)]
+    used += [(0, 0)] * len(used) + [(9001, 9000), (9002, 9000)]
+    forged, moved = (1, 7777), (2, 5)
+    texts = [(EARLY, text(*use)) for use in [forged, moved, *used]]
+    result = records(cluster_layouts(table(spark, "invoice_texts", texts)).orderBy("invoice_id"))
+    planted = zip([moved, *used], result[1:], strict=True)
+    pairs = {(template, row["layout_id"]) for (_, template), row in planted}
+    assert len(pairs) == len({layout for _, layout in pairs} - {None}) == templates + 1
+    assert [row["invoice_id"] for row in result if row["layout_changed"]] == [0, 1]
