@@ -9,6 +9,7 @@ import heapq
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,18 @@ from billwarden.sources.storage import materialize, measured
 
 ship_by_value(__name__)
 
+# The most edges that one task holds in memory, unless the session's setting says otherwise.
 EDGES_PER_TASK = 1_000_000
+EDGES_PER_TASK_SETTING = "spark.billwarden.graph.edgesPerTask"
+
+# The labels of this many passes are merged into one table, so that plans stay short.
+_PASSES_PER_FOLD = 8
 
 _LABEL = pa.struct([("hops", pa.int32()), ("source", pa.int64()), ("node", pa.int64())])
 
 
 def connected_components(
-    edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, min_tasks: int = 1
+    edges: DataFrame, edges_per_task: int | None = None, min_tasks: int = 1
 ) -> DataFrame:
     """``(node, component)`` for the nodes that two-column edges join; the lowest node names it.
 
@@ -35,7 +41,7 @@ def connected_components(
     number of passes grows with the logarithm of the longest chain.
     """
     edges = materialize(edges.toDF("node", "parent"))
-    tasks = max(min_tasks, _task_count(edges, edges_per_task))
+    tasks = max(min_tasks, _task_count(edges, edges_per_task or _usual_share(edges)))
     # At first a node may have most of the edges. After one pass it has at most one per task.
     shares = edges.repartition(tasks, "node", "parent")
     while True:
@@ -49,32 +55,31 @@ def connected_components(
 
 
 def shortest_paths(
-    edges: DataFrame, starts: DataFrame, edges_per_task: int = EDGES_PER_TASK
+    edges: DataFrame, starts: DataFrame, edges_per_task: int | None = None
 ) -> DataFrame:
     """Spread the ``(node, hops, source)`` labels of ``starts`` along two-column, directed edges.
 
     Every node that can be reached gets the label with the fewest hops, then the lowest source. A
     component that fits into one task is solved in the first pass, however long its chains. A larger
-    one advances by a hop or a stretch of chain per pass, until what is left of it fits.
+    one advances by a hop or a stretch of chain per pass. Its edges are stored once, and a pass only
+    joins them to its frontier and only writes the labels that it has improved.
     """
-    edges, reached = materialize(edges.toDF("node", "next")), starts
-    tasks = _task_count(edges, edges_per_task)
-    if tasks > 1:
-        edges = materialize(_with_shares(edges, edges_per_task))
-    while tasks > 1:
-        found = _follow(lookup(edges, reached, ["node"]).repartition(tasks, "share"))
-        old, new = reached.withColumn("new", F.lit(False)), found.withColumn("new", F.lit(True))
-        merged = materialize(best_labels(old.unionByName(new)))
-        reached = merged.drop("new")
-        [nearest_news] = merged.where("new").agg(F.min("hops")).first()
-        if nearest_news is None:
-            return reached
-        # Later passes only extend this pass's news, so no label up to the nearest can improve.
-        settled = reached.where(F.col("hops") <= nearest_news).select(F.col("node").alias("next"))
-        edges = materialize(lookup(edges.where("divided"), settled, ["next"], "left_anti"))
-        tasks = _task_count(edges, edges_per_task)
-    found = _follow(lookup(edges, reached, ["node"]).repartition(tasks))
-    return best_labels(reached.unionByName(found))
+    edges_per_task = edges_per_task or _usual_share(edges)
+    edges = materialize(edges.toDF("node", "next"))
+    if (tasks := _task_count(edges, edges_per_task)) == 1:
+        found = _follow(lookup(edges, starts, ["node"]).repartition(1))
+        return best_labels(starts.unionByName(found))
+    edges = measured(_with_shares(edges, edges_per_task))
+    found = _follow(lookup(edges, starts, ["node"]).repartition(tasks, "share"))
+    divided, folded, recent = edges.where("divided"), [starts], []
+    while not (frontier := measured(_improvements(found, folded + recent))).isEmpty():
+        recent.append(frontier)
+        if len(recent) == _PASSES_PER_FOLD:
+            folded, recent = [*folded, measured(_together(recent))], []
+        touched = measured(divided.join(frontier, "node", "left_semi").select("share").distinct())
+        nearby = divided.join(touched, "share", "left_semi")
+        found = _follow(lookup(nearby, frontier, ["node"]).repartition(tasks, "share"))
+    return best_labels(_together(folded + recent))
 
 
 def best_labels(labels: DataFrame) -> DataFrame:
@@ -83,6 +88,21 @@ def best_labels(labels: DataFrame) -> DataFrame:
     return labels.groupBy("node").agg(best).select("node", "best.*")
 
 
+def _together(labels: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, labels).select("node", "hops", "source")
+
+
+def _improvements(found: DataFrame, known: list[DataFrame]) -> DataFrame:
+    """The ``found`` labels that beat all known ones. Only those of the same nodes are shuffled."""
+    found = measured(_together([found]))
+    rivals = _together(known).join(found, "node", "left_semi").withColumn("new", F.lit(False))
+    return best_labels(rivals.union(found.withColumn("new", F.lit(True)))).where("new").drop("new")
+
+
+def _usual_share(edges: DataFrame) -> int:
+    return int(edges.sparkSession.conf.get(EDGES_PER_TASK_SETTING, str(EDGES_PER_TASK)))
+
+
 def _task_count(edges: DataFrame, edges_per_task: int) -> int:
     return max(1, math.ceil(edges.count() / edges_per_task))
 

@@ -12,12 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billwarden.scaling.graphs import (
-    EDGES_PER_TASK,
-    best_labels,
-    connected_components,
-    shortest_paths,
-)
+from billwarden.scaling.graphs import best_labels, connected_components, shortest_paths
 from billwarden.scaling.joins import lookup, salted_lookup
 from billwarden.sources.storage import materialize, measured
 
@@ -37,7 +32,7 @@ class LinkedNodes:
 
     memberships: DataFrame
     ignored: DataFrame | None = None
-    edges_per_task: int = EDGES_PER_TASK
+    edges_per_task: int | None = None
 
     def groups(self) -> DataFrame:
         """``(node, component)`` for every node with a neighbour; a component is its lowest node."""

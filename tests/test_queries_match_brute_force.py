@@ -3,7 +3,11 @@
 import re
 from collections import Counter
 
+import pytest
+
 from billwarden.queries import fraud, texts, texts_sql, unknown_senders, vendors
+from billwarden.scaling.graphs import EDGES_PER_TASK_SETTING
+from billwarden.session import temporary_settings
 from tests import plain
 from tests.support import assert_rows, rows, run_sql, table_rows
 
@@ -89,3 +93,17 @@ def test_group_near_duplicates(spark, data_dir):
     expected = clusters(graph, graph)
     assert expected
     assert_rows(texts.group_near_duplicates(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "compare",
+    [
+        test_cluster_duplicate_vendors,
+        test_find_payment_rings,
+        test_fraud_link_distance,
+        test_group_near_duplicates,
+    ],
+)
+def test_graph_jobs_agree_when_their_edges_need_many_tasks(spark, awkward_dir, compare):
+    with temporary_settings(spark, {EDGES_PER_TASK_SETTING: "6"}):
+        compare(spark, awkward_dir)
