@@ -13,6 +13,7 @@ from billwarden.operators.alerts import (
 )
 from billwarden.operators.validation import failures
 from billwarden.operators.verdict_lines import parse_lines, valid_verdicts
+from billwarden.scaling.chunks import bounded_chunks
 from billwarden.services.mail import Addresses, Transport
 from billwarden.sources.storage import materialize
 from billwarden.sources.stores import ParquetTable, ProgressTable, without_keys
@@ -23,9 +24,13 @@ class DeliveryError(RuntimeError):
 
 
 class Courier:
-    """Delivers messages, and keeps the receipts that say which are done below ``folder``."""
+    """Delivers messages, and keeps the receipts that say which are done below ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    Under a limit on connections, each sends about ``per_connection`` messages between commits.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, per_connection: int = 50) -> None:
+        self.per_connection = per_connection
         self.receipts = ProgressTable(spark, f"{folder}/receipts", schemas.RECEIPT)
 
     def deliver(
@@ -33,14 +38,17 @@ class Courier:
     ) -> None:
         """Send the messages that are still undelivered, over at most ``connections`` at once.
 
-        That limit defaults to the transport's own. Only a task that is lost midway sends messages
-        twice, and then under the same id.
+        That limit defaults to the transport's own. Under a limit, the messages go in chunks whose
+        receipts are committed one after another. Only the tasks that a stop cuts short send their
+        messages twice, and then under the same id.
         """
         pending = without_keys(messages, self.delivered(), ["message_id"])
+        chunks, now = [pending], check_time()
         if connections := connections or getattr(transport, "connections", None):
-            pending = pending.repartition(connections, "message_id")
-        now = check_time()
-        self.receipts.append(send_messages(pending, transport).withColumn("attempted_at", now))
+            bounded = bounded_chunks(pending, "message_id", connections * self.per_connection)
+            chunks = (chunk.repartition(connections, "message_id") for chunk in bounded)
+        for chunk in chunks:
+            self.receipts.append(send_messages(chunk, transport).withColumn("attempted_at", now))
         refusals = self.receipts.read().where(F.isnotnull("error") & (F.col("attempted_at") == now))
         if example := refusals.first():
             raise DeliveryError(f"{refusals.count()} message(s) not delivered: {example.error}")
@@ -84,7 +92,10 @@ def send_alerts(
 
 
 def post_digests(lines: DataFrame, outbox: Outbox, addresses: Addresses) -> DataFrame:
-    """Post one message per sender and day with failures, and return the digests."""
+    """Post one message per sender and day with failures, and return the digests.
+
+    If late failures have changed the counts of a day that was posted before, a follow-up is posted.
+    """
     digests = materialize(daily_digests(_failures(lines)))
     outbox.post(compose_digests(digests, addresses))
     return digests

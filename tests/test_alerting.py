@@ -1,6 +1,7 @@
 """Posting and delivering alerts, through reruns, refusals and crashes."""
 
 import smtplib
+import sys
 import time
 import uuid
 from contextlib import contextmanager, nullcontext
@@ -91,6 +92,47 @@ def test_a_transport_is_opened_no_more_often_than_it_allows(spark, tmp_path):
     assert (len(connections), len(set(connections))) == (40, 2)
 
 
+def test_a_stop_under_a_connection_limit_repeats_at_most_one_chunk(spark, tmp_path):
+    transport, courier = Mailbox(tmp_path), Courier(spark, str(tmp_path), per_connection=5)
+    numbered = [(f"{number:03}", "from", "to", "subject", "body") for number in range(100)]
+    messages = spark.createDataFrame(numbered, schemas.MESSAGE)
+
+    @contextmanager
+    def stopping():
+        with transport() as send:
+            yield lambda message: sys.exit() if message["message_id"] == "098" else send(message)
+
+    with pytest.raises(Exception, match="SystemExit"):
+        courier.deliver(messages, stopping, connections=4)
+    courier.deliver(messages, transport, connections=4)
+    sent = transport.message_ids()
+    assert len(set(sent)) == 100 and sent[:80] == [message[0] for message in numbered[:80]]
+
+
+def test_a_late_failure_is_posted_once_as_a_follow_up(spark, lines, tmp_path):
+    outbox = Outbox(spark, str(tmp_path))
+    later = lines.union(spark.createDataFrame([(9, at(hours=2), "Bar,2")], lines.schema))
+    for known in (lines, later, later):
+        post_digests(known, outbox, ADDRESSES)
+    bodies = [
+        "1 invoice(s) from bar failed validation on 2023-06-01: 0 banking, 0 email, 1 phone.",
+        "2 invoice(s) from bar failed validation on 2023-06-01: 1 banking, 0 email, 1 phone.",
+    ]
+    assert_rows(outbox.messages.read().select("body").where("body LIKE '% bar %'"), zip(bodies))
+
+
+def test_smtp_reconnects_when_the_server_hangs_up(monkeypatch):
+    monkeypatch.setattr(smtplib, "SMTP", MagicMock())
+    connection = smtplib.SMTP.return_value.__enter__.return_value
+    connection.send_message.side_effect = [smtplib.SMTPServerDisconnected, {}, {}]
+    message = {"sender": "a@x.example", "recipient": "b@x.example", "subject": "S", "body": "B"}
+    # The login is made up for the test.
+    with SmtpTransport("mail.example", "checks", "made-up")() as send:
+        send({"message_id": "1", **message})
+        send({"message_id": "2", **message})
+    assert (connection.login.call_count, connection.send_message.call_count) == (2, 3)
+
+
 def test_each_digest_is_posted_once(spark, lines, tmp_path):
     outbox = Outbox(spark, str(tmp_path))
     for _ in range(2):
