@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 from billwarden import schemas
 from billwarden.functions.ocr_pages import has_succeeded, recognized_lines
 from billwarden.functions.times import check_time
-from billwarden.operators.files import IMAGE_ENDINGS, archived_images, checksum, file_format
+from billwarden.operators.files import (
+    IMAGE_ENDINGS,
+    archived_images,
+    checksum,
+    file_format,
+    files_in_chunks,
+)
 from billwarden.operators.recognition import assemble_text, recognize
 from billwarden.scaling.joins import salted_lookup
-from billwarden.scaling.partitions import use_all_cores
 from billwarden.services.ocr import OcrService
 from billwarden.sources.folders import read_invoice_folder
 from billwarden.sources.storage import materialize, require_outside
@@ -24,24 +29,19 @@ from billwarden.sources.stores import ProgressTable
 _CONTENT = "content_sha256"
 _READING = ("status", "page_count", "lowest_confidence", "text", "error")
 
-# A wave of up to this many files is picked out as the archive is read. A larger one is shuffled.
-_MAX_BROADCAST_PATHS = 500_000
-
 
 def recognize_archive(
     spark: SparkSession,
     archive: str | DataFrame,
     path: str,
     ocr: OcrService,
-    waves: int = 1,
     max_attempts: int = 3,
     endings: Sequence[str] = IMAGE_ENDINGS,
 ) -> DataFrame:
     """Bring the readings at ``path`` up to date, and return each file with its latest reading.
 
     ``archive`` is a folder, sub-folders included, or a table of its files. A stop loses only the
-    work of the running tasks. More ``waves`` make those tasks shorter, which matters when a limit
-    on requests allows few of them. A content that fails is tried in up to ``max_attempts`` runs.
+    running tasks of one chunk. A content that fails is tried in up to ``max_attempts`` runs.
     """
     if isinstance(archive, str):
         require_outside(spark, path, archive)
@@ -50,11 +50,9 @@ def recognize_archive(
     formats, checksums = file_format("content").alias("file_format"), checksum("content")
     listing = materialize(files.select("path", formats, checksums.alias(_CONTENT)))
     readings = ProgressTable(spark, path, schemas.READING)
-    pending = materialize(_pending_paths(listing, _latest(readings.read()), max_attempts))
-    for wave in range(waves):
-        in_wave = F.pmod(F.xxhash64("path"), F.lit(waves)) == wave
-        chosen = _files_at(files.where(in_wave), pending.where(in_wave))
-        readings.append(_read(chosen, ocr))
+    pending = _pending_paths(listing, _latest(readings.read()), max_attempts)
+    for chunk in files_in_chunks(files, pending, ocr.files_per_chunk):
+        readings.append(_read(chunk, ocr))
     return salted_lookup(listing, _latest(readings.read()), [_CONTENT])
 
 
@@ -65,11 +63,6 @@ def _pending_paths(listing: DataFrame, latest: DataFrame, max_attempts: int) ->
     return contents.join(settled, _CONTENT, "left_anti").select("path")
 
 
-def _files_at(files: DataFrame, paths: DataFrame) -> DataFrame:
-    few = paths.count() <= _MAX_BROADCAST_PATHS
-    return use_all_cores(files).join(F.broadcast(paths) if few else paths, "path", "left_semi")
-
-
 def _read(files: DataFrame, ocr: OcrService) -> DataFrame:
     answers = recognize(files.select(checksum("content").alias(_CONTENT), "content"), ocr)
     weakest = F.array_min(recognized_lines("status", "pages")["confidence"])

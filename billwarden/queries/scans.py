@@ -1,5 +1,7 @@
 """Scanned invoice files, from the listing to their verdicts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from billwarden.plans.archive import recognize_archive
 from billwarden.plans.stages import STAGES, StagedRun, save_texts
 from billwarden.plans.validation import Records, run_folder_validation
 from billwarden.queries.settings import ADDRESSES, CHECKED_AT
+from billwarden.services.glyph_ocr import GlyphBackend
 from billwarden.services.mail import recording_transport
-from billwarden.services.ocr import PLAIN_TEXT_OCR
+from billwarden.services.ocr import PLAIN_TEXT_OCR, OcrService
 from billwarden.sources.storage import new_run_folder
 from billwarden.sources.tables import Tables
 
@@ -56,6 +59,19 @@ def recognize_scanned_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return recognize_archive(spark, files, new_run_folder(spark, "readings"), PLAIN_TEXT_OCR)
 
 
+def read_scan_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of every PNG, TIFF and PDF in the archive, read with the office's own typeface.
+
+    The job and the columns are those of ``recognize_scanned_images``, with ``ocr_glyphs`` as the
+    OCR model. A file that is cut short or is no image fails alone.
+    """
+    tables = Tables(spark, data_dir)
+    glyphs = dict(sorted(tables.read("ocr_glyphs").collect()))
+    ocr = OcrService(partial(GlyphBackend, glyphs), per_task=1)
+    output = new_run_folder(spark, "readings")
+    return recognize_archive(spark, tables.read("scan_archive"), output, ocr)
+
+
 def validate_invoice_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job in one run: each file's verdict, beside its stored audit row and alert.
 

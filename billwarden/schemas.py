@@ -44,6 +44,8 @@ TABLES = {
     "audit_log": f"invoice_id bigint, {AUDIT}",
     "validation_history": HISTORY,
     "company_rates": "company string, failure_rate double",
+    "scan_archive": "path string, modified_at timestamp, content binary",
+    "ocr_glyphs": "symbol string, ink bigint",
 }
 
 

@@ -2,23 +2,30 @@
 
 import io
 import json
+import struct
 import sys
 import time
 import urllib.request
+import zlib
 from contextlib import nullcontext
+from dataclasses import replace
 from functools import partial
 from itertools import accumulate
 from unittest.mock import Mock
 from urllib.error import HTTPError
 
+import numpy as np
 import pytest
 
-from billwarden.operators.recognition import recognize_texts
+from billwarden.operators.files import files_in_chunks
+from billwarden.operators.recognition import recognize, recognize_texts
 from billwarden.plans.archive import recognize_archive
+from billwarden.queries.scans import read_scan_archive
+from billwarden.services.glyph_ocr import GlyphBackend
 from billwarden.services.ocr import CommandBackend, HttpBackend, OcrService
 from billwarden.services.shipping import ship_by_value
 from tests import office
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, executed_plan, records, rows, table_rows
 
 ship_by_value(__name__)
 
@@ -85,6 +92,66 @@ def test_requests_in_flight_stay_under_the_limit(spark, limit):
     assert min(limit, 3) <= max(accumulate(change for _, change in events)) <= limit
 
 
+@pytest.mark.parametrize("per_task", [1, 4])
+def test_a_late_answer_and_a_blocked_call_each_fail_only_their_file(spark, per_task):
+    class Slow:
+        def submit(self, content):
+            time.sleep(90 if content == b"blocked" else 0)
+            return content
+
+        def poll(self, content):
+            time.sleep(2 if content == b"late" else 0)
+            return "succeeded", []
+
+    service, started = OcrService(Slow, deadline=0.5, per_task=per_task), time.monotonic()
+    answers = recognize(files(spark, ["blocked", "late", "prompt"]).coalesce(1), service)
+    overdue = ("failed", "no result within 0.5 seconds")
+    expected = [("blocked", *overdue), ("late", *overdue), ("prompt", "succeeded", None)]
+    assert_rows(answers.drop("pages"), expected)
+    assert time.monotonic() - started < 60
+
+
+def test_pending_files_are_picked_without_shuffling_their_content(spark, as_if_large):
+    archive = spark.range(0, 100, numPartitions=64).selectExpr(
+        "concat(id, '.png') AS path", "binary(string(id)) AS content"
+    )
+    picked = []
+    for chunk in files_in_chunks(archive, archive.where("path LIKE '%1%'"), size=8):
+        assert "hashpartitioning" not in executed_plan(chunk)
+        picked.append([path for path, _ in rows(chunk)])
+    assert list(map(len, picked)) == [8, 8, 3]
+    assert sum(picked, []) == sorted(f"{n}.png" for n in range(100) if "1" in str(n))
+
+
+def test_a_printed_and_dusty_page_is_read_back(office_dir):
+    glyphs = {row["symbol"]: row["ink"] for row in table_rows(office_dir, "ocr_glyphs")}
+    text = "".join(glyphs).strip()
+    cells = [(glyphs[symbol] >> np.arange(60) & 1).reshape(10, 6) for symbol in f" {text} "]
+    black = np.vstack([np.zeros((10, 6 * len(cells)), int), np.hstack(cells)])
+    black[13, ::18] ^= 1
+    pixels = np.pad(np.packbits(1 - black, axis=1), ((0, 0), (1, 0)))
+    parts = {b"IHDR": struct.pack(">IIB4x", *black.shape[::-1], 1), b"IDAT": zlib.compress(pixels)}
+    png = b"\x89PNG\r\n\x1a\n" + b"".join(
+        struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
+        for kind, data in (parts | {b"IEND": b""}).items()
+    )
+    [page] = GlyphBackend(glyphs).submit(png)
+    [line] = page["lines"]
+    assert line["text"] == text and 0 < line["confidence"] < 1
+    with pytest.raises(struct.error):
+        GlyphBackend(glyphs).submit(png[:-20])
+
+
+def test_archived_scans_of_every_format_yield_the_names_of_known_vendors(spark, office_dir):
+    names = {(row["name"] or "").lower() for row in table_rows(office_dir, "vendor_master")}
+    readings = records(read_scan_archive(spark, office_dir))
+    for kind in ("png", "tiff", "pdf"):
+        scans = [row for row in readings if row["file_format"] == kind]
+        senders = [row["text"].partition("\n")[0].lower() for row in scans if "IBAN" in row["text"]]
+        assert sum(row["status"] == "succeeded" for row in scans) > 0.8 * len(scans)
+        assert sum(sender in names for sender in senders) > 0.6 * len(senders) > 5
+
+
 def test_a_limit_of_zero_is_refused():
     with pytest.raises(ValueError, match="at least one"):
         OcrService(TimedBackend, max_in_flight=0)
@@ -142,9 +209,9 @@ def test_an_ocr_program_reads_pages_and_may_fail_or_hang(spark):
 
 def test_an_archive_pays_once_per_content_and_retries_only_failures(spark, tmp_path):
     archive, ocr = office.fill_inbox(tmp_path / "in"), office.counted_ocr(tmp_path)
-    contents = len(office.SCANS) + 1
+    ocr, contents = replace(ocr, chunk_files=3), len(office.SCANS) + 1
     for expected_submissions in (contents, contents + 1, contents + 1):
-        readings = recognize_archive(spark, archive, f"{tmp_path}/out", ocr, 3, max_attempts=2)
+        readings = recognize_archive(spark, archive, f"{tmp_path}/out", ocr, max_attempts=2)
         assert office.submissions(tmp_path) == expected_submissions
     read = [(path, "succeeded", 1) for path in [*office.SCANS, *office.OLDER_SCANS]]
     read.remove(("corrupt.png", "succeeded", 1))
