@@ -1,52 +1,120 @@
 """Connections to a SQL database."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructType, TimestampType
 
 from billwarden.sources.storage import make_folder, new_run_folder
 
 SCRATCH_DATABASE_SETTING = "spark.billwarden.scratchDatabase.url"
 
+# The types that keep microseconds, where that is not the standard's ``TIMESTAMP(6)``.
+_TIME_TYPES = {
+    "sqlserver": "DATETIME2(6)",
+    "mysql": "DATETIME(6)",
+    "mariadb": "DATETIME(6)",
+    "derby": "TIMESTAMP",
+}
+# Spark's types that go by another name where a database's dialect has none of its own for them.
+_COMMON_TYPES = {"string": "TEXT", "double": "DOUBLE PRECISION"}
+# These report the length of a printed time, which has 20 characters before the fraction.
+_TIME_SCALE_IN_PRECISION = ("mysql", "mariadb")
+
 
 @dataclass(frozen=True)
 class Database:
     """Connection settings. ``connections`` limits how many tasks use the database at once.
 
     With ``staging``, new rows pass through a table of their own, so that they arrive exactly once.
-    Turn it off for an account that may not create tables.
+    Turn it off for an account that may not create tables. Large loads are committed in chunks of
+    about ``chunk_rows``.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     staging: bool = True
+    chunk_rows: int = 5_000_000
+
+    @property
+    def product(self) -> str:
+        """The kind of database, as its URL names it."""
+        return self.url.split(":")[1].lower()
 
     def read(self, spark: SparkSession, **options: object) -> DataFrame:
         """A table or query, named by the ``options`` of Spark's JDBC source."""
         return spark.read.load(format="jdbc", **(self._options() | options))
 
     def insert(self, rows: DataFrame, table: str) -> None:
-        """Insert rows in one transaction per task, creating the table if it is missing."""
+        """Insert rows into an existing table, in one transaction per task."""
         options = {"dbtable": table, "numPartitions": self.connections}
         rows.write.save(format="jdbc", mode="append", **(self._options() | options))
 
-    def execute(self, spark: SparkSession, statement: str) -> None:
-        """Run one statement inside the database, in a transaction of its own."""
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements inside the database, all in one transaction."""
+        with self._connect(spark) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def create_statement(self, spark: SparkSession, table: str, schema: StructType) -> str:
+        """A ``CREATE TABLE`` whose times keep microseconds, which Spark's own does not always."""
+        columns = (f"{self.quoted(spark, c.name)} {self._type(spark, c.dataType)}" for c in schema)
+        return f"CREATE TABLE {table} ({', '.join(columns)})"
+
+    def fraction_digits(self, spark: SparkSession, table: str) -> dict[str, int] | None:
+        """The digits after the point that each lower-cased column keeps; none without the table."""
+        with self._connect(spark) as connection:
+            statement = connection.createStatement()
+            try:
+                empty = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0")
+            except Py4JJavaError:
+                return None
+            columns, digits = empty.getMetaData(), {}
+            for number in range(1, columns.getColumnCount() + 1):
+                scale = columns.getScale(number)
+                if self.product in _TIME_SCALE_IN_PRECISION:
+                    scale = scale or columns.getPrecision(number) - 20
+                digits[columns.getColumnLabel(number).lower()] = scale
+            return digits
+
+    def quoted(self, spark: SparkSession, column: str) -> str:
+        """A column's name as this database's statements spell it."""
+        return self._dialect(spark).quoteIdentifier(column)
+
+    def _type(self, spark: SparkSession, kind: DataType) -> str:
+        if isinstance(kind, TimestampType):
+            return _TIME_TYPES.get(self.product, "TIMESTAMP(6)")
+        parsed = spark._jvm.org.apache.spark.sql.types.DataType.fromJson(kind.json())
+        if (own := self._dialect(spark).getJDBCType(parsed)).isDefined():
+            return own.get().databaseTypeDefinition()
+        return _COMMON_TYPES.get(kind.simpleString(), kind.simpleString().upper())
+
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    @contextmanager
+    def _connect(self, spark: SparkSession) -> Iterator[JavaObject]:
         properties = spark._jvm.java.util.Properties()
         properties.update(self.properties)
+        if jdbc_class := self.properties.get("driver"):
+            jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+            jdbc.DriverRegistry.register(jdbc_class)
         connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
-            connection.createStatement().executeUpdate(statement)
+            yield connection
         finally:
             connection.close()
 
-    def quoted(self, spark: SparkSession, column: str) -> str:
-        """A column's name as this database's statements spell it."""
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        return dialect.quoteIdentifier(column)
-
     def _options(self) -> dict[str, object]:
         return {"fetchsize": 10_000, "batchsize": 10_000, **self.properties, "url": self.url}
 
