@@ -15,6 +15,8 @@ from billwarden.services.ocr import DEADLINE_SECONDS
 DEADLINE = timedelta(seconds=DEADLINE_SECONDS)
 SUBMISSION = ("invoice_id", "submitted_at", "operation_id")
 
+_DEADLINES_PER_SLOT = 5
+
 # What can happen in an operation, in the order in which events of the same instant count.
 _SUBMITTED, _POLLED, _OVERDUE = range(3)
 
@@ -31,6 +33,19 @@ def final_answers(polls: DataFrame) -> DataFrame:
     return polls.where(is_final("status")).select("operation_id", "polled_at", "status", text)
 
 
+def submission_slot(deadline: timedelta) -> Column:
+    """The time slot of a submission. Slots spread a busy operation id over tasks."""
+    slot = time_slot("submitted_at", deadline * _DEADLINES_PER_SLOT)
+    # Refused submissions meet no poll, and must not gather under their missing operation id.
+    return F.when(F.isnull("operation_id"), F.xxhash64("invoice_id", slot)).otherwise(slot)
+
+
+def poll_slots(deadline: timedelta) -> Column:
+    """The slot of a poll, and the one before if a wait from there can reach it."""
+    times = (shifted("polled_at", -deadline), "polled_at")
+    return F.sequence(*(time_slot(time, deadline * _DEADLINES_PER_SLOT) for time in times))
+
+
 def resolve_operations(
     submissions: DataFrame, polls: DataFrame, deadline: timedelta = DEADLINE
 ) -> DataFrame:
@@ -178,20 +193,15 @@ def doubtful_fields(polls: DataFrame, min_confidence: float = 0.8) -> DataFrame:
 
 
 def _timeline(submissions: DataFrame, polls: DataFrame, deadline: timedelta) -> DataFrame:
-    """The distinct events of both logs. ``succeeded`` is set on the final polls only.
-
-    Time is cut into slots, which spreads a busy operation id over tasks. A submission's events stay
-    in its slot, and a poll also appears in the slot before if a wait from there can reach it.
-    """
-    width, due_at = deadline * 5, shifted("submitted_at", deadline)
+    """The distinct events of both logs. ``succeeded`` is set on the final polls only."""
+    due_at = shifted("submitted_at", deadline)
     ends = F.create_map(F.lit(_SUBMITTED), "submitted_at", F.lit(_OVERDUE), due_at)
     waits = submitted_operations(submissions).select(
-        "*", time_slot("submitted_at", width).alias("slot"), F.explode(ends).alias("event", "time")
+        "*", submission_slot(deadline).alias("slot"), F.explode(ends).alias("event", "time")
     )
-    slots = (time_slot(time, width) for time in (shifted("polled_at", -deadline), "polled_at"))
     answers = polls.select(
         "operation_id",
-        F.explode(F.sequence(*slots)).alias("slot"),
+        F.explode(poll_slots(deadline)).alias("slot"),
         F.lit(_POLLED).alias("event"),
         F.col("polled_at").alias("time"),
         F.when(is_final("status"), has_succeeded("status")).alias("succeeded"),

@@ -2,56 +2,75 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billwarden.functions.ocr_pages import has_succeeded
-from billwarden.functions.times import elapsed, micros, time_slot
-from billwarden.operators.ocr_logs import DEADLINE, SUBMISSION, final_answers, submitted_operations
-from billwarden.sources.stores import MergedTable
+from billwarden.functions.times import elapsed, micros
+from billwarden.operators.ocr_logs import (
+    DEADLINE,
+    SUBMISSION,
+    final_answers,
+    poll_slots,
+    submission_slot,
+    submitted_operations,
+)
+from billwarden.sources.stores import BatchTable, MergedTable
 from billwarden.streaming.job import StreamJob
 
+_ANSWER = "finished_at timestamp, status string, text string"
+_MEETING = ["operation_id", "slot"]
+
 
 class OcrCompletions(StreamJob):
-    """Joins the streams of submissions and polls, and keeps the texts that came in time.
+    """Pairs the streams of submissions and polls, and keeps the texts that came in time.
 
-    Rows without a partner wait in the join's state. Failed answers are stored too, since one that
-    arrives late can turn out to precede, and so undo, a success.
+    Both are stored as one table of events, where rows without a partner wait. A batch sorts only
+    the operations and time slots that it touches, so a reused operation id pairs nothing up. Failed
+    answers are kept too, since one that arrives late can precede, and so undo, a success.
     """
 
     def __init__(self, spark: SparkSession, output: str, deadline: timedelta = DEADLINE) -> None:
         super().__init__(spark, output)
         self.deadline = deadline
-        schema = (
-            "invoice_id bigint, submitted_at timestamp, operation_id string, "
-            "finished_at timestamp, status string, text string"
-        )
-        self.answers = MergedTable(spark, f"{output}/answers", schema, _earliest_answers)
+        event = "operation_id string, slot bigint, time timestamp, invoice_id bigint"
+        self.events = BatchTable(spark, f"{output}/events", f"{event}, answer struct<{_ANSWER}>")
+        answered = f"invoice_id bigint, submitted_at timestamp, operation_id string, {_ANSWER}"
+        self.answers = MergedTable(spark, f"{output}/answers", answered, _earliest_answers)
 
     def transform(self, submissions: DataFrame, polls: DataFrame) -> DataFrame:
-        """Pair each submission with its operation's final answers up to the deadline.
-
-        Copies are dropped first, or the join would keep and pair every one. The join is also on a
-        time slot, so that a reused operation id is spread out and only meets the answers near it.
-        """
-        slot = time_slot("submitted_at", self.deadline)
+        """The accepted submissions and the final answers, in the slots where they can meet."""
         waiting = (
             submitted_operations(submissions)
             .where(F.isnotnull("operation_id"))
-            .dropDuplicates(["invoice_id", "submitted_at"])
-            .withColumn("slot", F.explode(F.array(slot, slot + 1)))
+            .withColumn("slot", submission_slot(self.deadline))
+            .withColumnRenamed("submitted_at", "time")
         )
-        answers = (
-            final_answers(polls)
-            .dropDuplicates(["operation_id", "polled_at"])
-            .withColumnRenamed("polled_at", "finished_at")
-            .withColumn("slot", time_slot("finished_at", self.deadline))
+        answers = final_answers(polls).select(
+            "operation_id",
+            F.explode(poll_slots(self.deadline)).alias("slot"),
+            F.col("polled_at").alias("time"),
+            F.struct(F.col("polled_at").alias("finished_at"), "status", "text").alias("answer"),
         )
-        in_time = elapsed("submitted_at", "finished_at").between(0, micros(self.deadline))
-        return waiting.join(answers, ["operation_id", "slot"]).where(in_time)
+        return waiting.unionByName(answers, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.answers.write(batch, batch_id)
+        touched = self.events.write(batch, batch_id).select(*_MEETING)
+        # The span of the batch lets Parquet skip the stored events of all other times.
+        span = F.col("slot").between(*touched.agg(F.min("slot"), F.max("slot")).first())
+        events = self.events.read().where(span).join(touched.distinct(), _MEETING, "left_semi")
+        backwards = (
+            Window.partitionBy(*_MEETING)
+            .orderBy(F.desc("time"), F.isnull("answer"))
+            .rowsBetween(Window.unboundedPreceding, 0)
+        )
+        answered = (
+            events.withColumn("next", F.last("answer", ignorenulls=True).over(backwards))
+            .where(F.isnull("answer"))
+            .where(elapsed("time", "next.finished_at") <= micros(self.deadline))
+            .select("invoice_id", F.col("time").alias("submitted_at"), "operation_id", "next.*")
+        )
+        self.answers.write(answered, batch_id)
 
     def read(self) -> DataFrame:
         return self.answers.read().where(has_succeeded("status")).drop("status")
