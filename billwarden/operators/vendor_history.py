@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwarden.functions.text import DETAILS, compared, identifying, name_key, vendor_key
@@ -10,7 +10,15 @@ from billwarden.functions.times import DAY, elapsed, micros
 from billwarden.operators.extraction import once_per_invoice
 from billwarden.operators.validation import code_against
 from billwarden.scaling.intervals import lowest_at
-from billwarden.scaling.windows import OrderedGroups, following, previous, running_sum
+from billwarden.scaling.windows import (
+    OrderedGroups,
+    following,
+    numbered,
+    previous,
+    running_max,
+    running_sum,
+)
+from billwarden.sources.storage import materialize
 from billwarden.sources.vendor_columns import VENDOR_VALUES
 
 
@@ -53,6 +61,31 @@ def apply_changes(vendors: DataFrame, changes: DataFrame) -> DataFrame:
     return present_vendors(latest_states(_all_states(vendors, changes)))
 
 
+def snapshot_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes that lead from one snapshot of the vendors to the next.
+
+    Any difference is an update, even of case or padding. ``account_changed`` marks those updates
+    whose bank account validation would tell from the ``previous_account``.
+    """
+    before, after = (
+        snapshot.select("vendor_id", F.struct(*VENDOR_VALUES).alias(name))
+        for name, snapshot in (("old", old), ("new", new))
+    )
+    kind = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    was, now = (compared("bank_account", f"{side}.bank_account") for side in ("old", "new"))
+    return (
+        before.join(after, "vendor_id", "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(
+            "vendor_id",
+            kind.alias("change_type"),
+            "new.*",
+            F.col("old.bank_account").alias("previous_account"),
+            ((kind == "update") & (was != now)).alias("account_changed"),
+        )
+    )
+
+
 def vendor_periods(vendors: DataFrame, changes: DataFrame) -> DataFrame:
     """One numbered ``version`` per unbroken period in which a vendor has the same four values."""
     present = F.isnotnull("state")
@@ -93,13 +126,16 @@ def reverted_accounts(
 
 
 def unconfirmed_accounts(fields: DataFrame, vendors: DataFrame, changes: DataFrame) -> DataFrame:
-    """The vendors whose account the feed replaced by one that none of their invoices shows."""
+    """The vendors to which the feed gave an account that none of their invoices shows.
+
+    A vendor that the feed itself inserted has a null ``previous_account``.
+    """
     key = ["name_key", "account"]
     account = identifying("bank_account").alias("account")
     earlier = vendors.select("vendor_id", F.col("bank_account").alias("previous_account"))
     replaced = (
         apply_changes(vendors, changes)
-        .join(earlier, "vendor_id")
+        .join(earlier, "vendor_id", "left")
         .select("*", vendor_key("name").alias("name_key"), account)
         .where(F.col("account") != compared("bank_account", "previous_account"))
     )
@@ -109,19 +145,35 @@ def unconfirmed_accounts(fields: DataFrame, vendors: DataFrame, changes: DataFra
     )
 
 
-def backdated_changes(changes: DataFrame, tolerance: timedelta = DAY) -> DataFrame:
-    """The changes that take effect over ``tolerance`` before both changes entered around them.
+def backdated_changes(
+    changes: DataFrame, tolerance: timedelta = DAY, witnesses: int = 15
+) -> DataFrame:
+    """The changes that take effect over ``tolerance`` before they were entered.
 
-    The feed has no time of entry, but its ids are in order of entry, so the neighbours date it.
+    The feed has no time of entry, but its ids are in order of entry. A change was thus entered no
+    earlier than the latest date before it, however many backdated ones lie in between. Dates in the
+    future must not count for that: those that most of the next ``witnesses`` changes fall short of.
     """
     entries = changes.select("change_id", "vendor_id", "change_type", "changed_at").distinct()
-    entered_about = F.least("before.changed_at", "after.changed_at")
+    block_rows, number = 100 * witnesses, F.col("number")
+    home = F.floor(number / block_rows)
+    # The first changes of a block also appear in the one before, as witnesses only.
+    blocks = F.explode(F.sequence(F.floor((number - witnesses) / block_rows), home))
+    ahead = Window.partitionBy("block").orderBy("number").rowsBetween(1, witnesses)
+    short = F.size(F.filter("later", lambda time: time < F.col("changed_at")))
+    dated = (
+        numbered(entries, ["change_id"], "number")
+        .withColumn("block", blocks)
+        .withColumn("later", F.collect_list("changed_at").over(ahead))
+        .where(F.col("block") == home)
+        .withColumn("clock", F.when(short * 2 <= F.size("later"), F.col("changed_at")))
+    )
     return (
-        OrderedGroups.of(entries, [], ["change_id"])
-        .scan(before=previous("changed_at"), after=following("changed_at"))
+        OrderedGroups.of(materialize(dated.select(*entries.columns, "clock")), [], ["change_id"])
+        .scan(entered_about=running_max("clock"))
         .rows()
-        .where(F.isnotnull("before") & (elapsed("changed_at", entered_about) > micros(tolerance)))
-        .select(*entries.columns, entered_about.alias("entered_about"))
+        .where(elapsed("changed_at", "entered_about") > micros(tolerance))
+        .drop("clock")
     )
 
 

@@ -19,7 +19,7 @@ from billwarden.operators.extraction import once_per_invoice
 from billwarden.operators.validation import first_vendor_per_name, unknown_vendors, validate
 from billwarden.scaling.joins import salted_lookup
 from billwarden.scaling.links import LinkedNodes, links
-from billwarden.scaling.windows import numbered
+from billwarden.scaling.windows import OrderedGroups, following, numbered
 from billwarden.sources.storage import materialize, measured
 from billwarden.sources.vendor_columns import VENDOR_VALUES
 
@@ -85,19 +85,17 @@ def scorecards(fields: DataFrame, vendors: DataFrame) -> DataFrame:
 
 
 def new_vendors(fields: DataFrame, vendors: DataFrame) -> DataFrame:
-    """A vendor for each unknown sender, from its first invoice, with ids after the highest used."""
+    """A vendor for each unknown sender, from its first invoice, with an id that is unused."""
     first = F.min(F.struct("received_at", "invoice_id", strip("name").alias("name"), *DETAILS))
-    senders = (
+    senders = materialize(
         unknown_vendors(fields, vendors)
         .where(F.col("name_key") != "")
         .groupBy("name_key")
         .agg(first.alias("first"))
     )
-    # A placeholder id at the very top of the range must not make the new ones overflow.
-    highest_id = vendors.where(F.col("vendor_id") < 2**62).agg(F.max("vendor_id")).first()[0] or 0
     return numbered(senders, ["name_key"], "number").select(
         "name_key",
-        (F.col("number") + highest_id).alias("vendor_id"),
+        (F.col("number") + _id_before_gap(vendors, senders.count())).alias("vendor_id"),
         *(f"first.{value}" for value in VENDOR_VALUES),
         F.col("first.invoice_id").alias("first_invoice_id"),
     )
@@ -164,3 +162,16 @@ def _one_row_per_detail(rows: DataFrame) -> DataFrame:
     kept = rows.drop(*DETAILS).columns
     value = F.coalesce(*(F.when(F.col("field") == d, compared(d, "stored")) for d in DETAILS))
     return rows.unpivot(kept, list(DETAILS), "field", "stored").withColumn("value", value)
+
+
+def _id_before_gap(vendors: DataFrame, needed: int) -> int:
+    """The highest id, or 0, that is followed by ``needed`` unused ones."""
+    ids = vendors.select("vendor_id").union(vendors.sparkSession.range(1))
+    [highest] = ids.agg(F.max("vendor_id")).first()
+    if highest + needed < 2**63:
+        return highest
+    ordered = OrderedGroups.of(ids, [], ["vendor_id"]).scan(after=following("vendor_id")).rows()
+    has_room = F.try_add("vendor_id", F.lit(needed)) < F.col("after.vendor_id")
+    if (found := ordered.where(has_room).agg(F.max("vendor_id")).first()[0]) is None:
+        raise OverflowError(f"the vendor master has no {needed} free ids in a row")
+    return found

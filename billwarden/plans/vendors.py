@@ -1,17 +1,24 @@
 """Keeping stored copies of the vendor master up to date."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwarden import schemas
+from billwarden.functions.times import instant
 from billwarden.operators.vendor_history import (
     changed_states,
     initial_states,
     latest_states,
     present_vendors,
+    snapshot_differences,
     vendor_periods,
 )
 from billwarden.operators.vendor_master import new_vendors
+from billwarden.scaling.windows import numbered
+from billwarden.sources.handoffs import read_vendor_snapshot
+from billwarden.sources.storage import materialize, require_outside
 from billwarden.sources.stores import VersionedTable
 
 
@@ -27,6 +34,29 @@ def merge_changes(vendors: DataFrame, changes: DataFrame, path: str) -> DataFram
     return present_vendors(snapshot.read())
 
 
+def publish_differences(
+    spark: SparkSession,
+    old: str,
+    new: str,
+    path: str,
+    changed_at: datetime,
+    last_change_id: int = 0,
+) -> DataFrame:
+    """Store the differences between two stored snapshots at ``path``, and read them back.
+
+    They are a feed for ``merge_changes``: all dated ``changed_at``, when the new snapshot was
+    taken, and numbered on from ``last_change_id``.
+    """
+    for snapshot in (old, new):
+        require_outside(spark, path, snapshot)
+    changes = snapshot_differences(*(read_vendor_snapshot(spark, side) for side in (old, new)))
+    entered = {"change_id": F.col("number") + last_change_id, "changed_at": instant(changed_at)}
+    schema = f"{schemas.TABLES['vendor_changes']}, previous_account string, account_changed boolean"
+    feed = VersionedTable(spark, path, schema)
+    feed.publish(numbered(materialize(changes), ["vendor_id"], "number").withColumns(entered))
+    return feed.read()
+
+
 def publish_periods(vendors: DataFrame, changes: DataFrame, path: str) -> DataFrame:
     """Rebuild the table of every vendor's dated versions at ``path`` and read it back."""
     table = VersionedTable(vendors.sparkSession, path, schemas.VENDOR_PERIODS)

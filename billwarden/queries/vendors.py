@@ -103,7 +103,7 @@ def unconfirmed_account_changes(spark: SparkSession, data_dir: str) -> DataFrame
     """New accounts in the master that the vendor itself has never printed on an invoice.
 
     One row per such vendor, to be confirmed before the next payment. ``previous_account`` is the
-    one from before the feed, and ``changed_at`` is the vendor's latest change of any kind.
+    one from before the feed, if any, and ``changed_at`` is the vendor's latest change of any kind.
     """
     tables = Tables(spark, data_dir)
     changes = tables.read("vendor_changes")
@@ -114,7 +114,7 @@ def backdated_vendor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes to the master that are dated over a day before they were entered.
 
     They can make invoices that were already received look valid. One row per such change, with the
-    time at which it was ``entered_about``, going by the changes before and after it.
+    time at which it was ``entered_about``, going by the latest credible date entered before it.
     """
     return vendor_history.backdated_changes(Tables(spark, data_dir).read("vendor_changes"))
 

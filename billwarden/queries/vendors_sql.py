@@ -118,16 +118,21 @@ WHERE a.bank = b.bank AND epoch_us(s.ends) - epoch_us(s.starts) <= 14 * 86400000
 
 UNCONFIRMED_ACCOUNTS_SQL = f"""
 SELECT vendor_id, v.name, m.bank_account AS previous_account, v.bank_account, changed_at
-FROM {with_compared(f"({MERGED_VENDORS_SQL})")} v JOIN vendor_master m USING (vendor_id)
+FROM {with_compared(f"({MERGED_VENDORS_SQL})")} v LEFT JOIN vendor_master m USING (vendor_id)
 WHERE regexp_matches(v.bank, '[1-9]') AND v.bank <> {compared("m.bank_account")} AND NOT EXISTS (
     SELECT 1 FROM {VERDICTS} i WHERE i.name_key = lower(v.name) AND i.bank = v.bank)
 """
 
 BACKDATED_CHANGES_SQL = """
+WITH witnessed AS (
+    SELECT *, coalesce(
+        list(changed_at) OVER (ORDER BY change_id ROWS BETWEEN 1 FOLLOWING AND 15 FOLLOWING), [])
+        AS later
+    FROM (SELECT DISTINCT * FROM vendor_changes))
 SELECT change_id, vendor_id, change_type, changed_at,
-    least(lag(changed_at) OVER entry, lead(changed_at) OVER entry) AS entered_about
-FROM (SELECT DISTINCT * FROM vendor_changes) WINDOW entry AS (ORDER BY change_id)
-QUALIFY row_number() OVER entry > 1 AND epoch_us(entered_about) - epoch_us(changed_at) > 86400000000
+    max(if(2 * len([t FOR t IN later IF t < changed_at]) <= len(later), changed_at, NULL))
+        OVER (ORDER BY change_id) AS entered_about
+FROM witnessed QUALIFY epoch_us(entered_about) - epoch_us(changed_at) > 86400000000
 """
 
 AS_OF_VERDICTS_SQL = f"""

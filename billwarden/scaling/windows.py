@@ -67,6 +67,16 @@ def running_sum(value: Column | str) -> Scan:
     )
 
 
+def running_max(value: Column | str) -> Scan:
+    """The highest non-null value up to and including each row."""
+    return Scan(
+        within=lambda rows: F.max(value).over(_up_to(rows, 0)),
+        summarize=lambda _: F.max(value),
+        carry=lambda summary, slices: F.max(summary).over(_up_to(slices, -1)),
+        combine=F.greatest,
+    )
+
+
 def group_sum(value: Column | str) -> Scan:
     """The sum of a non-null value over the whole group."""
     end = Window.unboundedFollowing

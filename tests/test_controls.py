@@ -51,12 +51,32 @@ def test_only_a_quick_return_to_the_usual_account_is_a_revert(spark, vendors):
     assert_rows(reverts, [(1, at(), at(days=14), "11", "99")])
 
 
-def test_a_change_is_backdated_only_against_both_neighbours(spark):
+def test_a_change_dated_in_the_future_makes_no_other_backdated(spark):
     days = [10, 11, 2, 12, 400, 13, 14]
     backdated = backdated_changes(feed(spark, *((1, day, "Acme", "11") for day in days)))
     assert_rows(backdated, [(2, 1, "update", at(days=2), at(days=11))])
 
 
+@pytest.mark.parametrize("run", [[2, 2], [2, 5], [2] * 7])
+def test_backdated_neighbours_do_not_hide_each_other(spark, run):
+    days = [10, 11, *run, *range(12, 12 + len(run))]
+    backdated = backdated_changes(feed(spark, *((1, day, "Acme", "11") for day in days)))
+    expected = [(n, 1, "update", at(days=day), at(days=11)) for n, day in enumerate(run, 2)]
+    assert_rows(backdated, expected)
+
+
+def test_a_backdated_run_of_any_length_is_found_across_blocks(spark, as_if_large):
+    days = [0 if 190 <= n < 420 else 9000 if n in (100, 598) else 10 + n for n in range(700)]
+    changes = feed(spark, *((1, day, "Acme", "11") for day in days))
+    assert_rows(backdated_changes(changes, witnesses=2).select("change_id"), zip(range(190, 420)))
+
+
+def test_a_vendor_that_the_feed_inserted_is_unconfirmed_too(spark, vendors):
+    changes = feed(spark, (8, 0, "Cedar", "88"), (9, 0, "Dogwood", "99"))
+    fields = invoices(spark, (1, "Cedar", "87"), (1, "Dogwood", "99"))
+    assert_rows(unconfirmed_accounts(fields, vendors, changes), [(8, "Cedar", None, "88", at())])
+
+
 def test_an_account_is_only_confirmed_by_its_own_vendor(spark, vendors):
     changes = feed(spark, (1, 0, "Acme", "77"), (2, 0, "ACME", "22 "), (3, 0, "Birch", "77"))
     unconfirmed = unconfirmed_accounts(invoices(spark, (1, " acme", "77")), vendors, changes)

@@ -1,5 +1,6 @@
 """Batch jobs from end to end, and what they do when they are stopped or run again."""
 
+import sys
 import time
 from datetime import date
 from functools import partial
@@ -18,7 +19,7 @@ from billwarden.plans.auditing import (
 )
 from billwarden.plans.stages import STAGES, StagedRun
 from billwarden.plans.validation import Records, run_folder_validation
-from billwarden.plans.vendors import enroll_senders, merge_changes
+from billwarden.plans.vendors import enroll_senders, merge_changes, publish_differences
 from billwarden.queries import vendors_sql
 from billwarden.services.ocr import OcrService
 from billwarden.sources.database import scratch_database
@@ -106,6 +107,41 @@ def test_a_stop_in_the_middle_of_ocr_keeps_what_was_read(spark, tmp_path):
     assert office.submissions(tmp_path) == 2
 
 
+def test_a_stop_under_a_request_limit_repeats_at_most_one_chunk(spark, tmp_path):
+    class Stopping(office.CountingBackend):
+        def submit(self, content):
+            return sys.exit() if content == b"135" else office.CountingBackend.submit(self, content)
+
+    def limited(backend):
+        return OcrService(partial(backend, tmp_path), 0, max_in_flight=4, chunk_files=10)
+
+    files = spark.range(100, 140).selectExpr("id || '.png' path", "binary(string(id)) content")
+    run = StagedRun(spark, f"{tmp_path}/out", at())
+    with pytest.raises(Exception, match="SystemExit"):
+        run.recognize(files, limited(Stopping))
+    run.recognize(files, limited(office.CountingBackend))
+    texts = read_texts(spark, f"{tmp_path}/out/texts").select("text")
+    assert_rows(texts, [(f"{number}\n",) for number in range(100, 140)])
+    assert 40 <= office.submissions(tmp_path) < 50
+
+
+def test_the_differences_between_two_snapshots_turn_one_into_the_other(spark, tmp_path):
+    same, nulls = (1, "A", "1", None, None), (None,) * 4
+    old = [same, (2, "B", "2", None, None), (3, "C", "3", None, None), (4, *nulls)]
+    new = [same, (2, "b", " 2", None, None), (3, "C", "9", None, None), (5, *nulls)]
+    for name, snapshot in {"old": old, "new": new}.items():
+        spark.createDataFrame(snapshot, schemas.VENDORS).write.parquet(f"{tmp_path}/{name}")
+    folders = (f"{tmp_path}/{name}" for name in ("old", "new", "feed"))
+    feed = publish_differences(spark, *folders, at())
+    assert_rows(
+        feed.select("change_id", "vendor_id", "change_type", "account_changed"),
+        [(1, 2, "update", False), (2, 3, "update", True), (3, 4, "delete", False)]
+        + [(4, 5, "insert", False)],
+    )
+    merged = merge_changes(spark.read.parquet(f"{tmp_path}/old"), feed, f"{tmp_path}/merged")
+    assert_rows(merged.drop("changed_at"), new)
+
+
 def test_audit_append_completes_a_partial_one_and_quarantines_once(spark, tmp_path):
     verdicts = [(1, at(), "A,1"), (1, at(microseconds=1), "A,2"), (2, at(), "B,9"), (3, at(), ",1")]
     lines = spark.createDataFrame(verdicts * 2, schemas.TABLES["verdict_lines"])
@@ -161,9 +197,13 @@ def test_enrolled_senders_are_known_and_are_added_once(spark, awkward_dir, tmp_p
     assert_rows(enroll_senders(fields, vendors, str(tmp_path)), rows(master))
 
 
-def test_enrolment_steps_around_a_placeholder_id(spark, tmp_path):
-    known = [(7, "A", None, None, None), (2**63 - 1, "Sundry", None, None, None)]
+@pytest.mark.parametrize(
+    ("taken", "free"),
+    [([7, 2**63 - 1], 8), ([2**62 - 1, 2**62], 2**62 + 1), ([2**63 - 2, 2**63 - 1], 1)],
+)
+def test_enrolment_never_reuses_an_id(spark, tmp_path, taken, free):
+    known = [(number, "Sundry", None, None, None) for number in taken]
     invoice = (1, at(), " New ", None, None, None)
     fields = spark.createDataFrame([invoice], schemas.TABLES["invoice_fields"])
     master = enroll_senders(fields, spark.createDataFrame(known, schemas.VENDORS), str(tmp_path))
-    assert_rows(master.where("first_invoice_id = 1").select("vendor_id", "name"), [(8, "New")])
+    assert_rows(master.where("first_invoice_id = 1").select("vendor_id", "name"), [(free, "New")])
