@@ -1,9 +1,12 @@
 """The patterns that find fields in invoice text."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from billwarden.functions.text import NON_SPACE, as_column, non_empty
+from billwarden.functions.text import NON_SPACE, as_column, non_empty, text_lines
 
 # What each detail looks like on an invoice. Digits are Unicode decimal digits of any script.
 DETAIL_SHAPES = {
@@ -31,12 +34,19 @@ INVOICE_NUMBER = r"(?i)(?:\A|[\r\n])Invoice (?:no\.|#) *([A-Z0-9-]+)"
 STANDARD_IBAN = r"IBAN:? +([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})"
 LAST_TOTAL = rf"(?is)\A(?:.*[\r\n])?Total[^\r\n]*{_AMOUNT_AT_LINE_END}"
 
-# A charge is a tax line, or a line of goods that ends in a unit price and then an amount.
-CHARGE = rf"(?i)(?:(?<![^\r\n])Tax\b[^\r\n]*|\d\.\d\d[^\d\r\n]*){_AMOUNT_AT_LINE_END}"
+# The words that a tax line begins with.
+TAX_LABELS = ("tax", "vat", "gst", "hst", "sales tax", "value added tax")
 
-# A whole line of words and then a date, and terms such as ``net 30`` or ``within 30 days``.
+# A whole line of words and then a date.
 DATE_LINE = r"(?<![^\r\n])([^\d\r\n]*+(?:\d{4}(?:[-/.]\d\d){2}|(?:\d\d[-/.]){2}\d{4}))(?![^\r\n])"
-PAYMENT_DAYS = r"(?i)(?=\d)((?<=net |due in |after day )\d{1,3}(?!\d)|(?<!\d)\d{1,3}(?= days))"
+
+# Terms that say so, such as ``net 30``, and any other number of days.
+_STATED_TERMS = r"(?i)\b(?:net|due in|after day|within(?= \d+ days\b)) (\d{1,3})\b(?![.,]\d)"
+_ANY_DAYS = r"(?i)(?<!\d[.,])\b(\d{1,3}) days\b"
+
+# A line that sums up others, and anything that looks like the remains of an amount.
+_SUM_LINE = rf"(?i)\A(?:sub ?)?total.*{_AMOUNT_AT_LINE_END}"
+_TRACE_OF_AMOUNT = r"\d\.\S?\d|\.\d\d\b"
 
 
 def first_match(text: Column | str, pattern: str) -> Column:
@@ -79,9 +89,22 @@ def total_cost(text: Column | str) -> Column:
     return as_amount(first_match(text, LAST_TOTAL))
 
 
-def charges(text: Column | str) -> Column:
+def charges(text: Column | str, tax_labels: Sequence[str] = TAX_LABELS) -> Column:
     """The amounts of all lines of goods and tax, which should add up to the total."""
-    return F.transform(F.regexp_extract_all(text, F.lit(CHARGE)), as_amount)
+    return F.transform(F.regexp_extract_all(text, F.lit(_charge(tax_labels))), as_amount)
+
+
+def has_unread_amount(text: Column | str, tax_labels: Sequence[str] = TAX_LABELS) -> Column:
+    """Whether some line seems to be about money, but is neither a charge, a sum nor a date."""
+    about_money = rf"(?i){_TRACE_OF_AMOUNT}|{_tax_line(tax_labels)}%"
+    understood = f"(?:{_charge(tax_labels)})|(?:{_SUM_LINE})|{DATE_LINE}"
+    return F.exists(text_lines(text), lambda it: it.rlike(about_money) & ~it.rlike(understood))
+
+
+def payment_days(text: Column | str) -> Column:
+    """The days that the terms allow. Lines that end in an amount, such as goods, state no terms."""
+    prose = F.array_join(F.filter(text_lines(text), lambda it: ~it.rlike(r"\d\.\d\d\s*\z")), "\n")
+    return F.coalesce(first_match(prose, _STATED_TERMS), first_match(prose, _ANY_DAYS)).cast("int")
 
 
 def as_amount(printed: Column) -> Column:
@@ -103,3 +126,12 @@ def iban_checksum_ok(iban: Column | str) -> Column:
     iban = as_column(iban)
     rotated = F.concat(F.substr(iban, F.lit(5)), F.left(iban, F.lit(4)))
     return F.aggregate(F.split(rotated, ""), F.lit(0), append) == 1
+
+
+def _tax_line(labels: Sequence[str]) -> str:
+    return rf"(?<![^\r\n])(?:{'|'.join(map(re.escape, labels))})\b[^\r\n]*"
+
+
+def _charge(tax_labels: Sequence[str]) -> str:
+    """A tax line, or a line of goods that ends in a unit price and then an amount."""
+    return rf"(?i)(?:{_tax_line(tax_labels)}|\d\.\d\d[^\d\r\n]*){_AMOUNT_AT_LINE_END}"

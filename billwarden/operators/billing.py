@@ -1,13 +1,15 @@
 """What invoices say beyond the four validated fields: numbers, totals and standard accounts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwarden.functions.fields import (
+    TAX_LABELS,
     bank_account,
     charges,
+    has_unread_amount,
     iban_checksum_ok,
     invoice_number,
     standard_iban,
@@ -64,27 +66,31 @@ def repeated_bills(texts: DataFrame) -> DataFrame:
     )
 
 
-def unbalanced_totals(texts: DataFrame) -> DataFrame:
+def unbalanced_totals(texts: DataFrame, tax_labels: Sequence[str] = TAX_LABELS) -> DataFrame:
     """The invoices whose total is not the sum of their goods and tax, with the ``excess``.
 
-    Signs are ignored, since a credit note negates only its total. Invoices without a total or
-    without any charge cannot be checked and are left out.
+    The ``cause`` is ``unreadable_line`` if a line with an amount could not be read, so that the
+    paper may well add up. Otherwise it is ``overcharged`` or ``undercharged``. Signs are ignored,
+    since a credit note negates only its total. Invoices without a total or without any charge
+    cannot be checked and are left out.
     """
     money = "decimal(22,2)"
     charged = F.aggregate("charges", F.lit(0).cast(money), lambda a, b: (a + b).cast(money))
-    printed = texts.select(
-        "invoice_id", total_cost("text").alias("total_cost"), charges("text").alias("charges")
-    )
-    sums = printed.select(
-        "invoice_id", "total_cost", F.size("charges").alias("lines"), charged.alias("charged")
+    cause = (
+        F.when((F.col("lines") == 0) | (F.zeroifnull("excess") == 0), None)
+        .when(has_unread_amount("text", tax_labels), "unreadable_line")
+        .when(F.col("excess") > 0, "overcharged")
+        .otherwise("undercharged")
     )
-    # Stored first, or Spark would move the filter down and run both patterns again for it.
-    return (
-        materialize(sums)
+    sums = (
+        texts.select("invoice_id", "text", total_cost("text").alias("total_cost"))
+        .withColumn("charges", charges("text", tax_labels))
+        .withColumns({"lines": F.size("charges"), "charged": charged})
         .withColumn("excess", (F.abs("total_cost") - F.abs("charged")).cast(money))
-        .where((F.col("lines") > 0) & (F.col("excess") != 0))
-        .transform(once_per_invoice)
+        .withColumn("cause", cause)
     )
+    # Stored first, or Spark would move the filter down and run the patterns again for it.
+    return once_per_invoice(materialize(sums.drop("text", "charges")).dropna(subset="cause"))
 
 
 def standard_ibans(texts: DataFrame, vendors: DataFrame) -> DataFrame:

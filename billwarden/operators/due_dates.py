@@ -1,35 +1,44 @@
 """When each invoice must be paid, which says how long a failed check may stay open.
 
-Whether ``05/06/2023`` is in May or June depends on the template. Invoices of one template put the
-same words before their date, and those of them with a day above 12 show the order for all.
+Whether ``05/06/2023`` is in May or June depends on the template. A date with a day above 12 shows
+its own order, and votes on that of the dates that are printed like it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billwarden.functions.fields import DATE_LINE, PAYMENT_DAYS, first_match
+from billwarden.functions.fields import DATE_LINE, first_match, payment_days, vendor_name
+from billwarden.functions.text import name_key
 from billwarden.functions.times import utc_day
 from billwarden.operators.extraction import once_per_invoice
 from billwarden.scaling.joins import salted_lookup
 from billwarden.sources.storage import materialize, measured
 
+# What dates must have in common to vote on each other. The first vote that is not a tie decides.
+_ELECTORATES = (["name_key", "label", "separator"], ["label", "separator"], ["label"])
+
 
 def due_dates(texts: DataFrame) -> DataFrame:
     """Each invoice's ``issued_on``, ``payment_days``, ``due_on`` and ``days_left`` on receipt."""
-    printed = materialize(_printed_terms(texts))
     first, second, third = (F.get("numbers", index) for index in range(3))
     year_first, year_last = F.length(first) == 4, F.length(third) == 4
-    day_votes, month_votes = (F.count_if(number.cast("int") > 12) for number in (first, second))
-    month_first = (month_votes > day_votes).alias("month_first")
-    orders = measured(printed.where(year_last).groupBy("label").agg(month_first))
+    shown = F.when(first.cast("int") > 12, -1).when(second.cast("int") > 12, 1)
+    printed = materialize(_printed_terms(texts).withColumn("month_first", F.when(year_last, shown)))
+    decided = printed
+    for keys in _ELECTORATES:
+        votes = printed.groupBy(*keys).agg(F.sum("month_first").alias("votes")).where("votes != 0")
+        decided = (
+            salted_lookup(decided, measured(votes), keys, origin=printed)
+            .withColumn("month_first", F.coalesce("month_first", "votes"))
+            .drop("votes")
+        )
     year_month_day = (
         F.when(year_first, F.array(first, second, third))
-        .when(year_last & F.col("month_first"), F.array(third, first, second))
+        .when(year_last & (F.col("month_first") > 0), F.array(third, first, second))
         .when(year_last, F.array(third, second, first))
     )
     return (
-        salted_lookup(printed, orders, ["label"])
-        .withColumn("issued_on", F.array_join(year_month_day, "-").try_cast("date"))
+        decided.withColumn("issued_on", F.array_join(year_month_day, "-").try_cast("date"))
         .withColumn("due_on", F.date_add("issued_on", "payment_days"))
         .withColumn("days_left", F.datediff("due_on", utc_day("received_at")))
         .select("invoice_id", "issued_on", "payment_days", "due_on", "days_left")
@@ -37,13 +46,17 @@ def due_dates(texts: DataFrame) -> DataFrame:
 
 
 def _printed_terms(texts: DataFrame) -> DataFrame:
-    """The ``label`` and three ``numbers`` of the first date line, and the ``payment_days``."""
+    """The ``label``, ``separator`` and ``numbers`` of the first date, and the ``payment_days``."""
     terms = texts.select(
         "invoice_id",
         "received_at",
+        name_key(vendor_name("text")).alias("name_key"),
         first_match("text", DATE_LINE).alias("line"),
-        first_match("text", PAYMENT_DAYS).cast("int").alias("payment_days"),
+        payment_days("text").alias("payment_days"),
     )
-    label = F.regexp_extract("line", r"\D*", 0)
-    numbers = F.regexp_extract_all("line", F.lit(r"\d+"), 0)
-    return once_per_invoice(terms).withColumns({"label": label, "numbers": numbers}).drop("line")
+    parts = {
+        "label": F.regexp_extract("line", r"\D*", 0),
+        "separator": F.regexp_extract("line", r"\d(\D)", 1),
+        "numbers": F.regexp_extract_all("line", F.lit(r"\d+"), 0),
+    }
+    return once_per_invoice(terms).withColumns(parts).drop("line")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from billwarden.operators import billing, near_duplicates
 from billwarden.operators.due_dates import due_dates
 from billwarden.operators.extraction import field_coverage
+from billwarden.plans.payments import PaymentRun
 from billwarden.plans.stages import save_fields
 from billwarden.sources.storage import new_run_folder
 from billwarden.sources.tables import Tables
@@ -61,7 +62,8 @@ def unbalanced_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices that ask for more or less than their goods and tax add up to.
 
     One row per such invoice, with the number of charged ``lines``, their sum as ``charged``, and
-    the total's ``excess`` over it. An altered total passes every vendor check.
+    the total's ``excess`` over it. An altered total passes every vendor check. The ``cause`` tells
+    an ``unreadable_line`` from an invoice that is really ``overcharged`` or ``undercharged``.
     """
     return billing.unbalanced_totals(Tables(spark, data_dir).texts())
 
@@ -70,11 +72,22 @@ def invoice_due_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each invoice falls due, so that the most urgent failed checks are cleared first.
 
     One row per invoice, with nulls where it prints no valid date or no terms. Whether the day or
-    the month comes first is inferred from the other invoices that word their date line alike.
+    the month comes first is inferred, where the date leaves it open, from dates printed alike.
     """
     return due_dates(Tables(spark, data_dir).texts())
 
 
+def prepare_payment_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every invoice released or held, with the reason, and one transfer per vendor.
+
+    One row per invoice. Its ``decision`` is the first that applies of ``rejected``,
+    ``unknown_vendor``, ``failed_validation``, ``no_account``, ``duplicate``, ``no_total``,
+    ``unbalanced`` and ``released``. Transfers go to the account on file, and no money is moved.
+    """
+    tables, run = Tables(spark, data_dir), PaymentRun(spark, new_run_folder(spark, "payments"))
+    return run.prepare(tables.texts(), tables.vendors())
+
+
 def near_duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of invoices that share at least 80% of their three-word phrases.
 

@@ -48,29 +48,45 @@ WINDOW bill AS (PARTITION BY {key("name")}, invoice_number ORDER BY received_at,
 QUALIFY invoice_id <> original_id
 """
 
+_TAX = r"(?i:tax|vat|gst|hst|sales tax|value added tax)\b"
+_AMOUNT = r"[ $]-?\d[\d,]*\.\d\d"
+_DATE_LINE = r"\D*(\d\d\d\d[-/.]\d\d[-/.]\d\d|\d\d[-/.]\d\d[-/.]\d\d\d\d)"
+
 UNBALANCED_TOTALS_SQL = rf"""
-SELECT invoice_id, total_cost, count(*)::INT AS lines,
-    sum(TRY_CAST(replace(regexp_extract(line, '[^ $]*\z'), ',', '') AS DECIMAL(12, 2)))
-        ::DECIMAL(22, 2) AS charged,
-    (abs(total_cost) - abs(charged))::DECIMAL(22, 2) AS excess
-FROM (SELECT invoice_id, total_cost, unnest(lines) AS line FROM {_BILLS})
-WHERE regexp_full_match(line, '((?i:tax)\b.*|.*\d\.\d\d\D*)[ $]-?\d[\d,]*\.\d\d')
-GROUP BY invoice_id, total_cost HAVING excess <> 0
+WITH read AS (
+    SELECT *, regexp_full_match(line, '({_TAX}.*|.*\d\.\d\d\D*){_AMOUNT}') AS is_charge,
+        regexp_matches(line, '\d\.\S?\d|\.\d\d\b|\A{_TAX}.*%') AND NOT is_charge
+            AND NOT regexp_full_match(line, '(?i:(sub ?)?total).*{_AMOUNT}|{_DATE_LINE}') AS unread
+    FROM (SELECT invoice_id, total_cost, unnest(lines) AS line FROM {_BILLS}))
+SELECT invoice_id, total_cost, (count(*) FILTER (is_charge))::INT AS lines,
+    (sum(TRY_CAST(replace(regexp_extract(line, '[^ $]*\z'), ',', '') AS DECIMAL(12, 2)))
+        FILTER (is_charge))::DECIMAL(22, 2) AS charged,
+    (abs(total_cost) - abs(charged))::DECIMAL(22, 2) AS excess,
+    CASE WHEN bool_or(unread) THEN 'unreadable_line' WHEN excess > 0 THEN 'overcharged'
+        ELSE 'undercharged' END AS cause
+FROM read GROUP BY invoice_id, total_cost HAVING excess <> 0
 """
 
 DUE_DATES_SQL = rf"""
 WITH printed AS (
-    SELECT invoice_id, received_at,
-        [l FOR l IN lines IF regexp_full_match(
-            l, '\D*(\d\d\d\d[-/.]\d\d[-/.]\d\d|\d\d[-/.]\d\d[-/.]\d\d\d\d)')][1] AS line,
-        regexp_extract(line, '\D*') AS label, regexp_extract_all(line, '\d+') AS n,
-        TRY_CAST(regexp_extract(regexp_extract(text,
-            '(?i)(net|due in|after day) \d\d?\d?(\D|\z)|(\A|\D)\d\d?\d? days'), '\d+') AS INT)
-            AS payment_days
+    SELECT invoice_id, received_at, {key("name")} AS sender,
+        [l FOR l IN lines IF regexp_full_match(l, '{_DATE_LINE}')][1] AS line,
+        regexp_extract(line, '\D*') AS label, regexp_extract(line, '\d(\D)', 1) AS mark,
+        regexp_extract_all(line, '\d+') AS n,
+        CASE WHEN len(n[3]) < 4 THEN NULL WHEN n[1]::INT > 12 THEN -1 WHEN n[2]::INT > 12 THEN 1
+            END AS vote,
+        regexp_replace(
+            array_to_string([l FOR l IN lines IF NOT regexp_matches(l, '\d\.\d\d\s*\z')], chr(10)),
+            '\d+([.,]\d+)+', '#', 'g') AS prose,
+        TRY_CAST(regexp_extract(
+            regexp_extract(prose,
+                '(?i)\b((net|due in|after day) \d\d?\d?|within \d\d?\d? days)\b')
+            || ' ' || regexp_extract(prose, '(?i)\b\d\d?\d? days\b'), '\d+') AS INT) AS payment_days
     FROM {_BILLS}),
 voted AS (
-    SELECT *, sum((n[2]::INT > 12)::INT - (n[1]::INT > 12)::INT) FILTER (len(n[3]) = 4)
-        OVER (PARTITION BY label) > 0 AS month_first
+    SELECT *, coalesce(vote, nullif(sum(vote) OVER (PARTITION BY sender, label, mark), 0),
+        nullif(sum(vote) OVER (PARTITION BY label, mark), 0), sum(vote) OVER (PARTITION BY label))
+        > 0 AS month_first
     FROM printed)
 SELECT invoice_id,
     TRY_CAST(array_to_string(
@@ -81,6 +97,26 @@ SELECT invoice_id,
 FROM voted
 """
 
+PAYMENT_DECISIONS_SQL = f"""
+WITH decided AS (
+    SELECT invoice_id, vendor_id, total_cost, {strip("vendor.bank_account")} AS account,
+        CASE WHEN result_code = 0 THEN 'rejected' WHEN result_code = -1 THEN 'unknown_vendor'
+            WHEN result_code > 1 THEN 'failed_validation'
+            WHEN bank_account IS NULL THEN 'no_account'
+            WHEN invoice_id IN (SELECT invoice_id FROM ({REPEATED_BILLS_SQL})) THEN 'duplicate'
+            WHEN total_cost IS NULL THEN 'no_total'
+            WHEN invoice_id IN (SELECT invoice_id FROM ({UNBALANCED_TOTALS_SQL})) THEN 'unbalanced'
+            ELSE 'released' END AS decision
+    FROM {TEXT_VERDICTS} JOIN ({BILLING_DETAILS_SQL}) USING (invoice_id)),
+summed AS (
+    SELECT *, sum(total_cost) OVER (PARTITION BY vendor_id, decision) AS amount,
+        decision = 'released' AND amount > 0 AS paid
+    FROM decided)
+SELECT invoice_id, vendor_id, decision, total_cost, if(paid, account, NULL) AS transfer_account,
+    if(paid, amount, NULL)::DECIMAL(22, 2) AS transfer_amount
+FROM summed
+"""
+
 NEAR_DUPLICATE_PAIRS_SQL = f"""
 WITH phrases AS (
     SELECT invoice_id, len(phrases) AS size, unnest(phrases) AS phrase

@@ -44,6 +44,7 @@ STATEMENTS = {
     texts.duplicate_billing: texts_sql.REPEATED_BILLS_SQL,
     texts.unbalanced_invoice_totals: texts_sql.UNBALANCED_TOTALS_SQL,
     texts.invoice_due_dates: texts_sql.DUE_DATES_SQL,
+    texts.prepare_payment_run: texts_sql.PAYMENT_DECISIONS_SQL,
     texts.near_duplicate_invoices: texts_sql.NEAR_DUPLICATE_PAIRS_SQL,
     validation.validate_invoice_texts: validation_sql.EXPLAINED_VERDICTS_SQL,
     validation.flag_invoices: validation_sql.FIELD_VERDICTS_SQL,
