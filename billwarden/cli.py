@@ -8,6 +8,7 @@ import os
 import pkgutil
 import shlex
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -19,6 +20,7 @@ from billwarden.plans.alerting import Courier
 from billwarden.plans.archive import recognize_archive
 from billwarden.plans.auditing import append_audit, quarantine_table
 from billwarden.plans.history import load_history, publish_sample_history
+from billwarden.plans.plain_files import FieldFiles, VerdictFiles
 from billwarden.plans.stages import STAGES, StagedRun, save_vendors
 from billwarden.plans.validation import run_folder_validation, run_text_validation
 from billwarden.services.mail import Addresses, SmtpTransport, Transport, recording_transport
@@ -127,16 +129,31 @@ def _catch_up(options: argparse.Namespace) -> None:
     """Validate the scans that arrived in a folder since the last call."""
     spark = build_session()
     vendors, transport = _vendors(spark, options), _transport(options)
-    job = FolderValidation(spark, options.output, vendors, _ocr(options), _addresses(options))
+    ocr, audit = _ocr(options), _audit(spark, options)
+    job = FolderValidation(spark, options.output, vendors, ocr, _addresses(options), audit)
     job.catch_up(job.watch(options.folder))
     Courier(spark, options.output).deliver(job.outbox.read(), transport)
     _count_by("result_code", job.read())
 
 
+def _validate_fields(options: argparse.Namespace) -> None:
+    """Validate a plain CSV of the four fields, or a folder of them."""
+    spark = build_session()
+    job = FieldFiles(spark, options.output)
+    _count_by("result_code", job.validate(options.folder, _vendors(spark, options)))
+
+
+def _alert(options: argparse.Namespace) -> None:
+    """Send the alerts for a plain file of name,code lines, or a folder of them."""
+    job = VerdictFiles(build_session(), options.output)
+    lines = job.alert(options.folder, options.checked_at, _addresses(options), _transport(options))
+    _count_by("result_code", lines)
+
+
 def _recognize(options: argparse.Namespace) -> None:
     """Recognize what is still unread in an archive of scans, sub-folders included."""
     spark, ocr = build_session(), _ocr(options)
-    readings = recognize_archive(spark, options.folder, options.output, ocr, options.waves)
+    readings = recognize_archive(spark, options.folder, options.output, ocr)
     _count_by("status", readings)
 
 
@@ -199,14 +216,14 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> sql_tables.SqlTa
 
 
 def _ocr(options: argparse.Namespace) -> OcrService:
+    limits = {"max_in_flight": options.max_in_flight, "chunk_files": options.chunk_files}
     if options.plain_text:
-        return PLAIN_TEXT_OCR
+        return replace(PLAIN_TEXT_OCR, **limits)
     if options.ocr_command:
         connect = partial(CommandBackend, shlex.split(options.ocr_command))
-        return OcrService(connect, per_task=1, max_in_flight=options.max_in_flight)
+        return OcrService(connect, per_task=1, **limits)
     headers = json.loads(_environment("BILLWARDEN_OCR_HEADERS", "{}"))
-    connect = partial(HttpBackend, *options.ocr_urls, headers)
-    return OcrService(connect, max_in_flight=options.max_in_flight)
+    return OcrService(partial(HttpBackend, *options.ocr_urls, headers), **limits)
 
 
 def _addresses(options: argparse.Namespace) -> Addresses:
@@ -234,16 +251,17 @@ def _parser() -> argparse.ArgumentParser:
             add_arguments(subparser)
         return subparser
 
-    validation = (_folder_arguments, _validation_arguments)
+    validation = (_folder_arguments, _vendor_arguments, _mail_arguments, _audit_arguments)
     listing = add("list", _list_queries)
     listing.add_argument("name", nargs="?", choices=find_queries(), metavar="NAME")
     add("query", _run_query, _query_arguments)
-    add("validate", _validate_scans, *validation, _ocr_arguments, _audit_arguments)
-    add("validate-texts", _validate_texts, *validation, _audit_arguments)
+    add("validate", _validate_scans, *validation, _ocr_arguments, _time_arguments)
+    add("validate-texts", _validate_texts, *validation, _time_arguments)
     add("stages", _run_stages, *validation, _ocr_arguments, _stage_arguments)
     add("catch-up", _catch_up, *validation, _ocr_arguments)
-    archive = add("recognize", _recognize, _folder_arguments, _ocr_arguments)
-    archive.add_argument("--waves", type=int, default=1, help="work in this many equal shares")
+    add("validate-fields", _validate_fields, _folder_arguments, _vendor_arguments)
+    add("alert", _alert, _folder_arguments, _mail_arguments, partial(_time_arguments, needed=True))
+    add("recognize", _recognize, _folder_arguments, _ocr_arguments)
     add("snapshot-vendors", _snapshot_vendors, _snapshot_arguments)
     add("append-audit", _append_audit, _append_arguments)
     add("sample-history", _sample_history, _history_arguments)
@@ -261,10 +279,13 @@ def _folder_arguments(job: argparse.ArgumentParser) -> None:
     job.add_argument("output", help="the output folder, outside the input folder")
 
 
-def _validation_arguments(job: argparse.ArgumentParser) -> None:
+def _vendor_arguments(job: argparse.ArgumentParser) -> None:
     vendors = job.add_mutually_exclusive_group(required=True)
     vendors.add_argument("--vendors", help="a Parquet snapshot of the vendor master")
     vendors.add_argument("--vendor-table", help="the vendor master's SQL table")
+
+
+def _mail_arguments(job: argparse.ArgumentParser) -> None:
     mail = job.add_mutually_exclusive_group(required=True)
     mail.add_argument("--smtp-host", help="send alerts through this server")
     mail.add_argument("--record-mail", action="store_true", help="only record them in the receipts")
@@ -280,20 +301,24 @@ def _ocr_arguments(job: argparse.ArgumentParser) -> None:
     ocr.add_argument("--ocr-command", help="an OCR program that reads an image and prints its text")
     ocr.add_argument("--plain-text", action="store_true", help="the files already hold UTF-8 text")
     job.add_argument("--max-in-flight", type=int, help="the most OCR requests open at once")
+    job.add_argument("--chunk-files", type=int, help="the most files that a stop can lose")
 
 
-def _audit_arguments(job: argparse.ArgumentParser, needs_time: bool = False) -> None:
+def _audit_arguments(job: argparse.ArgumentParser) -> None:
     job.add_argument("--audit-table", help="append audit rows to this SQL table")
+
+
+def _time_arguments(job: argparse.ArgumentParser, needed: bool = False) -> None:
     job.add_argument(
         "--checked-at",
         type=datetime.fromisoformat,
-        required=needs_time,
+        required=needed,
         help="the run's time; a rerun with the same time adds no audit rows or alerts",
     )
 
 
 def _stage_arguments(job: argparse.ArgumentParser) -> None:
-    _audit_arguments(job, needs_time=True)
+    _time_arguments(job, needed=True)
     job.add_argument("--only", nargs="+", choices=STAGES, default=STAGES, help="the stages to run")
 
 

@@ -19,7 +19,7 @@ from billwarden.sources.versions import begun_versions, current_version, publish
 Mode = Literal["error", "overwrite"]
 
 # RFC 4180 quoting, and no trimming: commas, quotes, backslashes and padding all survive.
-_CSV_DIALECT = {
+CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -80,12 +80,12 @@ def read_vendor_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_csv(rows: DataFrame, path: str, mode: Mode) -> None:
-    _save(rows, path, "csv", mode, maxRecordsPerFile=_CSV_ROWS_PER_FILE, **_CSV_DIALECT)
+    _save(rows, path, "csv", mode, maxRecordsPerFile=_CSV_ROWS_PER_FILE, **CSV_DIALECT)
 
 
 def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     # With a null marker that no value equals, an absent value is null and a quoted "" stays empty.
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
     return reader.csv(_finished(spark, path), schema, enforceSchema=False)
 
 

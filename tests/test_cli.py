@@ -82,3 +82,13 @@ def test_vendors_are_copied_and_verdicts_are_audited(spark, tmp_path, monkeypatc
         main(["append-audit", f"{tmp_path}/lines", "Audit", f"{tmp_path}/quarantine"])
     assert capsys.readouterr().out == f"{len(office.VENDORS)} vendors\n" * 2
     assert spark.read.jdbc(database.url, "Audit").count() == 1
+
+
+def test_plain_files_are_validated_and_alerted_on(spark, tmp_path, job_arguments, capsys):
+    (tmp_path / "fields.csv").write_text("name,phonenumber,email,bankAccount\nAcme,,,9")
+    (tmp_path / "verdict.txt").write_text("Acme,2")
+    main(["validate-fields", f"{tmp_path}/fields.csv", f"{tmp_path}/out", *job_arguments[3:5]])
+    assert "|          2|    1|" in capsys.readouterr().out
+    mail = ["--record-mail", *job_arguments[5:], "--checked-at", "2023-06-01"]
+    main(["alert", f"{tmp_path}/verdict.txt", f"{tmp_path}/out", *mail])
+    assert Courier(spark, f"{tmp_path}/out").recorded().count() == 1
