@@ -86,7 +86,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as read back from the web archives that it was just written to."""
     chunks = warc.page_chunks(read_table(spark, data_dir, "pages"), datetime.now(UTC))
     files = warc.write_archives(chunks, new_run_folder(spark, "archives"), in_order=True)
-    return warc.page_records(warc.read_chunks(files))
+    records = warc.page_records(warc.read_chunks(files))
+    if damaged := records.where("error IS NOT NULL").first():
+        raise OSError(f"an archive did not come back as it was written: {damaged.error}")
+    return records.drop("record_id", "error")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

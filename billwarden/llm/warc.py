@@ -28,7 +28,6 @@ from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +38,7 @@ from billwarden.scaling.joins import salted_lookup
 from billwarden.scaling.partitions import shuffle_partitions
 from billwarden.services.shipping import ship_by_value
 from billwarden.sources.storage import escape_glob, make_folder, measured, qualified
+from billwarden.sources.task_files import locate
 from billwarden.sources.versions import publish
 
 ship_by_value(__name__)
@@ -235,12 +235,6 @@ def _record_id(name: Column) -> Column:
     )
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith(("file:", "/")):
-        return fs.LocalFileSystem(), path.removeprefix("file:")
-    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
-
-
 def _field(head: str, name: str) -> str:
     found = re.search(rf"\n{name}:([^\r\n]*)", head, re.IGNORECASE)
     return found[1].strip() if found else ""
@@ -263,7 +257,7 @@ def _write_file(batches: Batches, folder: str, level: int) -> Batches:
     if (first := next(chunks, None)) is None:
         return
     name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
-    file_system, place = _locate(folder)
+    file_system, place = locate(folder)
     unfinished, records = f"{place}/_{uuid.uuid4().hex}.open", 0
     with file_system.open_output_stream(unfinished, None, buffer_size=CHUNK_BYTES) as file:
         for opening in chain([first], chunks):
@@ -310,7 +304,7 @@ def _read_files(batches: Batches, chunk_bytes: int) -> Batches:
 
 def _read_file(path: str, chunk_bytes: int) -> Iterator[dict]:
     """Damage is reported as a row. A failure of the storage is raised, so that Spark retries."""
-    file_system, place = _locate(path)
+    file_system, place = locate(path)
     with file_system.open_input_stream(place, None) as file:
         stream = gzip.GzipFile(fileobj=file) if path.endswith(".gz") else io.BufferedReader(file)
         try:

@@ -57,7 +57,7 @@ def test_archived_pages(spark, office_dir):
     with duckdb.connect() as database:
         database.read_parquet(f"{office_dir}/pages.parquet").create_view("pages")
         expected = database.sql(PAGE_RECORDS_SQL).to_arrow_table()
-    assert_rows(queries.archived_pages(spark, office_dir).select(expected.column_names), expected)
+    assert_rows(queries.archived_pages(spark, office_dir), expected)
 
 
 def test_secret_findings(spark, office_dir, docs):
