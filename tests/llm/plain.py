@@ -22,7 +22,7 @@ def sha256(text: str) -> str:
 def simhash(text: str | None, size: int = 3) -> int:
     lowered = words(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     starts = range(max(len(lowered) - size + 1, 1)) if lowered else ()
-    hashes = [xxhash.xxh64(" ".join(lowered[i : i + size]).encode(), 42).intdigest() for i in starts]
+    hashes = [xxhash.xxh64_intdigest(" ".join(lowered[i : i + size]).encode(), 42) for i in starts]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
@@ -67,9 +67,9 @@ def repeats(docs: list[Document], size: int) -> list[tuple]:
 
 
 def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     text = text or ""
-    found = [("assign", m) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 12]
+    found = [("assign", m) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 12]
     found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     found += [("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     return sorted(((kind, *match.span()) for kind, match in found), key=lambda span: span[1])
@@ -81,5 +81,5 @@ def nearest(vectors: dict[int, list[float]], query_ids: list[int], k: int = 10)
     for query in query_ids:
         distances = np.sqrt(np.square(matrix - matrix[ids == query]).sum(axis=1))
         others = [row for row in np.argsort(distances, kind="stable") if ids[row] != query][:k]
-        found += [(query, rank, ids[row], distances[row].item()) for rank, row in enumerate(others, 1)]
+        found += [(query, n, ids[row], distances[row].item()) for n, row in enumerate(others, 1)]
     return found

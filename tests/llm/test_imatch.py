@@ -56,12 +56,15 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     def edits(text: str, other: str) -> list[str]:
         words = text.split()
         reworded = " ".join(reversed(words)).upper() + " the typpo"
-        return [text, reworded, " ".join(words[5:]), " ".join(words[:75] + other.split()[:75]), other]
+        halved = " ".join(words[:75] + other.split()[:75])
+        return [text, reworded, " ".join(words[5:]), halved, other]
 
     texts = [(i, n, t) for i in range(20) for n, t in enumerate(edits(CORPUS[i][1], CORPUS[~i][1]))]
-    signed = lexicon.fingerprint(table(spark, texts, "id int, edit int, text string"), ["id", "edit"])
+    versions = table(spark, texts, "id int, edit int, text string")
+    signed = lexicon.fingerprint(versions, ["id", "edit"])
     originals = signed.where("edit = 0").select("id", F.col("fingerprint").alias("original"))
-    means = signed.join(originals, "id").groupBy("edit").agg(F.avg(likeness("fingerprint", "original")))
+    by_edit = signed.join(originals, "id").groupBy("edit")
+    means = by_edit.agg(F.avg(likeness("fingerprint", "original")))
     same, reworded, trimmed, halved, unrelated = (mean for _, mean in rows(means))
     assert 1 == same == reworded > trimmed > 0.4 > halved > 3 * unrelated
 

@@ -54,4 +54,5 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
 def test_few_candidates_are_all_returned(spark, size):
     vectors = {i: [i + 1.0, 0.0] for i in range(size)}
     embeddings = table(spark, vectors.items(), EMBEDDINGS)
-    assert_rows(BitIndex.build(embeddings).search(embeddings), plain.nearest(vectors, list(vectors)))
+    found = BitIndex.build(embeddings).search(embeddings)
+    assert_rows(found, plain.nearest(vectors, list(vectors)))

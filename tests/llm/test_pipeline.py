@@ -17,7 +17,8 @@ TOXIC, COPIES, LEAKY = range(100, 130), range(130, 140), 140
 
 
 def write_corpus(spark: SparkSession, folder: Path, docs: list[tuple], labels: list[tuple]) -> str:
-    with_clashing_columns(table(spark, docs, DOCUMENTS)).write.parquet(f"{folder}/documents.parquet")
+    documents = with_clashing_columns(table(spark, docs, DOCUMENTS))
+    documents.write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 

@@ -53,7 +53,7 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
 @pytest.mark.parametrize(
     ("kind", "secret"),
     [
-        ("private_key", f"-----BEGIN PRIVATE KEY-----\n{'Q' * 64}\nQQ==\n-----END PRIVATE KEY-----"),
+        ("private_key", f"-----BEGIN PRIVATE KEY-----\n{'Q' * 64}\nQQ\n-----END PRIVATE KEY-----"),
         ("forge_token", "ghp_" + "x" * 36),
         ("chat_token", "xoxb-" + "0-madeup" * 2),
         ("web_token", "eyJmadeupxx.eyJmadeupxx.madeupxx"),

@@ -30,16 +30,17 @@ def recount(docs: list[tuple], version: str, encode) -> list[tuple]:
     for _, text, source, lang in docs:
         groups[source, lang].append(text or "")
     return [
-        (*group, version, len(texts), sum(map(len, map(encode, texts))), len("".join(texts).encode()))
-        for group, texts in groups.items()
+        (*group, version, len(own), sum(map(len, map(encode, own))), len("".join(own).encode()))
+        for group, own in groups.items()
     ]
 
 
 @pytest.mark.parametrize("name", [BPE_FILE, "byte_bpe_50k.tiktoken"])
 def test_odd_rows_are_counted_whole(spark, library, tmp_path, name):
     texts = [*odd_texts(0), (50, "a<|endoftext|>"), (51, "a" + "\n" * 1_100_000 + "b")]
-    docs = [(*doc, "web" if n % 2 else None, "en" if n % 3 else None) for n, doc in enumerate(texts)]
-    counter, ledger = TokenCounter.from_file(vocabulary_file(name)), TokenLedger(spark, str(tmp_path))
+    docs = [(*doc, "a" if n % 2 else None, "en" if n % 3 else None) for n, doc in enumerate(texts)]
+    counter = TokenCounter.from_file(vocabulary_file(name))
+    ledger = TokenLedger(spark, str(tmp_path))
     assert ledger.commit("all", counter.count(with_clashing_columns(table(spark, docs, DOCS))))
     assert_rows(ledger.totals(), recount(docs, counter.version, library.encode))
 

@@ -59,7 +59,8 @@ def test_flags_are_graded_by_how_much_abuse_a_text_holds(spark):
         return " ".join([prose(seed, 20), *chosen])
 
     docs = table(spark, [(i, text(i, i % 4)) for i in range(400)])
-    model = SeverityModel.train(docs, table(spark, [(i, int(i % 4 > 0)) for i in range(400)], LABELS))
+    flags = table(spark, [(i, int(i % 4 > 0)) for i in range(400)], LABELS)
+    model = SeverityModel.train(docs, flags)
     scored = model.score(table(spark, [(n, text(1000 + n, n)) for n in range(4)]))
     severities = [severity for _, severity in rows(scored.select("doc_id", "expected_severity"))]
     assert len(model.thresholds) == 3 and severities == sorted(severities)

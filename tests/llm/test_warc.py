@@ -33,7 +33,7 @@ def test_odd_pages_come_back_with_their_revisits(spark, as_if_large, tmp_path):
     at_limit, below, huge = "é" * 500, "x" * 999, "0123456789" * 300_000
     htmls = [LONG, LONG, LONG, at_limit, at_limit, below, below, None, "", huge]
     pages = [(i, f"http://a.example/{i}", html) for i, html in enumerate(htmls)]
-    pages += [(None, None, LONG), (20, "http://a.example/ x\r\nPage-Id: 5", "p"), pages[0], pages[2]]
+    pages += [(None, None, LONG), (20, "http://a.example/ x\r\nPage-Id: 5", "p"), *pages[0:3:2]]
     chunks = warc.page_chunks(with_clashing_columns(table(spark, pages, PAGES)), START)
     files = warc.write_archives(chunks, str(tmp_path / "a b%"), in_order=True)
     found = warc.page_records(warc.read_chunks(files)).drop("record_id")
@@ -49,7 +49,8 @@ def test_odd_pages_come_back_with_their_revisits(spark, as_if_large, tmp_path):
 
 
 def test_shuffled_chunks_become_a_standard_archive_with_running_digests(spark, tmp_path):
-    chunks = warc.page_chunks(table(spark, [(1, "http://a.example/", LONG)], PAGES), START, 1000, 700)
+    pages = table(spark, [(1, "http://a.example/", LONG)], PAGES)
+    chunks = warc.page_chunks(pages, START, chunk_bytes=700)
     jumbled = chunks.union(chunks).orderBy(F.xxhash64("chunk_number"))
     [(path, count, size)] = rows(warc.write_archives(jumbled, str(tmp_path)))
     stored, payload = Path(path.removeprefix("file:")).read_bytes(), LONG.encode()
