@@ -49,8 +49,10 @@ def mix_by_temperature(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids)`` for each row of the mix. Null and empty texts have no ids."""
-    return ByteBpe.from_file(vocabulary_file(BPE_FILE)).encode(docs)
+    """Each row's ``ids`` and a checksum of their decoded text. Null and empty texts have none."""
+    tokenizer = ByteBpe.from_file(vocabulary_file(BPE_FILE))
+    decoded = tokenizer.decode(boxed(tokenizer.encode(docs), ids=F.col("ids")))
+    return unboxed(decoded, decoded_sha256=F.sha2("text", 256))
 
 
 STAGES: list[tuple[str, Stage]] = [
