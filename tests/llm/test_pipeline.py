@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from billwarden.llm.queries import BPE_FILE, read_table, vocabulary_file
 from billwarden.sources.storage import measured
+from tests.llm import plain
 from tests.llm.corpus import DOCUMENTS, odd_texts, prose, table, with_clashing_columns
 from tests.support import records, rows
 
@@ -70,8 +71,9 @@ def test_every_draw_is_encoded(stages):
     library = Tokenizer.from_file(str(vocabulary_file(BPE_FILE)))
     decoded = [(row["doc_id"], library.decode(row["ids"])) for row in stages[5]]
     assert rows(decoded) == rows((doc["doc_id"], doc["text"] or "") for doc in stages[4])
+    assert [row["decoded_sha256"] for row in stages[5]] == [plain.sha256(t) for _, t in decoded]
 
 
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))
-    assert result.columns == ["doc_id", "n_tokens", "ids"] and rows(result) == []
+    assert result.columns == ["doc_id", "n_tokens", "ids", "decoded_sha256"] and rows(result) == []
