@@ -30,6 +30,8 @@ MASK = "[REDACTED]"
 _LEDGER = (
     "blob binary, rules array<string>, findings array<struct<rule: string, start: int, end: int>>"
 )
+# Declared as it is stored, so that joining on it takes no cast and keeps its partitioning.
+_PLACE = "struct<blob: binary, locator: int>"
 _FINDINGS = pa.list_(pa.struct({"rule": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
@@ -103,7 +105,7 @@ class BlobLedger:
     def update(self, versions: DataFrame) -> int:
         """Scan what the ledger lacks, record it all or not at all, and count the blobs scanned."""
         # A blob is scanned at just one of its places. Keyed by that, its copies make no hot key.
-        place = F.struct(_blob().alias("blob"), F.hash(*self.locators).alias("locator"))
+        place = F.struct(_blob(), F.hash(*self.locators)).cast(_PLACE)
         texts = versions.select(place.alias("place"), text_or_empty().alias("text"))
         scan = partial(_scan, rules={rule.version: rule for rule in self.rules})
         with scratch_scope(self.spark):
