@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding through a table of distinct words.
 
-Spark splits the texts into words and counts them. The tokenizer sees each distinct word once, and
-the ids are joined back to the words' positions. Decoding joins ids to the vocabulary's pieces.
+Spark splits the texts into words. The tokenizer sees each distinct word once, and the ids are
+joined back to the words' positions. Decoding joins ids to the vocabulary's pieces.
 
 Shuffling every word of a corpus would move many times its size, and stop words would be hot keys.
 So the most common words, as many as fit a fixed number of bytes, are broadcast and joined where the
@@ -10,6 +10,7 @@ text lies. Only the occurrences of all other words, a few in a hundred, go throu
 
 import json
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -26,12 +27,17 @@ from billwarden.llm.batches import Batches, whole_groups
 from billwarden.llm.documents import boxed, keyed_texts, unboxed
 from billwarden.scaling.joins import NO_BROADCAST
 from billwarden.services.shipping import ship_by_value
-from billwarden.sources.storage import measured
+from billwarden.sources.storage import measured, scratch_table
 
 ship_by_value(__name__)
 
 # What a row of a broadcast hash table takes besides its word and ids.
-_ROW_OVERHEAD_BYTES = 100
+_ROW_OVERHEAD_BYTES = 80
+# Which words are common is judged on so many documents. It only decides where a word is joined.
+_SAMPLE_DOCUMENTS = 30_000
+# Handing a row to Python costs as much as dozens of joins, so each row holds a strip of positions.
+# The generated code for wider strips would be too long for the JVM to compile.
+_STRIP_WIDTH = 16
 
 # Special tokens begin with punctuation and hold no white space, so that no word ends inside one.
 _SPECIAL_TOKEN = re.compile(r"[^\w\s]\S*")
@@ -63,43 +69,40 @@ class ByteBpe:
         pattern = rf"(?U) ?\p{{L}}++(?!\p{{Cn}})| ?\S++|{before_special}\s+(?!\S)|\s|\A\z"
         return F.regexp_extract_all(text, F.lit(pattern), 0)
 
-    def word_table(self, docs: DataFrame) -> DataFrame:
-        """Each distinct ``word`` of the documents, with its ``count`` and its ``ids``."""
-        words = keyed_texts(docs).select(F.explode(self.words("text")).alias("word"))
-        counts = words.groupBy("word").count()
+    def word_table(self, words: DataFrame) -> DataFrame:
+        """Each distinct ``word`` with its ``ids``."""
         encode = partial(_encode_words, definition=self.definition)
-        return counts.mapInArrow(encode, "word string, count bigint, ids array<int>")
+        return words.select("word").distinct().mapInArrow(encode, "word string, ids array<int>")
 
-    def encode(self, docs: DataFrame, broadcast_bytes: int = 64 << 20) -> DataFrame:
+    def encode(self, docs: DataFrame, broadcast_bytes: int = 48 << 20) -> DataFrame:
         """``(doc_id, n_tokens, ids)`` for every row, repeated rows and null ids included.
 
         The ids are those of the whole text, without truncation, padding or added special tokens. A
         special token that the text spells out gets its id. Null and empty texts have no ids. Other
         columns are ignored, and ``broadcast_bytes`` never changes the result.
         """
-        table = measured(self.word_table(docs))
-        is_common = _common_words(table, broadcast_bytes)
-        common = F.broadcast(table.where(is_common).select("word", "ids"))
-        positions = F.posexplode(self.words("text")).alias("position", "word")
-        by_position = F.sort_array(F.collect_set(F.struct("position", "ids")))
-        rare = measured(
-            keyed_texts(docs)
-            .select("key", positions)
-            .join(common, "word", "left_anti")
-            .join(table.where(~is_common).hint(NO_BROADCAST), "word")
-            .repartition("key")
-            .groupBy("key")
-            .agg(by_position["ids"].alias("rare_ids"))
-        )
-        document = F.struct("key.doc_id", "rare_ids").alias("document")
-        words = (
-            keyed_texts(docs)
-            .join(rare, "key", "left")
-            .select(document, positions)
-            .join(common, "word", "left")
-            .select("position", "ids", _on_first_row("document"))
-        )
-        return words.mapInArrow(_join_ids, "doc_id bigint, n_tokens bigint, ids array<int>")
+        texts, words = keyed_texts(docs), self.words("text")
+        sample = texts.sample(_SAMPLE_DOCUMENTS / max(docs.count(), _SAMPLE_DOCUMENTS), seed=0)
+        sampled = sample.select(F.explode(words).alias("word"))
+        with scratch_table(sampled.groupBy("word").count()) as counts:
+            common = measured(self.word_table(_most_frequent(counts, broadcast_bytes)))
+
+        occurrences = texts.select("key", F.posexplode(words).alias("position", "word"))
+        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
+        with scratch_table(occurrences.join(F.broadcast(common), "word", "left_anti")) as rare:
+            rare_ids = measured(
+                rare.join(self.word_table(rare).hint(NO_BROADCAST), "word")
+                .repartition("key")
+                .groupBy("key")
+                .agg(F.flatten(in_order).alias("ids"), F.transform(in_order, F.size).alias("sizes"))
+            )
+
+        documents = texts.join(rare_ids, "key", "left").withColumn("elements", words)
+        # Empty lists rather than nulls, of which Arrow's writer is very slow to take long runs.
+        gaps = (F.coalesce(_on_first_strip(c), F.array()).alias(c) for c in ("ids", "sizes"))
+        strips = _join_elements(documents, common, _as_list)
+        strips = strips.select("key.doc_id", "strip", "values", *gaps)
+        return strips.mapInArrow(_gather_ids, "doc_id bigint, n_tokens bigint, ids array<int>")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Every row with the ``text`` that its ``ids`` spell, in place of both those columns.
@@ -107,26 +110,28 @@ class ByteBpe:
         Special tokens are spelled out. Null and unknown ids are skipped, so a null list gives the
         empty text. Bytes that are not UTF-8 become the replacement character.
         """
-        rows = boxed(encoded.withColumn("text", F.lit("")), ids=F.col("ids"))
-        tokens = rows.select(
-            F.col("doc").dropFields("ids").alias("doc"),
-            F.posexplode_outer("ids").alias("position", "id"),
-        ).fillna({"position": 0})
-        pieces = tokens.join(F.broadcast(self.pieces(encoded.sparkSession)), "id", "left")
-        schema = tokens.select(_on_first_row("doc"), F.lit("").alias("text")).schema
-        joined = pieces.select("position", "piece", _on_first_row("doc"))
-        return unboxed(joined.mapInArrow(_join_pieces, schema), text=F.col("text"))
+        rows = boxed(encoded.withColumn("text", F.lit("")), elements=F.coalesce("ids", F.array()))
+        rows = rows.withColumn("doc", F.col("doc").dropFields("ids"))
+        pieces = measured(self.pieces(encoded.sparkSession))
+        strips = _join_elements(rows, pieces, _concatenated)
+        strips = strips.select("strip", "values", _on_first_strip("doc").alias("doc"))
+        schema = strips.select("doc", F.lit("").alias("text")).schema
+        return unboxed(strips.mapInArrow(_gather_pieces, schema), text=F.col("text"))
 
     def pieces(self, spark: SparkSession) -> DataFrame:
         """The vocabulary as ``(id, piece)``, a piece being the bytes that the id stands for."""
-        byte_of = _byte_alphabet()
-        vocabulary = Tokenizer.from_str(self.definition).get_vocab()
-        pieces = [
-            bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
-            for token in vocabulary
-        ]
-        ids = pa.array(vocabulary.values(), pa.int32())
-        return spark.createDataFrame(pa.table({"id": ids, "piece": pieces}))
+        listed = partial(_list_pieces, definition=self.definition)
+        return spark.range(1, numPartitions=1).mapInArrow(listed, "id int, piece binary")
+
+
+def _list_pieces(batches: Batches, definition: str) -> Batches:
+    byte_of, vocabulary = _byte_alphabet(), Tokenizer.from_str(definition).get_vocab()
+    pieces = [
+        bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
+        for token in vocabulary
+    ]
+    for _ in batches:
+        yield pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces})
 
 
 def _encode_words(batches: Batches, definition: str) -> Batches:
@@ -135,8 +140,10 @@ def _encode_words(batches: Batches, definition: str) -> Batches:
     tokenizer.no_padding()
     for batch in batches:
         words = batch["word"].to_pylist()
-        ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
-        yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
+        tokens = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(tokens.word_ids, np.arange(len(words) + 1))
+        ids = pa.ListArray.from_arrays(offsets, pa.array(tokens.ids, pa.int32()))
+        yield batch.append_column("ids", ids)
 
 
 def _splits_into_words(settings: dict) -> bool:
@@ -163,48 +170,72 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def _common_words(table: DataFrame, budget: int) -> Column:
-    """Picks the most frequent words that fit into ``budget`` bytes, from a histogram of counts."""
-    level = F.floor(8 * F.log2("count"))
-    size = _ROW_OVERHEAD_BYTES + 2 * F.octet_length("word").cast("bigint") + 4 * F.size("ids")
-    for height, taken in sorted(table.groupBy(level).agg(F.sum(size)).collect(), reverse=True):
+def _most_frequent(counts: DataFrame, budget: int) -> DataFrame:
+    """The most frequent words that fit into ``budget`` bytes, even with an id for every byte."""
+    size = _ROW_OVERHEAD_BYTES + 6 * F.octet_length("word").cast("bigint")
+    # A histogram of a few thousand levels at most. The hash divides words of about equal counts.
+    level = 16 * F.floor(4 * F.log2("count")) + F.pmod(F.hash("word"), F.lit(16))
+    for height, taken in sorted(counts.groupBy(level).agg(F.sum(size)).collect(), reverse=True):
         if (budget := budget - taken) < 0:
-            return level > height
-    return F.lit(True)
+            return counts.where(level > height)
+    return counts
+
+
+def _as_list(values: list[Column], length: Column) -> Column:
+    return F.slice(F.array(*values), 1, length)
+
+
+def _concatenated(values: list[Column], length: Column) -> Column:
+    return F.concat(*(F.coalesce(value, F.lit(b"")) for value in values))
+
+
+def _join_elements(rows: DataFrame, table: DataFrame, combine: Callable) -> DataFrame:
+    """Join each of a row's ``elements`` to a broadcast table of two columns, key and value.
+
+    A row becomes one or more strips, each with the combined ``values`` of some elements.
+    """
+    last = F.greatest(F.ceil(F.size("elements") / _STRIP_WIDTH).cast("int") - 1, F.lit(0))
+    strips = rows.withColumn("strip", F.explode(F.sequence(F.lit(0), last)))
+    first, values = F.col("strip") * _STRIP_WIDTH, []
+    for lane in range(_STRIP_WIDTH):
+        lookup = F.broadcast(table).toDF(f"key{lane}", f"value{lane}")
+        strips = strips.join(lookup, F.get("elements", first + lane) == F.col(f"key{lane}"), "left")
+        values.append(F.col(f"value{lane}"))
+    return strips.withColumn("values", combine(values, F.size("elements") - first))
 
 
-def _on_first_row(name: str) -> Column:
-    return F.when(F.col("position") == 0, F.col(name)).alias(name)
+def _on_first_strip(name: str) -> Column:
+    return F.when(F.col("strip") == 0, F.col(name))
 
 
-def _at_position_zero(rows: pa.RecordBatch) -> np.ndarray:
-    """A broadcast join leaves the rows of a document together and in order, which is checked."""
-    positions = rows["position"].to_numpy()
-    if ((positions[1:] != positions[:-1] + 1) & (positions[1:] != 0)).any():
-        raise RuntimeError("the rows of a document were separated")
-    return positions == 0
+def _is_first_strip(strips: pa.RecordBatch) -> np.ndarray:
+    """A broadcast join leaves the strips of a document together and in order, which is checked."""
+    numbers = strips["strip"].to_numpy()
+    if ((numbers[1:] != numbers[:-1] + 1) & (numbers[1:] != 0)).any():
+        raise RuntimeError("the strips of a document were separated")
+    return numbers == 0
 
 
-def _join_ids(batches: Batches) -> Batches:
+def _gather_ids(batches: Batches) -> Batches:
     """Fill the gaps between the common words with the rare ones, and run the ids together."""
-    for words, bounds in whole_groups(batches, _at_position_zero):
-        doc_ids, rare = words["document"].take(bounds[:-1]).flatten()
-        is_gap = words["ids"].is_null().to_numpy(zero_copy_only=False)
-        source = np.where(is_gap, len(words) + np.cumsum(is_gap) - 1, np.arange(len(words)))
-        ids = pa.concat_arrays([words["ids"], rare.flatten().cast(words["ids"].type)]).take(source)
-        offsets = ids.offsets.take(bounds)
+    for strips, bounds in whole_groups(batches, _is_first_strip):
+        common, ends = strips["values"].flatten(), np.cumsum(strips["sizes"].flatten())
+        rare = pa.ListArray.from_arrays(np.append(0, ends), strips["ids"].flatten(), common.type)
+        is_gap = common.is_null().to_numpy(zero_copy_only=False)
+        source = np.where(is_gap, len(common) + np.cumsum(is_gap) - 1, np.arange(len(common)))
+        ids = pa.concat_arrays([common, rare]).take(source)
+        offsets = ids.offsets.take(strips["values"].offsets.take(bounds))
         yield pa.record_batch(
             {
-                "doc_id": doc_ids,
+                "doc_id": strips["doc_id"].take(bounds[:-1]),
                 "n_tokens": np.diff(offsets).astype(np.int64),
                 "ids": pa.ListArray.from_arrays(offsets, ids.values),
             }
         )
 
 
-def _join_pieces(batches: Batches) -> Batches:
-    for tokens, bounds in whole_groups(batches, _at_position_zero):
-        pieces = pa.ListArray.from_arrays(bounds, tokens["piece"].fill_null(b""))
-        spelled = pc.binary_join(pieces, b"").to_pylist()
-        texts = pa.array([text.decode(errors="replace") for text in spelled], pa.string())
-        yield pa.record_batch({"doc": tokens["doc"].take(bounds[:-1]), "text": texts})
+def _gather_pieces(batches: Batches) -> Batches:
+    for strips, bounds in whole_groups(batches, _is_first_strip):
+        spelled = pc.binary_join(pa.ListArray.from_arrays(bounds, strips["values"]), b"")
+        texts = [text.decode(errors="replace") for text in spelled.to_pylist()]
+        yield pa.record_batch({"doc": strips["doc"].take(bounds[:-1]), "text": texts})

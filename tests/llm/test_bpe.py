@@ -11,8 +11,8 @@ from tests.llm.corpus import odd_texts, prose, table, with_clashing_columns
 from tests.support import assert_rows, rows
 
 FRAGMENTS = [
-    *("a", "word", "é", "é", "漢", "😀", "\U00011f04", "\U0001e4f1", "7", "²", ".", "!?", "_"),
-    *("'s", "'ll", "'", "'S", "<|endoftext|>", "<|", "\x00", "﻿"),
+    *("a", "word", "\xe9", "é", "漢", "\N{GRINNING FACE}", "\U00011f04", "\U0001e4f1"),
+    *("7", "\xb2", ".", "!?", "_", "'s", "'ll", "'", "'S", "<|endoftext|>", "<|", "\x00", "﻿"),
     *(" ", " ", "  ", "\n", "\n\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "᠎", " "),
 ]
 
@@ -46,9 +46,9 @@ def test_words_end_where_the_library_cuts_for_every_code_point(spark, bpe, libra
 
 
 def test_each_distinct_word_is_in_the_table_once(spark, bpe, library):
-    found = bpe.word_table(table(spark, [(1, "to be or not to be"), (2, "to be")]))
-    counts = {"to": 2, " be": 3, " or": 1, " not": 1, " to": 1}
-    assert_rows(found, [(word, n, library.encode(word).ids) for word, n in counts.items()])
+    words = ["to", " be", "", " unheardofword", " be", "<|endoftext|>'s", "to"]
+    found = bpe.word_table(table(spark, zip(words), "word string"))
+    assert_rows(found, [(word, library.encode(word).ids) for word in set(words)])
 
 
 def test_decoding_undoes_encoding(spark, bpe):
@@ -58,7 +58,8 @@ def test_decoding_undoes_encoding(spark, bpe):
 
 
 def test_any_ids_are_decoded_as_by_the_library(spark, bpe, library):
-    lists = [random.Random(i).choices([*range(256), 30_000, 50_256, 60_000], k=i) for i in range(99)]
+    known_and_not = [*range(256), 30_000, 50_256, 60_000]
+    lists = [random.Random(i).choices(known_and_not, k=i) for i in range(99)]
     expected = [(library.decode(ids, skip_special_tokens=False),) for ids in lists]
     given = table(spark, zip([*lists, None, [None, 64]]), "ids array<int>")
     assert_rows(bpe.decode(given), [*expected, ("",), ("a",)])
