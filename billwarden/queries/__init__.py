@@ -1,7 +1,7 @@
 """Every job as a function of ``(spark, data_dir)``, for a folder of the office's exported tables.
 
-Jobs that store something write to a new folder below ``spark.checkpoint.dir``, read scans with the
-plain-text backend and only record their mail, so running one has no effect on anything else.
+Jobs that store something write to a new folder below ``spark.checkpoint.dir``, call no OCR
+service and only record their mail, so running one has no effect on anything else.
 
 Beside each module, a ``*_sql`` module states the same results in DuckDB SQL for the tests.
 """
