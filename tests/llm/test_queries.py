@@ -3,14 +3,13 @@
 import hashlib
 import struct
 
-import duckdb
 import pytest
 from tokenizers import Tokenizer
 
 from billwarden.llm import queries
 from billwarden.llm.queries_sql import PAGE_RECORDS_SQL
 from tests.llm import plain
-from tests.support import assert_rows, data_folder, records, rows, table_rows
+from tests.support import assert_matches_sql, assert_rows, data_folder, records, rows, table_rows
 
 
 @pytest.fixture(scope="module")
@@ -54,10 +53,7 @@ def test_nearest_embeddings(spark):
 
 
 def test_archived_pages(spark, office_dir):
-    with duckdb.connect() as database:
-        database.read_parquet(f"{office_dir}/pages.parquet").create_view("pages")
-        expected = database.sql(PAGE_RECORDS_SQL).to_arrow_table()
-    assert_rows(queries.archived_pages(spark, office_dir), expected)
+    assert_matches_sql(queries.archived_pages(spark, office_dir), office_dir, PAGE_RECORDS_SQL)
 
 
 def test_secret_findings(spark, office_dir, docs):
