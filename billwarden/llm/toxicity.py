@@ -8,7 +8,7 @@ No weight is negative, so no amount of harmless text can hide an insult.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -18,6 +18,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from ahocorasick import STORE_LENGTH, Automaton
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from billwarden.sources.stores import VersionedTable
 
 ship_by_value(__name__)
 
-_WORD = re.compile(r"\w+")
+_WORD = re.compile(r"\b\w+")
 _STEM_LENGTHS = (4, 5, 6, 7)
 # Marks a feature as a whole word rather than a stem.
 _WORD_END = "$"
@@ -128,17 +129,35 @@ class SeverityModel:
 
 
 def _evidence(texts: pa.Array, weights: Mapping[str, float]) -> pa.Array:
-    known = frozenset(weights)
-    sums = [fsum(map(weights.get, known & _features(text.as_py()))) for text in texts]
-    return pa.array(sums, pa.float64())
+    find = _finder(weights)
+    return pa.array([fsum(map(weights.get, find(text.as_py()))) for text in texts], pa.float64())
 
 
-def _features(text: str) -> set[str]:
-    words = set(_WORD.findall(text.lower()))
+def _words(text: str) -> set[str]:
+    return set(_WORD.findall(text.lower()))
+
+
+def _features(words: set[str]) -> set[str]:
     stems = {word[:length] for length in _STEM_LENGTHS for word in words if len(word) >= length}
     return stems.union(word + _WORD_END for word in words)
 
 
+def _finder(features: Iterable[str]) -> Callable[[str], set[str]]:
+    """Which of the features a text has. Only the words in which one could begin are looked at."""
+    known, spellings = set(features), Automaton(STORE_LENGTH)
+    for feature in known:
+        spellings.add_word(feature.removesuffix(_WORD_END))
+    spellings.make_automaton()
+
+    def find(text: str) -> set[str]:
+        text = text.lower()
+        hits = spellings.iter(text) if known else ()
+        words = (_WORD.match(text, end + 1 - length) for end, length in hits)
+        return known & _features({word[0] for word in words if word})
+
+    return find
+
+
 def _telling_features(examples: DataFrame, sizes: Mapping[float, int], limit: int) -> list[str]:
     """The features that most surely occur more often above the lowest grade, by a G-test."""
     total, mild = sum(sizes.values()), sizes[min(sizes)]
@@ -165,7 +184,8 @@ def _telling_features(examples: DataFrame, sizes: Mapping[float, int], limit: in
 
 def _count_features(batches: Batches) -> Batches:
     for batch in text_slices(batches):
-        found = pa.array(map(_features, batch["text"].to_pylist()), pa.list_(pa.string()))
+        words = map(_words, batch["text"].to_pylist())
+        found = pa.array(map(_features, words), pa.list_(pa.string()))
         severe = batch["severe"].take(pc.list_parent_indices(found))
         uses = pa.table({"feature": found.flatten(), "severe": severe}).group_by("feature", False)
         counts = uses.aggregate([("severe", "count"), ("severe", "sum")])
@@ -193,9 +213,9 @@ def _graded_flags(flagged: SparseExamples, weights: np.ndarray, grades: int) ->
 
 
 def _number_features(batches: Batches, numbers: Mapping[str, int]) -> Batches:
-    known = frozenset(numbers)
+    find = _finder(numbers)
     for batch in text_slices(batches):
-        found = [sorted(map(numbers.get, known & _features(t))) for t in batch["text"].to_pylist()]
+        found = [sorted(map(numbers.get, find(text))) for text in batch["text"].to_pylist()]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].cast(pa.int64()),
