@@ -14,11 +14,15 @@ _MIN_GAP = 1e-6
 
 @dataclass(frozen=True)
 class SparseExamples:
-    """Example ``rows[i]`` has feature ``columns[i]``. ``grades`` are ranks from 0, all in use."""
+    """Example ``rows[i]`` has feature ``columns[i]``, and stands for ``copies`` equal ones.
+
+    ``grades`` are ranks from 0, all of which are in use.
+    """
 
     rows: np.ndarray
     columns: np.ndarray
     grades: np.ndarray
+    copies: np.ndarray
     features: int
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
@@ -32,13 +36,13 @@ def fit_ordinal(examples: SparseExamples, l1: float, l2: float) -> tuple[np.ndar
     The thresholds are fitted as the first one and the gaps after it, so that their order is a bound
     like that on the weights. Accelerated projected gradient descent handles both.
     """
-    size, grades = examples.features, examples.grades
-    at_most = np.cumsum(np.bincount(grades))[:-1] / len(grades)
+    size, grades, copies = examples.features, examples.grades, examples.copies
+    at_most = np.cumsum(np.bincount(grades, copies))[:-1] / copies.sum()
     gaps = np.diff(np.log(at_most / (1 - at_most)), prepend=0)
     lowest = np.concatenate([np.zeros(size), [-np.inf], np.full(len(gaps) - 1, _MIN_GAP)])
     # A parameter that touches many examples takes smaller steps.
-    uses = np.bincount(examples.columns, minlength=size)
-    scale = np.append(uses, np.full(len(gaps), np.count_nonzero(grades))) + 1.0
+    uses = np.bincount(examples.columns, copies[examples.rows], size)
+    scale = np.append(uses, np.full(len(gaps), copies[grades > 0].sum())) + 1.0
 
     best = ahead = np.append(np.zeros(size), gaps)
     best_loss, step, streak = np.inf, 1.0, 0
@@ -66,17 +70,17 @@ def _objective(
 ) -> tuple[float, np.ndarray]:
     """The penalized negative log-likelihood and its gradient."""
     weights, gaps = np.split(parameters, [examples.features])
-    grades = examples.grades
+    grades, copies = examples.grades, examples.copies
     edges = np.concatenate([[-np.inf], np.cumsum(gaps), [np.inf]])
     score = examples.scores(weights)
     upper, lower = edges[grades + 1] - score, edges[grades] - score
     # sigmoid(upper) - sigmoid(lower) in factors, none of which loses precision in the tails.
     losses = np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log1p(-np.exp(lower - upper))
-    above, below = np.exp(-np.logaddexp(0, upper)), np.exp(-np.logaddexp(0, -lower))
-    squeeze = 1 / np.expm1(upper - lower)
+    above, below = copies * np.exp(-np.logaddexp(0, [upper, -lower]))
+    squeeze = copies / np.expm1(upper - lower)
     by_weight = np.bincount(examples.columns, (above - below)[examples.rows], len(weights))
     by_edge = np.bincount(grades, below + squeeze, len(edges))
     by_edge -= np.bincount(grades + 1, above + squeeze, len(edges))
     by_gap = np.cumsum(by_edge[-2:0:-1])[::-1]
     penalty = l1 * weights.sum() + l2 * weights @ weights / 2
-    return losses.sum() + penalty, np.append(by_weight + l1 + l2 * weights, by_gap)
+    return losses @ copies + penalty, np.append(by_weight + l1 + l2 * weights, by_gap)

@@ -195,19 +195,21 @@ def _count_features(batches: Batches) -> Batches:
 def _matrix(examples: DataFrame, features: list[str], grades: list[float]) -> SparseExamples:
     numbers = {feature: number for number, feature in enumerate(features)}
     number = partial(_number_features, numbers=numbers)
-    table = examples.mapInArrow(number, "doc_id bigint, grade double, features array<int>")
-    rows = table.toArrow().sort_by("doc_id")
+    numbered = examples.mapInArrow(number, "grade double, features array<int>")
+    rows = numbered.groupBy("grade", "features").count().orderBy("grade", "features").toArrow()
     return SparseExamples(
         rows=pc.list_parent_indices(rows["features"]).to_numpy(),
         columns=pc.list_flatten(rows["features"]).to_numpy(),
         grades=np.searchsorted(grades, rows["grade"].to_numpy()),
+        copies=rows["count"].to_numpy(),
         features=len(features),
     )
 
 
 def _graded_flags(flagged: SparseExamples, weights: np.ndarray, grades: int) -> SparseExamples:
     evidence = flagged.scores(weights)
-    cuts = np.quantile(evidence[flagged.grades > 0], np.arange(1, grades) / grades)
+    against_flagged = evidence.repeat(flagged.copies * flagged.grades)
+    cuts = np.quantile(against_flagged, np.arange(1, grades) / grades)
     graded = np.where(flagged.grades > 0, 1 + np.searchsorted(cuts, evidence), 0)
     return replace(flagged, grades=np.unique(graded, return_inverse=True)[1])
 
@@ -216,10 +218,5 @@ def _number_features(batches: Batches, numbers: Mapping[str, int]) -> Batches:
     find = _finder(numbers)
     for batch in text_slices(batches):
         found = [sorted(map(numbers.get, find(text))) for text in batch["text"].to_pylist()]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].cast(pa.int64()),
-                "grade": batch["grade"],
-                "features": pa.array(found, pa.list_(pa.int32())),
-            }
-        )
+        features = pa.array(found, pa.list_(pa.int32()))
+        yield pa.record_batch({"grade": batch["grade"], "features": features})

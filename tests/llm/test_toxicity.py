@@ -32,7 +32,9 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     weights, thresholds = np.array([0, 0.5, 1, 2, 3]), np.array([1, 2.5, 4])
     present = draw.random((20_000, 5)) < 0.3
     grades = np.searchsorted(thresholds, present @ weights + draw.logistic(size=20_000))
-    fitted = fit_ordinal(SparseExamples(*np.nonzero(present), grades, 5), l1=0, l2=0)
+    distinct, copies = np.unique(np.column_stack([present, grades]), axis=0, return_counts=True)
+    examples = SparseExamples(*np.nonzero(distinct[:, :5]), distinct[:, 5], copies, features=5)
+    fitted = fit_ordinal(examples, l1=0, l2=0)
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.1)
 
 
