@@ -98,7 +98,8 @@ def test_totals_must_equal_goods_and_tax(spark):
     goods = "2 x bolts 1.50 3.00\nnuts (9 at 200.00) 1,800.00\nSubtotal 1,803.00\nTax 10% 180.30"
     texts = [f"{goods}\nTotal {total}" for total in ("1,983.30", "-1,983.30", "2,983.30")]
     amounts = [Decimal(amount) for amount in ("2983.30", "1983.30", "1000.00")]
-    assert_rows(unbalanced_totals(frame(spark, texts)).drop("lines"), [(2, *amounts)])
+    found = unbalanced_totals(frame(spark, texts)).drop("lines")
+    assert_rows(found, [(2, *amounts, "overcharged")])
 
 
 def test_the_order_of_day_and_month_comes_from_invoices_of_the_same_wording(spark):
