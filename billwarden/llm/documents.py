@@ -19,10 +19,9 @@ def document_key() -> Column:
 
     Rows that agree in both id and text have the same key.
     """
-    return F.struct(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.xxhash64(text_or_empty()).alias("text_hash"),
-    )
+    # In the type that it has once stored. A join would otherwise cast it, and so lose its
+    # partitioning for the steps that follow.
+    return F.struct("doc_id", F.xxhash64(text_or_empty())).cast(KEY_TYPE)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
