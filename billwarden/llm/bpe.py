@@ -74,12 +74,17 @@ class ByteBpe:
         encode = partial(_encode_words, definition=self.definition)
         return words.select("word").distinct().mapInArrow(encode, "word string, ids array<int>")
 
-    def encode(self, docs: DataFrame, broadcast_bytes: int = 48 << 20) -> DataFrame:
+    def encode(
+        self, docs: DataFrame, broadcast_bytes: int = 48 << 20, packed: bool = False
+    ) -> DataFrame:
         """``(doc_id, n_tokens, ids)`` for every row, repeated rows and null ids included.
 
         The ids are those of the whole text, without truncation, padding or added special tokens. A
         special token that the text spells out gets its id. Null and empty texts have no ids. Other
         columns are ignored, and ``broadcast_bytes`` never changes the result.
+
+        With ``packed``, a column of that name also has the ids as little-endian 32-bit integers,
+        which is how training shards hold them.
         """
         texts, words = keyed_texts(docs), self.words("text")
         sample = texts.sample(_SAMPLE_DOCUMENTS / max(docs.count(), _SAMPLE_DOCUMENTS), seed=0)
@@ -102,7 +107,8 @@ class ByteBpe:
         gaps = (F.coalesce(_on_first_strip(c), F.array()).alias(c) for c in ("ids", "sizes"))
         strips = _join_elements(documents, common, _as_list)
         strips = strips.select("key.doc_id", "strip", "values", *gaps)
-        return strips.mapInArrow(_gather_ids, "doc_id bigint, n_tokens bigint, ids array<int>")
+        columns = "doc_id bigint, n_tokens bigint, ids array<int>" + ", packed binary" * packed
+        return strips.mapInArrow(partial(_gather_ids, packed=packed), columns)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Every row with the ``text`` that its ``ids`` spell, in place of both those columns.
@@ -216,7 +222,7 @@ def _is_first_strip(strips: pa.RecordBatch) -> np.ndarray:
     return numbers == 0
 
 
-def _gather_ids(batches: Batches) -> Batches:
+def _gather_ids(batches: Batches, packed: bool) -> Batches:
     """Fill the gaps between the common words with the rare ones, and run the ids together."""
     for strips, bounds in whole_groups(batches, _is_first_strip):
         common, ends = strips["values"].flatten(), np.cumsum(strips["sizes"].flatten())
@@ -225,13 +231,15 @@ def _gather_ids(batches: Batches) -> Batches:
         source = np.where(is_gap, len(common) + np.cumsum(is_gap) - 1, np.arange(len(common)))
         ids = pa.concat_arrays([common, rare]).take(source)
         offsets = ids.offsets.take(strips["values"].offsets.take(bounds))
-        yield pa.record_batch(
-            {
-                "doc_id": strips["doc_id"].take(bounds[:-1]),
-                "n_tokens": np.diff(offsets).astype(np.int64),
-                "ids": pa.ListArray.from_arrays(offsets, ids.values),
-            }
-        )
+        columns = {
+            "doc_id": strips["doc_id"].take(bounds[:-1]),
+            "n_tokens": np.diff(offsets).astype(np.int64),
+            "ids": pa.ListArray.from_arrays(offsets, ids.values),
+        }
+        if packed:
+            documents = np.split(ids.values.to_numpy().astype("<u4"), offsets.to_numpy()[1:-1])
+            columns["packed"] = pa.array([own.tobytes() for own in documents], pa.binary())
+        yield pa.record_batch(columns)
 
 
 def _gather_pieces(batches: Batches) -> Batches:

@@ -4,17 +4,14 @@
 ``spark.checkpoint.dir``. Vocabulary files are taken from the folder that ``TOKENIZER_DIR`` names.
 """
 
-import hashlib
 import os
 from datetime import UTC, datetime
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwarden.llm import warc
-from billwarden.llm.batches import Batches
 from billwarden.llm.bpe import ByteBpe
 from billwarden.llm.mixing import mix_sources
 from billwarden.llm.neighbours import BitIndex
@@ -23,11 +20,8 @@ from billwarden.llm.secret_scan import BASE_RULES, BlobLedger
 from billwarden.llm.simhash import group_near_duplicates
 from billwarden.llm.toxicity import SeverityModel
 from billwarden.scaling.partitions import use_all_cores
-from billwarden.services.shipping import ship_by_value
 from billwarden.sources.storage import escape_glob, new_run_folder
 
-ship_by_value(__name__)
-
 BPE_FILE = "byte_bpe_50k.json"
 
 
@@ -115,16 +109,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with checksums of its ids and of their decoded text."""
     tokenizer = ByteBpe.from_file(vocabulary_file(BPE_FILE))
-    encoded = tokenizer.encode(read_documents(spark, data_dir))
-    summed = encoded.mapInArrow(_with_checksum, f"{encoded.schema.toDDL()}, ids_sha256 string")
+    encoded = tokenizer.encode(read_documents(spark, data_dir), packed=True)
+    summed = encoded.withColumn("ids_sha256", F.sha2("packed", 256)).drop("packed")
     return tokenizer.decode(summed).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
     )
-
-
-def _with_checksum(batches: Batches) -> Batches:
-    """Add the SHA-256 of the ids as little-endian 32-bit integers."""
-    for batch in batches:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in batch["ids"])
-        sums = pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-        yield batch.append_column("ids_sha256", sums)

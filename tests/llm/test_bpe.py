@@ -2,11 +2,13 @@ import random
 import sys
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from billwarden.llm.bpe import ByteBpe
 from billwarden.llm.queries import BPE_FILE, vocabulary_file
+from billwarden.session import temporary_settings
 from tests.llm.corpus import odd_texts, prose, table, with_clashing_columns
 from tests.support import assert_rows, rows
 
@@ -57,6 +59,14 @@ def test_decoding_undoes_encoding(spark, bpe):
     assert_rows(decoded.select("doc_id", "text", "doc"), [(i, t or "", "extra") for i, t in docs])
 
 
+def test_documents_that_span_many_batches_come_back_whole(spark, bpe, library):
+    docs = [(i, prose(i, words)) for i, words in enumerate([0, 1, 15, 16, 17, 48, 49, 700] * 3)]
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        encoded = bpe.encode(table(spark, docs).coalesce(1), broadcast_bytes=30_000, packed=True)
+        found = rows(bpe.decode(encoded).select("doc_id", "text", "packed"))
+    assert found == [(i, t, np.array(library.encode(t).ids, "<u4").tobytes()) for i, t in docs]
+
+
 def test_any_ids_are_decoded_as_by_the_library(spark, bpe, library):
     known_and_not = [*range(256), 30_000, 50_256, 60_000]
     lists = [random.Random(i).choices(known_and_not, k=i) for i in range(99)]
