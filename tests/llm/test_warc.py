@@ -98,6 +98,15 @@ def test_damage_is_reported_and_spares_the_other_records(spark, tmp_path):
     )
 
 
+def test_archives_can_be_filtered_and_written_anew_chunk_by_chunk(spark, tmp_path):
+    kept, dropped = foreign_record(1, LONG.encode(), LONG.encode()), foreign_record(2, b"", b"")
+    (tmp_path / "old.warc").write_bytes(dropped + kept + dropped)
+    chunks = warc.read_chunks(warc.list_archives(spark, str(tmp_path)), chunk_bytes=100)
+    chosen = chunks.where("record_id = '<urn:x:1>'")
+    [(path, _, _)] = rows(warc.write_archives(chosen, f"{tmp_path}/new", in_order=True))
+    assert gzip.decompress(Path(path.removeprefix("file:")).read_bytes()) == kept
+
+
 def test_no_pages_make_no_files(spark, tmp_path):
     files = warc.write_archives(warc.page_chunks(table(spark, [], PAGES), START), str(tmp_path))
     assert rows(files) == rows(warc.page_records(warc.read_chunks(files))) == []
