@@ -61,12 +61,14 @@ class Lexicon:
         of a subset. The first covers the whole lexicon, or the exact text if it has no lexicon
         term. A null text is empty. Rows equal in keys and text give one row, nulls being equal.
         """
-        rows = docs.select(
+        # In a step of its own, or Spark would hash the whole text again for each of its terms.
+        texts = docs.select(
             F.xxhash64(text_or_empty()).alias("text_hash"),
             *(F.col(key).alias(f"key{number}") for number, key in enumerate(keys)),
             F.struct(F.lit(0).alias("_"), *carry).alias("carried"),
-            F.posexplode_outer(_terms()).alias("place", "term"),
+            _terms().alias("terms"),
         )
+        rows = texts.select("*", F.posexplode_outer("terms").alias("place", "term")).drop("terms")
         lexicon = self.terms.select(F.col("term").alias("known"))
         fits = self.size <= self.broadcast_terms
         lexicon = lexicon.hint("broadcast" if fits else NO_BROADCAST)
