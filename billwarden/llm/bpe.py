@@ -10,7 +10,6 @@ text lies. Only the occurrences of all other words, a few in a hundred, go throu
 
 import json
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -39,6 +38,10 @@ _SAMPLE_DOCUMENTS = 30_000
 # The generated code for wider strips would be too long for the JVM to compile.
 _STRIP_WIDTH = 16
 
+_PACKED_ID = np.dtype("<i4")
+# Holds the place of a rare word among the packed ids of the common ones.
+_GAP = np.array(-1, _PACKED_ID)
+
 # Special tokens begin with punctuation and hold no white space, so that no word ends inside one.
 _SPECIAL_TOKEN = re.compile(r"[^\w\s]\S*")
 
@@ -90,7 +93,7 @@ class ByteBpe:
         sample = texts.sample(_SAMPLE_DOCUMENTS / max(docs.count(), _SAMPLE_DOCUMENTS), seed=0)
         sampled = sample.select(F.explode(words).alias("word"))
         with scratch_table(sampled.groupBy("word").count()) as counts:
-            common = measured(self.word_table(_most_frequent(counts, broadcast_bytes)))
+            common = measured(self._common_words(counts, broadcast_bytes))
 
         occurrences = texts.select("key", F.posexplode(words).alias("position", "word"))
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
@@ -103,9 +106,12 @@ class ByteBpe:
             )
 
         documents = texts.join(rare_ids, "key", "left").withColumn("elements", words)
+        # The spare places of a document's last strip are gaps too, which take no ids.
+        spare = F.array_repeat(F.lit(0), F.pmod(-F.size("elements"), F.lit(_STRIP_WIDTH)))
+        documents = documents.withColumn("sizes", F.concat(F.coalesce("sizes", F.array()), spare))
         # Empty lists rather than nulls, of which Arrow's writer is very slow to take long runs.
         gaps = (F.coalesce(_on_first_strip(c), F.array()).alias(c) for c in ("ids", "sizes"))
-        strips = _join_elements(documents, common, _as_list)
+        strips = _join_elements(documents, common, missing=_GAP.tobytes())
         strips = strips.select("key.doc_id", "strip", "values", *gaps)
         columns = "doc_id bigint, n_tokens bigint, ids array<int>" + ", packed binary" * packed
         return strips.mapInArrow(partial(_gather_ids, packed=packed), columns)
@@ -119,7 +125,7 @@ class ByteBpe:
         rows = boxed(encoded.withColumn("text", F.lit("")), elements=F.coalesce("ids", F.array()))
         rows = rows.withColumn("doc", F.col("doc").dropFields("ids"))
         pieces = measured(self.pieces(encoded.sparkSession))
-        strips = _join_elements(rows, pieces, _concatenated)
+        strips = _join_elements(rows, pieces, missing=b"")
         strips = strips.select("strip", "values", _on_first_strip("doc").alias("doc"))
         schema = strips.select("doc", F.lit("").alias("text")).schema
         return unboxed(strips.mapInArrow(_gather_pieces, schema), text=F.col("text"))
@@ -129,6 +135,13 @@ class ByteBpe:
         listed = partial(_list_pieces, definition=self.definition)
         return spark.range(1, numPartitions=1).mapInArrow(listed, "id int, piece binary")
 
+    def _common_words(self, counts: DataFrame, budget: int) -> DataFrame:
+        """The most frequent of the counted words, each with its ``packed`` ids."""
+        # In order of frequency, so that most lookups stay within the processor's caches.
+        words = _most_frequent(counts, budget).orderBy(F.desc("count"), "word").select("word")
+        encode = partial(_pack_words, definition=self.definition)
+        return words.mapInArrow(encode, "word string, packed binary")
+
 
 def _list_pieces(batches: Batches, definition: str) -> Batches:
     byte_of, vocabulary = _byte_alphabet(), Tokenizer.from_str(definition).get_vocab()
@@ -152,6 +165,18 @@ def _encode_words(batches: Batches, definition: str) -> Batches:
         yield batch.append_column("ids", ids)
 
 
+def _pack_words(batches: Batches, definition: str) -> Batches:
+    for batch in _encode_words(batches, definition):
+        yield pa.record_batch({"word": batch["word"], "packed": _pack(batch["ids"])})
+
+
+def _pack(lists: pa.ListArray) -> pa.Array:
+    ids = lists.values.to_numpy().astype(_PACKED_ID, copy=False)
+    offsets = lists.offsets.to_numpy() * _PACKED_ID.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(lists), buffers)
+
+
 def _splits_into_words(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
@@ -187,18 +212,11 @@ def _most_frequent(counts: DataFrame, budget: int) -> DataFrame:
     return counts
 
 
-def _as_list(values: list[Column], length: Column) -> Column:
-    return F.slice(F.array(*values), 1, length)
+def _join_elements(rows: DataFrame, table: DataFrame, missing: bytes) -> DataFrame:
+    """Join each of a row's ``elements`` to a broadcast table of two columns, a key and some bytes.
 
-
-def _concatenated(values: list[Column], length: Column) -> Column:
-    return F.concat(*(F.coalesce(value, F.lit(b"")) for value in values))
-
-
-def _join_elements(rows: DataFrame, table: DataFrame, combine: Callable) -> DataFrame:
-    """Join each of a row's ``elements`` to a broadcast table of two columns, key and value.
-
-    A row becomes one or more strips, each with the combined ``values`` of some elements.
+    A row becomes one or more strips, each with the concatenated ``values`` of some elements. Those
+    that the table lacks have the value ``missing``, and so have the spare places of the last strip.
     """
     last = F.greatest(F.ceil(F.size("elements") / _STRIP_WIDTH).cast("int") - 1, F.lit(0))
     strips = rows.withColumn("strip", F.explode(F.sequence(F.lit(0), last)))
@@ -206,8 +224,8 @@ def _join_elements(rows: DataFrame, table: DataFrame, combine: Callable) -> Data
     for lane in range(_STRIP_WIDTH):
         lookup = F.broadcast(table).toDF(f"key{lane}", f"value{lane}")
         strips = strips.join(lookup, F.get("elements", first + lane) == F.col(f"key{lane}"), "left")
-        values.append(F.col(f"value{lane}"))
-    return strips.withColumn("values", combine(values, F.size("elements") - first))
+        values.append(F.coalesce(f"value{lane}", F.lit(missing)))
+    return strips.withColumn("values", F.concat(*values))
 
 
 def _on_first_strip(name: str) -> Column:
@@ -225,25 +243,27 @@ def _is_first_strip(strips: pa.RecordBatch) -> np.ndarray:
 def _gather_ids(batches: Batches, packed: bool) -> Batches:
     """Fill the gaps between the common words with the rare ones, and run the ids together."""
     for strips, bounds in whole_groups(batches, _is_first_strip):
-        common, ends = strips["values"].flatten(), np.cumsum(strips["sizes"].flatten())
-        rare = pa.ListArray.from_arrays(np.append(0, ends), strips["ids"].flatten(), common.type)
-        is_gap = common.is_null().to_numpy(zero_copy_only=False)
-        source = np.where(is_gap, len(common) + np.cumsum(is_gap) - 1, np.arange(len(common)))
-        ids = pa.concat_arrays([common, rare]).take(source)
-        offsets = ids.offsets.take(strips["values"].offsets.take(bounds))
+        documents = _concatenated(strips, bounds)
+        common = np.frombuffer(b"".join(documents), _PACKED_ID)
+        gaps, sizes = np.flatnonzero(common == _GAP), strips["sizes"].flatten().to_numpy()
+        filled = np.insert(common, gaps.repeat(sizes), strips["ids"].flatten())
+        ends = np.cumsum([0, *map(len, documents)]) // _PACKED_ID.itemsize
+        growth = np.append(0, np.cumsum(sizes - 1))[np.searchsorted(gaps, ends)]
+        ids = pa.ListArray.from_arrays(ends + growth, filled[filled != _GAP])
         columns = {
             "doc_id": strips["doc_id"].take(bounds[:-1]),
-            "n_tokens": np.diff(offsets).astype(np.int64),
-            "ids": pa.ListArray.from_arrays(offsets, ids.values),
+            "n_tokens": np.diff(ends + growth),
+            "ids": ids,
         }
-        if packed:
-            documents = np.split(ids.values.to_numpy().astype("<u4"), offsets.to_numpy()[1:-1])
-            columns["packed"] = pa.array([own.tobytes() for own in documents], pa.binary())
-        yield pa.record_batch(columns)
+        yield pa.record_batch(columns | ({"packed": _pack(ids)} if packed else {}))
 
 
 def _gather_pieces(batches: Batches) -> Batches:
     for strips, bounds in whole_groups(batches, _is_first_strip):
-        spelled = pc.binary_join(pa.ListArray.from_arrays(bounds, strips["values"]), b"")
-        texts = [text.decode(errors="replace") for text in spelled.to_pylist()]
+        texts = [text.decode(errors="replace") for text in _concatenated(strips, bounds)]
         yield pa.record_batch({"doc": strips["doc"].take(bounds[:-1]), "text": texts})
+
+
+def _concatenated(strips: pa.RecordBatch, bounds: np.ndarray) -> list[bytes]:
+    """The ``values`` of each document's strips, run together."""
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, strips["values"]), b"").to_pylist()

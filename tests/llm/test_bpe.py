@@ -1,4 +1,5 @@
 import random
+import re
 import sys
 from itertools import accumulate
 
@@ -75,6 +76,14 @@ def test_any_ids_are_decoded_as_by_the_library(spark, bpe, library):
     assert_rows(bpe.decode(given), [*expected, ("",), ("a",)])
 
 
+def test_the_joins_stay_short_enough_for_the_jvm_to_compile(spark, as_if_large, bpe, capsys):
+    docs = table(spark, [(i, prose(i, 40)) for i in range(20)])
+    decoded = bpe.decode(bpe.encode(docs, broadcast_bytes=20_000))
+    decoded.collect()
+    decoded.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_an_empty_table_has_no_tokens(spark, bpe):
     assert rows(bpe.decode(bpe.encode(table(spark, [])))) == []
 
