@@ -10,11 +10,10 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from billwarden.llm.documents import WORD, boxed, document_key, text_or_empty, unboxed
-from billwarden.scaling.joins import salted_lookup
 from billwarden.scaling.windows import OrderedGroups, running_sum
 from billwarden.sources.storage import measured
 
@@ -22,6 +21,8 @@ from billwarden.sources.storage import measured
 _HALVINGS_PER_JOB = 6
 _BISECTION_JOBS = 5
 _ROUNDING = 1e-12
+# Any source beyond so many of the largest holds less than a thousandth of all blocks.
+_BROADCAST_SOURCES = 1000
 
 
 @dataclass(frozen=True)
@@ -97,12 +98,13 @@ def mix_sources(
         F.sum("n_tokens").alias("tokens"),
         F.ceil(F.sum(F.col("n_tokens") + 1) / block_tokens).alias("blocks"),
     )
-    weights = source_weights(measured(sizes), target)
-    readings = _block_readings(_in_blocks(narrow, weights), weights, seed)
+    sizes = measured(sizes)
+    weights = source_weights(sizes, target)
+    readings = _block_readings(_in_blocks(narrow, sizes), weights, seed)
 
     in_block = Window.partitionBy("block").orderBy("draw", "n_tokens")
     tokens_so_far = F.sum("n_tokens").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
-    placed = _in_blocks(rows, weights).withColumn("inset", tokens_so_far - F.col("n_tokens"))
+    placed = _in_blocks(rows, sizes).withColumn("inset", tokens_so_far - F.col("n_tokens"))
     offset = F.col("start") + F.col("inset")
     # An empty document at the very end of a finished epoch still belongs to that epoch.
     in_budget = F.col("whole_epoch") | (offset < F.col("budget"))
@@ -141,9 +143,33 @@ def _try_exponents(sizes: DataFrame, exponents: list[float]) -> list[Row]:
     return sorted(figures.collect())
 
 
-def _in_blocks(rows: DataFrame, weights: DataFrame) -> DataFrame:
+def _join_sources(rows: DataFrame, sources: DataFrame, salt: Column) -> DataFrame:
+    """An inner join to one row per ``source``, in which no source is a hot key.
+
+    The largest sources are broadcast. Their rows need nothing from the join with all the others,
+    and pass through it under a ``salt``.
+    """
+
+    def key(part: Column) -> Column:
+        return F.struct("source", part.cast("bigint").alias("part"))
+
+    whole, figures = key(F.lit(0)), F.struct(*sources.drop("source").columns)
+    every = sources.select(whole.alias("key"), figures.alias("figures"))
+    largest = every.orderBy(F.desc("figures.blocks"), "key").limit(_BROADCAST_SOURCES)
+    largest = F.broadcast(largest.toDF("large_key", "large_figures"))
+    spread = key(F.when(F.isnull("large_key"), 0).otherwise(salt))
+    return (
+        rows.join(largest, whole == F.col("large_key"), "left")
+        .join(every, spread == F.col("key"), "left")
+        .withColumn("figures", F.coalesce("large_figures", "figures"))
+        .where("figures IS NOT NULL")
+        .select(*rows.columns, "figures.*")
+    )
+
+
+def _in_blocks(rows: DataFrame, sizes: DataFrame) -> DataFrame:
     """Add each row's ``block``. A source has more of them the larger it is, so none is hot."""
-    sized = salted_lookup(rows, weights.select("source", "blocks"), ["source"], "inner")
+    sized = _join_sources(rows, sizes.select("source", "blocks"), F.col("draw"))
     block = F.struct("source", F.pmod("draw", "blocks").alias("number"))
     return sized.withColumn("block", block).drop("source", "blocks")
 
@@ -154,7 +180,7 @@ def _block_readings(blocked: DataFrame, weights: DataFrame, seed: int) -> DataFr
     blocks = measured(blocks.withColumn("source", F.col("block.source")))
     epochs = F.ceil(F.col("budget") / F.col("tokens")).cast("int")
     permuted = (
-        salted_lookup(blocks, weights.where("budget > 0"), ["source"], "inner")
+        _join_sources(blocks, weights.where("budget > 0"), F.col("block.number"))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
         .withColumn("turn", F.xxhash64(F.lit(seed), "epoch", "block"))
     )
