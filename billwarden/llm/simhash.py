@@ -71,9 +71,10 @@ def drop_near_duplicates(
     """
     signed = measured(simhashes(docs, shingle_words))
     keepers = _keepers(signed, radius, bucket_rows).where("keeps").select("keeper").toDF("key")
-    kept = boxed(docs, key=document_key()).join(keepers, "key", "left_semi")
+    # Repeated rows go first, each task dropping its own before the shuffle, so that no key is hot.
     place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return unboxed(kept.withColumn("place", place).where("place = 1"))
+    once = boxed(docs, key=document_key()).withColumn("place", place).where("place = 1")
+    return unboxed(once.join(keepers, "key"))
 
 
 def hamming_links(fingerprints: DataFrame, radius: int, bucket_rows: int) -> DataFrame:

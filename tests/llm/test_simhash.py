@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -14,7 +15,7 @@ from billwarden.scaling.graphs import spanning_stars
 from billwarden.session import temporary_settings
 from tests.llm import plain
 from tests.llm.corpus import odd_texts, prose, table, with_clashing_columns
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, executed_plan, rows
 
 
 def near_copies() -> list[tuple[int, str]]:
@@ -75,5 +76,14 @@ def test_exactly_one_row_of_each_group_stays(spark):
     )
 
 
+def test_a_flood_of_one_row_is_thinned_before_the_texts_are_shuffled(spark, as_if_large):
+    docs = [(i, prose(i, 30)) for i in range(20)]
+    kept = drop_near_duplicates(table(spark, docs + docs[:1] * 500))
+    assert_rows(kept, docs)
+    plan = executed_plan(kept)
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows(group_near_duplicates(table(spark, []))) == []
