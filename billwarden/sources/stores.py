@@ -1,6 +1,7 @@
 """Parquet tables that the jobs append to, replace or update. None of them deletes a file."""
 
 import posixpath
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -14,6 +15,9 @@ from billwarden.functions.times import utc_day, utc_midnight, utc_month
 from billwarden.sources.storage import escape_glob, find
 from billwarden.sources.versions import begun_versions, finished_versions, publish, publish_once
 
+# Its sub-folders are named after a write, and hold the rows of all writes before that one.
+_COMPACTED = "compacted-before"
+
 
 class AppendTable(Protocol):
     """Where rows pile up: a ``ParquetTable`` or a ``SqlTable``."""
@@ -54,16 +58,47 @@ class _ParquetFolder:
         return {folder.split("/")[-2]: folder for folder in folders}
 
 
-class ParquetTable(_ParquetFolder):
+class _GrowingTable(_ParquetFolder, ABC):
+    """A table that gains a folder with each write, until it is compacted."""
+
+    def read(self) -> DataFrame:
+        """All rows; none before the first write."""
+        return self._load(*self._current().values())
+
+    def compact(self) -> list[str]:
+        """Gather the writes so far in one folder of well-sized files, all at once or not at all.
+
+        Returns the folders that new readers no longer open, which the table's owner may remove.
+        The latest write stays where it is, since the next one is numbered after it or repeats it.
+        """
+        folders = self._current()
+        if len(folders) < 3:
+            return []
+        latest, _ = folders.popitem()
+        rows = self._load(*folders.values()).hint("rebalance")
+        self._write_part(f"{_COMPACTED}/{latest}", rows)
+        return list(folders.values())
+
+    @abstractmethod
+    def _writes(self) -> dict[str, str]:
+        """The folder of each write, under names that rise with time."""
+
+    def _current(self) -> dict[str, str]:
+        """The latest compaction, and the writes that it does not hold."""
+        compactions = finished_versions(self.spark, self.path, within=f"{_COMPACTED}/*")
+        if not compactions:
+            return self._writes()
+        start = compactions[-1].split("/")[-2]
+        later = {name: folder for name, folder in self._writes().items() if name >= start}
+        return {_COMPACTED: compactions[-1], **later}
+
+
+class ParquetTable(_GrowingTable):
     """An append-only table. Each append has a folder of its own, and counts whole or not at all.
 
     Appending to one shared folder would let a job commit the files that a killed one left there.
     """
 
-    def read(self) -> DataFrame:
-        """All rows; none before the first append."""
-        return self._load(*self._appends())
-
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         publish(self.spark, self.path, self._writer(rows).parquet)
@@ -75,6 +110,9 @@ class ParquetTable(_ParquetFolder):
     def _appends(self) -> list[str]:
         return finished_versions(self.spark, self.path)
 
+    def _writes(self) -> dict[str, str]:
+        return {posixpath.basename(folder): folder for folder in self._appends()}
+
 
 class ProgressTable(ParquetTable):
     """An append-only table that keeps each task's rows at once, even if its job is stopped later.
@@ -129,17 +167,16 @@ class MonthlyTable(_ParquetFolder):
         publish(self.spark, self.path, by_month.write.partitionBy("month").parquet)
 
 
-class BatchTable(_ParquetFolder):
+class BatchTable(_GrowingTable):
     """An append-only sink for a stream. A batch that is replayed after a stop is stored once."""
 
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        return self._load(*self._parts().values())
-
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is stored already, and return it as stored."""
         return self._load(self._write_part(f"{batch_id:010d}", rows))
 
+    def _writes(self) -> dict[str, str]:
+        return self._parts()
+
 
 @dataclass(frozen=True)
 class MergedTable(_ParquetFolder):
