@@ -3,13 +3,19 @@
 All grades share one weight vector: ``P(grade > k) = sigmoid(weights . x - thresholds[k])``.
 """
 
-from dataclasses import dataclass
+from collections import deque
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 _TOLERANCE = 1e-7
 _MAX_STEPS = 2000
 _MIN_GAP = 1e-6
+# Curvature and progress are judged from so many steps.
+_RECENT_STEPS = 20
+# So many features enter the fit first. This affects the speed only.
+_FIRST_FEATURES = 256
 
 
 @dataclass(frozen=True)
@@ -29,40 +35,86 @@ class SparseExamples:
         """The sum of each example's weights."""
         return np.bincount(self.rows, weights[self.columns], len(self.grades))
 
+    def only(self, kept: np.ndarray) -> "SparseExamples":
+        """The same examples with just the features that the mask ``kept`` marks."""
+        entries = kept[self.columns]
+        columns = (np.cumsum(kept) - 1)[self.columns[entries]]
+        return replace(self, rows=self.rows[entries], columns=columns, features=int(kept.sum()))
+
 
 def fit_ordinal(examples: SparseExamples, l1: float, l2: float) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative weights and rising thresholds that maximize the penalized likelihood.
 
     The thresholds are fitted as the first one and the gaps after it, so that their order is a bound
-    like that on the weights. Accelerated projected gradient descent handles both.
+    like that on the weights. Projected quasi-Newton descent handles both.
+
+    Most weights stay at zero, so the descent runs on a working set of features. That set grows,
+    steepest first, until no feature outside it could lower the loss.
     """
     size, grades, copies = examples.features, examples.grades, examples.copies
     at_most = np.cumsum(np.bincount(grades, copies))[:-1] / copies.sum()
     gaps = np.diff(np.log(at_most / (1 - at_most)), prepend=0)
+    spread = np.sqrt(np.bincount(examples.columns, minlength=size) + 1)
+    weights, working = np.zeros(size), np.zeros(size, bool)
+    while True:
+        slope = _objective(np.append(weights, gaps), examples, l1, l2)[1][:size] / spread
+        waiting = np.flatnonzero(~working & (slope < 0))
+        if not waiting.size:
+            return weights, np.cumsum(gaps)
+        steepest = waiting[np.argsort(slope[waiting], kind="stable")]
+        working[steepest[: max(_FIRST_FEATURES, working.sum() // 2)]] = True
+        weights[working], gaps = _descend(examples.only(working), weights[working], gaps, l1, l2)
+
+
+def _descend(
+    examples: SparseExamples, weights: np.ndarray, gaps: np.ndarray, l1: float, l2: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best weights and gaps, searched from the given ones."""
+    size, grades, copies = examples.features, examples.grades, examples.copies
     lowest = np.concatenate([np.zeros(size), [-np.inf], np.full(len(gaps) - 1, _MIN_GAP)])
     # A parameter that touches many examples takes smaller steps.
     uses = np.bincount(examples.columns, copies[examples.rows], size)
-    scale = np.append(uses, np.full(len(gaps), copies[grades > 0].sum())) + 1.0
+    scale = np.sqrt(np.append(uses, np.full(len(gaps), copies[grades > 0].sum())) + 1.0)
 
-    best = ahead = np.append(np.zeros(size), gaps)
-    best_loss, step, streak = np.inf, 1.0, 0
+    best = np.append(weights, gaps)
+    loss, slope = _objective(best, examples, l1, l2)
+    history, losses = deque(maxlen=_RECENT_STEPS), deque([loss], _RECENT_STEPS)
     for _ in range(_MAX_STEPS):
-        loss, slope = _objective(ahead, examples, l1, l2)
+        step = _newton_step(slope, (best > lowest) | (slope < 0), scale, history)
         while True:
-            moved = np.maximum(ahead - step * slope / scale, lowest) - ahead
-            new_loss, _ = _objective(ahead + moved, examples, l1, l2)
-            if new_loss <= loss + moved @ (slope + scale * moved / (2 * step)) + _TOLERANCE:
+            ahead = np.maximum(best - step, lowest)
+            new_loss, new_slope = _objective(ahead, examples, l1, l2)
+            if new_loss <= loss + min((ahead - best) @ slope, 0) / 1000 + _TOLERANCE:
                 break
             step /= 2
-        if abs(best_loss - new_loss) <= _TOLERANCE * (1 + new_loss):
+        history.append((ahead - best, new_slope - slope))
+        best, loss, slope = ahead, new_loss, new_slope
+        if losses[0] - loss <= _TOLERANCE * (1 + loss) * len(losses):
             break
-        if new_loss > best_loss:
-            ahead, streak = best, 0
-            continue
-        previous, best, best_loss = best, ahead + moved, new_loss
-        ahead = np.maximum(best + streak / (streak + 3) * (best - previous), lowest)
-        step, streak = step * 1.2, streak + 1
-    return best[:size], np.cumsum(best[size:])
+        losses.append(loss)
+    return best[:size], best[size:]
+
+
+def _newton_step(
+    slope: np.ndarray,
+    free: np.ndarray,
+    scale: np.ndarray,
+    history: Iterable[tuple[np.ndarray, np.ndarray]],
+) -> np.ndarray:
+    """The L-BFGS step of the ``free`` parameters, from past moves and their changes of slope."""
+    pairs = [(moved * free, change * free) for moved, change in history]
+    pairs = [(moved, change) for moved, change in pairs if moved @ change > _TOLERANCE**2]
+    step, shares = slope * free, []
+    for moved, change in reversed(pairs):
+        shares.append(moved @ step / (moved @ change))
+        step -= shares[-1] * change
+    step /= scale
+    if pairs:
+        moved, change = pairs[-1]
+        step *= moved @ change / (change @ (change / scale))
+    for moved, change in pairs:
+        step += (shares.pop() - change @ step / (moved @ change)) * moved
+    return step
 
 
 def _objective(

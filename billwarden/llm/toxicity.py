@@ -1,8 +1,8 @@
 """How abusive a document is, by cumulative-link ordinal regression on its words.
 
 Features are the presence of a word or of the stem that it begins with. Spark counts them over the
-labelled examples and keeps those that go with the higher grades. The model is fitted on that sparse
-matrix, whose size the parameters bound, and scores a corpus in one pass without a shuffle.
+distinct labelled texts and keeps all that go with the higher grades. The model is fitted on that
+sparse matrix, and scores a corpus in one pass without a shuffle.
 
 No weight is negative, so no amount of harmless text can hide an insult.
 """
@@ -56,32 +56,27 @@ class SeverityModel:
         labels: DataFrame,
         flag_grades: int = 3,
         max_examples: int = 50_000,
-        max_features: int = 2048,
         l1: float = 0.3,
         l2: float = 0.01,
     ) -> Self:
         """Learn from ``labels`` of ``(doc_id, grade)``, where 0 is clean and higher is worse.
 
-        At most ``max_examples`` labelled documents are used, chosen by a hash of their id. Labels
-        with a null id or grade are skipped, and an id with several has its highest. Without labels
-        everything is predicted to be clean, and with a single grade to have that one.
+        Copies of a text are one example, with their most frequent grade, or the higher in a tie.
+        At most ``max_examples`` distinct texts are used, chosen by their hash. Labels with a null
+        id or grade are skipped, and an id with several has its highest. Without labels everything
+        is predicted to be clean, and with a single grade to have that one.
 
         Labels that are only flags, 0 or 1, do not say how severe a text is. The flagged examples
         are then ranked by the abuse that a first fit finds in them, and cut into ``flag_grades``
         grades of about equal size.
         """
-        graded = labels.select("doc_id", "grade").dropna().groupBy("doc_id")
-        sample = graded.agg(F.max("grade").cast("double").alias("grade"))
-        sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-        texts = docs.select("doc_id", text_or_empty().alias("text"))
         with scratch_scope(docs.sparkSession):
-            joined = texts.join(F.broadcast(sample), "doc_id")
-            examples = measured(joined.groupBy("doc_id", "grade").agg(F.max("text").alias("text")))
+            examples = measured(_distinct_examples(docs, labels, max_examples))
             sizes = dict(examples.groupBy("grade").count().collect())
             grades = sorted(sizes) or [0.0]
             if len(grades) == 1:
                 return cls({}, [], grades)
-            features = _telling_features(examples, sizes, max_features)
+            features = _telling_features(examples, sizes)
             matrix = _matrix(examples, features, grades)
         if grades == [0, 1] and flag_grades > 1:
             matrix = _graded_flags(matrix, fit_ordinal(matrix, l1, l2)[0], flag_grades)
@@ -158,8 +153,26 @@ def _finder(features: Iterable[str]) -> Callable[[str], set[str]]:
     return find
 
 
-def _telling_features(examples: DataFrame, sizes: Mapping[float, int], limit: int) -> list[str]:
-    """The features that most surely occur more often above the lowest grade, by a G-test."""
+def _distinct_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """``(grade, text)`` once per labelled text. Copies vote by hash, so no text moves for it."""
+    graded = labels.select("doc_id", "grade").dropna().groupBy("doc_id")
+    graded = graded.agg(F.max("grade").cast("double").alias("grade"))
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    votes = (
+        texts.drop("text")
+        .join(graded, "doc_id")
+        .groupBy("text_hash", "grade")
+        .agg(F.count_distinct("doc_id").alias("votes"), F.min("doc_id").alias("doc_id"))
+    )
+    won = votes.groupBy("text_hash").agg(F.max(F.struct("votes", "grade", "doc_id")).alias("won"))
+    chosen = won.select("text_hash", "won.grade", "won.doc_id").orderBy("text_hash").limit(limit)
+    joined = texts.join(F.broadcast(chosen), ["doc_id", "text_hash"])
+    return joined.dropDuplicates(["text_hash"]).select("grade", "text")
+
+
+def _telling_features(examples: DataFrame, sizes: Mapping[float, int]) -> list[str]:
+    """All features that surely occur more often above the lowest grade, by a G-test."""
     total, mild = sum(sizes.values()), sizes[min(sizes)]
     flagged = examples.select("text", (F.col("grade") > min(sizes)).cast("bigint").alias("severe"))
     counts = (
@@ -179,7 +192,7 @@ def _telling_features(examples: DataFrame, sizes: Mapping[float, int], limit: in
         + surprise(mild - seen + severe, (total - seen) * (1 - share))
     )
     telling = counts.where((severe > seen * share) & (evidence >= _MIN_EVIDENCE))
-    return [row.feature for row in telling.orderBy(evidence.desc(), "feature").take(limit)]
+    return sorted(telling.select("feature").toArrow()["feature"].to_pylist())
 
 
 def _count_features(batches: Batches) -> Batches:
@@ -215,8 +228,9 @@ def _graded_flags(flagged: SparseExamples, weights: np.ndarray, grades: int) ->
 
 
 def _number_features(batches: Batches, numbers: Mapping[str, int]) -> Batches:
-    find = _finder(numbers)
+    known = set(numbers)
     for batch in text_slices(batches):
-        found = [sorted(map(numbers.get, find(text))) for text in batch["text"].to_pylist()]
+        words = map(_words, batch["text"].to_pylist())
+        found = [sorted(map(numbers.get, known & own)) for own in map(_features, words)]
         features = pa.array(found, pa.list_(pa.int32()))
         yield pa.record_batch({"grade": batch["grade"], "features": features})

@@ -69,6 +69,31 @@ def test_flags_are_graded_by_how_much_abuse_a_text_holds(spark):
     assert severities[0] < 0.1 and severities[1] > 0.9 and severities[3] > 2.5
 
 
+def trained_on(spark, examples: list[tuple[str, int]], **options) -> SeverityModel:
+    docs = table(spark, [(i, text) for i, (text, _) in enumerate(examples)])
+    labels = table(spark, [(i, grade) for i, (_, grade) in enumerate(examples)], LABELS)
+    return SeverityModel.train(docs, labels, **options)
+
+
+def test_copies_of_a_text_count_once_with_their_usual_grade(spark):
+    long_toxic = (f"{prose(7000, 3000)} wuzzock", 1)
+    examples = [long_toxic, *((graded_text(i, i % 2), i % 2) for i in range(200))]
+    copies = [long_toxic] * 200 + [examples[1], (examples[1][0], 1)]
+    flooded = trained_on(spark, examples + copies, max_examples=len(examples))
+    assert flooded == trained_on(spark, examples)
+    unseen = table(spark, [(grade, graded_text(2000, grade)) for grade in (0, 1)])
+    assert rows(flooded.drop_toxic(unseen).select("doc_id")) == [(0,)]
+
+
+def test_thousands_of_telling_features_push_no_insult_out(spark):
+    # Made-up abuse for the test.
+    tirade = " ".join(f"zork{number}" for number in range(2500))
+    examples = [(f"{prose(i, 10)} {tirade}", 1) for i in range(40)]
+    examples += [(graded_text(i, int(i < 20)), int(i < 20)) for i in range(200)]
+    unseen = table(spark, [(0, graded_text(2000, 0)), (1, graded_text(2001, 1)), (2, tirade)])
+    assert rows(trained_on(spark, examples).drop_toxic(unseen).select("doc_id")) == [(0,)]
+
+
 def test_a_saved_model_comes_back(spark, model, tmp_path):
     model.save(spark, str(tmp_path))
     assert SeverityModel.load(spark, str(tmp_path)) == model
