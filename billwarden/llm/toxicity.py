@@ -172,7 +172,11 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFr
 
 
 def _telling_features(examples: DataFrame, sizes: Mapping[float, int]) -> list[str]:
-    """All features that surely occur more often above the lowest grade, by a G-test."""
+    """All features that surely occur more often above the lowest grade, by a G-test.
+
+    A rare one cannot pass that test, so those that recur only above the lowest grade are left for
+    the fit to judge. One that a single text has cannot be told from that text's names and typos.
+    """
     total, mild = sum(sizes.values()), sizes[min(sizes)]
     flagged = examples.select("text", (F.col("grade") > min(sizes)).cast("bigint").alias("severe"))
     counts = (
@@ -191,7 +195,8 @@ def _telling_features(examples: DataFrame, sizes: Mapping[float, int]) -> list[s
         + surprise(total - mild - severe, (total - seen) * share)
         + surprise(mild - seen + severe, (total - seen) * (1 - share))
     )
-    telling = counts.where((severe > seen * share) & (evidence >= _MIN_EVIDENCE))
+    only_severe = (severe == seen) & (seen > 1)
+    telling = counts.where(only_severe | ((severe > seen * share) & (evidence >= _MIN_EVIDENCE)))
     return sorted(telling.select("feature").toArrow()["feature"].to_pylist())
 
 

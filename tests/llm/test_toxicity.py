@@ -94,6 +94,13 @@ def test_thousands_of_telling_features_push_no_insult_out(spark):
     assert rows(trained_on(spark, examples).drop_toxic(unseen).select("doc_id")) == [(0,)]
 
 
+def test_an_insult_of_only_two_toxic_texts_is_learned(spark):
+    examples = [(graded_text(i, int(i < 20)), int(i < 20)) for i in range(200)]
+    examples += [(f"{text} {INSULTS[5]}", 1) for text, _ in examples[-2:]]
+    unseen = table(spark, [(0, prose(2000, 60)), (1, f"{prose(2000, 60)} {INSULTS[5]}")])
+    assert rows(trained_on(spark, examples).drop_toxic(unseen).select("doc_id")) == [(0,)]
+
+
 def test_a_saved_model_comes_back(spark, model, tmp_path):
     model.save(spark, str(tmp_path))
     assert SeverityModel.load(spark, str(tmp_path)) == model
