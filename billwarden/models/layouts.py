@@ -27,9 +27,6 @@ MIN_BLOCK_LINES = 3
 # A block is one sender's own if that sender has this share of its invoices.
 OWN_SHARE = 0.8
 
-# Companions are about equally common, so they stand close when lines are sorted by their counts.
-_NEIGHBOURS = 3
-
 
 def cluster_layouts(texts: DataFrame) -> DataFrame:
     """Each invoice's ``layout_id``, its ``typical_lines`` and the share of them it has.
@@ -94,10 +91,15 @@ def _blocks(uses: DataFrame, lines: DataFrame) -> DataFrame:
     def overlap(count: str) -> Column:
         return F.col(count) / (F.col("one")[count] + F.col("other")[count] - F.col(count))
 
+    def about_equal(count: str) -> Column:
+        one, other = F.col("one")[count], F.col("other")[count]
+        return F.least(one, other) >= TOGETHER * F.greatest(one, other)
+
+    # An overlap is at most the smaller count over the larger, so only such pairs can be companions.
     companions = (
         ranked.select("name_key", "ranked", F.posexplode("ranked").alias("place", "one"))
-        .withColumn("other", F.explode(F.slice("ranked", F.col("place") + 2, _NEIGHBOURS)))
-        .where(F.col("one.senders") >= TOGETHER * F.col("other.senders"))
+        .withColumn("other", F.explode(F.slice("ranked", F.col("place") + 2, F.size("ranked"))))
+        .where(about_equal("senders") & about_equal("invoices"))
         .groupBy("one", "other")
         .agg(*_spread())
         .where(F.least(overlap("senders"), overlap("invoices")) >= TOGETHER)

@@ -163,3 +163,13 @@ def test_any_number_of_layouts_is_found_down_to_a_rare_one(spark, templates):
     pairs = {(template, row["layout_id"]) for (_, template), row in planted}
     assert len(pairs) == len({layout for _, layout in pairs} - {None}) == templates + 1
     assert [row["invoice_id"] for row in result if row["layout_changed"]] == [0, 1]
+
+
+def test_unrelated_lines_of_similar_counts_do_not_split_a_layout(spark):
+    # Each of the goods has more senders than "Thanks" and fewer than "Bill" and "Sum".
+    goods = ["Bolts", "Nails", "Nuts", "Screws"]
+    used = [(n, ["Bill", "Sum"] + ["Thanks"] * (n < 16) + goods * (n < 18)) for n in range(20)]
+    used += [(n, [line]) for n in range(18) for line in goods]
+    texts = [(EARLY, "\n".join([f"Firm {chr(ord('a') + n)}", *lines])) for n, lines in used]
+    result = records(cluster_layouts(table(spark, "invoice_texts", texts)).orderBy("invoice_id"))
+    assert {row["typical_lines"] for row in result[:20]} == {"Bill | Sum | Thanks"}
