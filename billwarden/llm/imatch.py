@@ -22,7 +22,7 @@ from billwarden.sources.storage import measured
 
 _TERM = r"[\p{L}\p{N}\p{M}]+"
 
-# From terms in a fifth of all documents to terms in one of twenty thousand.
+# From terms in a fifth of all distinct texts to terms in one of twenty thousand.
 IDF_BAND = (math.log(5), math.log(20_000))
 # Each random draw gives one subset with each of these shares of the lexicon.
 SUBSET_SHARES = (2 / 3, 1 / 4, 1 / 16, 1 / 64, 1 / 256, 1 / 1024)
@@ -43,12 +43,13 @@ class Lexicon:
 
     @classmethod
     def of(cls, docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> Self:
-        """The terms whose ``ln(rows / rows with the term)`` is in the band, counted over all rows.
+        """The terms whose ``ln(texts / texts with the term)`` is in the band. Copies count once.
 
-        Terms are runs of letters and digits, in lower case. Null and empty texts count as rows.
+        Terms are runs of letters and digits, in lower case. A null text counts as the empty one.
         """
-        idf = F.log(F.lit(docs.count()) / F.col("count"))
-        counts = docs.select(F.explode(_terms()).alias("term")).groupBy("term").count()
+        texts = docs.select(text_or_empty().alias("text"))
+        idf = F.log(F.lit(texts.select(F.xxhash64("text")).distinct().count()) / F.col("count"))
+        counts = texts.distinct().select(F.explode(_terms()).alias("term")).groupBy("term").count()
         terms = measured(counts.where(idf.between(*idf_band)).select("term"))
         return cls(terms, terms.count())
 
@@ -58,8 +59,9 @@ class Lexicon:
         """The ``keys``, the columns to ``carry``, ``n_terms`` and the ``fingerprint`` of each text.
 
         A fingerprint is a list of signatures, joined by dots and empty where the text has no term
-        of a subset. The first covers the whole lexicon, or the exact text if it has no lexicon
-        term. A null text is empty. Rows equal in keys and text give one row, nulls being equal.
+        of a subset. The first covers the whole lexicon. A text without a lexicon term is signed by
+        all its terms instead, and one without any term by its exact characters. A null text is
+        empty. Rows equal in keys and text give one row, nulls being equal.
         """
         # In a step of its own, or Spark would hash the whole text again for each of its terms.
         texts = docs.select(
@@ -68,6 +70,8 @@ class Lexicon:
             F.struct(F.lit(0).alias("_"), *carry).alias("carried"),
             _terms().alias("terms"),
         )
+        all_terms = F.when(F.size("terms") > 0, F.xxhash64(F.sort_array("terms")))
+        texts = texts.withColumn("fallback", F.coalesce(all_terms, "text_hash"))
         rows = texts.select("*", F.posexplode_outer("terms").alias("place", "term")).drop("terms")
         lexicon = self.terms.select(F.col("term").alias("known"))
         fits = self.size <= self.broadcast_terms
@@ -81,6 +85,7 @@ class Lexicon:
             .groupBy(rows.columns[: len(keys) + 1])
             .agg(
                 F.first("carried", ignorenulls=True).alias("carried"),
+                F.first("fallback").alias("fallback"),
                 F.sort_array(F.collect_set("known")).alias("terms"),
             )
         )
@@ -93,7 +98,7 @@ class Lexicon:
 
     def _signed(self, rows: DataFrame) -> DataFrame:
         """Add ``signatures``. A draw's subsets are nested, so each is filtered from the last."""
-        whole = F.coalesce(_signature(F.col("terms")), F.hex("text_hash"))
+        whole = F.coalesce(_signature(F.col("terms")), F.hex("fallback"))
         subsets = F.array_repeat("terms", self.draws)
         rows = rows.withColumns({"signatures": F.array(whole), "subsets": subsets})
         for share in sorted(self.shares, reverse=True):

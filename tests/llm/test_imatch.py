@@ -69,6 +69,18 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     assert 1 == same == reworded > trimmed > 0.4 > halved > 3 * unrelated
 
 
+def test_copies_do_not_change_the_lexicon(spark, lexicon):
+    copies = [(1000 + i, CORPUS[0][1]) for i in range(300)]
+    assert rows(Lexicon.of(table(spark, CORPUS + copies), BAND).terms) == rows(lexicon.terms)
+
+
+def test_a_text_without_lexicon_terms_is_signed_by_all_its_terms(spark, lexicon):
+    docs = table(spark, enumerate(["The serial1", " SERIAL1,\tthe  the", "The serial2"]))
+    _, n_terms, (first, respelled, other) = zip(*rows(lexicon.fingerprint(docs)), strict=True)
+    assert n_terms == (0, 0, 0) and first == respelled != other
+    assert first.split(".")[0] == plain_fingerprint({"the", "serial1"}).split(".")[0]
+
+
 def test_odd_rows_have_fingerprints(spark, lexicon):
     docs = with_clashing_columns(table(spark, odd_texts(0)))
     found = rows(lexicon.fingerprint(docs, carry=["text", "term"]))
