@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwarden.scaling.joins import lookup, salted_lookup
+from billwarden.scaling.partitions import shuffle_partitions
 from billwarden.services.shipping import ship_by_value
 from billwarden.sources.storage import materialize, measured
 
@@ -33,15 +34,16 @@ _LABEL = pa.struct([("hops", pa.int32()), ("source", pa.int64()), ("node", pa.in
 
 
 def connected_components(
-    edges: DataFrame, edges_per_task: int | None = None, min_tasks: int = 1
+    edges: DataFrame, edges_per_task: int | None = None, min_tasks: int | None = None
 ) -> DataFrame:
     """``(node, component)`` for the nodes that two-column edges join; the lowest node names it.
 
     Each pass hooks nodes onto lower ones and then shortcuts them to their grandparents, so the
-    number of passes grows with the logarithm of the longest chain.
+    number of passes grows with the logarithm of the longest chain. The edges are dealt over at
+    least ``min_tasks`` tasks, by default one per core.
     """
     edges = materialize(edges.toDF("node", "parent"))
-    tasks = max(min_tasks, _task_count(edges, edges_per_task or _usual_share(edges)))
+    tasks = _task_count(edges, edges_per_task or _usual_share(edges), min_tasks)
     # At first a node may have most of the edges. After one pass it has at most one per task.
     shares = edges.repartition(tasks, "node", "parent")
     while True:
@@ -66,9 +68,7 @@ def shortest_paths(
     """
     edges_per_task = edges_per_task or _usual_share(edges)
     edges = materialize(edges.toDF("node", "next"))
-    if (tasks := _task_count(edges, edges_per_task)) == 1:
-        found = _follow(lookup(edges, starts, ["node"]).repartition(1))
-        return best_labels(starts.unionByName(found))
+    tasks = _task_count(edges, edges_per_task)
     edges = measured(_with_shares(edges, edges_per_task))
     found = _follow(lookup(edges, starts, ["node"]).repartition(tasks, "share"))
     divided, folded, recent = edges.where("divided"), [starts], []
@@ -103,8 +103,9 @@ def _usual_share(edges: DataFrame) -> int:
     return int(edges.sparkSession.conf.get(EDGES_PER_TASK_SETTING, str(EDGES_PER_TASK)))
 
 
-def _task_count(edges: DataFrame, edges_per_task: int) -> int:
-    return max(1, math.ceil(edges.count() / edges_per_task))
+def _task_count(edges: DataFrame, edges_per_task: int, min_tasks: int | None = None) -> int:
+    cores = min(shuffle_partitions(edges), edges.sparkSession.sparkContext.defaultParallelism)
+    return max(min_tasks or cores, math.ceil(edges.count() / edges_per_task))
 
 
 def _with_shares(edges: DataFrame, edges_per_task: int) -> DataFrame:

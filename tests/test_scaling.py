@@ -16,6 +16,7 @@ from billwarden.operators.reports import outlying_costs
 from billwarden.operators.validation import validate
 from billwarden.queries import history, validation
 from billwarden.scaling import windows
+from billwarden.scaling.graphs import connected_components, shortest_paths
 from billwarden.scaling.intervals import lowest_at
 from billwarden.scaling.joins import lookup, salted_lookup
 from billwarden.scaling.links import LinkedNodes
@@ -282,3 +283,24 @@ def test_validation_stays_in_the_jvm_and_broadcasts_only_under_the_threshold(spa
 def test_top_rows_are_chosen_before_the_shuffle(spark, office_dir, query):
     steps = executed_plan(query(spark, office_dir)).splitlines()
     assert any("GroupLimit" in step and "Partial" in step for step in steps)
+
+
+@pytest.mark.parametrize("search", ["components", "paths"])
+def test_a_small_graph_is_searched_by_several_tasks(spark, monkeypatch, search):
+    if spark.sparkContext.defaultParallelism == 1:
+        pytest.skip("one core has nobody to share with")
+    edges = spark.range(200).where("id % 4 < 3").selectExpr("id", "id + 1")
+    starts = spark.range(0, 200, 4).selectExpr("id AS node", "0 AS hops", "id AS source")
+    shares, map_in_arrow = [], type(edges).mapInArrow
+
+    def watched(share, *arguments):
+        shares.append(share)
+        return map_in_arrow(share, *arguments)
+
+    monkeypatch.setattr(type(edges), "mapInArrow", watched)
+    if search == "components":
+        assert_rows(connected_components(edges), [(n, n - n % 4) for n in range(200)])
+    else:
+        assert_rows(shortest_paths(edges, starts), [(n, n % 4, n - n % 4) for n in range(200)])
+    first = next(share for share in shares if search == "components" or "hops" in share.columns)
+    assert first.select(F.spark_partition_id()).distinct().count() > 1
